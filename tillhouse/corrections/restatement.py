@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.corrections.merge import latest_updates, pair_versions
 from tillhouse.functions.money import to_dollars
 from tillhouse.operators.grouping import drop_copies
+from tillhouse.operators.joins import lookup_join
 from tillhouse.reports.sales import completed_with_amounts, is_completed, weighted_sales
 from tillhouse.reports.summary import summarize_days
 from tillhouse.schemas import ORDERS
@@ -40,8 +41,9 @@ def refresh_summary(table: VersionedTable, star: Star, updates: DataFrame) -> Da
 
 def affected_dates(orders: DataFrame, updates: DataFrame) -> list[date | None]:
     """The dates on which any version of an updated order counts. The calendar bounds their number."""
-    stored = orders.where(is_completed()).groupBy("order_id").agg(F.first("order_date").alias("order_date"))
-    left = stored.join(updates.select("order_id").distinct(), "order_id", "left_semi").select("order_date")
+    stored = orders.where(is_completed()).select("order_id", "order_date")
+    updated_ids = updates.select("order_id").distinct()
+    left = lookup_join(stored, updated_ids, "order_id", spread_by="order_date").select("order_date")
     entered = updates.where(is_completed()).select("order_date")
     return [row["order_date"] for row in left.union(entered).distinct().collect()]
 

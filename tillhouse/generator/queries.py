@@ -15,7 +15,9 @@ def generate_customers(
     """Land ``count`` practice customers as CSV; by default one per real customer id."""
     if count is None:
         count = read_table(spark, data_dir, "customers_raw").select("customer_id").distinct().count()
-    return write_csv(tables.practice_customers(spark, count), output or fresh_folder(spark, "customers_csv"))
+    customers = tables.practice_customers(spark, count)
+    write_csv(customers, output or fresh_folder(spark, "customers_csv"))
+    return customers
 
 
 def generate_products(
@@ -24,7 +26,9 @@ def generate_products(
     """Land ``count`` practice products as CSV; by default one per real product."""
     if count is None:
         count = read_table(spark, data_dir, "products_raw").count()
-    return write_csv(tables.practice_products(spark, count), output or fresh_folder(spark, "products_csv"))
+    products = tables.practice_products(spark, count)
+    write_csv(products, output or fresh_folder(spark, "products_csv"))
+    return products
 
 
 def generate_skewed_orders(
@@ -37,7 +41,8 @@ def generate_skewed_orders(
 ) -> DataFrame:
     """Land practice orders with hot customers, viral products and a dominant region as small CSV files."""
     orders = tables.practice_orders(spark, sizes or _sizes_like(spark, data_dir), skew, files)
-    return write_csv(orders, output or fresh_folder(spark, "orders_csv"))
+    write_csv(orders, output or fresh_folder(spark, "orders_csv"))
+    return orders
 
 
 def _sizes_like(spark: SparkSession, data_dir: str) -> tables.Sizes:

@@ -1,9 +1,12 @@
 """Landing the star tables in the raw zone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
+from tillhouse.session import run_together
 from tillhouse.sinks.csv import write_csv
 from tillhouse.sources import raw_zone
 from tillhouse.sources.files import list_data_files
@@ -12,8 +15,11 @@ from tillhouse.sources.tables import Star
 
 def export_raw_zone(star: Star, base_path: str) -> None:
     """Write the three tables whole as CSV folders in ``<base_path>/raw``, replacing earlier ones."""
-    for name, table in _by_folder(star).items():
-        write_csv(table, raw_zone.raw_folder(base_path, name))
+    writes = [
+        partial(write_csv, table, raw_zone.raw_folder(base_path, name))
+        for name, table in _by_folder(star).items()
+    ]
+    run_together(star.orders.sparkSession, *writes)
 
 
 def audit_raw_zone(spark: SparkSession, base_path: str) -> DataFrame:

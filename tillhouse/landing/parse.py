@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.parsing import parse_as
+from tillhouse.operators.filters import where_computed
 from tillhouse.schemas import ORDERS
 
 TOO_FEW_FIELDS = "too_few_fields"
@@ -79,7 +80,8 @@ def check_lines(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
 def malformed_lines(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
     """Every data line that a strict load would fail on, with its place and the reason."""
     checked = check_lines(lines.where(is_data_line()), schema)
-    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line_text", "reason")
+    malformed = where_computed(checked, F.col("reason").isNotNull())
+    return malformed.select("file_name", "line_no", "line_text", "reason")
 
 
 def require_well_formed(lines: DataFrame, schema: StructType = ORDERS) -> None:

@@ -10,9 +10,6 @@ from tillhouse.landing.parse import field, is_data_line, with_fields
 from tillhouse.schemas import ORDERS
 from tillhouse.sources.tables import from_rows
 
-# The kinds of value and the SQL type each must parse as. A value is of the first kind that fits.
-_KINDS = {"int": "int", "bigint": "bigint", "double": "double", "date": "date", "timestamp": "timestamp_ntz"}
-
 # Kinds that can share a column, narrowest first. Any other mix makes the column text.
 _FAMILIES = (("int", "bigint", "double"), ("date", "timestamp"))
 
@@ -35,15 +32,12 @@ def infer_column_types(lines: DataFrame, names: Sequence[str] = tuple(ORDERS.nam
     keeps a column from being a number or a date.
     """
     texts = F.array(*map(field, range(len(names))))
-    kind = F.coalesce(
-        *[F.when(parse_as(F.col("text"), sql_type).isNotNull(), name) for name, sql_type in _KINDS.items()],
-        F.lit("string"),
-    )
     counts = (
         with_fields(lines.where(is_data_line()), len(names))
         .select(F.posexplode(texts).alias("position", "text"))
         .where(F.col("text").isNotNull())
-        .groupBy("position", kind.alias("kind"))
+        .withColumn("integer", parse_as(F.col("text"), "bigint"))
+        .groupBy("position", _kind(F.col("text"), F.col("integer")).alias("kind"))
         .count()
     )
     columns = from_rows(lines.sparkSession, enumerate(names), "position int, column_name string")
@@ -58,6 +52,19 @@ def infer_column_types(lines: DataFrame, names: Sequence[str] = tuple(ORDERS.nam
     )
 
 
+def _kind(text: Column, integer: Column) -> Column:
+    """The narrowest kind of one value, given its text and what that is as a 64-bit integer."""
+    return (
+        F.when(integer.between(-(2**31), 2**31 - 1), "int")
+        .when(integer.isNotNull(), "bigint")
+        .when(text >= "A", "string")  # Words sort after digits and signs, and need no further tries.
+        .when(parse_as(text, "double").isNotNull(), "double")
+        .when(parse_as(text, "date").isNotNull(), "date")
+        .when(parse_as(text, "timestamp_ntz").isNotNull(), "timestamp")
+        .otherwise("string")
+    )
+
+
 def _common_type(kinds: Column) -> Column:
     """The narrowest kind that covers all of ``kinds``."""
     common = F.when(F.size(kinds) == 0, "string")

@@ -6,8 +6,10 @@ from tillhouse.landing import parse, profiles
 from tillhouse.landing.compaction import compact_lines, count_compacted_lines
 from tillhouse.landing.export import audit_raw_zone, export_raw_zone
 from tillhouse.landing.load import load_orders
+from tillhouse.schemas import CUSTOMERS
 from tillhouse.sinks.csv import write_csv
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize
+from tillhouse.sources.csv import read_csv
 from tillhouse.sources.tables import read_star, read_table
 from tillhouse.workspace import fresh_folder
 
@@ -21,8 +23,9 @@ def raw_zone_export(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def customers_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the customers as CSV and read them back, with quotes, line breaks and padding intact."""
-    customers = read_table(spark, data_dir, "customers_raw")
-    return write_csv(customers, output or fresh_folder(spark, "customers_csv"))
+    output = output or fresh_folder(spark, "customers_csv")
+    write_csv(read_table(spark, data_dir, "customers_raw"), output)
+    return read_csv(spark, output, CUSTOMERS)
 
 
 def csv_untyped_read(spark: SparkSession, data_dir: str) -> DataFrame:

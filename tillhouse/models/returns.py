@@ -13,6 +13,7 @@ from tillhouse import domains
 from tillhouse.functions.parsing import is_finite
 from tillhouse.operators.grouping import drop_copies
 from tillhouse.operators.joins import star_join
+from tillhouse.workspace import materialize
 
 SCORING_START = date(2025, 1, 1)
 
@@ -26,7 +27,7 @@ _MEASURES = {
 }
 
 _INPUTS = [*_CODES, *_MEASURES]
-_HASH_SLOTS = 2**14
+_HASH_SLOTS = 2**12
 _REGULARIZATION = 1e-3
 
 
@@ -56,7 +57,8 @@ def fit_return_model(settled: DataFrame, products: DataFrame) -> PipelineModel:
         FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=_HASH_SLOTS),
         LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, family="binomial", tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior, allowMissingColumns=True))
+    training = materialize(examples.unionByName(prior, allowMissingColumns=True), "examples")
+    return Pipeline(stages=stages).fit(training)
 
 
 def save_return_model(model: PipelineModel, path: str) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import parse_amount, total_dollars
 from tillhouse.functions.parsing import is_finite
+from tillhouse.operators.filters import where_computed
 from tillhouse.reports.sales import with_amounts
 
 # The smallest difference that is still more than a cent when rounded to six decimals.
@@ -37,5 +38,5 @@ def find_mismatches(orders: DataFrame) -> DataFrame:
         (F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct"))).alias("expected_amount"),
     )
     # Copies are dropped after the filter, so only the few mismatches are shuffled.
-    mismatches = amounts.where(is_finite(expected) & (F.abs(stated - expected) >= _SMALLEST_MISMATCH))
+    mismatches = where_computed(amounts, is_finite(expected) & (F.abs(stated - expected) >= _SMALLEST_MISMATCH))
     return mismatches.dropDuplicates(["order_id"])

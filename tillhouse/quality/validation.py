@@ -44,8 +44,9 @@ def order_rules() -> dict[str, Column]:
 
 def with_broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``broken_rules``, the names of the ``rules`` that a row does not satisfy."""
-    names = [F.when(holds, None).otherwise(name) for name, holds in rules.items()]
-    return rows.withColumn("broken_rules", F.array_compact(F.array(*names)))
+    # Not array_compact, which would take all the rules out of generated code.
+    names = [F.when(holds, "").otherwise(name) for name, holds in rules.items()]
+    return rows.withColumn("broken_rules", F.array_remove(F.array(*names), ""))
 
 
 def validate_orders(orders: DataFrame, path: str, rules: Mapping[str, Column] | None = None) -> Validation:

@@ -13,6 +13,7 @@ from tillhouse.operators.grouping import stack
 from tillhouse.reports.customers import REPORT_FILES, revenue_with_sample
 from tillhouse.reports.sales import weighted_sales
 from tillhouse.reports.summary import read_summary, summarize_days, write_by_region
+from tillhouse.session import run_together
 from tillhouse.sinks.parquet import write_evenly
 from tillhouse.sources.files import join_path
 from tillhouse.sources.raw_zone import read_raw_zone
@@ -56,11 +57,13 @@ def write_gold(star: Star, folder: str, customer_files: int = REPORT_FILES) -> G
     try:
         # All input is read here, so a malformed row stops the run while the earlier outputs still stand.
         sales.count()
-        customer_report = revenue_with_sample(sales, star.customers)
-        return GoldOutputs(
-            daily_summary=write_by_region(summarize_days(sales), join_path(folder, DAILY_SUMMARY)),
-            top_customers=write_evenly(customer_report, join_path(folder, TOP_CUSTOMERS), customer_files),
+        days, customers = summarize_days(sales), revenue_with_sample(sales, star.customers)
+        written = run_together(
+            sales.sparkSession,
+            lambda: write_by_region(days, join_path(folder, DAILY_SUMMARY)),
+            lambda: write_evenly(customers, join_path(folder, TOP_CUSTOMERS), customer_files),
         )
+        return GoldOutputs(*written)
     finally:
         sales.unpersist()
 

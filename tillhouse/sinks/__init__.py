@@ -1 +1 @@
-"""Writers. Each one returns what it wrote, read back from storage, and refuses to replace its input."""
+"""Writers. A rerun replaces the earlier output, but no writer replaces its own input."""

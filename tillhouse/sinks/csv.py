@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.sinks.replace import replacing_writer
-from tillhouse.sources.csv import DIALECT, read_csv
+from tillhouse.sources.csv import DIALECT
 
 # A file whose values may hold line breaks is read by one task, so none grows far past 256 MiB of orders.
 MAX_ROWS_PER_FILE = 2_000_000
@@ -12,8 +12,7 @@ MAX_ROWS_PER_FILE = 2_000_000
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
     """Write one file per partition of ``rows``. All values survive but empty text, which becomes null."""
     writer = replacing_writer(rows, path).options(**DIALECT, timestampNTZFormat=_TIME_FORMAT)
     writer.option("maxRecordsPerFile", max_rows_per_file).csv(path)
-    return read_csv(rows.sparkSession, path, rows.schema)

@@ -1,4 +1,7 @@
-"""Parquet folders: plain, evenly spread, sized, partitioned, clustered, or as a single file."""
+"""Parquet folders: plain, evenly spread, sized, partitioned, clustered, or as a single file.
+
+Each writer returns what it wrote, read back from storage.
+"""
 
 from collections.abc import Sequence
 
@@ -86,7 +89,9 @@ def write_finely_partitioned(
     """
     spark = rows.sparkSession
     tasks = max(core_count(spark), shuffle_partitions(spark))
-    return _write_capped(rows.repartition(tasks, *columns), path, columns, size)
+    # Left alone, Spark would start one task per directory to list the written folder.
+    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)}):
+        return _write_capped(rows.repartition(tasks, *columns), path, columns, size)
 
 
 def _write_capped(rows: DataFrame, path: str, columns: Sequence[str], size: FileSize) -> DataFrame:
@@ -109,7 +114,4 @@ def _rows_that_fit(written: DataFrame, size: FileSize) -> int | None:
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     """The folder with the types and column order of ``rows``, also if it is empty or partitioned."""
-    spark = rows.sparkSession
-    # Left alone, Spark starts one listing task per directory.
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)}):
-        return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

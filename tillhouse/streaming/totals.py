@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_dollars
+from tillhouse.operators.filters import drop_nearby_repeats
 from tillhouse.reports.sales import completed_with_amounts, weighted_cents, weighted_sales
 from tillhouse.reports.summary import SUMMARY_KEYS
 from tillhouse.sources.tables import Star
@@ -24,7 +25,7 @@ def running_daily_summary(star: Star, history: DataFrame) -> DataFrame:
     """
     sales = weighted_sales(star, history=history)
     orders = sales.select(*SUMMARY_KEYS, weighted_cents().alias("cents"), "matches")
-    first_visits = sales.select(*SUMMARY_KEYS, "customer_id").dropDuplicates()
+    first_visits = drop_nearby_repeats(sales.select(*SUMMARY_KEYS, "customer_id")).dropDuplicates()
     return (
         orders.unionByName(first_visits, allowMissingColumns=True)
         .groupBy(*SUMMARY_KEYS)
@@ -40,7 +41,7 @@ def running_customer_revenue(orders: DataFrame) -> DataFrame:
     """Each customer's completed orders, revenue and latest order time; a re-sent order counts once."""
     sales = completed_with_amounts(orders.where(F.col("customer_id").isNotNull()))
     return (
-        sales.select("order_id", "customer_id", "order_ts", "cents")
+        drop_nearby_repeats(sales.select("order_id", "customer_id", "order_ts", "cents"))
         .dropDuplicates(["order_id"])
         .groupBy("customer_id")
         .agg(
