@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.domains import STATUSES
 from tillhouse.functions.money import to_dollars, total_dollars
-from tillhouse.reports.sales import completed_with_amounts, weighted_cents, weighted_sales
+from tillhouse.reports.sales import catalogued_sales, completed_with_amounts, customer_totals
 from tillhouse.sources.tables import Star
 
 _SUBTOTAL_LEVELS = ("region", "category", "channel")
@@ -36,11 +36,7 @@ def subtotals(star: Star) -> DataFrame:
     ``depth`` is the number of those columns in use, which tells a subtotal's nulls from null values.
     """
     # The rollup makes four rows of each, so it starts from customers rather than from orders.
-    per_customer = (
-        weighted_sales(star)
-        .groupBy(*_SUBTOTAL_LEVELS, "customer_id")
-        .agg(F.sum(weighted_cents()).alias("cents"), F.sum("matches").alias("orders"))
-    )
+    per_customer = customer_totals(catalogued_sales(star), star.customers, by=_SUBTOTAL_LEVELS)
     depth = len(_SUBTOTAL_LEVELS) - F.bit_count(F.grouping_id())
     totals = per_customer.rollup(*_SUBTOTAL_LEVELS).agg(
         depth.alias("depth"),
@@ -55,13 +51,13 @@ def by_segment_and_category(star: Star) -> DataFrame:
     """What each customer segment spends per category, and that category's share of the segment's revenue."""
     cents = F.col("cents")
     totals = (
-        weighted_sales(star, "segment")
+        customer_totals(catalogued_sales(star), star.customers, by=["category"], attributes=["segment"])
         .groupBy("segment", "category")
         .agg(
-            F.sum("matches").alias("order_count"),
-            F.count_distinct("customer_id").alias("distinct_customers"),
-            F.sum(F.when(cents.isNotNull(), F.col("matches"))).alias("orders_with_amount"),
-            F.sum(weighted_cents()).alias("cents"),
+            F.sum("orders").alias("order_count"),
+            F.count("*").alias("distinct_customers"),
+            F.sum("priced_orders").alias("priced_orders"),
+            F.sum(cents).alias("cents"),
         )
     )
     segment_cents = F.sum(cents).over(Window.partitionBy("segment"))
@@ -71,7 +67,7 @@ def by_segment_and_category(star: Star) -> DataFrame:
         "order_count",
         "distinct_customers",
         to_dollars(cents).alias("revenue"),
-        (to_dollars(cents) / F.col("orders_with_amount")).alias("avg_order_value"),
+        (to_dollars(cents) / F.col("priced_orders")).alias("avg_order_value"),
         F.when(segment_cents > 0.5, to_dollars(cents) / to_dollars(segment_cents)).alias("segment_share"),
     )
 

@@ -10,7 +10,7 @@ from tillhouse.corrections.merge import latest_updates, pair_versions
 from tillhouse.functions.money import to_dollars
 from tillhouse.operators.grouping import drop_copies
 from tillhouse.operators.joins import lookup_join
-from tillhouse.reports.sales import completed_with_amounts, is_completed, weighted_sales
+from tillhouse.reports.sales import catalogued_sales, completed_with_amounts, is_completed
 from tillhouse.reports.summary import summarize_days
 from tillhouse.schemas import ORDERS
 from tillhouse.sinks.versioned import VersionedTable
@@ -81,7 +81,7 @@ def restated_figures(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _summarize(orders: DataFrame, star: Star) -> DataFrame:
-    return summarize_days(weighted_sales(replace(star, orders=orders), history=star.orders))
+    return summarize_days(catalogued_sales(replace(star, orders=orders), history=star.orders), star.customers)
 
 
 def _is_one_of(name: str, dates: list[date | None]) -> Column:

@@ -1,17 +1,25 @@
 """Rewriting many tiny CSV files as a few of the right size, line for line."""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.landing.parse import common_header, is_data_line
+from tillhouse.session import run_together
 from tillhouse.sinks.replace import replacing_writer
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize, correct_file_sizes
 
 log = logging.getLogger(__name__)
 
+# A task starts a new file when lines of average length have filled this share of the largest size.
+_FULLEST_FILE = 0.75
+
+# monotonically_increasing_id counts each partition's rows from a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -27,18 +35,23 @@ class Compaction:
 def compact_lines(lines: DataFrame, path: str, size: FileSize = DEFAULT_FILE_SIZE) -> Compaction:
     """Write all data lines to ``path`` in files of about ``size``, each starting with one header.
 
-    The lines are not parsed, so malformed and repeated ones come through unchanged.
+    The lines are not parsed, so malformed and repeated ones come through unchanged. Neighbouring splits
+    are merged without a shuffle; only if the files then miss ``size`` are the lines dealt out singly.
     """
-    header = common_header(lines)
-    files_before, data_bytes = lines.agg(
-        F.count_distinct("file_name"), F.sum(F.when(is_data_line(), F.octet_length("line_text") + 1))
-    ).first()
-
-    def write(files: int) -> None:
-        replacing_writer(_deal_out(lines, header, files), path).text(path)
-
-    write(size.files_for(data_bytes or 0))
-    after = correct_file_sizes(lines.sparkSession, path, size, write)
+    spark = lines.sparkSession
+    line_bytes = F.when(is_data_line(), F.octet_length("line_text") + 1)
+    volume = lines.agg(F.count_distinct("file_name"), F.count(line_bytes), F.sum(line_bytes))
+    header, (files_before, line_count, data_bytes) = run_together(spark, lambda: common_header(lines), volume.first)
+
+    data = lines.where(is_data_line()).select("line_text")
+    if line_count:
+        most_lines = math.ceil(_FULLEST_FILE * size.max_bytes * line_count / data_bytes)
+        _write_with_headers(data.coalesce(size.files_for(data_bytes)), header, path, most_lines)
+    else:
+        replacing_writer(data.agg(F.lit(header)), path).text(path)
+    after = correct_file_sizes(
+        spark, path, size, lambda files: _write_with_headers(data.repartition(files), header, path, line_count)
+    )
     log.info("compacted %d files into %d in %s", files_before, after.file_count, path)
     return Compaction(path, header, files_before, after.file_count, after.total_bytes)
 
@@ -51,15 +64,8 @@ def count_compacted_lines(spark: SparkSession, compaction: Compaction) -> DataFr
     return counts.select("line_text", (F.col("count") - headers).alias("copies")).where(F.col("copies") > 0)
 
 
-def _deal_out(lines: DataFrame, header: str, files: int) -> DataFrame:
-    """``files`` partitions, each with the header first. Lines are dealt singly, so input sizes don't matter."""
-    headers = lines.sparkSession.range(files).select(
-        F.col("id").alias("file_no"), F.lit(False).alias("is_data"), F.lit(header).alias("line_text")
-    )
-    data = lines.where(is_data_line()).select(
-        F.pmod(F.xxhash64("file_name", "line_no"), F.lit(files)).alias("file_no"),
-        F.lit(True).alias("is_data"),
-        "line_text",
-    )
-    dealt = headers.unionByName(data).repartitionById(files, F.col("file_no").cast("int"))
-    return dealt.sortWithinPartitions("is_data").select("line_text")
+def _write_with_headers(data: DataFrame, header: str, path: str, lines_per_file: int) -> None:
+    """Write each partition in files of ``lines_per_file``, with the header joined to each file's first line."""
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION % lines_per_file == 0
+    text = data.select(F.concat_ws("\n", F.when(opens_file, header), "line_text"))
+    replacing_writer(text, path).option("maxRecordsPerFile", lines_per_file).text(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.layout import listings, rewrites
+from tillhouse.layout import listings, rewrites, skipping
 from tillhouse.sinks.parquet import write_sized
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize, measure_folder
 from tillhouse.sources.tables import read_orders, read_table
@@ -67,3 +67,12 @@ def zorder_orders_rewrite(
     output = output or fresh_folder(spark, "orders_zordered")
     stored = rewrites.write_by_customer_and_date(read_orders(spark, data_dir), output, files)
     return stored.select("order_id", "customer_id", "order_date", "z_value")
+
+
+def layout_skipping_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: int | None = None
+) -> DataFrame:
+    """How many files a look-up of one date or one customer reads when unsorted, in date order and in z-order."""
+    orders = read_orders(spark, data_dir)
+    files = files or max(skipping.TRIAL_FILES, rewrites.default_file_count(orders))
+    return skipping.try_layouts(orders, output or fresh_folder(spark, "layout_trials"), files)

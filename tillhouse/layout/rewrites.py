@@ -1,13 +1,18 @@
 """Layouts of the fact table, each suited to a different way of reading it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.layout.zorder import with_z_value
+from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.running import with_running_totals
 from tillhouse.plans.sizes import planned_bytes
 from tillhouse.session import core_count
 from tillhouse.sinks.parquet import write_clustered, write_partitioned
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize
+from tillhouse.workspace import materialize
+
+_FILE_NAME = r"^part-([0-9]+)-.*[-.]c([0-9]+)\."
 
 
 def write_by_region(orders: DataFrame, path: str, size: FileSize = DEFAULT_FILE_SIZE) -> DataFrame:
@@ -17,37 +22,34 @@ def write_by_region(orders: DataFrame, path: str, size: FileSize = DEFAULT_FILE_
 
 def write_by_date(orders: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Sorted by date, nulls last, and then by order id, for readers that filter on dates."""
-    return write_clustered(orders, path, [F.asc_nulls_last("order_date"), "order_id"], files or _files(orders))
+    order = [F.asc_nulls_last("order_date"), "order_id"]
+    return write_clustered(orders, path, order, files or default_file_count(orders))
 
 
 def write_by_customer_and_date(orders: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Sorted by an added ``z_value``, for readers that filter on the customer, the date or both."""
     keyed = with_z_value(orders, ["order_date", "customer_id"])
-    return write_clustered(keyed, path, ["z_value"], files or _files(orders))
+    return write_clustered(keyed, path, ["z_value"], files or default_file_count(orders))
 
 
 def with_row_numbers(stored: DataFrame, name: str = "row_no") -> DataFrame:
     """Number the rows of a folder from ``write_clustered`` from 1, in the order in which they lie.
 
-    Each task wrote one sorted file, and Spark names files by task. A row's number is its place in its
-    file plus the rows of the files before, so the table is not shuffled again.
+    Spark names each file after the task that wrote it and its turn in that task. A row's number is its
+    place in its file plus the rows of the files before, so the table is not sorted again.
     """
     placed = stored.select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_place"),
     )
-    task_number = F.regexp_extract("_file", r"^part-([0-9]+)", 1).cast("int")
-    # One short row per file: a few dozen MiB for the 400,000 files of a 100 TB table.
-    offsets = (
-        placed.groupBy("_file")
-        .count()
-        .select("_file", (F.sum("count").over(Window.orderBy(task_number)) - F.col("count")).alias("_before"))
-    )
-    numbered = placed.join(F.broadcast(offsets), "_file")
+    file_order = [F.regexp_extract("_file", _FILE_NAME, part).cast("int") for part in (1, 2)]
+    files = with_running_totals(placed.groupBy("_file").count(), file_order, {"rows": F.col("count")})
+    offsets = materialize(files.select("_file", (F.col("running_rows") - F.col("count")).alias("_before")), "offsets")
+    numbered = lookup_join(placed, offsets, "_file", spread_by="_place")
     return numbered.select((F.col("_before") + F.col("_place") + 1).alias(name), *stored.columns)
 
 
-def _files(orders: DataFrame) -> int:
+def default_file_count(orders: DataFrame) -> int:
     """Right-sized files, but no fewer than cores, so that a small table is sorted in parallel too."""
     return max(DEFAULT_FILE_SIZE.files_for(planned_bytes(orders)), core_count(orders.sparkSession))

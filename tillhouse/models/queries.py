@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models import returns, tiers, trend
-from tillhouse.sources.files import join_path
 from tillhouse.sources.tables import read_orders, read_table
 from tillhouse.workspace import fresh_folder
 
@@ -23,7 +22,7 @@ def order_return_model(
     orders, products = read_orders(spark, data_dir), read_table(spark, data_dir, "products_raw")
     is_past = F.col("order_date") < scoring_start
     model = returns.fit_return_model(returns.settled_orders(orders.where(is_past)), products)
-    returns.save_return_model(model, join_path(output or fresh_folder(spark, "models"), "return_model"))
+    returns.save_return_model(spark, model, output or fresh_folder(spark, "return_model"))
     return returns.score_orders(model, returns.settled_orders(orders.where(~is_past)), products, "was_returned")
 
 

@@ -6,13 +6,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import domains
 from tillhouse.functions.parsing import is_finite
 from tillhouse.operators.grouping import drop_copies
 from tillhouse.operators.joins import star_join
+from tillhouse.sinks.replace import require_replaceable
 from tillhouse.workspace import materialize
 
 SCORING_START = date(2025, 1, 1)
@@ -61,8 +62,9 @@ def fit_return_model(settled: DataFrame, products: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(training)
 
 
-def save_return_model(model: PipelineModel, path: str) -> None:
+def save_return_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store a fitted model at ``path``, in place of an earlier one."""
+    require_replaceable(spark, path, own_entries=("metadata", "stages"))
     model.write().overwrite().save(path)
 
 

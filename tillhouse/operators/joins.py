@@ -23,7 +23,8 @@ DEFAULT_SALTS = 8
 _SLICES_PER_PARTITION = 8
 _KEY_SAMPLE_FRACTION = 0.02
 
-_HOT_KEY, _SLICES, _SALT = "_hot_key", "_slices", "_salt"
+SALT = "_salt"
+_HOT_KEY, _SLICES = "_hot_key", "_slices"
 
 
 def star_join(
@@ -39,7 +40,8 @@ def star_join(
     A dimension that passes the size check is broadcast, so the fact rows stay where they are. Any
     other is joined through a shuffle in which the hot keys are split by the ``spread_by`` column.
 
-    A stream cannot be sampled for hot keys; give a batch of rows like it as ``history``.
+    Hot keys are looked for in ``history``, if given: rows like those of a ``fact`` that is a stream or
+    costly to compute.
     """
     joined = fact
     for key, dimension in dimensions.items():
@@ -52,10 +54,21 @@ def star_join(
 
 
 def lookup_join(
-    fact: DataFrame, dimension: DataFrame, key: str, *, spread_by: str, how: JoinKind = "inner"
+    fact: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    how: JoinKind = "inner",
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """``star_join`` with a single dimension."""
-    return star_join(fact, {key: dimension}, spread_by=spread_by, how=how)
+    return star_join(fact, {key: dimension}, spread_by=spread_by, how=how, history=history)
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark ``dimension`` for broadcast if it passes the size check: enough for a join without hot keys."""
+    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
 
 
 def merge_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -66,6 +79,20 @@ def merge_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return left.join(right.hint("merge"), key, how)
 
 
+def adaptive_skew_settings(task_bytes: int) -> dict[str, object]:
+    """Session settings under which a merge join cuts its skewed partitions into tasks of ``task_bytes``.
+
+    By default Spark leaves partitions under 256 MiB whole, however far they lie above the median.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+    }
+
+
 def salted_join(
     fact: DataFrame,
     dimension: DataFrame,
@@ -79,12 +106,8 @@ def salted_join(
 
     It needs no knowledge of the keys, but copies the whole dimension ``salts`` times.
     """
-    if salts < 1:
-        raise ValueError(f"salts must be at least 1, not {salts}")
-    count = F.lit(salts)
-    return _join_slices(
-        fact.withColumn(_SLICES, count), dimension.withColumn(_SLICES, count), key, spread_by, how
-    )
+    salted = salt_all_keys(fact, spread_by, salts)
+    return _join_slices(salted, dimension.withColumn(_SLICES, F.lit(salts)), key, how)
 
 
 def hot_key_join(
@@ -97,12 +120,11 @@ def hot_key_join(
     how: JoinKind = "inner",
 ) -> DataFrame:
     """Shuffle join that cuts only the keys found by ``hot_key_slices``, and copies only their rows."""
-    return _join_slices(
-        _with_slices(fact, key, slices), _with_slices(dimension, key, slices), key, spread_by, how
-    )
+    salted = salt_hot_keys(fact, key, slices, spread_by)
+    return _join_slices(salted, _with_slices(dimension, key, slices), key, how)
 
 
-def hot_key_slices(fact: DataFrame, key: str) -> DataFrame:
+def hot_key_slices(fact: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """The keys, null included, that are too heavy for one task, and how many slices each one needs.
 
     The shares come from a sample, which affects only the balance of a join and never its rows. Each
@@ -110,7 +132,7 @@ def hot_key_slices(fact: DataFrame, key: str) -> DataFrame:
     per shuffle partition, whatever the data. They are fetched once, so that both sides of a join, and
     every retry, see the same list.
     """
-    all_slices = _SLICES_PER_PARTITION * shuffle_partitions(fact.sparkSession)
+    all_slices = _SLICES_PER_PARTITION * (partitions or shuffle_partitions(fact.sparkSession))
     counts = fact.select(key).sample(_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     slices = counts.select(F.col(key).alias(_HOT_KEY), F.ceil(share * all_slices).cast("int").alias(_SLICES))
@@ -118,24 +140,39 @@ def hot_key_slices(fact: DataFrame, key: str) -> DataFrame:
     return from_rows(fact.sparkSession, hot.collect(), hot.schema)
 
 
+def salt_all_keys(fact: DataFrame, spread_by: str, salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Add the column ``SALT``, which shares the rows of every key out over ``salts`` slices."""
+    return fact.withColumn(SALT, _slice_number(spread_by, salts))
+
+
+def salt_hot_keys(fact: DataFrame, key: str, slices: DataFrame, spread_by: str) -> DataFrame:
+    """Add the column ``SALT``, which shares out the keys found by ``hot_key_slices`` and is 0 for all others."""
+    marked = _with_slices(fact, key, slices)
+    return marked.withColumn(SALT, _slice_number(spread_by, F.col(_SLICES))).drop(_SLICES)
+
+
 def salt_of(spread_by: str, slices: Column | int) -> Column:
     """A slice number from 0 that depends on nothing but the ``spread_by`` value."""
+    if isinstance(slices, int) and slices < 1:
+        raise ValueError(f"there must be at least 1 salt, not {slices}")
     return F.pmod(F.xxhash64(spread_by), F.lit(slices)).cast("int")
 
 
+def _slice_number(spread_by: str, slices: Column | int) -> Column:
+    # The input partition takes part so that even a flood of exact copies is shared out. Unlike a
+    # random number or a row's position, it is the same when a lost task runs again.
+    return (salt_of(spread_by, slices) + F.spark_partition_id()) % slices
+
+
 def _with_slices(rows: DataFrame, key: str, slices: DataFrame) -> DataFrame:
     marked = rows.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
     return marked.drop(_HOT_KEY).fillna({_SLICES: 1})
 
 
-def _join_slices(fact: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: JoinKind) -> DataFrame:
-    """Send each fact row to one slice of its key, and each dimension row to all of them."""
+def _join_slices(salted: DataFrame, dimension: DataFrame, key: str, how: JoinKind) -> DataFrame:
+    """Copy each dimension row to all slices of its key, and join slice by slice."""
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    slices = F.col(_SLICES)
-    # The input partition takes part so that even a flood of exact copies is shared out. Unlike a
-    # random number or a row's position, it is the same when a lost task runs again.
-    salt = (salt_of(spread_by, slices) + F.spark_partition_id()) % slices
-    salted = fact.withColumn(_SALT, salt).drop(_SLICES)
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1))).drop(_SLICES)
-    return salted.join(copied, [key, _SALT], how).drop(_SALT)
+    copied = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))).drop(_SLICES)
+    # The optimizer does not see that the copies multiply the size, and might broadcast them.
+    return salted.join(copied.hint("merge"), [key, SALT], how).drop(SALT)

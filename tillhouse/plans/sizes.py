@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from tillhouse.session import core_count
 from tillhouse.sources.files import MIB
 
 BROADCAST_LIMIT_BYTES = 128 * MIB
@@ -17,6 +18,11 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def task_bytes(rows: DataFrame, most_bytes: int) -> int:
+    """How much of ``rows`` one task should get: ``most_bytes``, unless that would leave cores without work."""
+    return min(most_bytes, max(MIB, planned_bytes(rows) // core_count(rows.sparkSession)))
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of ``rows``, found by scanning them."""
     width = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")

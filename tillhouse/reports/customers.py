@@ -1,7 +1,7 @@
 """The customer reports: revenue per customer and segment, with some, all or none of the order ids.
 
-Orders are summed up per customer first and meet the customer table afterwards. A hot customer is then a
-single row, and the customer table never has to be broadcast, however large it is.
+They take the rows of ``catalogued_sales``. Orders are summed up per customer first and meet the customer
+table afterwards, so a hot customer is a single row in the join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,30 +9,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_dollars, whole_cents
 from tillhouse.operators.grouping import collect_smallest
-from tillhouse.operators.joins import lookup_join, star_join
-from tillhouse.reports.sales import completed_with_amounts, customer_matches, is_completed, weighted_cents
+from tillhouse.operators.joins import star_join
+from tillhouse.reports.sales import customer_totals, is_completed
 from tillhouse.sources.tables import Star
 
 SAMPLE_ORDERS = 20
 REPORT_FILES = 50
 
-
-def catalogued_sales(star: Star) -> DataFrame:
-    """The completed orders of known products: all that the customer reports need of the fact table."""
-    orders = completed_with_amounts(star.orders).select("order_id", "customer_id", "product_id", "cents")
-    return lookup_join(orders, star.products.select("product_id"), "product_id", spread_by="order_id")
+_REPORT_COLUMNS = ("customer_id", "segment", "customer_revenue")
 
 
 def revenue_with_sample(sales: DataFrame, customers: DataFrame, sample_size: int = SAMPLE_ORDERS) -> DataFrame:
-    """Revenue per customer and segment, with the ``sample_size`` smallest order ids.
-
-    ``sales`` has one row per order row, as ``catalogued_sales`` and ``weighted_sales`` give them.
-    """
+    """Revenue per customer and segment, with the ``sample_size`` smallest order ids."""
     samples = collect_smallest(sales, ["customer_id"], "order_id", sample_size, "order_ids")
     order_ids = _repeated(F.col("order_ids"), F.least("matches", F.lit(sample_size)))
-    return _per_segment(_totals(sales).join(samples, "customer_id"), customers).select(
-        "customer_id", "segment", _revenue(), F.slice(order_ids, 1, sample_size).alias("sample_order_ids")
-    )
+    report = _revenues(sales, customers).join(samples, "customer_id")
+    return report.select(*_REPORT_COLUMNS, F.slice(order_ids, 1, sample_size).alias("sample_order_ids"))
 
 
 def revenue_with_all_orders(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -41,26 +33,23 @@ def revenue_with_all_orders(sales: DataFrame, customers: DataFrame) -> DataFrame
     An array is a single value, and Spark limits those to 2 GiB, about 250 million ids. Where one
     customer can have that many orders, use ``revenue_with_sample`` together with ``order_rows``.
     """
-    totals = _totals(sales, F.collect_list("order_id").alias("order_ids"))
-    order_ids = _repeated(F.col("order_ids"), F.col("matches"))
-    return _per_segment(totals, customers).select(
-        "customer_id", "segment", _revenue(), order_ids.alias("all_order_ids")
-    )
+    report = _revenues(sales, customers, F.collect_list("order_id").alias("order_ids"))
+    return report.select(*_REPORT_COLUMNS, _repeated(F.col("order_ids"), F.col("matches")).alias("all_order_ids"))
 
 
 def leaders(sales: DataFrame, customers: DataFrame, count: int) -> DataFrame:
     """The ``count`` customers with the most revenue, to the cent, ranked from 1; ties go by id and segment."""
-    ranked = _per_segment(_totals(sales), customers).select(
+    ranked = _revenues(sales, customers).select(
         F.col("cents").isNull().alias("without_revenue"),
-        (0 - whole_cents(weighted_cents())).alias("behind"),
+        (0 - whole_cents(F.col("cents"))).alias("behind"),
         "customer_id",
         F.col("segment").isNull().alias("without_segment"),
         "segment",
-        _revenue(),
+        "customer_revenue",
     )
     best = ranked.orderBy(*ranked.columns).limit(count).agg(F.collect_list(F.struct("*")).alias("rows"))
     return best.select(F.posexplode(F.sort_array("rows")).alias("place", "row")).select(
-        (F.col("place") + 1).alias("rank_no"), "row.customer_id", "row.segment", "row.customer_revenue"
+        (F.col("place") + 1).alias("rank_no"), *[f"row.{name}" for name in _REPORT_COLUMNS]
     )
 
 
@@ -79,16 +68,9 @@ def by_revenue(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc_nulls_last("customer_revenue"), "customer_id")
 
 
-def _totals(sales: DataFrame, *more: Column) -> DataFrame:
-    return sales.groupBy("customer_id").agg(F.sum("cents").alias("cents"), *more)
-
-
-def _per_segment(totals: DataFrame, customers: DataFrame) -> DataFrame:
-    return totals.join(customer_matches(customers, "segment"), "customer_id")
-
-
-def _revenue() -> Column:
-    return to_dollars(weighted_cents()).alias("customer_revenue")
+def _revenues(sales: DataFrame, customers: DataFrame, *more: Column) -> DataFrame:
+    totals = customer_totals(sales, customers, *more, attributes=["segment"])
+    return totals.withColumn("customer_revenue", to_dollars(F.col("cents")))
 
 
 def _repeated(values: Column, times: Column) -> Column:

@@ -4,20 +4,20 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_cents, total_dollars
 from tillhouse.operators.grouping import stack
 from tillhouse.reports.customers import REPORT_FILES, revenue_with_sample
-from tillhouse.reports.sales import weighted_sales
+from tillhouse.reports.sales import catalogued_sales
 from tillhouse.reports.summary import read_summary, summarize_days, write_by_region
 from tillhouse.session import run_together
 from tillhouse.sinks.parquet import write_evenly
 from tillhouse.sources.files import join_path
 from tillhouse.sources.raw_zone import read_raw_zone
 from tillhouse.sources.tables import Star
+from tillhouse.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -51,21 +51,17 @@ def run_gold_report(spark: SparkSession, base_path: str, customer_files: int = R
 
 
 def write_gold(star: Star, folder: str, customer_files: int = REPORT_FILES) -> GoldOutputs:
-    """Join the orders once, and write both outputs from the joined rows."""
-    # A cache keeps every column it is given, used or not.
-    sales = weighted_sales(star).drop("product_id").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # All input is read here, so a malformed row stops the run while the earlier outputs still stand.
-        sales.count()
-        days, customers = summarize_days(sales), revenue_with_sample(sales, star.customers)
+    """Clean and join the orders once, write both outputs from those rows, and release them."""
+    segments = star.customers.select("customer_id", "segment")
+    # Filling the caches reads all input, so a malformed row stops the run while the earlier outputs still stand.
+    with cached(catalogued_sales(star), segments) as (sales, customers):
+        days, buyers = summarize_days(sales, customers), revenue_with_sample(sales, customers)
         written = run_together(
             sales.sparkSession,
             lambda: write_by_region(days, join_path(folder, DAILY_SUMMARY)),
-            lambda: write_evenly(customers, join_path(folder, TOP_CUSTOMERS), customer_files),
+            lambda: write_evenly(buyers, join_path(folder, TOP_CUSTOMERS), customer_files),
         )
-        return GoldOutputs(*written)
-    finally:
-        sales.unpersist()
+    return GoldOutputs(*written)
 
 
 def read_gold(spark: SparkSession, folder: str) -> GoldOutputs:

@@ -29,8 +29,7 @@ def daily_summary(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def vip_daily_summary(spark: SparkSession, data_dir: str, segment: str = "VIP") -> DataFrame:
     """The daily summary of one customer segment."""
-    star = summary.only_segment(read_star(spark, data_dir), segment)
-    return summary.summarize_days(sales.weighted_sales(star))
+    return summary.summarize_star(summary.only_segment(read_star(spark, data_dir), segment))
 
 
 def region_pruned_read(
@@ -53,21 +52,21 @@ def top_customers(
 ) -> DataFrame:
     """All customers by revenue, each with up to 20 order ids, stored evenly over ``files`` files."""
     star = read_star(spark, data_dir)
-    report = customers.revenue_with_sample(customers.catalogued_sales(star), star.customers)
+    report = customers.revenue_with_sample(sales.catalogued_sales(star), star.customers)
     return customers.by_revenue(write_evenly(report, output or fresh_folder(spark, "top_customers"), files))
 
 
 def top_customers_all_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All customers by revenue, each with every one of their order ids, stored as Parquet."""
     star = read_star(spark, data_dir)
-    report = customers.revenue_with_all_orders(customers.catalogued_sales(star), star.customers)
+    report = customers.revenue_with_all_orders(sales.catalogued_sales(star), star.customers)
     return customers.by_revenue(write_parquet(report, output or fresh_folder(spark, "customer_order_lists")))
 
 
 def top_five_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers with the most revenue."""
     star = read_star(spark, data_dir)
-    return customers.leaders(customers.catalogued_sales(star), star.customers, count=5)
+    return customers.leaders(sales.catalogued_sales(star), star.customers, count=5)
 
 
 def customer_order_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,4 +84,4 @@ def report_equivalence_check(spark: SparkSession, data_dir: str, output: str | N
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.summarize_days(sales.weighted_sales(read_star(spark, data_dir)))
+    return summary.summarize_star(read_star(spark, data_dir))

@@ -4,13 +4,15 @@ The reports count what the inner joins to customers and products yield: an order
 id drops out, and an order whose customer has several rows counts once for each.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.domains import COMPLETED
 from tillhouse.functions.money import parse_amount, to_cents
 from tillhouse.functions.text import empty_to_null, order_key
-from tillhouse.operators.joins import star_join
+from tillhouse.operators.joins import broadcast_if_small, lookup_join, star_join
 from tillhouse.sources.tables import Star
 
 
@@ -53,17 +55,10 @@ def enrich(star: Star) -> DataFrame:
     return joined.select(*orders.columns, "segment", "country", "category")
 
 
-def customer_matches(customers: DataFrame, *attributes: str) -> DataFrame:
-    """Each customer id, or each id and ``attributes``, once; ``matches`` counts the rows it stands for."""
-    return customers.groupBy("customer_id", *map(empty_to_null, attributes)).agg(F.count("*").alias("matches"))
+def catalogued_sales(star: Star, history: DataFrame | None = None) -> DataFrame:
+    """The completed orders of known products, with their ``category`` and their amount in ``cents``.
 
-
-def weighted_sales(star: Star, *customer_attributes: str, history: DataFrame | None = None) -> DataFrame:
-    """The enriched orders in the form that aggregates use: each row stands for ``matches`` of them.
-
-    Repeated customer rows become a weight instead of multiplying the orders, so an id that is common
-    on both sides does not blow up the join. If the orders are a stream, ``history`` is a batch of
-    orders that shows which keys are hot.
+    If the orders are a stream or costly to compute, ``history`` is a table that shows which keys are hot.
     """
     orders = completed_with_amounts(star.orders).select(
         "order_id",
@@ -74,16 +69,29 @@ def weighted_sales(star: Star, *customer_attributes: str, history: DataFrame | N
         empty_to_null("channel"),
         "cents",
     )
-    dimensions = {
-        "customer_id": customer_matches(star.customers, *customer_attributes),
-        "product_id": _categories(star.products),
-    }
-    return star_join(orders, dimensions, spread_by="order_id", history=history)
+    joined = lookup_join(orders, _categories(star.products), "product_id", spread_by="order_id", history=history)
+    return joined.drop("product_id")
+
 
+def customer_totals(
+    sales: DataFrame, customers: DataFrame, *more: Column, by: Sequence[str] = (), attributes: Sequence[str] = ()
+) -> DataFrame:
+    """``cents``, ``orders`` and ``priced_orders`` of ``catalogued_sales`` joined to ``customers``.
 
-def weighted_cents() -> Column:
-    """What a row of ``weighted_sales`` adds to revenue."""
-    return F.col("cents") * F.col("matches")
+    There is one row per customer, value of the sales columns ``by``, and value of the customer's
+    ``attributes``. Both sides are summed up before they meet, so a hot customer reaches the join as a
+    few rows, and repeated customer rows become the factor ``matches`` instead of multiplying the orders.
+    The three figures include that factor; any ``more`` aggregates of the sales do not.
+    """
+    figures = {"cents": F.sum("cents"), "orders": F.count("*"), "priced_orders": F.count("cents")}
+    totals = sales.groupBy("customer_id", *by).agg(*[figure.alias(name) for name, figure in figures.items()], *more)
+    matched = totals.join(broadcast_if_small(customer_matches(customers, *attributes)), "customer_id")
+    return matched.withColumns({name: F.col(name) * F.col("matches") for name in figures})
+
+
+def customer_matches(customers: DataFrame, *attributes: str) -> DataFrame:
+    """Each customer id, or each id and ``attributes``, once; ``matches`` counts the rows it stands for."""
+    return customers.groupBy("customer_id", *map(empty_to_null, attributes)).agg(F.count("*").alias("matches"))
 
 
 def _categories(products: DataFrame) -> DataFrame:

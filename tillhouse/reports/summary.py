@@ -1,12 +1,11 @@
 """The daily summary: revenue, orders and buyers per day, region, product category and channel."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_dollars
-from tillhouse.reports.sales import weighted_cents
+from tillhouse.plans.sizes import fits_broadcast
+from tillhouse.reports.sales import catalogued_sales, customer_totals
 from tillhouse.sinks.parquet import write_finely_partitioned, write_partitioned
 from tillhouse.sources.tables import Star
 
@@ -17,18 +16,34 @@ SUMMARY_SCHEMA = (
 )
 
 
-def summarize_days(sales: DataFrame) -> DataFrame:
-    """The summary of ``weighted_sales``. An order with an unreadable amount counts, but adds no revenue."""
-    return sales.groupBy(*SUMMARY_KEYS).agg(
-        total_dollars(weighted_cents()).alias("total_revenue"),
-        F.sum("matches").alias("order_count"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
+def summarize_star(star: Star) -> DataFrame:
+    """The summary of the completed orders that have a known customer and product."""
+    return summarize_days(catalogued_sales(star), star.customers)
+
+
+def summarize_days(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The summary of ``catalogued_sales``. An order with an unreadable amount counts, but adds no revenue."""
+    return (
+        customer_totals(sales, customers, by=SUMMARY_KEYS)
+        .groupBy(*SUMMARY_KEYS)
+        .agg(
+            total_dollars("cents").alias("total_revenue"),
+            F.sum("orders").alias("order_count"),
+            F.count("*").alias("distinct_customers"),
+        )
     )
 
 
 def only_segment(star: Star, segment: str) -> Star:
-    """The star with only the customer rows of exactly this segment."""
-    return replace(star, customers=star.customers.where(F.col("segment") == segment))
+    """The star with only the customer rows of exactly this segment.
+
+    If the segment is small enough to broadcast, the orders of other customers are dropped in the scan.
+    """
+    customers = star.customers.where(F.col("segment") == segment)
+    members, orders = customers.select("customer_id"), star.orders
+    if fits_broadcast(members):
+        orders = orders.join(F.broadcast(members), "customer_id", "left_semi")
+    return Star(orders, customers, star.products)
 
 
 def write_by_region(summary: DataFrame, path: str) -> DataFrame:

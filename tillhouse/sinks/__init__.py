@@ -1 +1 @@
-"""Writers. A rerun replaces the earlier output, but no writer replaces its own input."""
+"""Writers. A rerun replaces the earlier output, but never its own input or anyone else's files."""

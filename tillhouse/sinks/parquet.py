@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.sizes import planned_bytes
+from tillhouse.plans.sizes import planned_bytes, task_bytes
 from tillhouse.session import core_count, scoped_settings, shuffle_partitions
 from tillhouse.sinks.replace import replacing_writer
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize, correct_file_sizes
@@ -73,10 +73,8 @@ def write_partitioned(
     Adaptive execution shares a dominant value out over many tasks and keeps a rare one in one file.
     Empty text and null name the same directory, and both come back as null.
     """
-    spark = rows.sparkSession
-    # Aim at the target size, unless that would leave cores without work.
-    task_bytes = min(size.target_bytes, max(MIB, planned_bytes(rows) // core_count(spark)))
-    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes}):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes(rows, size.target_bytes)}
+    with scoped_settings(rows.sparkSession, settings):
         return _write_capped(rows.hint("rebalance", *columns), path, columns, size)
 
 

@@ -1,15 +1,28 @@
-"""The one way in which jobs replace an earlier output."""
+"""The one way in which jobs replace an earlier output.
 
-from pyspark.sql import DataFrame, DataFrameWriter
+Spark's overwrite mode clears its target before it reads anything. A mistyped path must not cost any data,
+so a target is refused if it holds the job's input, or anything that Spark did not write.
+"""
 
-from tillhouse.sources.files import reads_from
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tillhouse.sources.files import holds_only, reads_from
+
+# What a finished or stopped write leaves: data files, partition directories, markers and staging folders.
+_TABLE_ENTRIES = ("part-*", "*=*", "_*", ".*.crc", ".spark-staging-*")
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose output takes the place of whatever an earlier run, finished or not, left at ``path``.
 
-    Spark clears the target before it reads anything, so a target that holds the input is refused.
-    """
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of whatever an earlier run, finished or not, left at ``path``."""
     if reads_from(rows, path):
         raise ValueError(f"cannot write to {path}: it holds the input of this job")
+    require_replaceable(rows.sparkSession, path, _TABLE_ENTRIES)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def require_replaceable(spark: SparkSession, path: str, own_entries: Sequence[str]) -> None:
+    """Raise unless ``path`` is free or holds nothing but names that match ``own_entries``."""
+    if not holds_only(spark, path, own_entries):
+        raise ValueError(f"cannot write to {path}: it holds something other than an earlier output")

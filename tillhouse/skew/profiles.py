@@ -78,7 +78,7 @@ def estimate_heavy_keys(rows: DataFrame, columns: Sequence[str], share: float =
 
 def revenue_without_hot_accounts(orders: DataFrame, factor: float = HOT_FACTOR) -> DataFrame:
     """Each region's completed orders and revenue, with and without the accounts that flood the table."""
-    hot = find_hot_keys(orders, "customer_id", factor).select(
+    hot = find_hot_keys(orders.where(F.col("customer_id").isNotNull()), "customer_id", factor).select(
         F.col("key_value").alias("customer_id"), F.lit(True).alias("is_hot")
     )
     # Summed up first, a hot account meets the list as a few rows instead of millions.

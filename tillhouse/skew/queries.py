@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.grouping import stack
 from tillhouse.operators.joins import DEFAULT_SALTS
 from tillhouse.skew import profiles, salting
+from tillhouse.skew.strategies import compare_join_strategies
 from tillhouse.sources.tables import read_orders, read_table
 
 _JOIN_KEYS = ("customer_id", "product_id")
@@ -40,3 +41,18 @@ def skewed_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its customer's name, country and segment, joined without stragglers."""
     customers = read_table(spark, data_dir, "customers_raw")
     return salting.with_customer_details(read_orders(spark, data_dir), customers)
+
+
+def join_partition_balance(
+    spark: SparkSession, data_dir: str, partitions: int = salting.DEFAULT_PARTITIONS, salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """How unevenly a shuffle join on each key would load its tasks, with and without salting."""
+    orders = read_orders(spark, data_dir)
+    return stack(salting.partition_balance(orders, key, partitions, salts) for key in _JOIN_KEYS)
+
+
+def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time the join of orders and customers under each strategy, and show that all give the same rows."""
+    orders = read_orders(spark, data_dir).select("order_id", "customer_id", "order_date")
+    customers = read_table(spark, data_dir, "customers_raw").select("customer_id", "country", "segment")
+    return compare_join_strategies(orders, customers, "customer_id", spread_by="order_id")

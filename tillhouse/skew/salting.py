@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import DEFAULT_SALTS, lookup_join, salt_of
+from tillhouse.operators.joins import (
+    DEFAULT_SALTS,
+    SALT,
+    hot_key_slices,
+    lookup_join,
+    salt_all_keys,
+    salt_hot_keys,
+    salt_of,
+)
+
+DEFAULT_PARTITIONS = 200
 
 
 def salt_balance(orders: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Per value of ``key``: its different orders, the salts they use, and the most under any one salt."""
-    if salts < 1:
-        raise ValueError(f"salts must be at least 1, not {salts}")
     slices = orders.select(key, "order_id").distinct().groupBy(key, salt_of("order_id", salts)).count()
     return slices.groupBy(key).agg(
         F.sum("count").alias("order_count"),
@@ -18,6 +26,29 @@ def salt_balance(orders: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> Dat
     )
 
 
+def partition_balance(
+    orders: DataFrame, key: str, partitions: int = DEFAULT_PARTITIONS, salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """The fullest and the median task of a shuffle join on ``key``: plain, salted, and with hot keys split.
+
+    Spark places a row by the ``hash`` of its join columns, so a straggler shows here without the cost
+    of the shuffle. ``slowdown`` is the fullest task's rows over an even share. Null keys join nothing
+    and are left out.
+    """
+    keyed = orders.where(F.col(key).isNotNull()).select(key, "order_id")
+    salted = salt_all_keys(keyed, "order_id", salts).withColumnRenamed(SALT, "fixed_salt")
+    split = salt_hot_keys(salted, key, hot_key_slices(keyed, key, partitions), "order_id")
+    join_columns = {"plain": [key], "salted": [key, "fixed_salt"], "hot_keys_split": [key, SALT]}
+    placed = split.select(*[F.pmod(F.hash(*by), F.lit(partitions)).alias(name) for name, by in join_columns.items()])
+    loads = placed.unpivot([], list(join_columns), "strategy", "partition").groupBy("strategy", "partition").count()
+    return loads.groupBy(F.lit(key).alias("key_column"), "strategy").agg(
+        F.count("*").alias("busy_partitions"),
+        F.max("count").alias("max_rows"),
+        F.median("count").alias("median_rows"),
+        (F.max("count") * partitions / F.sum("count")).alias("slowdown"),
+    )
+
+
 def with_customer_details(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every pair of an order and a customer row with the same id, however hot the id or large the table."""
     details = ["full_name", "country", "segment"]

@@ -1,5 +1,7 @@
 """Folders and files as such: paths, sizes and listings. Nothing here changes or removes a file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def holds_only(spark: SparkSession, path: str, patterns: Sequence[str]) -> bool:
+    """Whether ``path`` is absent, or a folder in which every name matches one of the glob ``patterns``."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return True
+    if not file_system.getFileStatus(location).isDirectory():
+        return False
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(patterns) + "}")
+    return len(file_system.listStatus(location, matching)) == len(file_system.listStatus(location))
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     """The size of everything in and below ``folder``."""
     file_system, location = _resolve(spark, folder)

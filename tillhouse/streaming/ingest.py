@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.landing.load import Load, load_orders, read_load
 from tillhouse.sinks.parquet import write_parquet
-from tillhouse.sources.files import join_path
+from tillhouse.sources.files import exists, join_path
 from tillhouse.sources.lines import number_lines
+from tillhouse.sources.tables import from_rows
 from tillhouse.streaming.runner import start_stream
 
 _LINES, _LEDGER = "lines", "ledger"
@@ -37,7 +38,10 @@ def read_ingested(spark: SparkSession, path: str) -> Load:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """One row per file seen so far, also if its lines came in several batches."""
-    entries = spark.read.schema(_LEDGER_SCHEMA).parquet(join_path(path, _LEDGER))
+    folder = join_path(path, _LEDGER)
+    if not exists(spark, folder):
+        return from_rows(spark, [], _LEDGER_SCHEMA)
+    entries = spark.read.schema(_LEDGER_SCHEMA).parquet(folder)
     return entries.groupBy("file_name").agg(
         F.sum("loaded_rows").alias("loaded_rows"), F.sum("quarantined_rows").alias("quarantined_rows")
     )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.session import scoped_settings
 from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.files import join_path
+from tillhouse.sources.tables import from_rows
 
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it off the heap, and
 # with a changelog a batch uploads only what it changed. A session's own choices take precedence.
@@ -54,7 +55,7 @@ def start_upserts(rows: DataFrame, table: VersionedTable, every: str | None = No
 def catch_up(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Process all input that has arrived since the last run, and return the table as it then stands."""
     await_end(start_upserts(rows, table))
-    return table.read()
+    return from_rows(rows.sparkSession, [], rows.schema) if table.version() is None else table.read()
 
 
 def await_end(query: StreamingQuery) -> None:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_dollars
 from tillhouse.operators.filters import drop_nearby_repeats
-from tillhouse.reports.sales import completed_with_amounts, weighted_cents, weighted_sales
+from tillhouse.operators.joins import lookup_join
+from tillhouse.reports.sales import catalogued_sales, completed_with_amounts, customer_matches
 from tillhouse.reports.summary import SUMMARY_KEYS
 from tillhouse.sources.tables import Star
 
@@ -23,8 +24,9 @@ def running_daily_summary(star: Star, history: DataFrame) -> DataFrame:
     inside one state row. Instead each customer's first appearance in a group, found by deduplication
     with a small state row of its own, is added up alongside the orders.
     """
-    sales = weighted_sales(star, history=history)
-    orders = sales.select(*SUMMARY_KEYS, weighted_cents().alias("cents"), "matches")
+    customers = customer_matches(star.customers)
+    sales = lookup_join(catalogued_sales(star, history), customers, "customer_id", spread_by="order_id", history=history)
+    orders = sales.select(*SUMMARY_KEYS, (F.col("cents") * F.col("matches")).alias("cents"), "matches")
     first_visits = drop_nearby_repeats(sales.select(*SUMMARY_KEYS, "customer_id")).dropDuplicates()
     return (
         orders.unionByName(first_visits, allowMissingColumns=True)

@@ -1,14 +1,18 @@
-"""The shared folder for intermediate tables, and for outputs that were given no path.
+"""Where intermediate results are kept: in the executors' cache, or in the shared folder.
 
-It is the folder that the cluster names in ``spark.checkpoint.dir``. Every executor can reach it, so
-what is kept there survives the loss of any of them.
+The shared folder is the one that the cluster names in ``spark.checkpoint.dir``. Every executor can reach
+it, so what is kept there survives the loss of any of them. Outputs that were given no path go there too.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import run_together
 from tillhouse.sources.files import join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -41,3 +45,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = fresh_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
+    """Compute ``tables`` at once, keep them for a ``with`` block, and release them however it ends.
+
+    A cache keeps every column it is given, used or not, so select first. The lineage stays, so
+    Spark computes a lost executor's share again.
+    """
+    try:
+        for table in tables:
+            table.persist(StorageLevel.MEMORY_AND_DISK)
+        run_together(tables[0].sparkSession, *[table.count for table in tables])
+        yield tables
+    finally:
+        for table in tables:
+            table.unpersist()
