@@ -20,6 +20,9 @@ TOO_MANY_FIELDS = "too_many_fields"
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
+# Spark's CSV parser fails the job on a line with more fields than this, whatever its mode.
+_MOST_FIELDS = 20_480
+
 
 class MalformedLineError(ValueError):
     """A strict load met a line that does not fit the declared schema."""
@@ -42,7 +45,7 @@ def with_fields(lines: DataFrame, count: int) -> DataFrame:
     names = [f"field_{index}" for index in range(count)] + ["misshapen"]
     options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
     schema = ", ".join(f"{name} string" for name in names)
-    return lines.withColumn("fields", F.from_csv("line_text", schema, options))
+    return lines.withColumn("fields", F.from_csv(_without_runaway_fields(count), schema, options))
 
 
 def field(index: int) -> Column:
@@ -91,6 +94,13 @@ def require_well_formed(lines: DataFrame, schema: StructType = ORDERS) -> None:
         raise MalformedLineError(f"{line['file_name']}, line {line['line_no']}: {line['reason']}")
 
 
+def _without_runaway_fields(count: int) -> Column:
+    """The line; if it could overwhelm the parser, with one empty field for all those after the first ``count``."""
+    line = F.col("line_text")
+    wanted_fields = rf"(?s)\A((?:(?:{_QUOTED_FIELD})?+[^,]*+,){{{count}}}).*"
+    return F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(F.regexp_replace(line, wanted_fields, "$1"))
+
+
 def _typed_columns(schema: StructType) -> Sequence[Column]:
     return [
         parse_as(field(index), column.dataType.simpleString()).alias(column.name)
