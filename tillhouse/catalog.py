@@ -6,7 +6,9 @@ Each takes a session and a data folder and returns a DataFrame. Those that store
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +26,14 @@ JOB_PACKAGES = (
     "streaming",
 )
 
+_FROM_TEXT = {
+    str: str,
+    int: int,
+    float: float,
+    bool: lambda text: bool(("false", "true").index(text.lower())),
+    date: date.fromisoformat,
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """All queries by name."""
@@ -34,3 +44,22 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
             if member.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = member
     return found
+
+
+def parse_arguments(query: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """Values for the optional parameters of ``query`` from text, each converted to its declared type."""
+    converters = text_parameters(query)
+    unknown = ", ".join(name for name in texts if name not in converters)
+    if unknown:
+        raise ValueError(f"{query.__name__} takes no {unknown}; it takes: {', '.join(converters) or 'nothing'}")
+    return {name: converters[name](text) for name, text in texts.items()}
+
+
+def text_parameters(query: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:
+    """The optional parameters of ``query`` that can be given as text, each with its conversion."""
+    return {
+        parameter.name: _FROM_TEXT[declared]
+        for parameter in inspect.signature(query).parameters.values()
+        for declared in get_args(parameter.annotation) or [parameter.annotation]
+        if parameter.default is not parameter.empty and declared in _FROM_TEXT
+    }

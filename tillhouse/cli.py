@@ -7,15 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import named_queries
+from tillhouse.catalog import named_queries, parse_arguments, text_parameters
 from tillhouse.generator.tables import Sizes, practice_star
 from tillhouse.landing.compaction import compact_lines
 from tillhouse.landing.export import audit_raw_zone, export_raw_zone
 from tillhouse.landing.load import load_orders
-from tillhouse.landing.parse import MalformedLineError
 from tillhouse.layout.listings import audit_folders
 from tillhouse.plans.explain import find_symptoms
-from tillhouse.plans.stages import profile_stages, read_tasks
+from tillhouse.plans.stages import event_log_settings, profile_stages, read_tasks
 from tillhouse.reports.comparison import compare_runtimes
 from tillhouse.reports.customers import REPORT_FILES
 from tillhouse.reports.gold import account_for, run_gold_report
@@ -25,6 +24,8 @@ from tillhouse.sources.csv import read_csv_inferred, read_csv_untyped
 from tillhouse.sources.files import MIB, list_data_files
 from tillhouse.sources.lines import read_lines
 
+_WIDEST_CELL = 200
+
 
 def generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land a skewed practice star schema as CSV in BASE_PATH/raw."""
@@ -67,14 +68,13 @@ def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Look for stragglers and spills in an application's uncompressed event log."""
-    return profile_stages(read_tasks(spark, options.event_log))
+    """Look for stragglers and spills in the event log of one earlier run."""
+    return profile_stages(read_tasks(spark, options.folder))
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
-    arguments = {"output": options.output} if options.output else {}
-    rows = named_queries()[options.name](spark, options.data_dir, **arguments)
+    rows = named_queries()[options.name](spark, options.data_dir, **options.arguments)
     if options.explain:
         rows.explain("formatted")
         for symptom in find_symptoms(rows):
@@ -85,7 +85,9 @@ def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tillhouse")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE")
+    pairs = {"action": "append", "default": [], "type": _name_and_value, "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", **pairs, help="a Spark setting")
+    parser.add_argument("--event-log", metavar="FOLDER", help="record the run in this existing folder, for 'stages'")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name and describe all queries.")
@@ -109,9 +111,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--target-mib", type=int, default=DEFAULT_FILE_SIZE.target_bytes // MIB
     )
     command(audit, "folder")
-    command(stages, "event_log")
+    command(stages, "folder")
     runner = command(query, "name", "data_dir")
     runner.add_argument("--output", help="where a query that stores its result puts it")
+    runner.add_argument("--set", **pairs, help="a parameter of the query, as named by 'list'")
     runner.add_argument("--explain", action="store_true", help="also show the result's plan")
     return parser
 
@@ -121,30 +124,40 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, function in named_queries().items():
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        _list_queries()
         return
     if options.command == "query":
-        _check_query(parser, options)
+        options.arguments = _query_arguments(parser, options)
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = build_session(settings=dict(options.conf))
+    settings = event_log_settings(options.event_log) if options.event_log else {}
+    spark = build_session(settings=settings | dict(options.conf))
     try:
-        options.run(spark, options).show(options.rows, truncate=100)
-    except MalformedLineError as error:
-        parser.exit(1, f"nothing was loaded: {error}\n")
+        options.run(spark, options).show(options.rows, truncate=_WIDEST_CELL)
+    except ValueError as error:
+        parser.exit(1, f"tillhouse: {error}\n")
+
 
+def _list_queries() -> None:
+    for name, function in named_queries().items():
+        purpose = inspect.getdoc(function).splitlines()[0].replace("``", "")
+        parameters = ", ".join(text_parameters(function))
+        print(f"{name}: {purpose}" + (f" [{parameters}]" if parameters else ""))
 
-def _check_query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+
+def _query_arguments(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict[str, object]:
+    """Check the query's name and parameters before a session is started for it."""
     function = named_queries().get(options.name)
     if function is None:
         parser.error(f"no query is named {options.name}; see 'tillhouse list'")
-    if options.output and "output" not in inspect.signature(function).parameters:
-        parser.error(f"{options.name} stores nothing, so it takes no --output")
+    try:
+        return parse_arguments(function, dict(options.set) | ({"output": options.output} if options.output else {}))
+    except ValueError as error:
+        parser.error(str(error))
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _name_and_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")

@@ -16,6 +16,11 @@ _EVENT_SCHEMA = """
     >"""
 
 
+def event_log_settings(folder: str) -> dict[str, str]:
+    """Start-up settings under which a session leaves an event log in ``folder`` that ``read_tasks`` can read."""
+    return {"spark.eventLog.enabled": "true", "spark.eventLog.dir": folder, "spark.eventLog.compress": "false"}
+
+
 def read_tasks(spark: SparkSession, event_log: str) -> DataFrame:
     """One row per successful task in the uncompressed event log, a file or a folder, of one application."""
     events = spark.read.schema(_EVENT_SCHEMA).option("recursiveFileLookup", True).json(event_log)
