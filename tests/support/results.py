@@ -16,7 +16,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in schemas.BY_TABLE:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         cursor = connection.execute(sql)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
