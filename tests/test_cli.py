@@ -43,7 +43,7 @@ def test_from_small_files_to_the_report(run, tmp_path):
     assert "|top_customers|50|" in run("report", tmp_path, "--files", 2)
     run("compact", orders, tmp_path / "compacted")
     [compacted] = data_files(tmp_path / "compacted")
-    assert len(compacted.read_text().splitlines()) == 2501
+    assert f"|{compacted.name}|2500|0|" in run("load", compacted.parent, tmp_path / "loaded", "--strict")
 
 
 def test_a_strict_load_names_the_bad_line_and_exits_with_an_error(run, tmp_path, capsys):

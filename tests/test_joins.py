@@ -68,7 +68,7 @@ class TestBalance:
         assert fullest_task_share(joins.lookup_join(fact, keys(spark), "key", spread_by="id", how="left")) < 2 / 16
 
     def test_adaptive_execution_splits_the_hot_partition_of_a_merge_join(self, spark):
-        with scoped_settings(spark, joins.adaptive_skew_settings(task_bytes=64_000)):
+        with joins.splitting_skewed_joins(skewed(spark), most_bytes=64_000):
             assert fullest_task_share(joins.merge_join(skewed(spark), keys(spark), "key")) < 2 / 16
 
     def test_only_heavy_keys_are_listed_as_hot(self, spark):
@@ -89,6 +89,11 @@ def test_large_dimension_is_not_broadcast(spark):
     assert joins.broadcast_if_small(huge) is huge
 
 
+def test_size_check_sees_that_a_filter_leaves_little(spark):
+    assert not fits_broadcast(spark.range(100_000), limit_bytes=100_000)
+    assert fits_broadcast(spark.range(100_000).where("id % 100 = 0"), limit_bytes=100_000)
+
+
 def test_size_check_sees_through_compression(spark, tmp_path):
     spark.range(1000).select(F.repeat(F.lit("x"), 1000).alias("text")).write.parquet(str(tmp_path / "wide"))
     wide = spark.read.parquet(str(tmp_path / "wide"))

@@ -43,6 +43,12 @@ def test_numbers_and_times_survive_a_csv_round_trip(spark, tmp_path):
         assert_same_rows(read_csv(spark, str(tmp_path), schemas.ORDERS), [row.values() for row in orders])
 
 
+def test_times_with_a_zone_are_read_as_utc(spark, tmp_path):
+    times = ["2024-03-04T12:00:00.000Z", "2024-03-04T17:30:00.000+05:30", "2024-03-04 12:00:00"]
+    path = write_lines(tmp_path / "orders.csv", HEADER, *[order_line(1, order_ts=text) for text in times])
+    assert_same_rows(read_csv(spark, path, schemas.ORDERS), [order(1).values()] * 3)
+
+
 @pytest.mark.parametrize(
     "line",
     [order_line(2, status="PENDING", quantity="2.5"), order_line(2) + ",more", "2,1,1"],

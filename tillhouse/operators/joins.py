@@ -5,13 +5,15 @@ strategies are also available by name. All of them return the rows of the plain
 """
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.sizes import fits_broadcast
-from tillhouse.session import shuffle_partitions
+from tillhouse.plans.sizes import fits_broadcast, task_bytes
+from tillhouse.session import scoped_settings, shuffle_partitions
+from tillhouse.sources.files import MIB
 from tillhouse.sources.tables import from_rows
 
 JoinKind = Literal["inner", "left"]
@@ -79,18 +81,20 @@ def merge_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     return left.join(right.hint("merge"), key, how)
 
 
-def adaptive_skew_settings(task_bytes: int) -> dict[str, object]:
-    """Session settings under which a merge join cuts its skewed partitions into tasks of ``task_bytes``.
+def splitting_skewed_joins(fact: DataFrame, most_bytes: int = 64 * MIB) -> AbstractContextManager[None]:
+    """A ``with`` block in which Spark cuts the skewed partitions of shuffle joins down to suit ``fact``.
 
-    By default Spark leaves partitions under 256 MiB whole, however far they lie above the median.
+    By default it leaves partitions under 256 MiB whole, however far they lie above the median.
     """
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
+    piece_bytes = task_bytes(fact, most_bytes)
+    settings = {
+        "spark.sql.adaptive.enabled": True,
+        "spark.sql.adaptive.skewJoin.enabled": True,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_bytes,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": piece_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": piece_bytes,
     }
+    return scoped_settings(fact.sparkSession, settings)
 
 
 def salted_join(

@@ -9,6 +9,9 @@ from tillhouse.sources.files import MIB
 
 BROADCAST_LIMIT_BYTES = 128 * MIB
 
+# Estimates ignore filters, so a table is worth measuring until its estimate is this many times the limit.
+_LARGEST_OVERESTIMATE = 100
+
 # In memory a row takes one word for its null flags and one per field, plus the bytes of its texts.
 _WORD_BYTES = 8
 
@@ -37,13 +40,14 @@ def measured_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether ``rows`` are small enough to copy to every executor.
 
-    Tables under the session's broadcast threshold pass at once. Compressed files say little about
-    larger ones, so those are measured. Nothing passes where the session has broadcasts turned off.
+    Tables under the session's broadcast threshold pass at once, and huge ones fail at once. Those in
+    between are measured, as compression and filters make their estimates unreliable. Nothing passes
+    where the session has broadcasts turned off.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
     estimate = planned_bytes(rows)
-    if estimate > limit_bytes:
+    if estimate > _LARGEST_OVERESTIMATE * limit_bytes:
         return False
-    return estimate <= threshold or measured_bytes(rows) <= limit_bytes
+    return estimate <= min(threshold, limit_bytes) or measured_bytes(rows) <= limit_bytes

@@ -2,7 +2,8 @@
 
 It guesses the schemas, reads amounts in Python, joins whole tables, caches nothing, lists every order id
 and leaves its output unpartitioned. It shares no logic with the tuned report, which is what makes
-agreement between the two worth something.
+agreement between the two worth something. Its one concession to scale is that Spark may split the hot
+partitions of its joins.
 """
 
 import time
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.domains import COMPLETED
+from tillhouse.operators.joins import splitting_skewed_joins
 from tillhouse.reports.gold import DAILY_SUMMARY, TOP_CUSTOMERS, GoldOutputs, ReportRun
 from tillhouse.reports.summary import SUMMARY_KEYS
 from tillhouse.sinks.parquet import write_parquet
@@ -39,10 +41,11 @@ def write_baseline(star: Star, folder: str) -> GoldOutputs:
         F.sum("amount").alias("customer_revenue"),
         F.sort_array(F.collect_list("order_id")).alias("all_order_ids"),
     )
-    return GoldOutputs(
-        daily_summary=write_parquet(days, join_path(folder, DAILY_SUMMARY)),
-        top_customers=write_parquet(buyers, join_path(folder, TOP_CUSTOMERS)),
-    )
+    with splitting_skewed_joins(star.orders):
+        return GoldOutputs(
+            daily_summary=write_parquet(days, join_path(folder, DAILY_SUMMARY)),
+            top_customers=write_parquet(buyers, join_path(folder, TOP_CUSTOMERS)),
+        )
 
 
 def joined_rows(star: Star) -> DataFrame:

@@ -55,13 +55,15 @@ def write_gold(star: Star, folder: str, customer_files: int = REPORT_FILES) -> G
     segments = star.customers.select("customer_id", "segment")
     # Filling the caches reads all input, so a malformed row stops the run while the earlier outputs still stand.
     with cached(catalogued_sales(star), segments) as (sales, customers):
-        days, buyers = summarize_days(sales, customers), revenue_with_sample(sales, customers)
-        written = run_together(
-            sales.sparkSession,
-            lambda: write_by_region(days, join_path(folder, DAILY_SUMMARY)),
-            lambda: write_evenly(buyers, join_path(folder, TOP_CUSTOMERS), customer_files),
-        )
-    return GoldOutputs(*written)
+
+        def write_days() -> DataFrame:
+            return write_by_region(summarize_days(sales, customers), join_path(folder, DAILY_SUMMARY))
+
+        def write_buyers() -> DataFrame:
+            report = revenue_with_sample(sales, customers)
+            return write_evenly(report, join_path(folder, TOP_CUSTOMERS), customer_files)
+
+        return GoldOutputs(*run_together(sales.sparkSession, write_days, write_buyers))
 
 
 def read_gold(spark: SparkSession, folder: str) -> GoldOutputs:

@@ -7,12 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import joins
-from tillhouse.plans.sizes import fits_broadcast, task_bytes
-from tillhouse.session import scoped_settings
-from tillhouse.sources.files import MIB
+from tillhouse.plans.sizes import fits_broadcast
 from tillhouse.sources.tables import from_rows
 
-_LARGEST_TASK_BYTES = 64 * MIB
 _TRIAL_SCHEMA = "strategy string, joined_rows bigint, checksum bigint, seconds double"
 
 
@@ -22,7 +19,6 @@ def compare_join_strategies(fact: DataFrame, dimension: DataFrame, key: str, spr
     Rows and checksum must be the same for all. A dimension that is too large to broadcast gets no
     ``broadcast`` row. The times include finding the hot keys, where a strategy needs them.
     """
-    spark = fact.sparkSession
     strategies = {
         "adaptive_merge": lambda: joins.merge_join(fact, dimension, key),
         "salted": lambda: joins.salted_join(fact, dimension, key, spread_by=spread_by),
@@ -32,9 +28,9 @@ def compare_join_strategies(fact: DataFrame, dimension: DataFrame, key: str, spr
     }
     if fits_broadcast(dimension):
         strategies["broadcast"] = lambda: fact.join(F.broadcast(dimension), key)
-    with scoped_settings(spark, joins.adaptive_skew_settings(task_bytes(fact, _LARGEST_TASK_BYTES))):
+    with joins.splitting_skewed_joins(fact):
         trials = [(name, *_run_trial(join)) for name, join in strategies.items()]
-    return from_rows(spark, trials, _TRIAL_SCHEMA)
+    return from_rows(fact.sparkSession, trials, _TRIAL_SCHEMA)
 
 
 def _run_trial(join: Callable[[], DataFrame]) -> tuple[int, int, float]:

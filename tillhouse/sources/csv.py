@@ -2,9 +2,9 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 # RFC 4180: a quote inside a quoted value is doubled, and outer spaces belong to the value.
 DIALECT = {
@@ -18,7 +18,9 @@ DIALECT = {
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, strict: bool = True, line_breaks: bool = True
 ) -> DataFrame:
-    """Read with a declared schema, which each file's header must match. Empty fields are null.
+    """Read with a declared schema, which each file's header must match.
+
+    Empty fields are null. A time that is written with a zone becomes UTC clock time.
 
     With ``strict``, a row with too few or too many fields, or with a value of the wrong type, fails
     the job; without it, the unreadable fields become null.
@@ -26,10 +28,12 @@ def read_csv(
     ``line_breaks`` allows line breaks inside quoted values, at the price of one task per file. Turn
     it off for very large files that are known to have none, so that Spark can split them.
     """
-    reader = _reader(spark, line_breaks).schema(schema).option("enforceSchema", False)
-    if not strict:
-        return reader.csv(path)
-    return _parse_every_field(reader.option("mode", "FAILFAST").csv(path))
+    # Only Spark's type for instants reads both forms of a time.
+    clocks = clock_columns(schema)
+    written = StructType([StructField(item.name, TimestampType()) if item.name in clocks else item for item in schema])
+    reader = _reader(spark, line_breaks).schema(written).options(enforceSchema=False, timeZone="UTC")
+    rows = _parse_every_field(reader.csv(path, mode="FAILFAST")) if strict else reader.csv(path)
+    return rows.withColumns({name: _utc_clock(rows[name]) for name in clocks})
 
 
 def read_csv_untyped(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
@@ -42,6 +46,16 @@ def read_csv_inferred(spark: SparkSession, path: str, *, line_breaks: bool = Tru
     return _reader(spark, line_breaks).option("inferSchema", True).csv(path)
 
 
+def clock_columns(schema: StructType) -> list[str]:
+    """The columns that hold a time without a zone."""
+    return [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
+
+
+def _utc_clock(instant: Column) -> Column:
+    """What a clock in UTC showed at ``instant``. A cast would use the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
 def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
     return spark.read.options(**DIALECT, multiLine=line_breaks)
 
