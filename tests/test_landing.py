@@ -29,7 +29,7 @@ def as_csv_line(fields) -> str:
     return text.getvalue()
 
 
-@given(st.lists(st.lists(st.text('a ,"\\#', max_size=4), min_size=11, max_size=15), min_size=30, max_size=30))
+@given(st.lists(st.lists(st.text('aé ,"\\#\t\0\ufeff\uffff', max_size=4), min_size=11, max_size=15), min_size=30, max_size=30))
 def test_lines_are_split_as_the_csv_module_joined_them(spark, records):
     lines = lines_of(spark, *map(as_csv_line, records))
     expected = [([text or None for text in fields] + [None, None])[:13] for fields in records]
@@ -41,6 +41,12 @@ def test_lines_are_split_as_the_csv_module_joined_them(spark, records):
     assert found == [miscounts.get((len(fields) > 13) - (len(fields) < 13)) for fields in records]
 
 
+def test_text_columns_are_named_by_the_commonest_header(spark):
+    headers = ["", "", "", '\N{BYTE ORDER MARK}code,"size, net"', '\N{BYTE ORDER MARK}code,"size, net"', "other"]
+    rows = [{"file_name": str(name), "line_no": 1, "line_text": text} for name, text in enumerate(headers)]
+    assert parse.read_untyped(table(spark, "order_csv_lines", rows)).columns == ["code", "size, net"]
+
+
 def test_the_reason_is_the_field_count_or_else_the_first_misfit(spark):
     reasons = {
         order_line(1, customer_id="C-17", quantity="2.5"): "customer_id",

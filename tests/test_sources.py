@@ -84,13 +84,16 @@ def test_one_stray_value_turns_an_inferred_column_into_text(spark, tmp_path):
     assert [types[name] for name in schemas.ORDERS.names[:4]] == ["bigint", "string", "int", "date"]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
-    files = {"large.csv": [f"line {number % 7}" for number in range(900)], "a b+c%.csv": ["first", "", "third"]}
+@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6], ids=["in splits", "mixed", "whole"])
+def test_lines_are_numbered_alike_however_files_are_read(spark, tmp_path, whole_file_bytes):
+    files = {"large.csv": [f"line {number % 7}" for number in range(900)], "a b+c%.csv": ["first", "", "third", ""]}
     for name, lines in files.items():
         write_lines(tmp_path / name, *lines)
+    (tmp_path / "dos.csv").write_bytes(b"\xef\xbb\xbfone\r\ntwo\rthree")
+    files["dos.csv"] = ["one", "two", "three"]
     expected = [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+        assert_same_rows(read_lines(spark, str(tmp_path), whole_file_bytes), expected)
 
 
 def test_listing_finds_data_files_in_subfolders_and_skips_markers(spark, tmp_path):

@@ -28,8 +28,6 @@ def parse_as(text: Column, sql_type: str) -> Column:
 
     Integers must be in range, doubles finite, dates ``yyyy-MM-dd`` and times ``yyyy-MM-ddTHH:mm:ss``.
     """
-    if sql_type == "string":
-        return text
     value = F.when(text.rlike(rf"\A{_WRITTEN_FORMS[sql_type]}\z"), text.try_cast(sql_type))
     if sql_type == "double":
         # Unlike a CASE on the value, nullif converts the text only once.

@@ -18,10 +18,8 @@ from tillhouse.schemas import ORDERS
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
-
-# Spark's CSV parser fails the job on a line with more fields than this, whatever its mode.
-_MOST_FIELDS = 20_480
+# A field and the comma after it. Text that is not properly quoted ends at the next comma.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 class MalformedLineError(ValueError):
@@ -34,35 +32,32 @@ def is_data_line() -> Column:
 
 
 def common_header(lines: DataFrame) -> str:
-    """The header that most files start with; that of the order schema if there are no files."""
-    headers = lines.where(F.col("line_no") == 1).groupBy("line_text").count()
+    """The header that most files start with; that of the order schema if none has one."""
+    headers = lines.where((F.col("line_no") == 1) & (F.trim("line_text") != "")).groupBy("line_text").count()
     commonest = headers.orderBy(F.desc("count"), "line_text").first()
-    return commonest["line_text"] if commonest else ",".join(ORDERS.names)
-
+    return commonest["line_text"].removeprefix("\N{BYTE ORDER MARK}") if commonest else ",".join(ORDERS.names)
 
-def with_fields(lines: DataFrame, count: int) -> DataFrame:
-    """Split each line into ``count`` texts, for ``field``. Empty and missing ones are null."""
-    names = [f"field_{index}" for index in range(count)] + ["misshapen"]
-    options = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
-    schema = ", ".join(f"{name} string" for name in names)
-    return lines.withColumn("fields", F.from_csv(_without_runaway_fields(count), schema, options))
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, the texts of each line without their quoting.
 
-def field(index: int) -> Column:
-    """The text of one field, counted from 0, in the rows of ``with_fields``."""
-    return F.col(f"fields.field_{index}")
+    ``from_csv`` would not tell how many fields there are, and fails the job on a line with very many.
+    """
+    line = F.col("line_text")
+    quote_aware = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), _unquoted)
+    return lines.withColumn("fields", F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ",")))
 
 
 def read_untyped(lines: DataFrame) -> DataFrame:
     """The data lines as text columns named by the header. Only enclosing quotes are removed."""
     names = next(csv.reader([common_header(lines)]))
-    rows = with_fields(lines.where(is_data_line()), len(names))
-    return rows.select(*[field(index).alias(name) for index, name in enumerate(names)])
+    rows = with_fields(lines.where(is_data_line()))
+    return rows.select(*[_field_as(index, "string").alias(name) for index, name in enumerate(names)])
 
 
 def read_typed(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
     """The data lines as typed columns. A field that does not fit is null; the rest of its line stays."""
-    return with_fields(lines.where(is_data_line()), len(schema)).select(*_typed_columns(schema))
+    return with_fields(lines.where(is_data_line())).select(*_typed_columns(schema))
 
 
 def check_lines(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
@@ -71,13 +66,12 @@ def check_lines(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
     The reason is a wrong number of fields, or else the name of the first column whose field does not fit.
     """
     misfits = [
-        F.when(field(index).isNotNull() & F.col(name).isNull(), name) for index, name in enumerate(schema.names)
+        F.when(F.col(name).isNull() & (F.get("fields", index) != ""), name) for index, name in enumerate(schema.names)
     ]
-    separators = F.regexp_count(F.regexp_replace("line_text", _QUOTED_FIELD, ""), F.lit(","))
-    miscount = F.when(separators < len(schema), TOO_FEW_FIELDS).otherwise(TOO_MANY_FIELDS)
-    reason = F.when(F.col("fields.misshapen").isNotNull(), miscount).otherwise(F.coalesce(*misfits))
-    typed = with_fields(lines, len(schema)).select("*", *_typed_columns(schema))
-    return typed.withColumn("reason", reason).drop("fields")
+    count = F.size("fields")
+    miscount = F.when(count < len(schema), TOO_FEW_FIELDS).when(count > len(schema), TOO_MANY_FIELDS)
+    typed = with_fields(lines).select("*", *_typed_columns(schema))
+    return typed.withColumn("reason", F.coalesce(miscount, *misfits)).drop("fields")
 
 
 def malformed_lines(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
@@ -94,15 +88,17 @@ def require_well_formed(lines: DataFrame, schema: StructType = ORDERS) -> None:
         raise MalformedLineError(f"{line['file_name']}, line {line['line_no']}: {line['reason']}")
 
 
-def _without_runaway_fields(count: int) -> Column:
-    """The line; if it could overwhelm the parser, with one empty field for all those after the first ``count``."""
-    line = F.col("line_text")
-    wanted_fields = rf"(?s)\A((?:(?:{_QUOTED_FIELD})?+[^,]*+,){{{count}}}).*"
-    return F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(F.regexp_replace(line, wanted_fields, "$1"))
+def _unquoted(part: Column) -> Column:
+    """A field without its enclosing quotes, and with the doubled ones inside them single."""
+    inside = F.replace(F.substring(part, 2, F.length(part) - 2), F.lit('""'), F.lit('"'))
+    return F.when(part.startswith('"') & part.endswith('"'), inside).otherwise(part)
 
 
 def _typed_columns(schema: StructType) -> Sequence[Column]:
-    return [
-        parse_as(field(index), column.dataType.simpleString()).alias(column.name)
-        for index, column in enumerate(schema)
-    ]
+    return [_field_as(index, column.dataType.simpleString()).alias(column.name) for index, column in enumerate(schema)]
+
+
+def _field_as(index: int, sql_type: str) -> Column:
+    """One of the ``fields``, counted from 0; null if it is missing or empty or does not fit."""
+    text = F.get("fields", index)
+    return F.nullif(text, F.lit("")) if sql_type == "string" else parse_as(text, sql_type)

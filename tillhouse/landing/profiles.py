@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_as
-from tillhouse.landing.parse import field, is_data_line, with_fields
+from tillhouse.landing.parse import is_data_line, with_fields
 from tillhouse.schemas import ORDERS
 from tillhouse.sources.tables import from_rows
 
@@ -31,11 +31,11 @@ def infer_column_types(lines: DataFrame, names: Sequence[str] = tuple(ORDERS.nam
     Spark's own inference gives the type alone. The count shows when a few stray values are all that
     keeps a column from being a number or a date.
     """
-    texts = F.array(*map(field, range(len(names))))
+    texts = F.slice("fields", 1, len(names))
     counts = (
-        with_fields(lines.where(is_data_line()), len(names))
+        with_fields(lines.where(is_data_line()))
         .select(F.posexplode(texts).alias("position", "text"))
-        .where(F.col("text").isNotNull())
+        .where(F.col("text") != "")
         .withColumn("integer", parse_as(F.col("text"), "bigint"))
         .groupBy("position", _kind(F.col("text"), F.col("integer")).alias("kind"))
         .count()

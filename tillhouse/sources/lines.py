@@ -3,19 +3,30 @@
 The landing jobs work on this shape, whether it comes from a live folder or from an archive table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import MIB
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all files in ``folder``. Large files are read in parallel splits."""
-    return number_lines(with_origin(spark.read.text(folder)))
+_LINE_END = r"\r\n?|\n"
+
+
+def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = 8 * MIB) -> DataFrame:
+    """The numbered lines of all files in ``folder``.
+
+    Files of up to ``whole_file_bytes`` are read whole and numbered without a shuffle. Larger ones are
+    read in parallel splits.
+    """
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    small_files = spark.read.text(folder, wholetext=True).where(is_small)
+    large_files = spark.read.text(folder).where(~is_small)
+    return _cut_into_lines(small_files).unionByName(number_lines(with_origin(large_files)))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """The lines of a text scan, batch or streaming, with their file and the split they were read in."""
     return text.select(
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -40,3 +51,22 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return in_split.join(offsets, split).select(
         "file_name", (F.col("lines_before") + F.col("place")).alias("line_no"), "line_text"
     )
+
+
+def _cut_into_lines(files: DataFrame) -> DataFrame:
+    """Like Spark's line reader, this drops a byte order mark and takes a final line end for no new line."""
+    parts = F.split("value", _LINE_END)
+    lines = files.select(_file_name(), parts.alias("parts")).select(
+        "file_name", F.size("parts").alias("part_count"), F.posexplode("parts").alias("index", "text")
+    )
+    number, text = F.col("index").cast("bigint") + 1, F.col("text")
+    return lines.where((number < F.col("part_count")) | (text != "")).select(
+        "file_name",
+        number.alias("line_no"),
+        F.when(number == 1, F.regexp_replace(text, r"\A\uFEFF", "")).otherwise(text).alias("line_text"),
+    )
+
+
+def _file_name() -> Column:
+    """The scanned file's name. Spark gives it as in a URL, except that a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
