@@ -5,7 +5,8 @@ import json
 from pyspark.sql import functions as F
 
 from tests.support.results import assert_same_rows
-from tillhouse.plans.explain import find_symptoms
+from tillhouse.functions.text import order_key
+from tillhouse.plans.explain import find_symptoms, physical_plan
 from tillhouse.plans.stages import profile_stages, read_tasks
 from tillhouse.reports.baseline import joined_rows
 from tillhouse.reports.sales import enrich
@@ -23,6 +24,18 @@ def test_a_first_draft_shows_its_symptoms(spark, small_lake, without_broadcasts)
     assert symptoms(draft) == ["python_udf", "shuffle_join", "single_task", "collected_list"]
 
 
+def test_a_filter_written_after_the_joins_still_reaches_the_scan(spark, small_lake):
+    assert "EqualTo(status,COMPLETED)" in physical_plan(joined_rows(read_star(spark, small_lake)))
+
+
+def test_the_built_in_order_key_equals_a_python_one_and_needs_no_worker(spark, awkward_lake):
+    in_python = F.udf(lambda region, number: str(number) if region is None else f"{region}-{number}")
+    orders = read_star(spark, awkward_lake).orders
+    slow, fast = (orders.select(build(F.col("region"), F.col("order_id"))) for build in (in_python, order_key))
+    assert_same_rows(fast, slow)
+    assert (symptoms(slow), symptoms(fast)) == (["python_udf"], [])
+
+
 def test_a_join_without_an_equality_is_a_symptom(spark):
     numbers = spark.range(3)
     assert symptoms(numbers.join(numbers.toDF("other"), F.col("id") < F.col("other"))) == ["all_pairs"]
@@ -42,7 +55,7 @@ def test_building_the_summary_starts_no_job(spark, small_lake):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-def task_event(stage, millis, rows, reason="Success", spilled=0) -> dict:
+def task_event(stage, millis, rows, reason="Success", spilled=0, scanned=0) -> dict:
     """A made-up line of an event log."""
     return {
         "Event": "SparkListenerTaskEnd",
@@ -51,13 +64,18 @@ def task_event(stage, millis, rows, reason="Success", spilled=0) -> dict:
         "Task Metrics": {
             "Executor Run Time": millis,
             "Disk Bytes Spilled": spilled,
-            "Input Metrics": {"Records Read": 0},
+            "Input Metrics": {"Records Read": 0, "Bytes Read": scanned},
             "Shuffle Read Metrics": {"Total Records Read": rows},
             "Shuffle Write Metrics": {"Shuffle Bytes Written": 5},
         },
     }
 
 
+def profile(spark, folder, events):
+    (folder / "events").write_text("\n".join(map(json.dumps, events)))
+    return profile_stages(read_tasks(spark, str(folder)))
+
+
 def test_the_stage_profile_shows_a_straggler_and_its_spill(spark, tmp_path):
     events = [
         {"Event": "SparkListenerJobStart"},
@@ -66,5 +84,11 @@ def test_the_stage_profile_shows_a_straggler_and_its_spill(spark, tmp_path):
         task_event(1, 90_000, 900, spilled=77),
         task_event(1, 500_000, 1, reason="ExecutorLostFailure"),
     ]
-    (tmp_path / "events").write_text("\n".join(map(json.dumps, events)))
-    assert_same_rows(profile_stages(read_tasks(spark, str(tmp_path))), [(1, 3, 90.0, 2.0, 900, 20, 15, 77)])
+    assert_same_rows(profile(spark, tmp_path, events), [(1, 3, 90.0, 2.0, 900, 20, 0, 15, 77, ["straggler", "spill"])])
+
+
+def test_slow_stages_are_flagged_for_a_repeated_scan_or_a_single_task(spark, tmp_path):
+    scans = [task_event(stage, 5000, 10, scanned=64) for stage in (1, 1, 2, 2)]
+    stages = profile(spark, tmp_path, [*scans, task_event(3, 5000, 10), task_event(4, 50, 10)])
+    expected = [(1, []), (2, ["repeated_input"]), (3, ["single_task"]), (4, [])]
+    assert_same_rows(stages.select("stage_id", "findings"), expected)

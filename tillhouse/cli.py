@@ -68,7 +68,7 @@ def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Look for stragglers and spills in the event log of one earlier run."""
+    """Look for stragglers, spills and repeated scans in the event log of one earlier run."""
     return profile_stages(read_tasks(spark, options.folder))
 
 

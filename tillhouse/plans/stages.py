@@ -1,8 +1,11 @@
-"""Stragglers and spills of a finished application, from its event log (``spark.eventLog.dir``)."""
+"""Stragglers, spills and repeated scans of a finished application, from its event log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A task with this many times the rows of its stage's median task points to a hot key.
+STRAGGLER_FACTOR = 10
+
 _EVENT_SCHEMA = """
     `Event` string,
     `Stage ID` int,
@@ -10,7 +13,7 @@ _EVENT_SCHEMA = """
     `Task Metrics` struct<
         `Executor Run Time`: bigint,
         `Disk Bytes Spilled`: bigint,
-        `Input Metrics`: struct<`Records Read`: bigint>,
+        `Input Metrics`: struct<`Records Read`: bigint, `Bytes Read`: bigint>,
         `Shuffle Read Metrics`: struct<`Total Records Read`: bigint>,
         `Shuffle Write Metrics`: struct<`Shuffle Bytes Written`: bigint>
     >"""
@@ -31,27 +34,37 @@ def read_tasks(spark: SparkSession, event_log: str) -> DataFrame:
         F.col("Stage ID").alias("stage_id"),
         (metrics["Executor Run Time"] / 1000).alias("seconds"),
         rows_read.alias("rows_read"),
+        metrics["Input Metrics"]["Bytes Read"].alias("input_bytes"),
         metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"].alias("shuffled_bytes"),
         metrics["Disk Bytes Spilled"].alias("spilled_bytes"),
     )
 
 
-def profile_stages(tasks: DataFrame) -> DataFrame:
+def profile_stages(tasks: DataFrame, slow_seconds: float = 1.0) -> DataFrame:
     """Each stage's slowest and fullest task beside its median one, the stage with the slowest task first.
 
-    A maximum of ten times the median or more points to a hot key; spilled bytes to too few partitions
-    or to groups that do not fit in memory.
+    A stage with a task of at least ``slow_seconds`` can have these ``findings``:
+
+    - ``straggler``: one task has far more rows than the others. Sum up or salt the hot key first.
+    - ``spill``: rows went to disk. Use more partitions, or hold less of each group in memory.
+    - ``single_task``: nothing ran in parallel, as after ``coalesce(1)``.
+    - ``repeated_input``: an earlier stage read just as many bytes. Unless they came from a cache, use one.
     """
-    return (
-        tasks.groupBy("stage_id")
-        .agg(
-            F.count("*").alias("tasks"),
-            F.max("seconds").alias("max_seconds"),
-            F.percentile_approx("seconds", 0.5).alias("median_seconds"),
-            F.max("rows_read").alias("max_rows"),
-            F.percentile_approx("rows_read", 0.5).alias("median_rows"),
-            F.sum("shuffled_bytes").alias("shuffled_bytes"),
-            F.sum("spilled_bytes").alias("spilled_bytes"),
-        )
-        .orderBy(F.desc("max_seconds"), "stage_id")
+    stages = tasks.groupBy("stage_id").agg(
+        F.count("*").alias("tasks"),
+        F.max("seconds").alias("max_seconds"),
+        F.percentile_approx("seconds", 0.5).alias("median_seconds"),
+        F.max("rows_read").alias("max_rows"),
+        F.percentile_approx("rows_read", 0.5).alias("median_rows"),
+        *[F.sum(name).alias(name) for name in ("input_bytes", "shuffled_bytes", "spilled_bytes")],
     )
+    first_reader = F.min("stage_id").over(Window.partitionBy("input_bytes"))
+    signs = {
+        "straggler": F.col("max_rows") >= STRAGGLER_FACTOR * F.greatest("median_rows", F.lit(1)),
+        "spill": F.col("spilled_bytes") > 0,
+        "single_task": F.col("tasks") == 1,
+        "repeated_input": (F.col("input_bytes") > 0) & (F.col("stage_id") > first_reader),
+    }
+    is_slow = F.col("max_seconds") >= slow_seconds
+    findings = F.array_compact(F.array(*[F.when(is_slow & shows, name) for name, shows in signs.items()]))
+    return stages.withColumn("findings", findings).orderBy(F.desc("max_seconds"), "stage_id")

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.sizes import planned_bytes, task_bytes
+from tillhouse.plans.sizes import task_bytes
 from tillhouse.session import core_count, scoped_settings, shuffle_partitions
 from tillhouse.sinks.replace import replacing_writer
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize, correct_file_sizes
-from tillhouse.sources.files import MIB, folder_bytes
+from tillhouse.sources.files import folder_bytes
 
 _ORIGIN = "_origin"
 
@@ -44,10 +44,16 @@ def write_single_file(rows: DataFrame, path: str, order: Sequence[Column | str])
 def write_sized(rows: DataFrame, path: str, size: FileSize = DEFAULT_FILE_SIZE) -> DataFrame:
     """Copy a stored table into as many files as its volume calls for.
 
-    The scan's splits are merged without a shuffle. Only if the files then miss ``size`` is the table
-    dealt out again, over a number of files taken from the written bytes.
+    The scan gives each task one file's worth of bytes, so there is no shuffle. Only if the files then miss
+    ``size`` is the table dealt out again, over a number of files taken from the written bytes.
     """
-    write_parquet(rows.coalesce(size.files_for(planned_bytes(rows))), path)
+    packing = {
+        "spark.sql.files.maxPartitionBytes": size.target_bytes,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.files.openCostInBytes": 1,
+    }
+    with scoped_settings(rows.sparkSession, packing):
+        write_parquet(rows, path)
     correct_file_sizes(rows.sparkSession, path, size, lambda files: write_evenly(rows, path, files))
     return _read_back(rows, path)
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder that holds few entries; none if it does not exist."""
+    """The names directly inside a folder; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return [path.rpartition("/")[2] for path in _as_texts(spark, paths)]
 
 
 def holds_only(spark: SparkSession, path: str, patterns: Sequence[str]) -> bool:
@@ -61,15 +64,23 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 def reads_from(rows: DataFrame, path: str) -> bool:
     """Whether ``rows`` are computed from the file at ``path`` or from files below it."""
     file_system, location = _resolve(rows.sparkSession, path)
+    if not file_system.exists(location):
+        return False
     target = _as_prefix(file_system.makeQualified(location).toUri().toString())
-    return any(_as_prefix(name).startswith(target) for name in rows.inputFiles())
+    return any(_as_prefix(name).startswith(target) for name in _as_texts(rows.sparkSession, rows._jdf.inputFiles()))
+
+
+def _as_texts(spark: SparkSession, paths: JavaArray) -> list[str]:
+    """Fetch all ``paths`` in one call. Iterating would take a call each, minutes for a large table's files."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
 def _as_prefix(uri: str) -> str:
     return join_path(uri.replace(":///", ":/"), "")
 
 
-def _resolve(spark: SparkSession, path: str):
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
