@@ -37,6 +37,9 @@ ODD_NAMES = (
     *('""', "back\\slash", "ends in \\", '\\"', "two\nlines", "dos\r\nlines", "lone\rreturn", "\n", "x" * 20_000),
 )
 
+# Characters that mean something to a CSV parser, and some invisible ones.
+TRICKY_CHARACTERS = "aé ,#'\"\\\t" + "".join(map(chr, (0x0000, 0x00A0, 0xFEFF, 0xFFFF)))
+
 BIG_ID = 2**40
 HOT_CUSTOMER = 7
 

@@ -52,7 +52,8 @@ def test_totals_are_exact_however_the_rows_are_split(spark, partitions):
 
 def test_half_a_cent_rounds_away_from_zero(spark):
     amounts = [1.005, -1.005, 2.675, 1.0049, 0.29, None]
-    assert apply(spark, lambda amount: whole_cents(to_cents(amount)), amounts, "double") == [101, -101, 268, 100, 29, None]
+    cents = apply(spark, lambda amount: whole_cents(to_cents(amount)), amounts, "double")
+    assert cents == [101, -101, 268, 100, 29, None]
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.support.awkward import TRICKY_CHARACTERS
 from tests.support.results import assert_same_rows, column_of, data_files
 from tests.support.rows import HEADER, landed, order, order_line, table
 from tillhouse.landing import parse, queries
@@ -29,7 +30,7 @@ def as_csv_line(fields) -> str:
     return text.getvalue()
 
 
-@given(st.lists(st.lists(st.text('aé ,"\\#\t\0\ufeff\uffff', max_size=4), min_size=11, max_size=15), min_size=30, max_size=30))
+@given(st.lists(st.lists(st.text(TRICKY_CHARACTERS, max_size=4), min_size=11, max_size=15), min_size=30, max_size=30))
 def test_lines_are_split_as_the_csv_module_joined_them(spark, records):
     lines = lines_of(spark, *map(as_csv_line, records))
     expected = [([text or None for text in fields] + [None, None])[:13] for fields in records]
@@ -62,7 +63,8 @@ def test_the_reason_is_the_field_count_or_else_the_first_misfit(spark):
 def test_very_long_lines_keep_all_their_declared_fields(spark):
     note = "a, " * 30_000
     lines = lines_of(spark, order_line(1, order_amount_raw=f'"{note}"'), order_line(2, region=f'"{note}"') + "," + note)
-    assert_same_rows(parse.read_typed(lines), [order(1, order_amount_raw=note).values(), order(2, region=note).values()])
+    expected = [order(1, order_amount_raw=note).values(), order(2, region=note).values()]
+    assert_same_rows(parse.read_typed(lines), expected)
 
 
 def test_a_column_gets_the_widest_kind_of_one_family(spark):

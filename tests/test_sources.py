@@ -1,13 +1,12 @@
 """Readers of CSV folders, text lines and listings. The damaged files are made up for the tests."""
 
+import itertools
 from datetime import date, datetime
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
-from tests.support.awkward import ODD_NAMES
+from tests.support.awkward import ODD_NAMES, TRICKY_CHARACTERS
 from tests.support.results import assert_same_rows
 from tests.support.rows import HEADER, customer, order, order_line, table
 from tillhouse import schemas
@@ -24,10 +23,11 @@ def write_lines(path, *lines) -> str:
     return str(path)
 
 
-@given(st.lists(st.text("abé ,#'\"\\\n\r\t ﻿", max_size=6), min_size=100, max_size=100))
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path, texts):
-    names = [*texts, *ODD_NAMES]
-    write_csv(table(spark, "customers_raw", [customer(1, full_name=name, segment=name) for name in names]), str(tmp_path))
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
+    characters = ["", *TRICKY_CHARACTERS, "\r", "\n"]
+    names = {*map("".join, itertools.product(characters, repeat=4)), *ODD_NAMES}
+    customers = table(spark, "customers_raw", [customer(1, full_name=name, segment=name) for name in names])
+    write_csv(customers, str(tmp_path))
     expected = [customer(1, full_name=name or None, segment=name or None).values() for name in names]
     assert_same_rows(read_csv(spark, str(tmp_path), schemas.CUSTOMERS), expected)
 

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.landing.parse import common_header, is_data_line
-from tillhouse.session import run_together
+from tillhouse.landing.parse import is_data_line, measure_delivery
 from tillhouse.sinks.replace import replacing_writer
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize, correct_file_sizes
 
@@ -38,22 +37,20 @@ def compact_lines(lines: DataFrame, path: str, size: FileSize = DEFAULT_FILE_SIZ
     The lines are not parsed, so malformed and repeated ones come through unchanged. Neighbouring splits
     are merged without a shuffle; only if the files then miss ``size`` are the lines dealt out singly.
     """
-    spark = lines.sparkSession
-    line_bytes = F.when(is_data_line(), F.octet_length("line_text") + 1)
-    volume = lines.agg(F.count_distinct("file_name"), F.count(line_bytes), F.sum(line_bytes))
-    header, (files_before, line_count, data_bytes) = run_together(spark, lambda: common_header(lines), volume.first)
-
+    before = measure_delivery(lines)
     data = lines.where(is_data_line()).select("line_text")
-    if line_count:
-        most_lines = math.ceil(_FULLEST_FILE * size.max_bytes * line_count / data_bytes)
-        _write_with_headers(data.coalesce(size.files_for(data_bytes)), header, path, most_lines)
+
+    def deal_out(files: int) -> None:
+        _write_with_headers(data.repartition(files), before.header, path, before.data_lines)
+
+    if before.data_lines:
+        most_lines = math.ceil(_FULLEST_FILE * size.max_bytes * before.data_lines / before.data_bytes)
+        _write_with_headers(data.coalesce(size.files_for(before.data_bytes)), before.header, path, most_lines)
     else:
-        replacing_writer(data.agg(F.lit(header)), path).text(path)
-    after = correct_file_sizes(
-        spark, path, size, lambda files: _write_with_headers(data.repartition(files), header, path, line_count)
-    )
-    log.info("compacted %d files into %d in %s", files_before, after.file_count, path)
-    return Compaction(path, header, files_before, after.file_count, after.total_bytes)
+        replacing_writer(data.agg(F.lit(before.header)), path).text(path)
+    after = correct_file_sizes(lines.sparkSession, path, size, deal_out)
+    log.info("compacted %d files into %d in %s", before.files, after.file_count, path)
+    return Compaction(path, before.header, before.files, after.file_count, after.total_bytes)
 
 
 def count_compacted_lines(spark: SparkSession, compaction: Compaction) -> DataFrame:

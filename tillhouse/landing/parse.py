@@ -6,6 +6,7 @@ holds more than spaces is a data line, with its fields in the order of the decla
 
 import csv
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.parsing import parse_as
 from tillhouse.operators.filters import where_computed
 from tillhouse.schemas import ORDERS
+from tillhouse.sources.lines import BYTE_ORDER_MARK
 
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
@@ -26,16 +28,31 @@ class MalformedLineError(ValueError):
     """A strict load met a line that does not fit the declared schema."""
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """A set of landed files: the header that most of them start with, and how much they hold."""
+
+    header: str
+    files: int
+    data_lines: int
+    data_bytes: int
+
+
 def is_data_line() -> Column:
     """Whether a line is neither a header nor blank."""
     return (F.col("line_no") > 1) & (F.trim("line_text") != "")
 
 
-def common_header(lines: DataFrame) -> str:
-    """The header that most files start with; that of the order schema if none has one."""
-    headers = lines.where((F.col("line_no") == 1) & (F.trim("line_text") != "")).groupBy("line_text").count()
-    commonest = headers.orderBy(F.desc("count"), "line_text").first()
-    return commonest["line_text"].removeprefix("\N{BYTE ORDER MARK}") if commonest else ",".join(ORDERS.names)
+def measure_delivery(lines: DataFrame) -> Delivery:
+    """Size a delivery up in one pass. If no file has a header, that of the order schema stands in."""
+    line_bytes = F.when(is_data_line(), F.octet_length("line_text") + 1)
+    is_first = F.col("line_no") == 1
+    parts = lines.groupBy(F.when(is_first & (F.trim("line_text") != ""), F.col("line_text")).alias("header")).agg(
+        F.count_if(is_first).alias("files"), F.count(line_bytes).alias("lines"), F.sum(line_bytes).alias("bytes")
+    )
+    commonest = F.min_by("header", F.struct(F.col("header").isNull(), -F.col("files"), "header"))
+    header, *sizes = parts.agg(commonest, *[F.zeroifnull(F.sum(name)) for name in ("files", "lines", "bytes")]).first()
+    return Delivery(header.removeprefix(BYTE_ORDER_MARK) if header else ",".join(ORDERS.names), *sizes)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -50,7 +67,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def read_untyped(lines: DataFrame) -> DataFrame:
     """The data lines as text columns named by the header. Only enclosing quotes are removed."""
-    names = next(csv.reader([common_header(lines)]))
+    header = measure_delivery(lines.where(F.col("line_no") == 1)).header
+    names = next(csv.reader([header]))
     rows = with_fields(lines.where(is_data_line()))
     return rows.select(*[_field_as(index, "string").alias(name) for index, name in enumerate(names)])
 

@@ -93,8 +93,14 @@ def write_finely_partitioned(
     """
     spark = rows.sparkSession
     tasks = max(core_count(spark), shuffle_partitions(spark))
-    # Left alone, Spark would start one task per directory to list the written folder.
-    with scoped_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark)}):
+    settings = {
+        # Left alone, Spark would start one task per directory to list the written folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": core_count(spark),
+        # On a local or mounted disk, Hadoop would put a checksum file beside every data file.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    with scoped_settings(spark, settings):
         return _write_capped(rows.repartition(tasks, *columns), path, columns, size)
 
 

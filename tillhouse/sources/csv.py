@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, the reader would give this role to the NUL character and drop it from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

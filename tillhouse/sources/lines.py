@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.files import MIB
 
-_LINE_END = r"\r\n?|\n"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = 8 * MIB) -> DataFrame:
@@ -54,17 +54,17 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _cut_into_lines(files: DataFrame) -> DataFrame:
-    """Like Spark's line reader, this drops a byte order mark and takes a final line end for no new line."""
-    parts = F.split("value", _LINE_END)
-    lines = files.select(_file_name(), parts.alias("parts")).select(
-        "file_name", F.size("parts").alias("part_count"), F.posexplode("parts").alias("index", "text")
-    )
-    number, text = F.col("index").cast("bigint") + 1, F.col("text")
-    return lines.where((number < F.col("part_count")) | (text != "")).select(
-        "file_name",
-        number.alias("line_no"),
-        F.when(number == 1, F.regexp_replace(text, r"\A\uFEFF", "")).otherwise(text).alias("line_text"),
+    """Like Spark's line reader, this knows all three line ends and drops a byte order mark."""
+    # Replacing and splitting at one character is many times faster than splitting at a pattern.
+    text = F.col("value")
+    with_newlines = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    bodies = (
+        files.select(_file_name(), F.when(text.contains("\r"), with_newlines).otherwise(text).alias("value"))
+        .withColumn("value", F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text))
+        .withColumn("value", F.when(text.endswith("\n"), F.substring(text, 1, F.length(text) - 1)).otherwise(text))
     )
+    lines = bodies.select("file_name", F.posexplode(F.split(text, "\n")).alias("index", "line_text"))
+    return lines.select("file_name", (F.col("index").cast("bigint") + 1).alias("line_no"), "line_text")
 
 
 def _file_name() -> Column:

@@ -24,8 +24,8 @@ def running_daily_summary(star: Star, history: DataFrame) -> DataFrame:
     inside one state row. Instead each customer's first appearance in a group, found by deduplication
     with a small state row of its own, is added up alongside the orders.
     """
-    customers = customer_matches(star.customers)
-    sales = lookup_join(catalogued_sales(star, history), customers, "customer_id", spread_by="order_id", history=history)
+    sales = catalogued_sales(star, history)
+    sales = lookup_join(sales, customer_matches(star.customers), "customer_id", spread_by="order_id", history=history)
     orders = sales.select(*SUMMARY_KEYS, (F.col("cents") * F.col("matches")).alias("cents"), "matches")
     first_visits = drop_nearby_repeats(sales.select(*SUMMARY_KEYS, "customer_id")).dropDuplicates()
     return (
