@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.results import assert_same_rows, column_of
 from tillhouse.operators import joins
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.plans.explain import physical_plan
 from tillhouse.plans.sizes import fits_broadcast, measured_bytes
 from tillhouse.session import scoped_settings
@@ -12,16 +13,16 @@ from tillhouse.sources.tables import from_rows
 
 ROWS = 120_000
 
-
-def with_hot_keys_split(fact, dimension, how="inner"):
-    return joins.hot_key_join(fact, dimension, "key", joins.hot_key_slices(fact, "key"), spread_by="id", how=how)
-
-
 STRATEGIES = {
     "lookup": lambda fact, dimension, how: joins.lookup_join(fact, dimension, "key", spread_by="id", how=how),
     "merge": lambda fact, dimension, how: joins.merge_join(fact, dimension, "key", how),
     "salted": lambda fact, dimension, how: joins.salted_join(fact, dimension, "key", spread_by="id", how=how),
-    "hot_keys_split": with_hot_keys_split,
+    "hot_keys_salted": lambda fact, dimension, how: joins.hot_salted_join(
+        fact, dimension, HotKeys.sample(fact, "key"), spread_by="id", how=how
+    ),
+    "hot_keys_broadcast": lambda fact, dimension, how: joins.hot_broadcast_join(
+        fact, dimension, HotKeys.sample(fact, "key"), how
+    ),
 }
 
 
@@ -62,17 +63,19 @@ class TestBalance:
     def test_fixed_salts_share_a_hot_key_out(self, spark):
         assert fullest_task_share(joins.salted_join(skewed(spark), keys(spark), "key", spread_by="id")) < 0.2
 
+    @pytest.mark.parametrize("limit_bytes", [1000, -1], ids=["hot rows fit", "nothing fits"])
     @pytest.mark.parametrize(("hot_key", "as_copies"), [(1, False), (1, True), (None, False)])
-    def test_lookup_join_shares_out_hot_keys_floods_of_copies_and_nulls(self, spark, hot_key, as_copies):
+    def test_lookup_join_shares_out_hot_keys_floods_of_copies_and_nulls(self, spark, hot_key, as_copies, limit_bytes):
         fact = skewed(spark, hot_key, as_copies)
-        assert fullest_task_share(joins.lookup_join(fact, keys(spark), "key", spread_by="id", how="left")) < 2 / 16
+        joined = joins.lookup_join(fact, keys(spark), "key", spread_by="id", how="left", limit_bytes=limit_bytes)
+        assert fullest_task_share(joined) < 2 / 16
 
     def test_adaptive_execution_splits_the_hot_partition_of_a_merge_join(self, spark):
         with joins.splitting_skewed_joins(skewed(spark), most_bytes=64_000):
             assert fullest_task_share(joins.merge_join(skewed(spark), keys(spark), "key")) < 2 / 16
 
     def test_only_heavy_keys_are_listed_as_hot(self, spark):
-        [(key, slices)] = joins.hot_key_slices(skewed(spark), "key").collect()
+        [(key, slices)] = HotKeys.sample(skewed(spark), "key").listing.collect()
         assert key == 1
         assert slices == pytest.approx(8 * 16 / 3, rel=0.15)
 
@@ -85,10 +88,19 @@ def test_small_dimension_is_broadcast_and_the_fact_stays_where_it_is(spark):
 
 def test_large_dimension_is_not_broadcast(spark):
     huge = spark.range(10**10).withColumnRenamed("id", "key")
-    assert "SortMergeJoin" in physical_plan(joins.lookup_join(skewed(spark), huge, "key", spread_by="id"))
+    even = spark.range(ROWS).withColumn("key", F.col("id"))
+    assert "Broadcast" not in physical_plan(joins.lookup_join(even, huge, "key", spread_by="id"))
     assert joins.broadcast_if_small(huge) is huge
 
 
+@pytest.mark.parametrize(("copies", "is_salted"), [(0, False), (500, True)])
+def test_hot_keys_are_salted_only_if_their_dimension_rows_do_not_fit(spark, copies, is_salted):
+    dimension = keys(spark).union(spark.range(copies).select(F.lit(1), F.lit("copy")))
+    plan = physical_plan(joins.lookup_join(skewed(spark), dimension, "key", spread_by="id", limit_bytes=1000))
+    assert "SortMergeJoin" in plan
+    assert ("_salt" in plan) == is_salted
+
+
 def test_size_check_sees_that_a_filter_leaves_little(spark):
     assert not fits_broadcast(spark.range(100_000), limit_bytes=100_000)
     assert fits_broadcast(spark.range(100_000).where("id % 100 = 0"), limit_bytes=100_000)

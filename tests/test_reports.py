@@ -128,6 +128,11 @@ class TestReportRun:
         assert (days.row_count, buyers.row_count) == (stored.daily_summary.count(), stored.top_customers.count())
         assert days.revenue == pytest.approx(buyers.revenue, abs=1e-4)
 
+    @pytest.mark.usefixtures("without_broadcasts")
+    def test_no_dimension_has_to_be_small(self, spark, awkward_lake, base_path):
+        outputs = run_gold_report(spark, str(base_path), customer_files=2).outputs
+        assert_matches_sql(outputs.daily_summary, awkward_lake, sql.DAILY_SUMMARY)
+
     @pytest.mark.parametrize(
         ("folder", "text"),
         # Deliveries damaged on purpose, in columns that the report does not use.

@@ -71,7 +71,7 @@ class TestPartitionBalance:
         balance = queries.join_partition_balance(spark, medium_lake).where("key_column = 'customer_id'")
         slowdown = dict(balance.select("strategy", "slowdown").collect())
         assert slowdown["plain"] > 15
-        assert slowdown["hot_keys_split"] < slowdown["salted"] < slowdown["plain"] / 3
+        assert slowdown["hot_keys_salted"] < slowdown["salted"] < slowdown["plain"] / 3
 
     def test_an_empty_table_loads_no_task(self, spark, empty_lake):
         assert queries.join_partition_balance(spark, empty_lake).isEmpty()
@@ -83,11 +83,11 @@ class TestStrategyComparison:
         data_dir = request.getfixturevalue(lake)
         trials = queries.join_strategy_comparison(spark, data_dir).collect()
         [(pairs,)] = sql_rows(data_dir, "SELECT count(*) FROM orders_raw JOIN customers_raw USING (customer_id)")
-        assert [trial.joined_rows for trial in trials] == [pairs] * 4
+        assert [trial.joined_rows for trial in trials] == [pairs] * 5
         assert len({trial.checksum for trial in trials}) == 1
         assert all(trial.seconds > 0 for trial in trials)
 
     @pytest.mark.usefixtures("without_broadcasts")
     def test_a_large_dimension_is_not_broadcast_even_for_a_trial(self, spark, awkward_lake):
         strategies = column_of(queries.join_strategy_comparison(spark, awkward_lake), "strategy")
-        assert strategies == ["adaptive_merge", "salted", "hot_keys_split"]
+        assert strategies == ["adaptive_merge", "salted", "hot_keys_salted", "hot_keys_broadcast"]

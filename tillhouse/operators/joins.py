@@ -6,52 +6,30 @@ strategies are also available by name. All of them return the rows of the plain
 
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
-from typing import Literal
+from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.sizes import fits_broadcast, task_bytes
-from tillhouse.session import scoped_settings, shuffle_partitions
+from tillhouse.operators.hot_keys import SLICES, HotKeys, join_salt
+from tillhouse.plans.sizes import BROADCAST_LIMIT_BYTES, fits_broadcast, measured_bytes, task_bytes
+from tillhouse.session import scoped_settings
 from tillhouse.sources.files import MIB
-from tillhouse.sources.tables import from_rows
 
 JoinKind = Literal["inner", "left"]
 
 DEFAULT_SALTS = 8
 
-# A hot key is cut into slices of at most an eighth of an average shuffle partition, so that several
-# slices can land in one partition without making it a straggler.
-_SLICES_PER_PARTITION = 8
-_KEY_SAMPLE_FRACTION = 0.02
-
-SALT = "_salt"
-_HOT_KEY, _SLICES = "_hot_key", "_slices"
+_SALT = "_salt"
 
 
 def star_join(
-    fact: DataFrame,
-    dimensions: Mapping[str, DataFrame],
-    *,
-    spread_by: str,
-    how: JoinKind = "inner",
-    history: DataFrame | None = None,
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], *, spread_by: str, how: JoinKind = "inner"
 ) -> DataFrame:
-    """Join ``fact`` to each dimension on the column that the dimension is listed under.
-
-    A dimension that passes the size check is broadcast, so the fact rows stay where they are. Any
-    other is joined through a shuffle in which the hot keys are split by the ``spread_by`` column.
-
-    Hot keys are looked for in ``history``, if given: rows like those of a ``fact`` that is a stream or
-    costly to compute.
-    """
+    """``lookup_join`` with each dimension, on the column that the dimension is listed under."""
     joined = fact
     for key, dimension in dimensions.items():
-        if fits_broadcast(dimension):
-            joined = joined.join(F.broadcast(dimension), key, how)
-        else:
-            slices = hot_key_slices(fact if history is None else history, key)
-            joined = hot_key_join(joined, dimension, key, slices, spread_by=spread_by, how=how)
+        joined = lookup_join(joined, dimension, key, spread_by=spread_by, how=how, history=fact)
     return joined
 
 
@@ -63,9 +41,24 @@ def lookup_join(
     spread_by: str,
     how: JoinKind = "inner",
     history: DataFrame | None = None,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """``star_join`` with a single dimension."""
-    return star_join(fact, {key: dimension}, spread_by=spread_by, how=how, history=history)
+    """Join on ``key`` in the cheapest way that leaves no straggler and broadcasts at most ``limit_bytes``.
+
+    If the dimension fits, it is broadcast. If only the rows of the hot keys fit, those are. Otherwise
+    the hot keys are salted by the ``spread_by`` column.
+
+    Hot keys are looked for in ``history``, if given: rows like those of a ``fact`` that is a stream or
+    costly to compute.
+    """
+    if fits_broadcast(dimension, limit_bytes):
+        return fact.join(F.broadcast(dimension), key, how)
+    hot = HotKeys.sample(fact if history is None else history, key)
+    if hot.listing.isEmpty():
+        return merge_join(fact, dimension, key, how)
+    if measured_bytes(hot.hot_rows(dimension)) <= limit_bytes:
+        return hot_broadcast_join(fact, dimension, hot, how)
+    return hot_salted_join(fact, dimension, hot, spread_by=spread_by, how=how)
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -97,86 +90,49 @@ def splitting_skewed_joins(fact: DataFrame, most_bytes: int = 64 * MIB) -> Abstr
     return scoped_settings(fact.sparkSession, settings)
 
 
-def salted_join(
-    fact: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    *,
-    spread_by: str,
-    salts: int = DEFAULT_SALTS,
-    how: JoinKind = "inner",
-) -> DataFrame:
-    """Shuffle join that cuts every key into ``salts`` slices.
+def hot_broadcast_join(fact: DataFrame, dimension: DataFrame, hot: HotKeys, how: JoinKind = "inner") -> DataFrame:
+    """Join the hot keys where they lie, and shuffle only the others, at the price of reading ``fact`` twice.
 
-    It needs no knowledge of the keys, but copies the whole dimension ``salts`` times.
+    The dimension rows of the hot keys are broadcast, so check their size first, as ``lookup_join`` does.
     """
-    salted = salt_all_keys(fact, spread_by, salts)
-    return _join_slices(salted, dimension.withColumn(_SLICES, F.lit(salts)), key, how)
+    _check_kind(how)
+    in_place = hot.hot_rows(fact).join(F.broadcast(hot.hot_rows(dimension)), hot.key, how)
+    return in_place.unionByName(merge_join(hot.other_rows(fact), hot.other_rows(dimension), hot.key, how))
+
+
+def hot_salted_join(
+    fact: DataFrame, dimension: DataFrame, hot: HotKeys, *, spread_by: str, how: JoinKind = "inner"
+) -> DataFrame:
+    """Shuffle join that cuts each hot key into slices by its share, and copies only those keys' rows."""
+    salted = hot.with_slices(fact).withColumn(_SALT, join_salt(spread_by, F.col(SLICES))).drop(SLICES)
+    return _join_slices(salted, hot.with_slices(dimension), hot.key, how)
 
 
-def hot_key_join(
+def salted_join(
     fact: DataFrame,
     dimension: DataFrame,
     key: str,
-    slices: DataFrame,
     *,
     spread_by: str,
+    salts: int = DEFAULT_SALTS,
     how: JoinKind = "inner",
 ) -> DataFrame:
-    """Shuffle join that cuts only the keys found by ``hot_key_slices``, and copies only their rows."""
-    salted = salt_hot_keys(fact, key, slices, spread_by)
-    return _join_slices(salted, _with_slices(dimension, key, slices), key, how)
-
-
-def hot_key_slices(fact: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """The keys, null included, that are too heavy for one task, and how many slices each one needs.
+    """Shuffle join that cuts every key into ``salts`` slices.
 
-    The shares come from a sample, which affects only the balance of a join and never its rows. Each
-    key listed holds more than one slice's share of the table, so there are fewer of them than eight
-    per shuffle partition, whatever the data. They are fetched once, so that both sides of a join, and
-    every retry, see the same list.
+    It needs no knowledge of the keys, but copies the whole dimension ``salts`` times.
     """
-    all_slices = _SLICES_PER_PARTITION * (partitions or shuffle_partitions(fact.sparkSession))
-    counts = fact.select(key).sample(_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = counts.select(F.col(key).alias(_HOT_KEY), F.ceil(share * all_slices).cast("int").alias(_SLICES))
-    hot = slices.where(F.col(_SLICES) > 1)
-    return from_rows(fact.sparkSession, hot.collect(), hot.schema)
-
-
-def salt_all_keys(fact: DataFrame, spread_by: str, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Add the column ``SALT``, which shares the rows of every key out over ``salts`` slices."""
-    return fact.withColumn(SALT, _slice_number(spread_by, salts))
-
-
-def salt_hot_keys(fact: DataFrame, key: str, slices: DataFrame, spread_by: str) -> DataFrame:
-    """Add the column ``SALT``, which shares out the keys found by ``hot_key_slices`` and is 0 for all others."""
-    marked = _with_slices(fact, key, slices)
-    return marked.withColumn(SALT, _slice_number(spread_by, F.col(_SLICES))).drop(_SLICES)
-
-
-def salt_of(spread_by: str, slices: Column | int) -> Column:
-    """A slice number from 0 that depends on nothing but the ``spread_by`` value."""
-    if isinstance(slices, int) and slices < 1:
-        raise ValueError(f"there must be at least 1 salt, not {slices}")
-    return F.pmod(F.xxhash64(spread_by), F.lit(slices)).cast("int")
-
-
-def _slice_number(spread_by: str, slices: Column | int) -> Column:
-    # The input partition takes part so that even a flood of exact copies is shared out. Unlike a
-    # random number or a row's position, it is the same when a lost task runs again.
-    return (salt_of(spread_by, slices) + F.spark_partition_id()) % slices
-
-
-def _with_slices(rows: DataFrame, key: str, slices: DataFrame) -> DataFrame:
-    marked = rows.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col(_HOT_KEY)), "left")
-    return marked.drop(_HOT_KEY).fillna({_SLICES: 1})
+    salted = fact.withColumn(_SALT, join_salt(spread_by, salts))
+    return _join_slices(salted, dimension.withColumn(SLICES, F.lit(salts)), key, how)
 
 
 def _join_slices(salted: DataFrame, dimension: DataFrame, key: str, how: JoinKind) -> DataFrame:
     """Copy each dimension row to all slices of its key, and join slice by slice."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    copied = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))).drop(_SLICES)
+    _check_kind(how)
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))).drop(SLICES)
     # The optimizer does not see that the copies multiply the size, and might broadcast them.
-    return salted.join(copied.hint("merge"), [key, SALT], how).drop(SALT)
+    return salted.join(copied.hint("merge"), [key, _SALT], how).drop(_SALT)
+
+
+def _check_kind(how: str) -> None:
+    if how not in get_args(JoinKind):
+        raise ValueError(f"a join that splits keys is 'inner' or 'left', not {how!r}")

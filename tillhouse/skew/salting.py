@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import (
-    DEFAULT_SALTS,
-    SALT,
-    hot_key_slices,
-    lookup_join,
-    salt_all_keys,
-    salt_hot_keys,
-    salt_of,
-)
+from tillhouse.operators.hot_keys import SLICES, HotKeys, join_salt, salt_of
+from tillhouse.operators.joins import DEFAULT_SALTS, lookup_join
 
 DEFAULT_PARTITIONS = 200
 
@@ -29,17 +22,20 @@ def salt_balance(orders: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> Dat
 def partition_balance(
     orders: DataFrame, key: str, partitions: int = DEFAULT_PARTITIONS, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """The fullest and the median task of a shuffle join on ``key``: plain, salted, and with hot keys split.
+    """The fullest and the median task of a shuffle join on ``key``: plain, salted, and with only hot keys salted.
 
     Spark places a row by the ``hash`` of its join columns, so a straggler shows here without the cost
     of the shuffle. ``slowdown`` is the fullest task's rows over an even share. Null keys join nothing
     and are left out.
     """
     keyed = orders.where(F.col(key).isNotNull()).select(key, "order_id")
-    salted = salt_all_keys(keyed, "order_id", salts).withColumnRenamed(SALT, "fixed_salt")
-    split = salt_hot_keys(salted, key, hot_key_slices(keyed, key, partitions), "order_id")
-    join_columns = {"plain": [key], "salted": [key, "fixed_salt"], "hot_keys_split": [key, SALT]}
-    placed = split.select(*[F.pmod(F.hash(*by), F.lit(partitions)).alias(name) for name, by in join_columns.items()])
+    join_columns = {
+        "plain": [key],
+        "salted": [key, join_salt("order_id", salts)],
+        "hot_keys_salted": [key, join_salt("order_id", F.col(SLICES))],
+    }
+    places = [F.pmod(F.hash(*columns), F.lit(partitions)).alias(name) for name, columns in join_columns.items()]
+    placed = HotKeys.sample(keyed, key, partitions).with_slices(keyed).select(*places)
     loads = placed.unpivot([], list(join_columns), "strategy", "partition").groupBy("strategy", "partition").count()
     return loads.groupBy(F.lit(key).alias("key_column"), "strategy").agg(
         F.count("*").alias("busy_partitions"),

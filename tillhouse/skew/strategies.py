@@ -1,13 +1,13 @@
 """Trying each way to run a skewed join, to see which one suits the data and the cluster."""
 
 import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import joins
-from tillhouse.plans.sizes import fits_broadcast
+from tillhouse.operators.hot_keys import HotKeys
+from tillhouse.plans.sizes import BROADCAST_LIMIT_BYTES, fits_broadcast, measured_bytes
 from tillhouse.sources.tables import from_rows
 
 _TRIAL_SCHEMA = "strategy string, joined_rows bigint, checksum bigint, seconds double"
@@ -16,26 +16,26 @@ _TRIAL_SCHEMA = "strategy string, joined_rows bigint, checksum bigint, seconds d
 def compare_join_strategies(fact: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Run the inner join once per strategy: its rows, a checksum of their values, and the time it took.
 
-    Rows and checksum must be the same for all. A dimension that is too large to broadcast gets no
-    ``broadcast`` row. The times include finding the hot keys, where a strategy needs them.
+    Rows and checksum must be the same for all. A strategy that would broadcast too much gets no row.
+    The hot keys are found beforehand, outside the times.
     """
+    hot = HotKeys.sample(fact, key)
     strategies = {
-        "adaptive_merge": lambda: joins.merge_join(fact, dimension, key),
-        "salted": lambda: joins.salted_join(fact, dimension, key, spread_by=spread_by),
-        "hot_keys_split": lambda: joins.hot_key_join(
-            fact, dimension, key, joins.hot_key_slices(fact, key), spread_by=spread_by
-        ),
+        "adaptive_merge": joins.merge_join(fact, dimension, key),
+        "salted": joins.salted_join(fact, dimension, key, spread_by=spread_by),
+        "hot_keys_salted": joins.hot_salted_join(fact, dimension, hot, spread_by=spread_by),
     }
+    if measured_bytes(hot.hot_rows(dimension)) <= BROADCAST_LIMIT_BYTES:
+        strategies["hot_keys_broadcast"] = joins.hot_broadcast_join(fact, dimension, hot)
     if fits_broadcast(dimension):
-        strategies["broadcast"] = lambda: fact.join(F.broadcast(dimension), key)
+        strategies["broadcast"] = fact.join(F.broadcast(dimension), key)
     with joins.splitting_skewed_joins(fact):
-        trials = [(name, *_run_trial(join)) for name, join in strategies.items()]
+        trials = [(name, *_run_trial(joined)) for name, joined in strategies.items()]
     return from_rows(fact.sparkSession, trials, _TRIAL_SCHEMA)
 
 
-def _run_trial(join: Callable[[], DataFrame]) -> tuple[int, int, float]:
+def _run_trial(joined: DataFrame) -> tuple[int, int, float]:
     started = time.perf_counter()
-    joined = join()
     # As decimals the hashes add up without overflow. Unlike in a XOR, repeated rows do not cancel out.
     hashes = F.sum(F.hash(*joined.columns).cast("decimal(10, 0)"))
     row_count, hash_total = joined.agg(F.count("*"), F.zeroifnull(hashes)).first()
