@@ -166,7 +166,7 @@ class TestReportRun:
 
 class TestComparison:
     def test_both_forms_are_timed_and_agree(self, spark, base_path):
-        [result] = compare_runtimes(spark, str(base_path)).collect()
+        [result] = compare_runtimes(spark, str(base_path), repeats=2).collect()
         assert result.differing_rows == 0
         assert result.speedup == pytest.approx(result.baseline_seconds / result.tuned_seconds)
         assert result.gain_percent == pytest.approx(100 - 100 / result.speedup)

@@ -41,7 +41,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Time the baseline and the tuned report on BASE_PATH/raw, and check that they agree."""
-    return compare_runtimes(spark, options.base_path)
+    return compare_runtimes(spark, options.base_path, options.repeats)
 
 
 def peek(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -104,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     generator.add_argument("--files", type=int, help="number of order files")
     generator.add_argument("--seed", type=int, default=0)
     command(report, "base_path").add_argument("--files", type=int, default=REPORT_FILES)
-    command(compare, "base_path")
+    command(compare, "base_path").add_argument("--repeats", type=int, default=2, help="the best time of each counts")
     command(peek, "path").add_argument("--infer", action="store_true", help="guess the column types")
     command(load, "folder", "output").add_argument("--strict", action="store_true", help="fail on a bad line")
     command(compact, "folder", "output").add_argument(

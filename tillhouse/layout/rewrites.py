@@ -12,8 +12,6 @@ from tillhouse.sinks.parquet import write_clustered, write_partitioned
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize
 from tillhouse.workspace import materialize
 
-_FILE_NAME = r"^part-([0-9]+)-.*[-.]c([0-9]+)\."
-
 
 def write_by_region(orders: DataFrame, path: str, size: FileSize = DEFAULT_FILE_SIZE) -> DataFrame:
     """One directory per region, for readers that want a single region."""
@@ -43,7 +41,7 @@ def with_row_numbers(stored: DataFrame, name: str = "row_no") -> DataFrame:
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_place"),
     )
-    file_order = [F.regexp_extract("_file", _FILE_NAME, part).cast("int") for part in (1, 2)]
+    file_order = [F.regexp_extract("_file", "^part-([0-9]+)", 1).cast("int"), F.length("_file"), "_file"]
     files = with_running_totals(placed.groupBy("_file").count(), file_order, {"rows": F.col("count")})
     offsets = materialize(files.select("_file", (F.col("running_rows") - F.col("count")).alias("_before")), "offsets")
     numbered = lookup_join(placed, offsets, "_file", spread_by="_place")

@@ -1,11 +1,12 @@
 """The report as a first draft would write it: a yardstick for the tuned one, not a job to schedule.
 
-It guesses the schemas, reads amounts in Python, joins whole tables, caches nothing, lists every order id
-and leaves its output unpartitioned. It shares no logic with the tuned report, which is what makes
-agreement between the two worth something. Its one concession to scale is that Spark may split the hot
-partitions of its joins.
+It guesses the schemas, counts its inputs, reads amounts in Python, joins whole tables, previews its
+results without a cache, lists every order id and leaves its output unpartitioned. It shares no logic
+with the tuned report, which is what makes agreement between the two worth something. Its concessions
+to scale are that all tasks write, and that Spark may split the hot partitions of its joins.
 """
 
+import logging
 import time
 
 import pandas as pd
@@ -21,31 +22,25 @@ from tillhouse.sources.files import join_path
 from tillhouse.sources.raw_zone import read_raw_zone_inferred
 from tillhouse.sources.tables import Star
 
+log = logging.getLogger(__name__)
+
+_PREVIEW_ROWS = 5
+
 
 def run_baseline_report(spark: SparkSession, base_path: str) -> ReportRun:
     """Read ``<base_path>/raw`` with guessed types and replace the outputs in ``<base_path>/baseline``."""
     started = time.perf_counter()
-    outputs = write_baseline(read_raw_zone_inferred(spark, base_path), join_path(base_path, "baseline"))
+    star = read_raw_zone_inferred(spark, base_path)
+    _check_by_eye(star)
+    outputs = write_baseline(star, join_path(base_path, "baseline"))
     return ReportRun(outputs, time.perf_counter() - started)
 
 
 def write_baseline(star: Star, folder: str) -> GoldOutputs:
     """Write both outputs, each from its own pass over the input."""
-    sales = joined_rows(star)
-    days = sales.groupBy(*SUMMARY_KEYS).agg(
-        F.sum("amount").alias("total_revenue"),
-        F.count("*").alias("order_count"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
-    )
-    buyers = sales.groupBy("customer_id", "segment").agg(
-        F.sum("amount").alias("customer_revenue"),
-        F.sort_array(F.collect_list("order_id")).alias("all_order_ids"),
-    )
     with splitting_skewed_joins(star.orders):
-        return GoldOutputs(
-            daily_summary=write_parquet(days, join_path(folder, DAILY_SUMMARY)),
-            top_customers=write_parquet(buyers, join_path(folder, TOP_CUSTOMERS)),
-        )
+        written = {name: write_parquet(rows, join_path(folder, name)) for name, rows in _drafts(star).items()}
+    return GoldOutputs(**written)
 
 
 def joined_rows(star: Star) -> DataFrame:
@@ -70,3 +65,26 @@ def parse_amount_in_python(text: Column) -> Column:
         return numbers.where(numbers.abs() < float("inf"))
 
     return parse(text)
+
+
+def _drafts(star: Star) -> dict[str, DataFrame]:
+    sales = joined_rows(star)
+    return {
+        DAILY_SUMMARY: sales.groupBy(*SUMMARY_KEYS).agg(
+            F.sum("amount").alias("total_revenue"),
+            F.count("*").alias("order_count"),
+            F.count_distinct("customer_id").alias("distinct_customers"),
+        ),
+        TOP_CUSTOMERS: sales.groupBy("customer_id", "segment").agg(
+            F.sum("amount").alias("customer_revenue"),
+            F.sort_array(F.collect_list("order_id")).alias("all_order_ids"),
+        ),
+    }
+
+
+def _check_by_eye(star: Star) -> None:
+    """Row counts and previews. Each looks harmless and costs a whole pass."""
+    log.debug("input rows: %s", {name: table.count() for name, table in vars(star).items()})
+    with splitting_skewed_joins(star.orders):
+        for name, rows in _drafts(star).items():
+            log.debug("first rows of %s: %s", name, rows.drop("all_order_ids").take(_PREVIEW_ROWS))

@@ -38,18 +38,22 @@ def compare_outputs(baseline: GoldOutputs, tuned: GoldOutputs) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("report_name"), "*") for name, rows in differences.items())
 
 
-def compare_runtimes(spark: SparkSession, base_path: str) -> DataFrame:
+def compare_runtimes(spark: SparkSession, base_path: str, repeats: int = 1) -> DataFrame:
     """Run both forms on ``<base_path>/raw``: one row with their times, the gain, and any disagreement.
 
-    The tuned form goes first, so whatever warm caches and compiled code are worth goes to the baseline.
+    They take turns ``repeats`` times, and the best time of each counts. The tuned form goes first, so in
+    a fresh session a single turn charges it with the warm-up and understates the gain.
     """
-    tuned = run_gold_report(spark, base_path)
-    baseline = run_baseline_report(spark, base_path)
+    if repeats < 1:
+        raise ValueError(f"repeats must be at least 1, not {repeats}")
+    turns = [(run_gold_report(spark, base_path), run_baseline_report(spark, base_path)) for _ in range(repeats)]
+    tuned_seconds, baseline_seconds = (min(run.elapsed_seconds for run in runs) for runs in zip(*turns))
+    tuned, baseline = turns[-1]
     return compare_outputs(baseline.outputs, tuned.outputs).agg(
-        F.lit(baseline.elapsed_seconds).alias("baseline_seconds"),
-        F.lit(tuned.elapsed_seconds).alias("tuned_seconds"),
-        F.lit(baseline.elapsed_seconds / tuned.elapsed_seconds).alias("speedup"),
-        F.lit(100 * (1 - tuned.elapsed_seconds / baseline.elapsed_seconds)).alias("gain_percent"),
+        F.lit(baseline_seconds).alias("baseline_seconds"),
+        F.lit(tuned_seconds).alias("tuned_seconds"),
+        F.lit(baseline_seconds / tuned_seconds).alias("speedup"),
+        F.lit(100 * (1 - tuned_seconds / baseline_seconds)).alias("gain_percent"),
         F.sum("differing_rows").alias("differing_rows"),
     )
 
