@@ -50,7 +50,7 @@ def affected_dates(orders: DataFrame, updates: DataFrame) -> list[date | None]:
 
 def restated_figures(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The days and regions whose completed orders or revenue, by over half a cent, the updates change."""
-    pairs = pair_versions(orders, updates, ["order_date", "region", "status", "order_amount_raw"])
+    pairs = pair_versions(orders.where(is_completed()), updates, ["order_date", "region", "status", "order_amount_raw"])
     sides = pairs.select(F.posexplode(F.array("stored", F.coalesce("update", "stored"))).alias("side", "row"))
     before, after = F.col("side") == 0, F.col("side") == 1
     figures = (

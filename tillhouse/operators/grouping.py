@@ -1,15 +1,18 @@
-"""Picking a few rows of each group.
+"""Counting groups, and picking a few rows of each.
 
 Spark turns a bound on ``row_number`` into a limit that every task applies before the shuffle, so even
 a group with a third of all rows sends only a few rows per task.
 """
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.tables import from_rows
+
 _PLACE = "_place"
 
 
@@ -42,6 +45,25 @@ def collect_smallest(rows: DataFrame, keys: Sequence[str], column: str, limit: i
     return smallest.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(name))
 
 
+def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each value of up to 64 ``columns`` occurs, all counted in one pass.
+
+    A result row has a ``column_name`` and either the ``value_rows`` of one value or some ``null_rows``.
+    Every column has at least one of the latter, even in an empty table.
+    """
+    counted = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
+    counts = rows.groupingSets([[name] for name in columns], *columns).agg(
+        counted.alias("column_name"), F.count("*").alias("_rows")
+    )
+    is_null = reduce(operator.and_, [F.col(name).isNull() for name in columns])
+    no_nulls = from_rows(rows.sparkSession, [(name, 0) for name in columns], "column_name string, null_rows bigint")
+    return counts.select(
+        "column_name",
+        F.when(~is_null, F.col("_rows")).alias("value_rows"),
+        F.when(is_null, F.col("_rows")).alias("null_rows"),
+    ).unionByName(no_nulls, allowMissingColumns=True)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, matched by column name."""
     return reduce(DataFrame.unionByName, tables)

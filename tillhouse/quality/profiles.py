@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import count_values, stack
 from tillhouse.sources.tables import Star
 
 
@@ -21,24 +21,15 @@ def star_sizes(star: Star) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, non-null values, exactly counted different values, and the commonest one's rows.
-
-    Each column is counted on its own, in its own type. Columnar files are still read only once in all,
-    and the shuffles are far narrower than if every row were fanned out into one per column.
-    """
-
-    def profile(name: str) -> DataFrame:
-        filled = F.when(F.col("value").isNotNull(), F.col("count"))
-        return (
-            rows.groupBy(F.col(name).alias("value"))
-            .count()
-            .agg(
-                F.lit(name).alias("column_name"),
-                F.zeroifnull(F.sum("count")).alias("row_count"),
-                F.zeroifnull(F.sum(filled)).alias("filled_rows"),
-                F.count("value").alias("distinct_values"),
-                F.zeroifnull(F.max(filled)).alias("top_value_rows"),
-            )
+    """Per column: rows, non-null values, exactly counted different values, and the commonest one's rows."""
+    filled_rows = F.zeroifnull(F.sum("value_rows"))
+    return (
+        count_values(rows, rows.columns)
+        .groupBy("column_name")
+        .agg(
+            (filled_rows + F.sum("null_rows")).alias("row_count"),
+            filled_rows.alias("filled_rows"),
+            F.count("value_rows").alias("distinct_values"),
+            F.zeroifnull(F.max("value_rows")).alias("top_value_rows"),
         )
-
-    return stack(map(profile, rows.columns))
+    )

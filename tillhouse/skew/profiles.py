@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total_dollars
-from tillhouse.operators.grouping import stack
+from tillhouse.operators.grouping import count_values
 from tillhouse.reports.sales import completed_with_amounts
 
 HOT_FACTOR = 10
@@ -19,24 +19,19 @@ HOT_FACTOR = 10
 
 def profile_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: null rows, different keys, and how the heaviest key compares with the median one."""
-
-    def profile(column: str) -> DataFrame:
-        key_rows = F.when(F.col(column).isNotNull(), F.col("count"))
-        return (
-            rows.groupBy(column)
-            .count()
-            .agg(
-                F.lit(column).alias("key_column"),
-                F.zeroifnull(F.sum(F.when(F.col(column).isNull(), F.col("count")))).alias("null_rows"),
-                F.count(column).alias("key_count"),
-                F.max(key_rows).alias("max_rows"),
-                F.median(key_rows).alias("median_rows"),
-                (F.max(key_rows) / F.median(key_rows)).alias("skew_ratio"),
-                (F.max(key_rows) / F.sum(key_rows)).alias("top_key_share"),
-            )
+    most, median = F.max("value_rows"), F.median("value_rows")
+    return (
+        count_values(rows, columns)
+        .groupBy(F.col("column_name").alias("key_column"))
+        .agg(
+            F.sum("null_rows").alias("null_rows"),
+            F.count("value_rows").alias("key_count"),
+            most.alias("max_rows"),
+            median.alias("median_rows"),
+            (most / median).alias("skew_ratio"),
+            (most / F.sum("value_rows")).alias("top_key_share"),
         )
-
-    return stack(map(profile, columns))
+    )
 
 
 def find_hot_keys(rows: DataFrame, column: str, factor: float = HOT_FACTOR) -> DataFrame:
