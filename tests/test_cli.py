@@ -49,7 +49,7 @@ def test_from_small_files_to_the_report(run, tmp_path):
 def test_a_strict_load_names_the_bad_line_and_exits_with_an_error(run, tmp_path, capsys):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     inbox.mkdir()
-    # The last line is damaged on purpose.
+    # The damaged last line is made up for the test.
     (inbox / "a.csv").write_text(f"{HEADER}\n{order_line(1)}\ncut short\n")
     with pytest.raises(SystemExit, match="1"):
         run("load", inbox, output, "--strict")

@@ -60,6 +60,7 @@ class TestDailySummary:
 
     def test_one_region_is_served_without_opening_the_others(self, spark, awkward_lake, tmp_path):
         europe = queries.region_pruned_read(spark, awkward_lake, str(tmp_path), region="EU")
+        # Made up for the test: damage that would fail any read of the other regions.
         for path in set(data_files(tmp_path)) - set(data_files(tmp_path / "region=EU")):
             path.write_text("damaged on purpose")
         assert_matches_sql(europe, awkward_lake, f"SELECT * FROM ({sql.DAILY_SUMMARY}) WHERE region = 'EU'")
@@ -135,7 +136,7 @@ class TestReportRun:
 
     @pytest.mark.parametrize(
         ("folder", "text"),
-        # Deliveries damaged on purpose, in columns that the report does not use.
+        # Made up for the test: deliveries that are damaged in columns the report does not use.
         [
             ("orders_csv", f"{HEADER}\n{order_line(1, status='PENDING', quantity='many')}\n"),
             ("customers_csv", ",".join(customer(1)) + "\n1,a,b,EU,last week,VIP\n"),

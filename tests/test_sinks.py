@@ -78,6 +78,7 @@ def test_csv_files_are_capped_and_each_has_a_header(spark, tmp_path):
 class TestReplacing:
     def test_a_rerun_replaces_finished_and_half_written_output(self, spark, tmp_path):
         parquet.write_partitioned(bulky(spark), str(tmp_path), ["region"])
+        # The remains of a stopped write, made up for the test.
         (tmp_path / "_temporary" / "0").mkdir(parents=True)
         (tmp_path / "region=EU" / "part-99999.parquet").write_text("cut short")
         europe = bulky(spark).where("region = 'EU'")
