@@ -25,9 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[4,2]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
-            # Tiny jobs end before the optimizing compiler pays off, and many of them generate the same code.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.shuffle.partitions": "4",

@@ -6,6 +6,7 @@ a hot value distort the grid. The bits of a row's two cells are then interleaved
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
@@ -61,8 +62,8 @@ def cell_starts(rows: DataFrame, columns: Sequence[str]) -> list[list[int]]:
 
 def _with_cell(rows: DataFrame, value: Column, starts: Sequence[int]) -> DataFrame:
     """Binary search in ``starts``, one step per bit of the cell."""
-    # As one text the numbers are one node of the plan instead of a thousand.
-    boundaries = F.split(F.lit(",".join(map(str, starts or [0]))), ",").cast("array<bigint>")
+    # As a NumPy array the numbers are one node of the plan; as a list they would be a thousand.
+    boundaries = F.lit(np.array(starts or [0], dtype=np.int64))
     cell = F.col(_CELL)
     rows = rows.withColumn(_CELL, F.lit(0))
     for bit in reversed(range(CELL_BITS)):
