@@ -1,15 +1,21 @@
 """Running NumPy code over the texts of a DataFrame, about a megabyte at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+Value = TypeVar("Value")
+
 _SLICE_BYTES = 1 << 20
 
 
@@ -18,8 +24,8 @@ def map_texts(
 ) -> DataFrame:
     """Replace the string ``column`` by the columns that the DDL ``added`` declares.
 
-    ``compute`` gets one or more whole texts in UTF-8, a null as an empty one, and returns for each added column
-    a value per text. The texts do not travel back from the Python worker.
+    ``compute`` gets one or more whole texts in valid UTF-8, a null as an empty one, and returns for each added
+    column a value per text. The texts do not travel back from the Python worker.
     """
     kept = [field for field in rows.schema if field.name != column]
     new = StructType.fromDDL(added).fields
@@ -33,7 +39,7 @@ def map_texts(
                 values = [pa.array(found, kind) for found, kind in zip(compute(texts), types, strict=True)]
                 yield pa.record_batch([part[field.name] for field in kept] + values, names=schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return rows.withColumn(column, F.make_valid_utf8(column)).mapInArrow(run, schema)
 
 
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -43,6 +49,16 @@ def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
+def broadcast_with_code(spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Broadcast an object of this package together with its class. A Python worker keeps it from task to task."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def bounds_of(sizes: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive pieces starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
