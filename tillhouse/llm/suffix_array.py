@@ -19,6 +19,8 @@ from tillhouse.workspace import materialize
 
 _END = -1
 _HASH_CELL_BITS = 48
+# The interval of all suffixes, which share nothing.
+_ROOT = {"left": 0, "right": 2**62, "first": -1}
 
 
 @dataclass(frozen=True)
@@ -65,10 +67,10 @@ class SuffixArray:
             entering = self.levels[level + 1].where("not tied").selectExpr(
                 "position", "offset", "rank as low", "rank + size - 1 as high", "0 as lcp"
             )
-            root = entering.withColumns(dict.fromkeys(("left", "right", "first"), F.lit(_END).cast("bigint")))
+            root = entering.withColumns({name: F.lit(value).cast("bigint") for name, value in _ROOT.items()})
             children = root if children is None else children.unionByName(root)
             children = materialize(_deepen(children, self.levels[level].where("tied"), 2**level), "intervals")
-        return children.where("lcp > 0 and (low, high) != (left, right)").drop("low", "high")
+        return children.where("lcp > 0").drop("low", "high")
 
 
 def _with_next(levels: list[DataFrame]) -> DataFrame:
@@ -124,11 +126,9 @@ def _deepen(children: DataFrame, tied: DataFrame, step: int) -> DataFrame:
     # Joining on the struct shuffles both sides anew, which is what lets Spark split a very large interval.
     placed = named.withColumn("branch", branch).join(nested, "branch", "left")
 
-    # The earliest member of a new interval also stays behind in the old one, where it stands for them all.
-    moves = F.expr(
-        "case when nested is null then array(false) when position = nested.first then array(false, true) "
-        "else array(true) end"
-    )
+    # If the old interval has other children, the earliest member also stays there and stands for the new one.
+    stays = F.expr("position = nested.first and nested.right - nested.left < `right` - `left`")
+    moves = F.when(stays, F.lit([False, True])).otherwise(F.array(F.col("nested").isNotNull()))
     return placed.select("*", F.explode(moves).alias("moves")).selectExpr(
         "position",
         "offset",
