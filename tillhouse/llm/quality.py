@@ -1,8 +1,8 @@
 """Scoring the quality of documents from few labels, by co-training (Blum and Mitchell, COLT 1998).
 
 One classifier sees only the text of a document, the other only its metadata. Both start from the labelled
-documents. In every exchange, each then labels for the other all further documents of which it is confident, and
-more confident than the other. In the end both are calibrated on labels that neither has learnt from, and blended.
+documents. In every exchange, each then labels for the other all further documents of which it is confident. In
+the end both are calibrated on labels that neither has learnt from, and blended.
 """
 
 from collections.abc import Iterator, Sequence
@@ -69,8 +69,9 @@ def train_quality(
     """Co-train on ``labels.quality`` and on all ``described`` documents.
 
     A repeatable sample of at most ``sample_rows`` labelled documents is fetched. All others stay on the executors,
-    and may get a pseudo-label once a view gives it a probability of ``confidence``. Together the pseudo-labels
-    never weigh more than the real ones. Without any label, every document scores 0.5.
+    and get a pseudo-label from a view that gives it a probability of ``confidence``, and would still do so if both
+    labels were equally common: a view that only knows that most documents are good has nothing to teach. Together
+    the pseudo-labels never weigh more than the real ones. Without any label, every document scores 0.5.
     """
     known = known_labels(labels, "quality")
     labelled = described.select("key").distinct().join(known, F.col("key.doc_id") == known["doc_id"])
@@ -91,16 +92,19 @@ def train_quality(
 
     views, history = [learn(0), learn(1)], []
     others = described.join(chosen, "key", "left_anti")
+    least, base_odds = np.log(confidence / (1 - confidence)), np.log((truth.sum() + 1) / ((1 - truth).sum() + 1))
+    unsure = (min(base_odds, 0) - least, max(base_odds, 0) + least)
     for _ in range(exchanges):
-        counts, summaries = _exchange(others, views, confidence)
+        counts, summaries = _exchange(others, views, unsure)
         views = [learn(view, counts[view], summaries[view]) for view in (0, 1)]
         history.append(counts)
     return QualityModel(views, calibrate([view.log_odds(own) for view, own in zip(views, features)]), history)
 
 
-def _exchange(described: DataFrame, views: list[View], confidence: float) -> tuple[list[int], list[np.ndarray]]:
-    """For each view, the number and the summary of the rows that the other labels for it."""
-    least = np.log(confidence / (1 - confidence))
+def _exchange(
+    described: DataFrame, views: list[View], unsure: tuple[float, float]
+) -> tuple[list[int], list[np.ndarray]]:
+    """For each view, the number and the summary of the rows on which the other's log-odds are not ``unsure``."""
     sizes = [len(view.weights) for view in views]
 
     def no_totals() -> list[np.ndarray]:
@@ -113,7 +117,7 @@ def _exchange(described: DataFrame, views: list[View], confidence: float) -> tup
             margins = [view.log_odds(own) for view, own in zip(views, features)]
             for pupil, total in enumerate(totals):
                 told = margins[1 - pupil]
-                taught = np.abs(told) > np.maximum(np.abs(margins[pupil]), least)
+                taught = (told < unsure[0]) | (told > unsure[1])
                 summary = logistic.summarize(features[pupil][taught], told[taught] > 0, views[pupil].weights)
                 total += np.append(taught.sum(), summary)
         for pupil, total in enumerate(totals):
