@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tillhouse import schemas
@@ -46,6 +47,18 @@ def column_of(result: DataFrame, name: str) -> list:
     return [row[name] for row in result.collect()]
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows``, and a count of how many of them have been computed so far."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), computed
+
+
 def data_files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("part-*"))
 

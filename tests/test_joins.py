@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.results import assert_same_rows, column_of
+from tests.support.results import assert_same_rows, column_of, counting
 from tillhouse.operators import joins
 from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.plans.explain import physical_plan
-from tillhouse.plans.sizes import fits_broadcast, measured_bytes
+from tillhouse.plans.sizes import fits_broadcast, measured_bytes, planned_bytes
 from tillhouse.session import scoped_settings
+from tillhouse.sources.files import MIB
 from tillhouse.sources.tables import from_rows
 
 ROWS = 120_000
@@ -63,11 +64,10 @@ class TestBalance:
     def test_fixed_salts_share_a_hot_key_out(self, spark):
         assert fullest_task_share(joins.salted_join(skewed(spark), keys(spark), "key", spread_by="id")) < 0.2
 
-    @pytest.mark.parametrize("limit_bytes", [1000, -1], ids=["hot rows fit", "nothing fits"])
     @pytest.mark.parametrize(("hot_key", "as_copies"), [(1, False), (1, True), (None, False)])
-    def test_lookup_join_shares_out_hot_keys_floods_of_copies_and_nulls(self, spark, hot_key, as_copies, limit_bytes):
+    def test_lookup_join_shares_out_hot_keys_floods_of_copies_and_nulls(self, spark, hot_key, as_copies):
         fact = skewed(spark, hot_key, as_copies)
-        joined = joins.lookup_join(fact, keys(spark), "key", spread_by="id", how="left", limit_bytes=limit_bytes)
+        joined = joins.lookup_join(fact, keys(spark), "key", spread_by="id", how="left")
         assert fullest_task_share(joined) < 2 / 16
 
     def test_adaptive_execution_splits_the_hot_partition_of_a_merge_join(self, spark):
@@ -90,15 +90,25 @@ def test_large_dimension_is_not_broadcast(spark):
     huge = spark.range(10**10).withColumnRenamed("id", "key")
     even = spark.range(ROWS).withColumn("key", F.col("id"))
     assert "Broadcast" not in physical_plan(joins.lookup_join(even, huge, "key", spread_by="id"))
-    assert joins.broadcast_if_small(huge) is huge
+    assert "Broadcast" not in physical_plan(even.hint("merge").join(joins.broadcast_if_small(huge), "key"))
 
 
-@pytest.mark.parametrize(("copies", "is_salted"), [(0, False), (500, True)])
-def test_hot_keys_are_salted_only_if_their_dimension_rows_do_not_fit(spark, copies, is_salted):
-    dimension = keys(spark).union(spark.range(copies).select(F.lit(1), F.lit("copy")))
-    plan = physical_plan(joins.lookup_join(skewed(spark), dimension, "key", spread_by="id", limit_bytes=1000))
-    assert "SortMergeJoin" in plan
-    assert ("_salt" in plan) == is_salted
+@pytest.mark.usefixtures("without_broadcasts")
+def test_large_dimensions_cost_one_scan_of_the_fact_and_one_sampling_pass(spark):
+    fact, rows_read = counting(skewed(spark, rows=9000).coalesce(3).withColumn("other", F.col("id") % 2))
+    dimensions = {"key": keys(spark), "other": keys(spark).toDF("other", "other_label")}
+    assert joins.star_join(fact, dimensions, spread_by="id").count() == 9000
+    assert rows_read.value == 2 * 9000
+
+
+@pytest.mark.parametrize(("rows", "value"), [(2000, "repeat('x', 100000)"), (6_000_000, "0L")], ids=["wide", "long"])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, rows, value):
+    path = str(tmp_path / "table")
+    spark.range(rows, numPartitions=1).selectExpr("1L as key", f"{value} as value").write.parquet(path)
+    dimension, fact = spark.read.parquet(path), skewed(spark, rows=900).coalesce(1)
+    assert planned_bytes(dimension) < 10 * MIB
+    assert "SortMergeJoin" in physical_plan(joins.lookup_join(fact, dimension, "key", spread_by="id"))
+    assert "Broadcast" not in physical_plan(fact.join(joins.broadcast_if_small(dimension), "key"))
 
 
 def test_size_check_sees_that_a_filter_leaves_little(spark):

@@ -1,10 +1,11 @@
 """Diagnosing slow jobs from plans and event logs."""
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, counting
 from tillhouse.functions.text import order_key
 from tillhouse.plans.explain import find_symptoms, physical_plan
 from tillhouse.plans.stages import profile_stages, read_tasks
@@ -45,14 +46,11 @@ def test_the_tuned_join_shows_none(spark, small_lake):
     assert symptoms(enrich(read_star(spark, small_lake))) == []
 
 
-def test_building_the_summary_starts_no_job(spark, small_lake):
-    tracker = spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup("building", "building the summary")
-    try:
-        summarize_star(read_star(spark, small_lake))
-        assert tracker.getJobIdsForGroup("building") == []
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+def test_building_the_summary_measures_the_dimensions_but_reads_no_order(spark, small_lake):
+    star = read_star(spark, small_lake)
+    orders, rows_read = counting(star.orders)
+    summarize_star(replace(star, orders=orders))
+    assert rows_read.value == 0
 
 
 def task_event(stage, millis, rows, reason="Success", spilled=0, scanned=0) -> dict:

@@ -1,9 +1,11 @@
 """Finding the keys that are too heavy for one task, and telling their rows apart or sharing them out."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.tables import from_rows
@@ -34,11 +36,28 @@ class HotKeys:
 
         They are fetched once, so that both sides of a join, and every retry, see the same list.
         """
+        return cls.sample_each(rows, [key], partitions)[0]
+
+    @classmethod
+    def sample_each(cls, rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> list["HotKeys"]:
+        """The hot keys of several columns, all from one pass over ``rows``."""
+        if not keys:
+            return []
         all_slices = _SLICES_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession))
-        counts = rows.select(F.col(key).alias(_HOT_KEY)).sample(_SAMPLE_FRACTION, seed=0).groupBy(_HOT_KEY).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        hot = counts.select(_HOT_KEY, F.ceil(share * all_slices).cast("int").alias(SLICES)).where(F.col(SLICES) > 1)
-        return cls(key, from_rows(rows.sparkSession, hot.collect(), hot.schema))
+        sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+        counted = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys])
+        counts = sampled.groupingSets([[key] for key in keys], *keys).agg(
+            counted.alias("_column"), F.count("*").alias("_rows")
+        )
+        share = F.col("_rows") * len(keys) / counts.agg(F.sum("_rows")).scalar()
+        hot = counts.withColumn(SLICES, F.ceil(share * all_slices)).where(F.col(SLICES) > 1).collect()
+
+        def listing(key: str) -> DataFrame:
+            schema = StructType().add(_HOT_KEY, rows.schema[key].dataType).add(SLICES, IntegerType())
+            own = [(row[key], row[SLICES]) for row in hot if row["_column"] == key]
+            return from_rows(rows.sparkSession, own, schema)
+
+        return [cls(key, listing(key)) for key in keys]
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have a hot key."""

@@ -6,14 +6,15 @@ strategies are also available by name. All of them return the rows of the plain
 
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
+from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import SLICES, HotKeys, join_salt
-from tillhouse.plans.sizes import BROADCAST_LIMIT_BYTES, fits_broadcast, measured_bytes, task_bytes
-from tillhouse.session import scoped_settings
+from tillhouse.plans.sizes import BROADCAST_LIMIT_BYTES, fits_broadcast, task_bytes
+from tillhouse.session import run_together, scoped_settings
 from tillhouse.sources.files import MIB
 
 JoinKind = Literal["inner", "left"]
@@ -24,46 +25,44 @@ _SALT = "_salt"
 
 
 def star_join(
-    fact: DataFrame, dimensions: Mapping[str, DataFrame], *, spread_by: str, how: JoinKind = "inner"
-) -> DataFrame:
-    """``lookup_join`` with each dimension, on the column that the dimension is listed under."""
-    joined = fact
-    for key, dimension in dimensions.items():
-        joined = lookup_join(joined, dimension, key, spread_by=spread_by, how=how, history=fact)
-    return joined
-
-
-def lookup_join(
     fact: DataFrame,
-    dimension: DataFrame,
-    key: str,
+    dimensions: Mapping[str, DataFrame],
     *,
     spread_by: str,
     how: JoinKind = "inner",
     history: DataFrame | None = None,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join on ``key`` in the cheapest way that leaves no straggler and broadcasts at most ``limit_bytes``.
+    """Join each dimension on the column that it is listed under, with one scan of ``fact`` and no straggler.
 
-    If the dimension fits, it is broadcast. If only the rows of the hot keys fit, those are. Otherwise
-    the hot keys are salted by the ``spread_by`` column.
-
-    Hot keys are looked for in ``history``, if given: rows like those of a ``fact`` that is a stream or
-    costly to compute.
+    A dimension of at most ``limit_bytes`` is broadcast. The others are shuffled, with their hot keys salted by
+    the ``spread_by`` column. One sampling pass finds the hot keys of them all, in ``history`` if that is given:
+    rows like those of a ``fact`` that is costly to compute.
     """
-    if fits_broadcast(dimension, limit_bytes):
-        return fact.join(F.broadcast(dimension), key, how)
-    hot = HotKeys.sample(fact if history is None else history, key)
-    if hot.listing.isEmpty():
-        return merge_join(fact, dimension, key, how)
-    if measured_bytes(hot.hot_rows(dimension)) <= limit_bytes:
-        return hot_broadcast_join(fact, dimension, hot, how)
-    return hot_salted_join(fact, dimension, hot, spread_by=spread_by, how=how)
+    checks = [partial(fits_broadcast, dimension, limit_bytes) for dimension in dimensions.values()]
+    large = [key for key, fits in zip(dimensions, run_together(fact.sparkSession, *checks)) if not fits]
+    hot = dict(zip(large, HotKeys.sample_each(fact if history is None else history, large)))
+    joined = fact
+    for key, dimension in dimensions.items():
+        if key in hot:
+            joined = hot_salted_join(joined, dimension, hot[key], spread_by=spread_by, how=how)
+        else:
+            joined = joined.join(F.broadcast(dimension), key, how)
+    return joined
 
 
-def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark ``dimension`` for broadcast if it passes the size check: enough for a join without hot keys."""
-    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
+def lookup_join(fact: DataFrame, dimension: DataFrame, key: str, *, spread_by: str, **options) -> DataFrame:
+    """``star_join`` with a single dimension."""
+    return star_join(fact, {key: dimension}, spread_by=spread_by, **options)
+
+
+def broadcast_if_small(dimension: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Mark ``dimension`` for broadcast if it passes the size check, and keep Spark from broadcasting it if not.
+
+    That is enough for a join without hot keys. ``bound`` is a table at least as large that is cheaper to check.
+    """
+    fits = fits_broadcast(dimension if bound is None else bound)
+    return F.broadcast(dimension) if fits else dimension.hint("merge")
 
 
 def merge_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -93,7 +92,7 @@ def splitting_skewed_joins(fact: DataFrame, most_bytes: int = 64 * MIB) -> Abstr
 def hot_broadcast_join(fact: DataFrame, dimension: DataFrame, hot: HotKeys, how: JoinKind = "inner") -> DataFrame:
     """Join the hot keys where they lie, and shuffle only the others, at the price of reading ``fact`` twice.
 
-    The dimension rows of the hot keys are broadcast, so check their size first, as ``lookup_join`` does.
+    The dimension rows of the hot keys are broadcast, so check their size first.
     """
     _check_kind(how)
     in_place = hot.hot_rows(fact).join(F.broadcast(hot.hot_rows(dimension)), hot.key, how)

@@ -40,14 +40,10 @@ def measured_bytes(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether ``rows`` are small enough to copy to every executor.
 
-    Tables under the session's broadcast threshold pass at once, and huge ones fail at once. Those in
-    between are measured, as compression and filters make their estimates unreliable. Nothing passes
-    where the session has broadcasts turned off.
+    Huge tables fail at once, and so does every table where the session has broadcasts turned off. All others
+    are measured: a few megabytes on disk can be gigabytes in memory.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0:
+    if threshold < 0 or planned_bytes(rows) > _LARGEST_OVERESTIMATE * limit_bytes:
         return False
-    estimate = planned_bytes(rows)
-    if estimate > _LARGEST_OVERESTIMATE * limit_bytes:
-        return False
-    return estimate <= min(threshold, limit_bytes) or measured_bytes(rows) <= limit_bytes
+    return measured_bytes(rows) <= limit_bytes
