@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.support.results import assert_same_rows
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.filters import drop_nearby_repeats, where_computed
+from tillhouse.operators.filters import where_computed
 from tillhouse.operators.grouping import collect_smallest, drop_copies, latest_per_key
 from tillhouse.operators.medians import grouped_median
-from tillhouse.operators.running import with_running_totals
+from tillhouse.operators.running import collect_in_chunks, with_running_totals
 from tillhouse.plans.explain import physical_plan
 from tillhouse.sources.tables import from_rows
 
@@ -101,9 +101,14 @@ def test_where_computed_filters_like_where_but_computes_once(spark):
     assert physical_plan(where_computed(rows, condition)).count("md5") == 1
 
 
-def test_drop_nearby_repeats_thins_a_flood_and_loses_no_row(spark):
-    rows = spark.range(60_000, numPartitions=2).select(F.nullif(F.col("id") % 3, F.lit(2)).alias("key"))
-    thinned = drop_nearby_repeats(rows)
-    assert_same_rows(thinned.distinct(), [(0,), (1,), (None,)])
-    assert thinned.count() < 60
-    assert "Exchange" not in physical_plan(thinned)
+@pytest.mark.parametrize("value", ["id", "7L"], ids=["different values", "a flood of copies"])
+def test_chunks_of_a_hot_group_lose_no_value_and_are_spread_over_the_tasks(spark, many_partitions, value):
+    numbers = spark.range(30_000, numPartitions=16)
+    rows = numbers.selectExpr("if(id % 3 = 0, -1, id % 500) as key", f"{value} as value", "1 as one")
+    chunks = collect_in_chunks(rows, ["key"], "value", 20, "values", total="one")
+    hot = sorted(chunks.withColumn("task", F.spark_partition_id()).where("key = -1").collect())
+    assert [chunk.chunk_no for chunk in hot] == list(range(1, 501))
+    expected = [row.value for row in rows.where("key = -1").collect()]
+    assert [number for chunk in hot for number in chunk["values"]] == expected
+    assert {chunk.one for chunk in hot} == {10_000}
+    assert len({chunk.task for chunk in hot}) == many_partitions

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.results import assert_matches_sql, assert_same_rows, column_of, data_files, file_column
+from tests.support.results import assert_matches_sql, assert_same_rows, column_of, counting, data_files, file_column
 from tests.support.rows import DAY, HEADER, customer, order, order_line, product, star_of
 from tillhouse.landing.export import export_raw_zone
 from tillhouse.plans.explain import physical_plan
@@ -13,6 +13,7 @@ from tillhouse.reports import customers, queries, sql, summary
 from tillhouse.reports.comparison import compare_outputs, compare_runtimes
 from tillhouse.reports.gold import account_for, read_gold, run_gold_report, write_gold
 from tillhouse.reports.sales import catalogued_sales
+from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import read_star
 
 
@@ -152,17 +153,15 @@ class TestReportRun:
             run_gold_report(spark, str(base_path))
         assert data_files(base_path / "gold") == earlier
 
-    def test_the_orders_are_read_once_for_both_outputs(self, spark, star, tmp_path):
-        rows_read = spark.sparkContext.accumulator(0)
-
-        def count_rows(batches):
-            for batch in batches:
-                rows_read.add(batch.num_rows)
-                yield batch
-
-        counted = replace(star, orders=star.orders.mapInArrow(count_rows, star.orders.schema))
-        write_gold(counted, str(tmp_path), customer_files=2)
-        assert rows_read.value == star.orders.count()
+    @pytest.mark.parametrize("threshold", ["10m", -1], ids=["broadcasts on", "broadcasts off"])
+    def test_the_orders_are_read_once_for_both_outputs(self, spark, star, tmp_path, monkeypatch, threshold):
+        orders, rows_read = counting(star.orders)
+        monkeypatch.setattr(queries, "read_star", lambda *_: replace(star, orders=orders))
+        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            write_gold(replace(star, orders=orders), str(tmp_path), customer_files=2)
+            assert rows_read.value == star.orders.count()
+            queries.top_customers(spark, "anywhere", files=2)
+            assert rows_read.value == 2 * star.orders.count()
 
 
 class TestComparison:

@@ -41,3 +41,22 @@ def with_running_totals(
         for name, value in values.items()
     }
     return blocks.join(offsets, _BLOCK).withColumns(running).drop(_BLOCK)
+
+
+def collect_in_chunks(
+    rows: DataFrame, keys: Sequence[str], column: str, length: int, name: str, *, total: str
+) -> DataFrame:
+    """All values of ``column`` per group, ascending, in arrays ``name`` of ``length``; only the last is shorter.
+
+    ``chunk_no`` counts a group's arrays from 1, and each comes with the group's sum of the column ``total``. Unlike
+    with ``collect_list``, a group may be spread over any number of tasks, even if all its values are equal.
+    """
+    if length < 1:
+        raise ValueError(f"a chunk holds at least 1 value, not {length}")
+    narrow = rows.select(*keys, column, total, F.spark_partition_id().alias("_origin"))
+    values = {"rows": F.lit(1), "known": F.col(total).isNotNull().cast("int"), "sum": F.zeroifnull(total)}
+    numbered = with_running_totals(narrow, [column, "_origin"], values, within=keys)
+    return numbered.groupBy(*keys, F.expr(f"(running_rows - 1) div {length:d} + 1").alias("chunk_no")).agg(
+        F.max(F.when(F.col("total_known") > 0, F.col("total_sum"))).alias(total),
+        F.sort_array(F.collect_list(column)).alias(name),
+    )

@@ -3,7 +3,8 @@
 It guesses the schemas, counts its inputs, reads amounts in Python, joins whole tables, previews its
 results without a cache, lists every order id and leaves its output unpartitioned. It shares no logic
 with the tuned report, which is what makes agreement between the two worth something. Its concessions
-to scale are that all tasks write, and that Spark may split the hot partitions of its joins.
+to scale are that all tasks write, that Spark may split the hot partitions of its joins, and that a very
+long list of order ids is cut into several rows.
 """
 
 import logging
@@ -15,16 +16,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.domains import COMPLETED
 from tillhouse.operators.joins import splitting_skewed_joins
+from tillhouse.operators.running import collect_in_chunks
 from tillhouse.reports.gold import DAILY_SUMMARY, TOP_CUSTOMERS, GoldOutputs, ReportRun
 from tillhouse.reports.summary import SUMMARY_KEYS
 from tillhouse.sinks.parquet import write_parquet
 from tillhouse.sources.files import join_path
 from tillhouse.sources.raw_zone import read_raw_zone_inferred
 from tillhouse.sources.tables import Star
+from tillhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 5
+_CUSTOMER_KEYS = ("customer_id", "segment")
+_IDS_PER_ROW = 100_000
 
 
 def run_baseline_report(spark: SparkSession, base_path: str) -> ReportRun:
@@ -38,9 +43,11 @@ def run_baseline_report(spark: SparkSession, base_path: str) -> ReportRun:
 
 def write_baseline(star: Star, folder: str) -> GoldOutputs:
     """Write both outputs, each from its own pass over the input."""
+    sales = joined_rows(star)
     with splitting_skewed_joins(star.orders):
-        written = {name: write_parquet(rows, join_path(folder, name)) for name, rows in _drafts(star).items()}
-    return GoldOutputs(**written)
+        days = write_parquet(_daily_summary(sales), join_path(folder, DAILY_SUMMARY))
+        customers = write_parquet(_customers_with_all_orders(sales), join_path(folder, TOP_CUSTOMERS))
+    return GoldOutputs(days, customers.where("chunk_no = 1"))
 
 
 def joined_rows(star: Star) -> DataFrame:
@@ -67,24 +74,26 @@ def parse_amount_in_python(text: Column) -> Column:
     return parse(text)
 
 
-def _drafts(star: Star) -> dict[str, DataFrame]:
-    sales = joined_rows(star)
-    return {
-        DAILY_SUMMARY: sales.groupBy(*SUMMARY_KEYS).agg(
-            F.sum("amount").alias("total_revenue"),
-            F.count("*").alias("order_count"),
-            F.count_distinct("customer_id").alias("distinct_customers"),
-        ),
-        TOP_CUSTOMERS: sales.groupBy("customer_id", "segment").agg(
-            F.sum("amount").alias("customer_revenue"),
-            F.sort_array(F.collect_list("order_id")).alias("all_order_ids"),
-        ),
-    }
+def _daily_summary(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("amount").alias("total_revenue"),
+        F.count("*").alias("order_count"),
+        F.count_distinct("customer_id").alias("distinct_customers"),
+    )
+
+
+def _customers_with_all_orders(sales: DataFrame) -> DataFrame:
+    """A row per customer and segment, which goes on in further rows of a higher ``chunk_no`` for a hot customer."""
+    # Stored first, so that cutting the lists costs this form no further pass over its input.
+    orders = materialize(sales.select(*_CUSTOMER_KEYS, "order_id", "amount"), "orders")
+    chunks = collect_in_chunks(orders, _CUSTOMER_KEYS, "order_id", _IDS_PER_ROW, "all_order_ids", total="amount")
+    return chunks.withColumnRenamed("amount", "customer_revenue")
 
 
 def _check_by_eye(star: Star) -> None:
     """Row counts and previews. Each looks harmless and costs a whole pass."""
     log.debug("input rows: %s", {name: table.count() for name, table in vars(star).items()})
+    sales = joined_rows(star)
     with splitting_skewed_joins(star.orders):
-        for name, rows in _drafts(star).items():
-            log.debug("first rows of %s: %s", name, rows.drop("all_order_ids").take(_PREVIEW_ROWS))
+        for preview in (_daily_summary(sales), sales.groupBy(*_CUSTOMER_KEYS).sum("amount")):
+            log.debug("first rows: %s", preview.take(_PREVIEW_ROWS))

@@ -1,6 +1,7 @@
 """Evidence for a tuning change: the same figures as before, in less time."""
 
 from collections.abc import Sequence
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tillhouse.reports.baseline import run_baseline_report
 from tillhouse.reports.gold import DAILY_SUMMARY, TOP_CUSTOMERS, GoldOutputs, run_gold_report
 from tillhouse.reports.summary import SUMMARY_KEYS
 
+DEFAULT_REPEATS = 3
+
 # One cent, and a little for the binary noise in a difference of exactly one cent.
 _REVENUE_TOLERANCE = 0.010001
 
@@ -38,16 +41,15 @@ def compare_outputs(baseline: GoldOutputs, tuned: GoldOutputs) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("report_name"), "*") for name, rows in differences.items())
 
 
-def compare_runtimes(spark: SparkSession, base_path: str, repeats: int = 1) -> DataFrame:
+def compare_runtimes(spark: SparkSession, base_path: str, repeats: int = DEFAULT_REPEATS) -> DataFrame:
     """Run both forms on ``<base_path>/raw``: one row with their times, the gain, and any disagreement.
 
-    They take turns ``repeats`` times, and the best time of each counts. The tuned form goes first, so in
-    a fresh session a single turn charges it with the warm-up and understates the gain.
+    After a turn each to warm the session up, they take ``repeats`` more turns, and the median time of each counts.
     """
     if repeats < 1:
         raise ValueError(f"repeats must be at least 1, not {repeats}")
-    turns = [(run_gold_report(spark, base_path), run_baseline_report(spark, base_path)) for _ in range(repeats)]
-    tuned_seconds, baseline_seconds = (min(run.elapsed_seconds for run in runs) for runs in zip(*turns))
+    _, *turns = ((run_gold_report(spark, base_path), run_baseline_report(spark, base_path)) for _ in range(repeats + 1))
+    tuned_seconds, baseline_seconds = (median(run.elapsed_seconds for run in runs) for runs in zip(*turns))
     tuned, baseline = turns[-1]
     return compare_outputs(baseline.outputs, tuned.outputs).agg(
         F.lit(baseline_seconds).alias("baseline_seconds"),

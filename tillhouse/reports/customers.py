@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import to_dollars, whole_cents
+from tillhouse.functions.text import empty_to_null
 from tillhouse.operators.grouping import collect_smallest
-from tillhouse.operators.joins import star_join
+from tillhouse.operators.joins import lookup_join, star_join
+from tillhouse.operators.running import collect_in_chunks
 from tillhouse.reports.sales import customer_totals, is_completed
 from tillhouse.sources.tables import Star
 
@@ -31,12 +33,21 @@ def revenue_with_all_orders(sales: DataFrame, customers: DataFrame) -> DataFrame
     """Revenue per customer and segment, with every order id in one ascending array.
 
     An array is a single value, and Spark limits those to 2 GiB, about 250 million ids. Where one
-    customer can have that many orders, use ``revenue_with_sample`` together with ``order_rows``.
+    customer can have that many orders, use ``revenue_with_order_chunks``.
     """
     report = _revenues(sales, customers, F.collect_list("order_id").alias("order_ids"))
     return report.select(*_REPORT_COLUMNS, _repeated(F.col("order_ids"), F.col("matches")).alias("all_order_ids"))
 
 
+def revenue_with_order_chunks(sales: DataFrame, customers: DataFrame, length: int = SAMPLE_ORDERS) -> DataFrame:
+    """Every order id per customer and segment, ascending, in rows of ``length`` ids that repeat the revenue."""
+    segments = customers.select("customer_id", empty_to_null("segment"))
+    joined = lookup_join(sales, segments, "customer_id", spread_by="order_id")
+    chunks = collect_in_chunks(joined, ["customer_id", "segment"], "order_id", length, "order_ids", total="cents")
+    revenue = to_dollars(F.col("cents")).alias("customer_revenue")
+    return chunks.select("customer_id", "segment", "chunk_no", revenue, "order_ids")
+
+
 def leaders(sales: DataFrame, customers: DataFrame, count: int) -> DataFrame:
     """The ``count`` customers with the most revenue, to the cent, ranked from 1; ties go by id and segment."""
     ranked = _revenues(sales, customers).select(

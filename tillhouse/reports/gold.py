@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import to_cents, total_dollars
 from tillhouse.operators.grouping import stack
 from tillhouse.reports.customers import REPORT_FILES, revenue_with_sample
-from tillhouse.reports.sales import catalogued_sales
+from tillhouse.reports.sales import sales_read_once
 from tillhouse.reports.summary import read_summary, summarize_days, write_by_region
 from tillhouse.session import run_together
 from tillhouse.sinks.parquet import write_evenly
 from tillhouse.sources.files import join_path
 from tillhouse.sources.raw_zone import read_raw_zone
 from tillhouse.sources.tables import Star
-from tillhouse.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -52,9 +51,8 @@ def run_gold_report(spark: SparkSession, base_path: str, customer_files: int = R
 
 def write_gold(star: Star, folder: str, customer_files: int = REPORT_FILES) -> GoldOutputs:
     """Clean and join the orders once, write both outputs from those rows, and release them."""
-    segments = star.customers.select("customer_id", "segment")
     # Filling the caches reads all input, so a malformed row stops the run while the earlier outputs still stand.
-    with cached(catalogued_sales(star), segments) as (sales, customers):
+    with sales_read_once(star) as (sales, customers):
 
         def write_days() -> DataFrame:
             return write_by_region(summarize_days(sales, customers), join_path(folder, DAILY_SUMMARY))

@@ -51,9 +51,9 @@ def top_customers(
     spark: SparkSession, data_dir: str, output: str | None = None, files: int = customers.REPORT_FILES
 ) -> DataFrame:
     """All customers by revenue, each with up to 20 order ids, stored evenly over ``files`` files."""
-    star = read_star(spark, data_dir)
-    report = customers.revenue_with_sample(sales.catalogued_sales(star), star.customers)
-    return customers.by_revenue(write_evenly(report, output or fresh_folder(spark, "top_customers"), files))
+    with sales.sales_read_once(read_star(spark, data_dir)) as tables:
+        report = customers.revenue_with_sample(*tables)
+        return customers.by_revenue(write_evenly(report, output or fresh_folder(spark, "top_customers"), files))
 
 
 def top_customers_all_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,6 +63,15 @@ def top_customers_all_orders(spark: SparkSession, data_dir: str, output: str | N
     return customers.by_revenue(write_parquet(report, output or fresh_folder(spark, "customer_order_lists")))
 
 
+def customer_order_id_chunks(
+    spark: SparkSession, data_dir: str, output: str | None = None, length: int = customers.SAMPLE_ORDERS
+) -> DataFrame:
+    """Every order id of every customer, in numbered lists of ``length`` ids, stored as Parquet."""
+    with sales.sales_read_once(read_star(spark, data_dir)) as tables:
+        report = customers.revenue_with_order_chunks(*tables, length)
+        return write_parquet(report, output or fresh_folder(spark, "customer_order_chunks"))
+
+
 def top_five_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers with the most revenue."""
     star = read_star(spark, data_dir)

@@ -4,7 +4,8 @@ The reports count what the inner joins to customers and products yield: an order
 id drops out, and an order whose customer has several rows counts once for each.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from tillhouse.domains import COMPLETED
 from tillhouse.functions.money import parse_amount, to_cents
 from tillhouse.functions.text import empty_to_null, order_key
 from tillhouse.operators.joins import broadcast_if_small, lookup_join, star_join
+from tillhouse.plans.sizes import fits_broadcast
 from tillhouse.sources.tables import Star
+from tillhouse.workspace import cached
 
 
 def is_completed() -> Column:
@@ -55,12 +58,9 @@ def enrich(star: Star) -> DataFrame:
     return joined.select(*orders.columns, "segment", "country", "category")
 
 
-def catalogued_sales(star: Star, history: DataFrame | None = None) -> DataFrame:
-    """The completed orders of known products, with their ``category`` and their amount in ``cents``.
-
-    If the orders are a stream or costly to compute, ``history`` is a table that shows which keys are hot.
-    """
-    orders = completed_with_amounts(star.orders).select(
+def priced_orders(orders: DataFrame) -> DataFrame:
+    """The completed orders with just the columns that the reports use, and their amount in ``cents``."""
+    return completed_with_amounts(orders).select(
         "order_id",
         "customer_id",
         "product_id",
@@ -69,10 +69,40 @@ def catalogued_sales(star: Star, history: DataFrame | None = None) -> DataFrame:
         empty_to_null("channel"),
         "cents",
     )
-    joined = lookup_join(orders, _categories(star.products), "product_id", spread_by="order_id", history=history)
+
+
+def with_categories(priced: DataFrame, products: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """The ``priced_orders`` of known products, with the ``category`` in place of the product."""
+    joined = lookup_join(priced, _categories(products), "product_id", spread_by="order_id", history=history)
     return joined.drop("product_id")
 
 
+def catalogued_sales(star: Star, history: DataFrame | None = None) -> DataFrame:
+    """The completed orders of known products, with their ``category`` and their amount in ``cents``.
+
+    If the orders are costly to compute, ``history`` is a table that shows which keys are hot.
+    """
+    return with_categories(priced_orders(star.orders), star.products, history)
+
+
+@contextmanager
+def sales_read_once(star: Star) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``catalogued_sales`` and the customers' segments, cached for a ``with`` block after one pass over the orders.
+
+    A catalogue too large to broadcast calls for a look at the hot keys, so the orders are then kept for that first.
+    """
+    orders, categories = priced_orders(star.orders), _categories(star.products)
+    segments = star.customers.select("customer_id", "segment")
+    with ExitStack() as results, ExitStack() as steps:
+        if fits_broadcast(categories):
+            sales = orders.join(F.broadcast(categories), "product_id").drop("product_id")
+        else:
+            sales = with_categories(*steps.enter_context(cached(orders)), star.products)
+        tables = results.enter_context(cached(sales, segments))
+        steps.close()
+        yield tables
+
+
 def customer_totals(
     sales: DataFrame, customers: DataFrame, *more: Column, by: Sequence[str] = (), attributes: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,7 +115,8 @@ def customer_totals(
     """
     figures = {"cents": F.sum("cents"), "orders": F.count("*"), "priced_orders": F.count("cents")}
     totals = sales.groupBy("customer_id", *by).agg(*[figure.alias(name) for name, figure in figures.items()], *more)
-    matched = totals.join(broadcast_if_small(customer_matches(customers, *attributes)), "customer_id")
+    ungrouped = customers.select("customer_id", *attributes, F.lit(1).alias("matches"))
+    matched = totals.join(broadcast_if_small(customer_matches(customers, *attributes), ungrouped), "customer_id")
     return matched.withColumns({name: F.col(name) * F.col("matches") for name in figures})
 
 

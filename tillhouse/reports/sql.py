@@ -42,6 +42,14 @@ TOP_CUSTOMERS_ALL_ORDERS = f"""{WITH_JOINED}
            list(order_id ORDER BY order_id) AS all_order_ids
     FROM joined GROUP BY ALL ORDER BY customer_revenue DESC NULLS LAST, customer_id"""
 
+CUSTOMER_ORDER_ID_CHUNKS = f"""{WITH_JOINED},
+    numbered AS (
+        SELECT *, (row_number() OVER (PARTITION BY customer_id, segment ORDER BY order_id) + 19) // 20 AS chunk_no,
+               CAST(sum(amount) OVER (PARTITION BY customer_id, segment) AS DOUBLE) AS customer_revenue
+        FROM joined)
+    SELECT customer_id, segment, chunk_no, customer_revenue, list(order_id ORDER BY order_id) AS order_ids
+    FROM numbered GROUP BY ALL"""
+
 TOP_FIVE_CUSTOMERS = f"""{WITH_JOINED}
     SELECT CAST(row_number() OVER (
                ORDER BY round(sum(amount), 2) DESC NULLS LAST, customer_id, segment NULLS LAST
