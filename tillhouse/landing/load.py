@@ -13,9 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tillhouse.landing.parse import check_lines, is_data_line, require_well_formed
+from tillhouse.landing.parse import (
+    UNEXPECTED_HEADER,
+    check_lines,
+    files_with_other_headers,
+    is_data_line,
+    require_well_formed,
+)
+from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.schemas import ORDERS
 from tillhouse.sinks.parquet import write_parquet
+from tillhouse.workspace import materialize
 
 LOADED, QUARANTINED, SKIPPED = "loaded", "quarantined", "skipped"
 
@@ -53,18 +61,25 @@ class Load:
         )
 
 
-def load_orders(lines: DataFrame, path: str, *, strict: bool = False) -> Load:
+def load_orders(lines: DataFrame, path: str, *, strict: bool = False, check_headers: bool = False) -> Load:
     """Load ``lines`` into ``path``, replacing an earlier load there.
 
-    With ``strict``, a malformed line raises ``MalformedLineError`` before ``path`` is touched.
+    With ``check_headers``, a file that does not start with the declared columns is quarantined whole, as its
+    fields could mean anything. With ``strict``, such a file or a malformed line raises ``MalformedLineError``
+    before ``path`` is touched.
     """
     if strict:
         require_well_formed(lines)
-    outcome = F.when(~is_data_line(), SKIPPED).when(F.col("reason").isNull(), LOADED).otherwise(QUARANTINED)
+    checked, is_data = check_lines(lines), is_data_line()
+    if check_headers and not strict:
+        suspect = materialize(files_with_other_headers(lines), "headers").withColumn("suspect", F.lit(True))
+        reason = F.when(F.col("suspect"), UNEXPECTED_HEADER).otherwise(F.col("reason"))
+        checked = checked.join(broadcast_if_small(suspect), "file_name", "left").withColumn("reason", reason)
+        is_data |= F.col("suspect").isNotNull() & (F.trim("line_text") != "")
+    outcome = F.when(~is_data, SKIPPED).when(F.col("reason").isNull(), LOADED).otherwise(QUARANTINED)
     set_aside = F.col("outcome") != LOADED
     routed = (
-        check_lines(lines)
-        .withColumn("outcome", outcome)
+        checked.withColumn("outcome", outcome)
         .withColumns(
             {
                 "line_text": F.when(set_aside, F.col("line_text")),

@@ -19,6 +19,7 @@ from tillhouse.sources.lines import BYTE_ORDER_MARK
 
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
+UNEXPECTED_HEADER = "unexpected_header"
 
 # A field and the comma after it. Text that is not properly quoted ends at the next comma.
 _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -66,9 +67,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 
 def read_untyped(lines: DataFrame) -> DataFrame:
-    """The data lines as text columns named by the header. Only enclosing quotes are removed."""
+    """The data lines as text columns named by the header. Only enclosing quotes are removed.
+
+    If the header names fewer fields than an order has, the others are named by their place, as in ``_c12``.
+    """
     header = measure_delivery(lines.where(F.col("line_no") == 1)).header
     names = next(csv.reader([header]))
+    names += [f"_c{index}" for index in range(len(names), len(ORDERS))]
     rows = with_fields(lines.where(is_data_line()))
     return rows.select(*[_field_as(index, "string").alias(name) for index, name in enumerate(names)])
 
@@ -99,8 +104,18 @@ def malformed_lines(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
     return malformed.select("file_name", "line_no", "line_text", "reason")
 
 
+def files_with_other_headers(lines: DataFrame, schema: StructType = ORDERS) -> DataFrame:
+    """The ``file_name`` of every file whose first line does not name the columns of ``schema`` in their order."""
+    header = F.replace(F.lower("line_text"), F.lit(BYTE_ORDER_MARK))
+    first_lines = with_fields(lines.where(F.col("line_no") == 1).withColumn("line_text", header))
+    return first_lines.where(F.col("fields") != F.lit(schema.names)).select("file_name")
+
+
 def require_well_formed(lines: DataFrame, schema: StructType = ORDERS) -> None:
-    """Raise ``MalformedLineError`` at the first malformed line found."""
+    """Raise ``MalformedLineError`` at the first unexpected header or malformed line found."""
+    file = files_with_other_headers(lines, schema).first()
+    if file:
+        raise MalformedLineError(f"{file['file_name']}, line 1: {UNEXPECTED_HEADER}")
     line = malformed_lines(lines, schema).first()
     if line:
         raise MalformedLineError(f"{line['file_name']}, line {line['line_no']}: {line['reason']}")

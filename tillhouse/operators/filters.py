@@ -1,8 +1,8 @@
 """Filters that the optimizer would otherwise make slower, or cannot provide."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
+from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +19,13 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn(_KEEP, F.explode(F.when(condition, F.lit([True])))).drop(_KEEP)
 
 
-def drop_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Drop the rows that repeat within a batch of a few thousand, without a shuffle.
+def distinct_dates(rows: DataFrame, name: str) -> list[date | None]:
+    """The different values of the date column ``name``. The calendar bounds their number."""
+    return [row[name] for row in rows.select(name).distinct().collect()]
 
-    A stream's ``dropDuplicates`` has no step before its shuffle, so all copies of a row meet in one
-    task. After this, only one in a few thousand of them does.
-    """
-
-    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct_batches, rows.schema)
+def on_dates(name: str, dates: Sequence[date | None]) -> Column:
+    """A test against literal ``dates``, which a scan can use to skip the files of a date-sorted table."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
+    matches = F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
+    return matches | F.col(name).isNull() if None in dates else matches

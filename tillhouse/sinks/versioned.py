@@ -5,6 +5,7 @@ Each change goes to a new subfolder, and counts from the moment Spark puts its `
     snapshot-0000000004/    the whole table at version 4
     changes-0000000005/     the rows that version 5 adds or replaces
 
+Once a stream has fed the table, the names end in the id of that stream and the number of its last stored batch.
 Nothing is renamed or removed, so this works on object stores. There is one writer at a time.
 """
 
@@ -25,26 +26,40 @@ from tillhouse.sources.files import child_names, exists, folder_bytes, join_path
 _FOLD_AT_SHARE = 0.5
 _FOLD_AT_FOLDERS = 64
 
-_FOLDER_NAME = re.compile(r"(snapshot|changes)-([0-9]+)")
+_FOLDER_NAME = re.compile(r"(snapshot|changes)-([0-9]+)(?:-([\w-]+)-([0-9]+))?")
 _VERSION = "_version"
 
 
+class StreamBatch(NamedTuple):
+    """A micro-batch. A stream keeps its ``stream_id`` for as long as it keeps its checkpoint."""
+
+    stream_id: str
+    number: int
+
+
 class _Part(NamedTuple):
     """One subfolder. At the same version a snapshot sorts after the changes that it includes."""
 
     version: int
     is_snapshot: bool
+    last_batch: StreamBatch | None
 
     @property
     def name(self) -> str:
-        return f"{'snapshot' if self.is_snapshot else 'changes'}-{self.version:010d}"
+        kind = "snapshot" if self.is_snapshot else "changes"
+        return "-".join([kind, f"{self.version:010d}", *map(str, self.last_batch or ())])
+
+    @property
+    def order(self) -> tuple[int, bool]:
+        return self.version, self.is_snapshot
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """The table at ``path``, with one row per ``keys``.
 
-    Of two rows with the same keys, the one with greater ``newest_by`` values wins, else the later one.
+    Of two rows with the same keys, the one with greater ``newest_by`` values wins, else the later one. A table
+    without keys only ever adds rows.
     """
 
     spark: SparkSession
@@ -57,6 +72,16 @@ class VersionedTable:
         parts = self._live_parts()
         return parts[-1].version if parts else None
 
+    def next_version(self) -> int:
+        """The version that the next change will get."""
+        version = self.version()
+        return 0 if version is None else version + 1
+
+    def last_batch(self) -> StreamBatch | None:
+        """The last micro-batch that a stream has stored here, if any."""
+        parts = self._live_parts()
+        return parts[-1].last_batch if parts else None
+
     def read(self) -> DataFrame:
         """The table at its last complete version. Later changes do not disturb the result."""
         parts = self._live_parts()
@@ -66,6 +91,8 @@ class VersionedTable:
         if len(parts) == 1:
             return snapshot
         reader = self.spark.read.schema(snapshot.schema)
+        if not self.keys:
+            return reader.parquet(*map(self._folder, parts))
         rows = stack(
             reader.parquet(self._folder(part)).withColumn(_VERSION, F.lit(part.version)) for part in parts
         )
@@ -73,19 +100,21 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows``, which may be computed from this table, as its next version."""
-        version = self.version()
-        self._write(rows, _Part(0 if version is None else version + 1, is_snapshot=True))
+        self._write(rows, _Part(self.next_version(), True, self.last_batch()))
         return self.read()
 
-    def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Add or replace ``rows`` as ``version``. Returns False, doing nothing, if that is stored already."""
-        parts = self._live_parts()
-        if parts and version <= parts[-1].version:
+    def upsert(self, rows: DataFrame, batch: StreamBatch | None = None) -> bool:
+        """Add or replace ``rows`` as the next version.
+
+        Returns False, doing nothing, if they are a ``batch`` that the same stream has stored before.
+        """
+        version, last = self.next_version(), self.last_batch()
+        if batch and last and batch.stream_id == last.stream_id and batch.number <= last.number:
             return False
         if self.newest_by:
             rows = latest_per_key(rows, self.keys, self.newest_by)
-        self._write(rows, _Part(version, is_snapshot=not parts))
-        if parts and self._has_many_changes():
+        self._write(rows, _Part(version, version == 0, batch or last))
+        if version and self._has_many_changes():
             self.compact()
         return True
 
@@ -93,12 +122,12 @@ class VersionedTable:
         """Fold pending changes into a snapshot: a plain Parquet folder with one row per key."""
         parts = self._live_parts()
         if len(parts) > 1:
-            self._write(self.read(), _Part(parts[-1].version, is_snapshot=True))
+            self._write(self.read(), parts[-1]._replace(is_snapshot=True))
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that new readers no longer need, for a retention policy to expire."""
         live = self._live_parts()
-        return [self._folder(part) for part in self._all_parts() if live and part < live[0]]
+        return [self._folder(part) for part in self._all_parts() if live and part.order < live[0].order]
 
     def _has_many_changes(self) -> bool:
         snapshot, *changes = [folder_bytes(self.spark, self._folder(part)) for part in self._live_parts()]
@@ -121,7 +150,11 @@ class VersionedTable:
 
     def _all_parts(self) -> list[_Part]:
         matches = map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path))
-        return sorted(_Part(int(match[2]), match[1] == "snapshot") for match in matches if match)
+        parts = (
+            _Part(int(version), kind == "snapshot", StreamBatch(stream_id, int(number)) if stream_id else None)
+            for kind, version, stream_id, number in (match.groups() for match in matches if match)
+        )
+        return sorted(parts, key=lambda part: part.order)
 
     def _folder(self, part: _Part) -> str:
         return join_path(self.path, part.name)

@@ -10,22 +10,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.landing.load import Load, load_orders, read_load
 from tillhouse.sinks.parquet import write_parquet
+from tillhouse.sinks.versioned import StreamBatch
 from tillhouse.sources.files import exists, join_path
 from tillhouse.sources.lines import number_lines
 from tillhouse.sources.tables import from_rows
-from tillhouse.streaming.runner import start_stream
+from tillhouse.streaming.runner import require_own_output, start_stream
 
 _LINES, _LEDGER = "lines", "ledger"
 _LEDGER_SCHEMA = "file_name string, loaded_rows bigint, quarantined_rows bigint"
 
 
 def start_ingest(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Load a stream of numbered lines, or of the lines from ``sources.streams.stream_lines``, into ``path``."""
-    is_numbered = "line_no" in lines.columns
+    """Load a stream of numbered lines, or of the lines from ``sources.streams.stream_lines``, into ``path``.
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id}"
-        load = load_orders(batch if is_numbered else number_lines(batch), join_path(path, _LINES, folder))
+    The latter come as whole files, and one with an unexpected header is quarantined.
+    """
+    require_own_output(lines.sparkSession, path)
+    is_live = "line_no" not in lines.columns
+
+    def store_batch(batch: DataFrame, origin: StreamBatch) -> None:
+        folder = f"batch={origin.number}"
+        numbered = number_lines(batch) if is_live else batch
+        load = load_orders(numbered, join_path(path, _LINES, folder), check_headers=is_live)
         write_parquet(load.ledger(), join_path(path, _LEDGER, folder))
 
     return start_stream(lines, path, store_batch, every)

@@ -6,12 +6,12 @@ Called again with the same ``output``, each one picks up where it stopped and re
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.corrections.merge import VERSION_ORDER
-from tillhouse.reports.summary import SUMMARY_KEYS
+from tillhouse.reports.summary import SUMMARY_KEYS, SUMMARY_SCHEMA
 from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.streams import stream_table
 from tillhouse.sources.tables import Star, read_star
 from tillhouse.streaming import ingest, totals
-from tillhouse.streaming.runner import await_end, catch_up
+from tillhouse.streaming.runner import await_end, catch_up, read_or_empty
 from tillhouse.workspace import fresh_folder
 
 
@@ -27,13 +27,15 @@ def stream_daily_summary(spark: SparkSession, data_dir: str, output: str | None
     table = VersionedTable(spark, output or fresh_folder(spark, "live_summary"), SUMMARY_KEYS)
     stored = read_star(spark, data_dir)
     live = Star(stream_table(spark, data_dir, "orders_raw"), stored.customers, stored.products)
-    return catch_up(totals.running_daily_summary(live, history=stored.orders), table)
+    await_end(totals.start_daily_summary(live, table))
+    return read_or_empty(table, SUMMARY_SCHEMA)
 
 
 def stream_customer_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each customer's orders, revenue and latest order time current, ignoring re-sent copies."""
     table = VersionedTable(spark, output or fresh_folder(spark, "live_customers"), ["customer_id"])
-    return catch_up(totals.running_customer_revenue(stream_table(spark, data_dir, "orders_raw")), table)
+    await_end(totals.start_customer_revenue(stream_table(spark, data_dir, "orders_raw"), table))
+    return read_or_empty(table, totals.CUSTOMER_REVENUE_SCHEMA)
 
 
 def stream_hot_customer_alerts(

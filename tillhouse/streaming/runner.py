@@ -1,19 +1,22 @@
 """Running a stream into storage so that a restart neither loses nor repeats input.
 
 Spark's checkpoint records which input makes up each micro-batch, and replays an unfinished batch under
-the same number. Every sink here stores a batch under that number, so a replay changes nothing.
+the same number. Every sink here records which batch it has stored, so a replay changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.session import scoped_settings
-from tillhouse.sinks.versioned import VersionedTable
-from tillhouse.sources.files import join_path
+from tillhouse.sinks.versioned import StreamBatch, VersionedTable
+from tillhouse.sources.files import child_names, exists, join_path
 from tillhouse.sources.tables import from_rows
 
+_CHECKPOINT = "_checkpoint"
+
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it off the heap, and
 # with a changelog a batch uploads only what it changed. A session's own choices take precedence.
 _STATE_SETTINGS = {
@@ -26,7 +29,7 @@ _STATE_SETTINGS = {
 
 
 def start_stream(
-    rows: DataFrame, path: str, store_batch: Callable[[DataFrame, int], None], every: str | None = None
+    rows: DataFrame, path: str, store_batch: Callable[[DataFrame, StreamBatch], None], every: str | None = None
 ) -> StreamingQuery:
     """Pass each micro-batch's new and changed rows to ``store_batch``, which writes below ``path``.
 
@@ -34,28 +37,51 @@ def start_stream(
     it has caught up. The checkpoint lies in ``path`` too, so that it cannot outlive the output.
     """
     spark = rows.sparkSession
+
+    def store(batch: DataFrame, number: int) -> None:
+        store_batch(batch, StreamBatch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
     settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
     with scoped_settings(spark, settings):
-        return writer.option("checkpointLocation", join_path(path, "_checkpoint")).start()
+        return writer.option("checkpointLocation", join_path(path, _CHECKPOINT)).start()
+
+
+def require_own_output(spark: SparkSession, path: str) -> None:
+    """Raise if ``path`` holds output but no checkpoint: a stream that adds to it would count input twice."""
+    stored = [name for name in child_names(spark, path) if name != _CHECKPOINT]
+    if stored and not exists(spark, join_path(path, _CHECKPOINT, "offsets")):
+        raise ValueError(f"cannot add to {path}: it holds output without a checkpoint; choose a new folder")
 
 
 def start_upserts(rows: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
-    """Keep ``table`` current with the rows of a stream."""
+    """Keep ``table`` current with the rows of a stream. It may hold rows already, or have lost its checkpoint."""
 
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        if not table.upsert(batch, batch_id):
+    def store_batch(batch: DataFrame, origin: StreamBatch) -> None:
+        if not table.upsert(batch, origin):
             # A replayed batch is stored already, but must still run for its state to be committed.
             batch.write.format("noop").mode("append").save()
 
     return start_stream(rows, table.path, store_batch, every)
 
 
+def append_new_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add all input that has arrived since the last run to the Parquet folder ``path``, through Spark's file sink."""
+    require_own_output(rows.sparkSession, path)
+    writer = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", join_path(path, _CHECKPOINT))
+    await_end(writer.start(path, "parquet", partitionBy=list(partition_by) or None))
+
+
 def catch_up(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Process all input that has arrived since the last run, and return the table as it then stands."""
     await_end(start_upserts(rows, table))
-    return from_rows(rows.sparkSession, [], rows.schema) if table.version() is None else table.read()
+    return read_or_empty(table, rows.schema)
+
+
+def read_or_empty(table: VersionedTable, schema: StructType | str) -> DataFrame:
+    """The table of a stream, which has no version until some input has arrived."""
+    return from_rows(table.spark, [], schema) if table.version() is None else table.read()
 
 
 def await_end(query: StreamingQuery) -> None:

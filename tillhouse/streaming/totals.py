@@ -1,57 +1,120 @@
 """Running totals over a stream of orders.
 
-None has a watermark: a late order counts however late it is. Each micro-batch yields only the rows that
-it changed.
+None has a watermark: a late order counts however late it is. Each micro-batch stores only the rows that it changed.
+
+Two of them count something once: a customer in a group, or an order that is re-sent. Spark's streaming
+deduplication would send all copies of a row to one task, and its joins cannot adapt to a batch. So these streams
+only filter, and each batch is summed up and joined like any table and then held against the keys seen before.
+The checkpoint thereby knows one source and no plan, and stays valid when dimensions grow or other keys turn hot.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.money import total_dollars
-from tillhouse.operators.filters import drop_nearby_repeats
-from tillhouse.operators.joins import lookup_join
-from tillhouse.reports.sales import catalogued_sales, completed_with_amounts, customer_matches
+from tillhouse.functions.money import to_cents, to_dollars, total_dollars
+from tillhouse.operators.filters import distinct_dates, on_dates
+from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.reports.sales import completed_with_amounts, customer_matches, priced_orders, with_categories
 from tillhouse.reports.summary import SUMMARY_KEYS
+from tillhouse.sinks.versioned import StreamBatch, VersionedTable
+from tillhouse.sources.files import join_path
 from tillhouse.sources.tables import Star
+from tillhouse.streaming import runner
+from tillhouse.workspace import cached, materialize
 
 BURST_ORDERS = 5
+CUSTOMER_REVENUE_SCHEMA = "customer_id bigint, order_count bigint, customer_revenue double, last_order_ts timestamp_ntz"
 
 
-def running_daily_summary(star: Star, history: DataFrame) -> DataFrame:
-    """The daily summary of streaming orders and fixed dimensions. ``history`` shows which keys are hot.
+def start_daily_summary(star: Star, table: VersionedTable, every: str | None = None) -> StreamingQuery:
+    """Keep the daily summary of streaming orders and fixed dimensions in ``table``."""
+    customers = broadcast_if_small(materialize(customer_matches(star.customers), "customers"))
+    visit = [*SUMMARY_KEYS, "customer_id"]
 
-    A stream cannot count distinct values, and a set of customers per group would grow without bound
-    inside one state row. Instead each customer's first appearance in a group, found by deduplication
-    with a small state row of its own, is added up alongside the orders.
-    """
-    sales = catalogued_sales(star, history)
-    sales = lookup_join(sales, customer_matches(star.customers), "customer_id", spread_by="order_id", history=history)
-    orders = sales.select(*SUMMARY_KEYS, (F.col("cents") * F.col("matches")).alias("cents"), "matches")
-    first_visits = drop_nearby_repeats(sales.select(*SUMMARY_KEYS, "customer_id")).dropDuplicates()
-    return (
-        orders.unionByName(first_visits, allowMissingColumns=True)
-        .groupBy(*SUMMARY_KEYS)
-        .agg(
-            total_dollars("cents").alias("total_revenue"),
-            F.sum("matches").alias("order_count"),
-            F.count("customer_id").alias("distinct_customers"),
+    def visits(batch: DataFrame) -> DataFrame:
+        sales = with_categories(batch, star.products)
+        summed = sales.groupBy(*visit).agg(F.sum("cents").alias("cents"), F.count("*").alias("orders"))
+        return summed.join(customers, "customer_id")
+
+    def increments(all_visits: DataFrame, first_visits: DataFrame) -> DataFrame:
+        sums = all_visits.select(
+            *SUMMARY_KEYS,
+            to_dollars(F.col("cents") * F.col("matches")).alias("total_revenue"),
+            (F.col("orders") * F.col("matches")).alias("order_count"),
         )
-    )
+        newcomers = first_visits.select(*SUMMARY_KEYS, F.lit(1).alias("distinct_customers"))
+        return sums.unionByName(newcomers, allowMissingColumns=True)
 
+    totals = {"total_revenue": _money_sum, "order_count": F.sum, "distinct_customers": F.sum}
+    return _start_tally(priced_orders(star.orders), table, visit, visits, increments, totals, every)
 
-def running_customer_revenue(orders: DataFrame) -> DataFrame:
-    """Each customer's completed orders, revenue and latest order time; a re-sent order counts once."""
+
+def start_customer_revenue(orders: DataFrame, table: VersionedTable, every: str | None = None) -> StreamingQuery:
+    """Keep each customer's completed orders, revenue and latest order time in ``table``; copies count once."""
     sales = completed_with_amounts(orders.where(F.col("customer_id").isNotNull()))
-    return (
-        drop_nearby_repeats(sales.select("order_id", "customer_id", "order_ts", "cents"))
-        .dropDuplicates(["order_id"])
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            total_dollars("cents").alias("customer_revenue"),
-            F.max("order_ts").alias("last_order_ts"),
+
+    def increments(_: DataFrame, new_orders: DataFrame) -> DataFrame:
+        return new_orders.select(
+            "customer_id",
+            F.lit(1).alias("order_count"),
+            F.col("order_amount").alias("customer_revenue"),
+            F.col("order_ts").alias("last_order_ts"),
         )
-    )
+
+    narrow = sales.select("order_id", "order_date", "customer_id", "order_ts", "order_amount")
+    totals = {"order_count": F.sum, "customer_revenue": _money_sum, "last_order_ts": F.max}
+    identity = ["order_date", "order_id"]
+    return _start_tally(narrow, table, identity, lambda batch: batch.distinct(), increments, totals, every)
+
+
+def _start_tally(
+    rows: DataFrame,
+    table: VersionedTable,
+    identity: Sequence[str],
+    condense: Callable[[DataFrame], DataFrame],
+    increments: Callable[[DataFrame, DataFrame], DataFrame],
+    totals: dict[str, Callable[[str], Column]],
+    every: str | None,
+) -> StreamingQuery:
+    """Add every micro-batch of ``rows`` to the ``totals`` in ``table``.
+
+    ``condense`` leaves one row per ``identity``, which includes the order date, so that only the dates of a batch
+    are looked up among those seen. ``increments`` turns all these rows, and those never seen, into rows to add up.
+    """
+    runner.require_own_output(table.spark, table.path)
+    seen = VersionedTable(table.spark, join_path(table.path, "_seen"), keys=())
+    aggregates = [total(name).alias(name) for name, total in totals.items()]
+
+    def store_batch(batch: DataFrame, origin: StreamBatch) -> None:
+        with cached(condense(batch)) as (condensed,), cached(_unseen(condensed, seen, identity)) as (unseen,):
+            added = increments(condensed, unseen)
+            if table.version() is not None:
+                added = added.unionByName(_matching(table.read(), added, table.keys, "left_semi"))
+            table.upsert(added.groupBy(*table.keys).agg(*aggregates), origin)
+            # In this order, a replay after a stop in between still finds the same rows unseen.
+            seen.upsert(unseen.select(*identity).sortWithinPartitions("order_date"), origin)
+
+    return runner.start_stream(rows, table.path, store_batch, every)
+
+
+def _unseen(rows: DataFrame, seen: VersionedTable, identity: Sequence[str]) -> DataFrame:
+    if seen.version() is None:
+        return rows
+    on_these_dates = seen.read().where(on_dates("order_date", distinct_dates(rows, "order_date")))
+    return _matching(rows, on_these_dates, identity, "left_anti")
+
+
+def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which nulls match each other."""
+    wanted = others.select(*keys).distinct().select(F.struct(*keys).alias("_wanted"))
+    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), how)
+
+
+def _money_sum(name: str) -> Column:
+    return total_dollars(to_cents(F.col(name)))
 
 
 def weekly_bursts(orders: DataFrame, threshold: int = BURST_ORDERS) -> DataFrame:
