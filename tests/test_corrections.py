@@ -28,7 +28,7 @@ def test_the_update_received_last_replaces_the_whole_row(spark):
         update(8, 4),
     ]
     expected = {"kept": [order(1)], "updated": [order(2, status=None), order(3)], "inserted": [order(4)]}
-    merged = merge.merge_updates(orders, table(spark, "order_updates", updates))
+    merged = merge.merge_updates(orders, table(spark, "order_updates", updates)).drop(*merge.VERSION_ORDER)
     assert_same_rows(merged, [(*row.values(), action) for action, rows in expected.items() for row in rows])
 
 
@@ -38,8 +38,20 @@ def test_a_stopped_merge_leaves_the_table_and_a_repeated_one_changes_no_order(sp
     merged = queries.orders_upsert(spark, awkward_lake, stored.path)
     with pytest.raises(Exception, match=FAULT):
         merge.upsert_orders(stored, failing(updates))
-    assert_matches_sql(stored.read(), awkward_lake, sql.MERGED_ORDERS)
-    assert_same_rows(merge.upsert_orders(stored, updates).drop("merge_action"), merged.drop("merge_action"))
+    assert_matches_sql(stored.read().drop(*merge.VERSION_ORDER), awkward_lake, sql.MERGED_ORDERS)
+    assert_same_rows(merge.upsert_orders(stored, updates).drop(*merge.VERSION_ORDER), merged)
+
+
+def test_two_batches_of_updates_give_the_same_table_in_either_order(spark):
+    orders = table(spark, "orders_raw", [order(1), order(3)])
+    later, earlier = (
+        table(spark, "order_updates", [update(number - minute, number, minute, status=status) for number in (1, 2)])
+        for minute, status in ((5, "RETURNED"), (0, "PENDING"))
+    )
+    at_once = merge.merge_updates(orders, later.union(earlier))
+    assert_same_rows(at_once.select("order_id", "status"), [(1, "RETURNED"), (2, "RETURNED"), (3, "COMPLETED")])
+    assert_same_rows(merge.merge_updates(merge.merge_updates(orders, later), earlier), at_once)
+    assert_same_rows(merge.merge_updates(merge.merge_updates(orders, earlier), later), at_once)
 
 
 @pytest.mark.parametrize("match", [merge.merge_updates, merge.count_status_transitions])
@@ -59,6 +71,23 @@ def test_a_refresh_recomputes_the_dates_left_and_entered_and_no_others(spark, tm
     assert_same_rows(refreshed.select("order_date", "order_count"), [(DAY, 99), (THIRD_DAY, 1), (None, 1)])
 
 
+def test_a_refresh_works_from_new_updates_alone(spark, tmp_path):
+    star = star_of(spark, [order(1), order(2), order(3, order_date=NEXT_DAY)])
+    stored = VersionedTable(spark, str(tmp_path), SUMMARY_KEYS)
+    stored.replace(restatement.publish_summary(stored, star).withColumn("order_count", F.lit(99).cast("bigint")))
+    superseded, current = update(1, 1, order_date=NEXT_DAY), update(2, 1, minute=1, order_date=THIRD_DAY)
+
+    def refresh(*updates):
+        refreshed = restatement.refresh_summary(stored, star, table(spark, "order_updates", updates))
+        return dict(refreshed.select("order_date", "order_count").collect())
+
+    assert refresh(superseded, current) == {DAY: 1, NEXT_DAY: 99, THIRD_DAY: 1}
+    version = stored.version()
+    assert refresh(superseded) == refresh(current) == {DAY: 1, NEXT_DAY: 99, THIRD_DAY: 1}
+    assert stored.version() == version
+    assert refresh(update(3, 2, order_date=THIRD_DAY)) == {NEXT_DAY: 99, THIRD_DAY: 2}
+
+
 def test_a_repeated_refresh_gives_the_same_table(spark, awkward_lake, tmp_path):
     queries.daily_summary_refresh(spark, awkward_lake, str(tmp_path))
     again = queries.daily_summary_refresh(spark, awkward_lake, str(tmp_path))

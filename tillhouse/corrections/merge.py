@@ -7,7 +7,7 @@ shuffled once, neither is broadcast, and no order is hot however many copies or
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import drop_copies, latest_per_key
@@ -35,12 +35,26 @@ def pair_versions(orders: DataFrame, updates: DataFrame, columns: Sequence[str])
 
 
 def merge_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every order once, in its current version; ``merge_action`` is kept, updated or inserted."""
-    action = (
-        F.when(F.col("update").isNull(), "kept").when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    )
-    current = pair_versions(orders, updates, _ORDER_VALUES).withColumn("row", F.coalesce("update", "stored"))
-    return current.select("order_id", "row.*", action.alias("merge_action"))
+    """Every order once, in its current version; ``merge_action`` is kept, updated or inserted.
+
+    The result names the update behind each row in ``received_at`` and ``update_id``. It can serve as ``orders``
+    for further updates, of which only newer ones take effect: batches give the same table in any order.
+    """
+    if "merge_action" not in orders.columns:
+        no_version = {name: F.lit(None).cast(updates.schema[name].dataType) for name in VERSION_ORDER}
+        orders = orders.withColumns({"merge_action": F.lit("kept"), **no_version})
+    offered = updates.withColumn("merge_action", F.lit("inserted"))
+    pairs = pair_versions(orders, offered, [*_ORDER_VALUES, "merge_action", *VERSION_ORDER])
+
+    action = F.when(F.col("stored.merge_action") != "inserted", "updated").otherwise("inserted")
+    current = F.when(is_newer("update", "stored"), F.col("update").withField("merge_action", action))
+    return pairs.select("order_id", current.otherwise(F.col("stored")).alias("row")).select("order_id", "row.*")
+
+
+def is_newer(one: str, other: str) -> Column:
+    """Whether the struct ``one`` holds a later version than ``other``. Any version is later than none."""
+    first, second = (F.struct(*[F.col(f"{side}.{name}") for name in VERSION_ORDER]) for side in (one, other))
+    return first > second
 
 
 def upsert_orders(table: VersionedTable, updates: DataFrame, orders: DataFrame | None = None) -> DataFrame:

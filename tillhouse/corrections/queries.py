@@ -12,11 +12,12 @@ from tillhouse.workspace import fresh_folder
 def orders_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge corrections and late orders into the orders, and store the result as a new table version."""
     table = VersionedTable(spark, output or fresh_folder(spark, "current_orders"), keys=["order_id"])
-    return merge.upsert_orders(table, _updates(spark, data_dir), read_orders(spark, data_dir))
+    merged = merge.upsert_orders(table, _updates(spark, data_dir), read_orders(spark, data_dir))
+    return merged.drop(*merge.VERSION_ORDER)
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute the days of the stored summary that updates touch; the first run also stores that summary."""
+    """Recompute the days of the stored summary that new updates touch; the first run also stores that summary."""
     table = VersionedTable(spark, output or fresh_folder(spark, "refreshed_summary"), keys=SUMMARY_KEYS)
     star = read_star(spark, data_dir)
     if table.version() is None:

@@ -1,51 +1,69 @@
-"""What updates do to figures that are already published."""
+"""What updates do to figures that are already published.
+
+Beside each version of a stored summary, the folder ``_applied/<version>`` keeps the updates that it holds. That is
+written first and counts only once the version is complete, so the two always agree.
+"""
 
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.corrections.merge import latest_updates, pair_versions
+from tillhouse.corrections.merge import is_newer, latest_updates, pair_versions
 from tillhouse.functions.money import to_dollars
-from tillhouse.operators.grouping import drop_copies
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.filters import distinct_dates, on_dates
+from tillhouse.operators.grouping import drop_copies, stack
+from tillhouse.operators.joins import broadcast_if_small, lookup_join, merge_join
 from tillhouse.reports.sales import catalogued_sales, completed_with_amounts, is_completed
 from tillhouse.reports.summary import summarize_days
-from tillhouse.schemas import ORDERS
+from tillhouse.schemas import ORDER_UPDATES, ORDERS
+from tillhouse.sinks.parquet import write_parquet
 from tillhouse.sinks.versioned import VersionedTable
-from tillhouse.sources.tables import Star
+from tillhouse.sources.files import exists, join_path
+from tillhouse.sources.tables import Star, from_rows
+from tillhouse.workspace import materialize
 
 
 def publish_summary(table: VersionedTable, star: Star) -> DataFrame:
     """Store the daily summary of ``star``, with re-sent copies of an order counted once."""
+    write_parquet(from_rows(table.spark, [], ORDER_UPDATES), _applied_folder(table, table.next_version()))
     orders = drop_copies(star.orders.where(is_completed()), "order_id")
     return table.replace(_summarize(orders, star))
 
 
 def refresh_summary(table: VersionedTable, star: Star, updates: DataFrame) -> DataFrame:
-    """Bring the stored summary of ``star`` up to date with ``updates``.
+    """Bring the stored summary of ``star`` up to date with ``updates``: all so far, or just the new ones.
 
-    Distinct customers cannot be adjusted by a difference, so the dates that updated orders leave or
-    enter are computed again, and all other dates are carried over. Running it twice changes nothing,
-    and neither does a stop half way.
+    Only an update that is newer than the version in the summary has any effect. Distinct customers cannot be
+    adjusted by a difference, so the dates that such orders leave or enter are computed again, and all other
+    dates are carried over. Running it twice changes nothing, and neither does a stop half way.
     """
-    is_affected = _is_one_of("order_date", affected_dates(star.orders, updates))
+    applied = _applied_updates(table)
+    offered, held = (rows.select("order_id", F.struct("*")) for rows in (latest_updates(updates), applied))
+    pairs = merge_join(offered.toDF("order_id", "new"), held.toDF("order_id", "held"), "order_id", "left")
+    changes = materialize(pairs.where(is_newer("new", "held")), "changes")
+    if changes.isEmpty():
+        return table.read()
+
+    is_affected = on_dates("order_date", affected_dates(star.orders, changes))
     counted = is_completed() & is_affected
-    newest = latest_updates(updates)
-    untouched = drop_copies(star.orders.where(counted), "order_id").join(newest, "order_id", "left_anti")
+    newest = latest_updates(applied.unionByName(changes.select("new.*").select(*ORDER_UPDATES.names)))
+    newest = write_parquet(newest, _applied_folder(table, table.next_version()))
+    updated_ids = broadcast_if_small(newest.select("order_id"))
+    untouched = drop_copies(star.orders.where(counted), "order_id").join(updated_ids, "order_id", "left_anti")
     current = untouched.select(*ORDERS.names).unionByName(newest.where(counted).select(*ORDERS.names))
     carried_over = table.read().where(~F.coalesce(is_affected, F.lit(False)))
     return table.replace(carried_over.unionByName(_summarize(current, star)))
 
 
-def affected_dates(orders: DataFrame, updates: DataFrame) -> list[date | None]:
-    """The dates on which any version of an updated order counts. The calendar bounds their number."""
-    stored = orders.where(is_completed()).select("order_id", "order_date")
-    updated_ids = updates.select("order_id").distinct()
-    left = lookup_join(stored, updated_ids, "order_id", spread_by="order_date").select("order_date")
-    entered = updates.where(is_completed()).select("order_date")
-    return [row["order_date"] for row in left.union(entered).distinct().collect()]
+def affected_dates(orders: DataFrame, changes: DataFrame) -> list[date | None]:
+    """The dates on which the ``new`` versions count, or the ``held`` ones or stored ``orders`` that they replace."""
+    first_updates = changes.where(F.col("held").isNull()).select("order_id")
+    stored = orders.where(is_completed()).select("order_id", "order_date", "status")
+    replaced = lookup_join(stored, first_updates, "order_id", spread_by="order_date")
+    versions = (changes.select("new.*"), changes.select("held.*"), replaced)
+    return distinct_dates(stack(rows.where(is_completed()).select("order_date") for rows in versions), "order_date")
 
 
 def restated_figures(orders: DataFrame, updates: DataFrame) -> DataFrame:
@@ -84,8 +102,13 @@ def _summarize(orders: DataFrame, star: Star) -> DataFrame:
     return summarize_days(catalogued_sales(replace(star, orders=orders), history=star.orders), star.customers)
 
 
-def _is_one_of(name: str, dates: list[date | None]) -> Column:
-    """A test against literal dates, which a scan can use to skip the files of a date-sorted table."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates if day is not None)
-    matches = F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
-    return matches | F.col(name).isNull() if None in dates else matches
+def _applied_updates(table: VersionedTable) -> DataFrame:
+    """The updates in the stored summary. A version that was written by other means has those of the one before."""
+    for version in reversed(range(table.next_version())):
+        if exists(table.spark, _applied_folder(table, version)):
+            return table.spark.read.schema(ORDER_UPDATES).parquet(_applied_folder(table, version))
+    return from_rows(table.spark, [], ORDER_UPDATES)
+
+
+def _applied_folder(table: VersionedTable, version: int) -> str:
+    return join_path(table.path, "_applied", str(version))
