@@ -97,3 +97,9 @@ def test_the_trend_extends_a_straight_line_and_needs_two_points(spark):
         ("EU", "web", 1, None, None, DAY_ZERO + timedelta(28), None),
     ]
     assert_same_rows(forecast_revenue(orders), expected)
+
+
+def test_tiers_that_do_not_settle_raise(spark, small_lake, monkeypatch):
+    monkeypatch.setattr("tillhouse.models.tiers._MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        assign_tiers(buying_behaviour(read_orders(spark, small_lake)))

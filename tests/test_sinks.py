@@ -10,8 +10,8 @@ from tests.support.faults import FAULT, failing
 from tests.support.results import assert_same_rows, data_files, file_column
 from tillhouse.sinks import parquet
 from tillhouse.sinks.csv import write_csv
-from tillhouse.sinks.sizing import FileSize
-from tillhouse.sinks.versioned import VersionedTable
+from tillhouse.sinks.sizing import FileSize, FileSizeError
+from tillhouse.sinks.versioned import StreamBatch, VersionedTable
 from tillhouse.sources.tables import from_rows
 
 SMALL = FileSize(100_000)
@@ -104,6 +104,17 @@ class TestReplacing:
         assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_size_that_no_number_of_files_can_meet_raises(spark, tmp_path):
+    one_large_row = bulky(spark).agg(F.collect_list("payload").alias("payloads"))
+    with pytest.raises(FileSizeError):
+        parquet.write_sized(one_large_row, str(tmp_path), SMALL)
+
+
+def test_a_partition_of_any_size_becomes_one_csv_file(spark, tmp_path):
+    write_csv(spark.range(4_200_000, numPartitions=2), str(tmp_path))
+    assert len(data_files(tmp_path)) == 2
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -132,20 +143,29 @@ class TestVersionedTable:
         assert_same_rows(earlier, [(1, 1)])
 
     def test_upserts_replace_by_key_and_a_replay_changes_nothing(self, spark, table):
-        assert table.upsert(self.rows(spark, (1, 1), (None, 1), (2, 1)), version=0)
-        assert table.upsert(self.rows(spark, (None, 2), (3, 2)), version=1)
-        assert not table.upsert(self.rows(spark, (1, 9)), version=1)
+        assert table.upsert(self.rows(spark, (1, 1), (None, 1), (2, 1)), StreamBatch("a-1", 0))
+        assert table.upsert(self.rows(spark, (None, 2), (3, 2)), StreamBatch("a-1", 1))
+        assert not table.upsert(self.rows(spark, (1, 9)), StreamBatch("a-1", 1))
         assert_same_rows(table.read(), [(1, 1), (None, 2), (2, 1), (3, 2)])
 
+    def test_other_versions_do_not_make_a_batch_look_like_a_replay(self, spark, table):
+        table.replace(self.rows(spark, (1, 1)))
+        assert table.upsert(self.rows(spark, (2, 1)), StreamBatch("a", 0))
+        table.replace(table.read())
+        assert not table.upsert(self.rows(spark, (2, 9)), StreamBatch("a", 0))
+        assert table.upsert(self.rows(spark, (3, 1)), StreamBatch("a", 1))
+        assert table.upsert(self.rows(spark, (4, 1)), StreamBatch("b", 0))
+        assert_same_rows(table.read(), [(key, 1) for key in range(1, 5)])
+
     def test_an_older_row_never_replaces_a_newer_one(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path), keys=["key"], newest_by=["value"])
-        table.upsert(self.rows(spark, (1, 5), (1, 4), (2, 5)), version=0)
-        table.upsert(self.rows(spark, (1, 3), (2, 6)), version=1)
+        table.upsert(self.rows(spark, (1, 5), (1, 4), (2, 5)))
+        table.upsert(self.rows(spark, (1, 3), (2, 6)))
         assert_same_rows(table.read(), [(1, 5), (2, 6)])
 
     def test_a_small_change_does_not_rewrite_the_table_until_it_is_compacted(self, spark, table, tmp_path):
         table.replace(spark.range(20_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("value")))
-        table.upsert(self.rows(spark, (1, 0)), version=1)
+        table.upsert(self.rows(spark, (1, 0)))
         assert table.superseded_folders() == []
         pending = table.read()
         table.compact()

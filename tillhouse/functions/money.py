@@ -1,8 +1,9 @@
 """Money: reading amounts from text, and adding them up without drift.
 
 Sums run over cents held in doubles. Whole cents add up exactly, in any order, to 2**53 (about 90
-trillion dollars), so totals do not depend on partitioning. Unlike a decimal type this neither
-overflows on absurd amounts nor cuts off fractions of a cent, and it needs no big-number arithmetic.
+trillion dollars), so totals do not depend on partitioning. Unlike a decimal type this keeps fractions
+of a cent and needs no big-number arithmetic. Its range ends near 1.8e306 dollars: a greater amount or sum
+is infinite, and a sum of both infinities is NaN.
 """
 
 from pyspark.sql import Column

@@ -12,11 +12,17 @@ from tillhouse.sources import raw_zone
 from tillhouse.sources.files import list_data_files
 from tillhouse.sources.tables import Star
 
+# A file whose values may hold line breaks is read by one task, so none should grow far past 256 MiB of orders.
+_ROWS_PER_FILE = 2_000_000
 
-def export_raw_zone(star: Star, base_path: str) -> None:
-    """Write the three tables whole as CSV folders in ``<base_path>/raw``, replacing earlier ones."""
+
+def export_raw_zone(star: Star, base_path: str, *, file_per_partition: bool = False) -> None:
+    """Write the three tables whole as CSV folders in ``<base_path>/raw``, replacing earlier ones.
+
+    A very large partition becomes several files, unless ``file_per_partition`` asks for exactly one.
+    """
     writes = [
-        partial(write_csv, table, raw_zone.raw_folder(base_path, name))
+        partial(write_csv, table, raw_zone.raw_folder(base_path, name), 0 if file_per_partition else _ROWS_PER_FILE)
         for name, table in _by_folder(star).items()
     ]
     run_together(star.orders.sparkSession, *writes)

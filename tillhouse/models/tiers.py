@@ -5,7 +5,6 @@ come from the data's mean and spread, so the tiers are the same on every run, wh
 start changes with the partitioning.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,8 +14,6 @@ from tillhouse.functions.money import total_dollars
 from tillhouse.reports.sales import completed_with_amounts
 from tillhouse.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 TIER_COUNT = 3
 
 _FEATURES = ("log_revenue", "log_orders")
@@ -67,8 +64,7 @@ def _fit(points: DataFrame, count: int) -> tuple[list[Point], list[Row]]:
         if sum(row["moved"] for row in moved_clusters) <= _SETTLED_SHARE * sum(row["size"] for row in clusters):
             return centres, clusters
         centres, clusters = moved_centres, moved_clusters
-    log.warning("the tiers had not settled after %d steps", _MAX_STEPS)
-    return centres, clusters
+    raise RuntimeError(f"the tiers had not settled after {_MAX_STEPS} steps")
 
 
 def _starting_centres(points: DataFrame, count: int) -> list[Point]:

@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from tillhouse.sinks.replace import replacing_writer
 from tillhouse.sources.csv import DIALECT, clock_columns
 
-# A file whose values may hold line breaks is read by one task, so none grows far past 256 MiB of orders.
-MAX_ROWS_PER_FILE = 2_000_000
 
+def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = 0) -> None:
+    """Write one file per partition of ``rows``, or more if ``max_rows_per_file`` is given.
 
-def write_csv(rows: DataFrame, path: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> None:
-    """Write one file per partition of ``rows``. All values survive but empty text, which becomes null.
-
-    Times read ``2023-01-17T19:43:49``, with a fraction only where they have one. A format pattern would
-    either cut it off or always write it.
+    All values survive but empty text, which becomes null. Times read ``2023-01-17T19:43:49``, with a fraction
+    only where they have one. A format pattern would either cut it off or always write it.
     """
     times = {name: F.replace(rows[name].cast("string"), F.lit(" "), F.lit("T")) for name in clock_columns(rows.schema)}
     replacing_writer(rows.withColumns(times), path).options(**DIALECT, maxRecordsPerFile=max_rows_per_file).csv(path)

@@ -12,7 +12,9 @@ from tillhouse.sources.files import MIB, list_data_files
 
 log = logging.getLogger(__name__)
 
-_MAX_REWRITES = 3
+
+class FileSizeError(ValueError):
+    """The rows cannot be cut into files of the size that was asked for."""
 
 
 @dataclass(frozen=True)
@@ -46,10 +48,13 @@ class FileSize:
         """How many files ``total_bytes`` should be spread over."""
         return max(1, math.ceil(total_bytes / self.target_bytes))
 
+    def most_files(self, total_bytes: int) -> int:
+        """How many files ``total_bytes`` may be spread over."""
+        return max(1, math.ceil(total_bytes / self.min_bytes))
+
     def accepts(self, folder: FolderSize) -> bool:
         """Whether a folder has neither an oversized file nor more files than its volume calls for."""
-        most_files = max(1, math.ceil(folder.total_bytes / self.min_bytes))
-        return folder.largest_bytes <= self.max_bytes and folder.file_count <= most_files
+        return folder.largest_bytes <= self.max_bytes and folder.file_count <= self.most_files(folder.total_bytes)
 
 
 DEFAULT_FILE_SIZE = FileSize()
@@ -68,19 +73,21 @@ def correct_file_sizes(
 ) -> FolderSize:
     """Measure a folder just written and, if its files miss ``size``, call ``rewrite(file_count)``.
 
-    Compression makes the first estimate of an output's size uncertain; the written bytes are not.
+    Compression makes the first estimate of an output's size uncertain; the written bytes are not. Further tries
+    narrow the number of files down from both sides. If no number is left, as when one row is larger than a file
+    may be, this raises ``FileSizeError``; the folder then holds all rows, in files that miss ``size``.
     """
     written = measure_folder(spark, folder)
-    files = 0
-    for _ in range(_MAX_REWRITES):
-        if size.accepts(written):
-            break
-        # If an even split has already left a file too large, the rows differ much in width.
-        still_too_large = files > 0 and written.largest_bytes > size.max_bytes
-        files = 2 * files if still_too_large else size.files_for(written.total_bytes)
+    too_few, too_many, files = 0, math.inf, size.files_for(written.total_bytes)
+    while not size.accepts(written):
+        if not too_few < files < too_many:
+            raise FileSizeError(f"no number of files gives {size} in {folder}; it was left with {written}")
         log.info("%s is off target with %s; writing it again as %d files", folder, written, files)
         rewrite(files)
         written = measure_folder(spark, folder)
-    if not size.accepts(written):
-        log.warning("%s is complete, but %s misses %s", folder, written, size)
+        if written.largest_bytes > size.max_bytes and files < size.most_files(written.total_bytes):
+            too_few = files
+        else:
+            too_many = files
+        files = 2 * files if too_many == math.inf else (too_few + too_many) // 2
     return written
