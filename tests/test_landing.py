@@ -16,6 +16,7 @@ from tillhouse.landing import parse, queries
 from tillhouse.landing.compaction import compact_lines
 from tillhouse.landing.load import load_orders, read_load
 from tillhouse.landing.profiles import infer_column_types
+from tillhouse.landing.records import RecordCompaction, compact_records
 from tillhouse.sinks.sizing import FileSize
 from tillhouse.sources.tables import read_star
 
@@ -96,6 +97,18 @@ class TestLoad:
             load_orders(lines_of(spark, order_line(2), order_line(3, unit_price="n/a")), str(tmp_path), strict=True)
         assert column_of(read_load(spark, str(tmp_path)).orders(), "order_id") == [1]
 
+    @pytest.mark.parametrize(
+        "first_line", [HEADER.replace("customer_id,product_id", "product_id,customer_id"), order_line(1)]
+    )
+    def test_a_file_with_a_swapped_or_missing_header_is_refused_or_quarantined(self, spark, tmp_path, first_line):
+        rows = landed({"odd.csv": [order_line(2)], "sound.csv": [order_line(3)]})
+        lines = table(spark, "order_csv_lines", [rows[0] | {"line_text": first_line}, *rows[1:]])
+        with pytest.raises(parse.MalformedLineError, match="odd.csv, line 1: unexpected_header"):
+            load_orders(lines, str(tmp_path), strict=True)
+        load = load_orders(lines, str(tmp_path), check_headers=True)
+        assert_same_rows(load.ledger(), [("odd.csv", 0, 2), ("sound.csv", 1, 0)])
+        assert set(column_of(load.quarantine(), "reason")) == {parse.UNEXPECTED_HEADER}
+
     def test_the_check_has_a_strict_mode_too(self, spark, awkward_lake, empty_lake):
         assert queries.csv_malformed_rows(spark, empty_lake, strict=True).isEmpty()
         with pytest.raises(parse.MalformedLineError):
@@ -129,6 +142,57 @@ class TestCompaction:
         assert [path.read_text() for path in data_files(tmp_path)] == [HEADER + "\n"]
 
 
+class TestRecordCompaction:
+    NAMES = ["id", "a.b", "", "ID"]
+
+    @staticmethod
+    def deliver(path, rows, line_end="\n"):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end).writerows(rows)
+
+    @staticmethod
+    def stored(folder):
+        return [list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in data_files(folder)]
+
+    @pytest.mark.parametrize("line_ends", [["\r\n", "\r\n"], ["\n", "\r\n"]], ids=["CR LF", "mixed"])
+    def test_every_value_survives_in_files_of_the_right_size(self, spark, tmp_path, line_ends):
+        values = ["a\n\nb", "c\r\nd", "e\rf\r", '"', "\nid,a.b,,ID\n", ' "é", \\', "NA", "#", "\0", ""]
+        records = [[value, str(number), "x" * 30, value] for number in range(40) for value in values]
+        records += [self.NAMES, ["", "", "", ""]]
+        for number in range(30):
+            path = tmp_path / "in" / f"day={number}" / "a.csv"
+            self.deliver(path, [self.NAMES, *records[number::30]], line_ends[number % 2])
+
+        done = compact_records(spark, str(tmp_path / "in"), str(tmp_path / "out"), FileSize(2000))
+
+        files = self.stored(tmp_path / "out")
+        assert done == RecordCompaction(30, len(records), len(files), len(records))
+        assert all(path.suffix == ".csv" and path.stat().st_size <= 4000 for path in data_files(tmp_path / "out"))
+        assert all(file[0] == self.NAMES for file in files)
+        assert sorted(record for file in files for record in file[1:]) == sorted(records)
+
+    @pytest.mark.parametrize("records", [[], [["a"], [""], [" "]]])
+    def test_a_single_column_keeps_its_empty_values(self, spark, tmp_path, records):
+        self.deliver(tmp_path / "in" / "a.csv", [["name"], *records])
+        compact_records(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert self.stored(tmp_path / "out") == [[["name"], *records]]
+
+    @pytest.mark.parametrize("other", [["b", "a"], ["A", "b"], ["a"], ["a", "b", "c"]])
+    def test_headers_that_differ_are_refused_and_nothing_is_published(self, spark, tmp_path, other):
+        self.deliver(tmp_path / "in" / "1.csv", [["a", "b"], ["1", "2"]])
+        self.deliver(tmp_path / "in" / "2.csv", [other])
+        with pytest.raises(ValueError, match="2.csv"):
+            compact_records(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert not (tmp_path / "out").exists()
+
+
+def test_a_short_header_costs_no_field(spark):
+    header, line = landed({"a.csv": [order_line(1)]})
+    rows = parse.read_untyped(table(spark, "order_csv_lines", [header | {"line_text": "id"}, line]))
+    assert_same_rows(rows, [order_line(1).split(",")])
+
+
 @pytest.mark.parametrize("lake", ["awkward_lake", "empty_lake"])
 def test_the_raw_zone_holds_every_record_also_after_a_rerun(spark, request, tmp_path, lake):
     data_dir = request.getfixturevalue(lake)

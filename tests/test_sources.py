@@ -103,3 +103,13 @@ def test_listing_finds_data_files_in_subfolders_and_skips_markers(spark, tmp_pat
     assert listing.columns == schemas.FILE_LISTING.names
     expected = [(f"file:{tmp_path}/a.csv", 5), (f"file:{tmp_path}/region=NA/b.csv", 5)]
     assert_same_rows(listing.select("file_path", "size_bytes"), expected)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_files_of_the_same_name_in_different_subfolders_are_numbered_apart(spark, tmp_path, whole_file_bytes):
+    folder = tmp_path / "in box+1"
+    for day in (1, 2):
+        write_lines(folder / f"day={day}" / "orders.csv", "header", f"order {day}")
+    expected = [(f"day={day}/orders.csv", *line) for day in (1, 2) for line in ((1, "header"), (2, f"order {day}"))]
+    assert_same_rows(read_lines(spark, str(folder), whole_file_bytes), expected)
+    assert_same_rows(read_lines(spark, f"{folder}/day=*/*.csv", whole_file_bytes), expected)

@@ -1,4 +1,8 @@
-"""Rewriting many tiny CSV files as a few of the right size, line for line."""
+"""Rewriting the archived lines of many tiny CSV files as a few files of the right size, line for line.
+
+This keeps damaged lines as they are, but takes every line for a record. ``landing.records`` compacts a live folder,
+whose records may span lines.
+"""
 
 import logging
 import math

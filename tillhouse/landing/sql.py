@@ -60,6 +60,11 @@ MALFORMED_LINES = f"""{_WITH_LINES}
 LOADED_ORDERS = f"""{_WITH_LINES}
     SELECT {_TYPED_COLUMNS}, file_name AS source_file FROM checked WHERE reason IS NULL"""
 
+LAST_LANDED_ORDERS = f"""{_WITH_LINES},
+    typed AS (SELECT {_TYPED_COLUMNS}, file_name, line_no FROM checked WHERE reason IS NULL)
+    SELECT * EXCLUDE (file_name, line_no) FROM typed WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_name DESC, line_no DESC) = 1"""
+
 LOAD_LEDGER = f"""{_WITH_LINES}
     SELECT file_name, count(fields) - count(reason) AS loaded_rows, count(reason) AS quarantined_rows
     FROM order_csv_lines LEFT JOIN checked USING (file_name, line_no) GROUP BY ALL"""

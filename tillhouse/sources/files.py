@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,37 @@ def list_data_files(spark: SparkSession, folder: str) -> DataFrame:
     The cluster does the listing and no file is opened. Markers, hidden files and files of zero bytes
     are left out, as by every Spark reader.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
+    return _as_binary_files(spark, folder).select(
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
 
 
+def list_with_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL ``file_path`` and the ``size_bytes`` of the data files in and below ``folder``, empty ones included.
+
+    Those are in the file index that Spark builds for any scan, although it never plans a task for them.
+    """
+    files = _as_binary_files(spark, folder)
+    names = _as_texts(spark, files._jdf.inputFiles())
+    indexed = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
+    scanned = files.select("_metadata.file_path", F.col("length").alias("size_bytes"))
+    spelling = F.replace("file_path", F.lit(":///"), F.lit(":/")).alias("file_path")
+    both = indexed.unionByName(scanned, allowMissingColumns=True)
+    return both.groupBy(spelling).agg(F.zeroifnull(F.max("size_bytes")).alias("size_bytes"))
+
+
+def _as_binary_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
+def uri_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme or host."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)

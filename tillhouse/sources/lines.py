@@ -1,12 +1,16 @@
 """A folder of text files as one row per line: ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
-The landing jobs work on this shape, whether it comes from a live folder or from an archive table.
+The landing jobs work on this shape, whether it comes from a live folder or from an archive table. A file in a
+subfolder is named by its path below the folder, as in ``day=1/orders.csv``.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import MIB
+from tillhouse.functions.text import file_name_of
+from tillhouse.sources.files import MIB, uri_path
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -20,13 +24,13 @@ def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = 8 * MIB
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     small_files = spark.read.text(folder, wholetext=True).where(is_small)
     large_files = spark.read.text(folder).where(~is_small)
-    return _cut_into_lines(small_files).unionByName(number_lines(with_origin(large_files)))
+    return _cut_into_lines(small_files, folder).unionByName(number_lines(with_origin(large_files, folder)))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """The lines of a text scan, batch or streaming, with their file and the split they were read in."""
+def with_origin(text: DataFrame, folder: str) -> DataFrame:
+    """The lines of a text scan of ``folder``, batch or streaming, with their file and the split they were read in."""
     return text.select(
-        _file_name(),
+        _file_name(text.sparkSession, folder),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -53,13 +57,14 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_lines(files: DataFrame) -> DataFrame:
+def _cut_into_lines(files: DataFrame, folder: str) -> DataFrame:
     """Like Spark's line reader, this knows all three line ends and drops a byte order mark."""
     # Replacing and splitting at one character is many times faster than splitting at a pattern.
     text = F.col("value")
     with_newlines = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
     bodies = (
-        files.select(_file_name(), F.when(text.contains("\r"), with_newlines).otherwise(text).alias("value"))
+        files.select(_file_name(files.sparkSession, folder), "value")
+        .withColumn("value", F.when(text.contains("\r"), with_newlines).otherwise(text))
         .withColumn("value", F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text))
         .withColumn("value", F.when(text.endswith("\n"), F.substring(text, 1, F.length(text) - 1)).otherwise(text))
     )
@@ -67,6 +72,12 @@ def _cut_into_lines(files: DataFrame) -> DataFrame:
     return lines.select("file_name", (F.col("index").cast("bigint") + 1).alias("line_no"), "line_text")
 
 
-def _file_name() -> Column:
-    """The scanned file's name. Spark gives it as in a URL, except that a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The scanned file's path below ``folder``, or below the last plain folder of a pattern.
+
+    Spark gives the path as a URL, except that a plus sign stands for itself.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    root = re.sub(r"[^/]*[*?\[{].*", "", uri_path(spark, folder).rstrip("/") + "/")
+    start = F.instr(path, root)
+    return F.when(start > 0, F.substr(path, start + len(root))).otherwise(file_name_of(path)).alias("file_name")

@@ -23,7 +23,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The lines of text files as they land in ``folder``, ready for ``number_lines`` in each batch."""
-    return with_origin(_reader(spark, batch_bytes).text(folder))
+    return with_origin(_reader(spark, batch_bytes).text(folder), folder)
 
 
 def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
