@@ -36,8 +36,13 @@ def test_a_new_process_generates_a_lake_and_leaves_an_event_log_to_profile(run,
 
 def test_from_small_files_to_the_report(run, tmp_path):
     orders = tmp_path / "raw" / "orders_csv"
-    assert "|orders_csv|2500|20|" in run("generate", tmp_path, "--scale", 0.0001, "--files", 20)
+    skew = ["--hot-products", 1, "--hot-product-share", 1]
+    printed = run("generate", tmp_path, "--scale", 0.0001, "--products", 7, "--files", 20, *skew)
+    for name, count in {"order_rows": 2500, "product_rows": 7, "order_files": 20, "hot_product_orders": 2500}.items():
+        assert f"|{name}|{count}.0|{count}|" in printed
     assert "orders_csv|20|" in run("audit", tmp_path / "raw")
+    (orders / "zero bytes.csv").touch()
+    assert "orders_csv|21|" in run("audit", tmp_path / "raw")
     assert "quantity:string" in run("peek", orders)
     assert "quantity:integer" in run("peek", orders, "--infer")
     assert "|top_customers|50|" in run("report", tmp_path, "--files", 2)

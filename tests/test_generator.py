@@ -124,3 +124,22 @@ def test_a_table_lands_as_csv_with_a_row_per_real_id(spark, request, tmp_path, l
 def test_orders_are_spread_evenly_over_the_chosen_files(spark, empty_lake, tmp_path):
     queries.generate_skewed_orders(spark, empty_lake, str(tmp_path), Sizes(120, 5, 5), files=12)
     assert [len(path.read_text().splitlines()) for path in data_files(tmp_path)] == [11] * 12
+
+
+@pytest.mark.parametrize("lake", ["medium_lake", "empty_lake"])
+def test_a_built_raw_zone_matches_its_settings_also_after_a_rerun(spark, request, tmp_path, lake):
+    data_dir = request.getfixturevalue(lake)
+    measures = queries.build_practice_dataset(spark, data_dir, str(tmp_path)).collect()
+    assert queries.build_practice_dataset(spark, data_dir, str(tmp_path)).collect() == measures
+
+    [(count,)] = sql_rows(data_dir, "SELECT greatest(count(DISTINCT order_id), 1) FROM orders_raw")
+    assert (measures[0].expected_count, measures[3].expected_count) == (count, math.ceil(count / 12_500))
+    assert all(expected == measured for _, expected, measured in measures[:5])
+    assert [name for name, *_ in measures[5:]] == ["hot_customer_orders", "hot_product_orders", "na_orders"]
+    for _, expected, measured in measures[5:]:
+        assert abs(measured - expected) <= 5 * math.sqrt(expected * (1 - expected / count)) + 1
+
+
+def test_more_files_than_orders_are_refused(spark):
+    with pytest.raises(ValueError, match="cannot be spread"):
+        practice_orders(spark, Sizes(3, 1, 1), files=4)

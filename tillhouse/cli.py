@@ -4,34 +4,35 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import named_queries, parse_arguments, text_parameters
-from tillhouse.generator.tables import Sizes, practice_star
-from tillhouse.landing.compaction import compact_lines
-from tillhouse.landing.export import audit_raw_zone, export_raw_zone
+from tillhouse.generator.raw_zone import build_raw_zone
+from tillhouse.generator.tables import DEFAULT_SKEW, Sizes, Skew
 from tillhouse.landing.load import load_orders
+from tillhouse.landing.records import compact_records
 from tillhouse.layout.listings import audit_folders
 from tillhouse.plans.explain import find_symptoms
 from tillhouse.plans.stages import event_log_settings, profile_stages, read_tasks
-from tillhouse.reports.comparison import compare_runtimes
+from tillhouse.reports.comparison import DEFAULT_REPEATS, compare_runtimes
 from tillhouse.reports.customers import REPORT_FILES
 from tillhouse.reports.gold import account_for, run_gold_report
 from tillhouse.session import build_session
 from tillhouse.sinks.sizing import DEFAULT_FILE_SIZE, FileSize
 from tillhouse.sources.csv import read_csv_inferred, read_csv_untyped
-from tillhouse.sources.files import MIB, list_data_files
+from tillhouse.sources.files import MIB, list_with_empty_files
 from tillhouse.sources.lines import read_lines
+from tillhouse.sources.tables import from_rows
 
 _WIDEST_CELL = 200
 
 
 def generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Land a skewed practice star schema as CSV in BASE_PATH/raw."""
-    star = practice_star(spark, Sizes.at_scale(options.scale), order_files=options.files, seed=options.seed)
-    export_raw_zone(star, options.base_path)
-    return audit_raw_zone(spark, options.base_path)
+    """Land a skewed practice star schema as CSV in BASE_PATH/raw, and check it against its settings."""
+    sizes, skew = (_with_options(settings, options) for settings in (Sizes.at_scale(options.scale), DEFAULT_SKEW))
+    return build_raw_zone(spark, options.base_path, sizes, skew, options.files, options.seed)
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -52,19 +53,20 @@ def peek(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load a folder of order CSV files into Parquet, and quarantine malformed lines."""
-    return load_orders(read_lines(spark, options.folder), options.output, strict=options.strict).ledger()
+    """Load a folder of order CSV files into Parquet, and quarantine malformed lines and files with other headers."""
+    lines = read_lines(spark, options.folder)
+    return load_orders(lines, options.output, strict=options.strict, check_headers=True).ledger()
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rewrite a folder of small CSV files as a few right-sized ones."""
-    compact_lines(read_lines(spark, options.folder), options.output, FileSize(options.target_mib * MIB))
-    return list_data_files(spark, options.output)
+    """Rewrite a folder of small CSV files as a few right-sized ones, keeping every record whole."""
+    counts = asdict(compact_records(spark, options.folder, options.output, FileSize(options.target_mib * MIB)))
+    return from_rows(spark, counts.items(), "measure string, count bigint")
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show the file sizes in and below a folder, the subfolder with most small files first."""
-    return audit_folders(list_data_files(spark, options.folder)).orderBy("small_files", ascending=False)
+    return audit_folders(list_with_empty_files(spark, options.folder)).orderBy("small_files", ascending=False)
 
 
 def stages(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -103,8 +105,12 @@ def build_parser() -> argparse.ArgumentParser:
     generator.add_argument("--scale", type=float, default=1.0, help="1 makes 25 million orders")
     generator.add_argument("--files", type=int, help="number of order files")
     generator.add_argument("--seed", type=int, default=0)
+    for size in fields(Sizes):
+        generator.add_argument(f"--{size.name}", type=int, help=f"number of {size.name}, whatever the scale")
+    for skew in fields(Skew):
+        generator.add_argument(f"--{skew.name.replace('_', '-')}", type=skew.type, help=f"default: {skew.default}")
     command(report, "base_path").add_argument("--files", type=int, default=REPORT_FILES)
-    command(compare, "base_path").add_argument("--repeats", type=int, default=2, help="the best time of each counts")
+    command(compare, "base_path").add_argument("--repeats", type=int, default=DEFAULT_REPEATS, help="timed turns")
     command(peek, "path").add_argument("--infer", action="store_true", help="guess the column types")
     command(load, "folder", "output").add_argument("--strict", action="store_true", help="fail on a bad line")
     command(compact, "folder", "output").add_argument(
@@ -139,6 +145,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"tillhouse: {error}\n")
 
 
+def _with_options(settings: Sizes | Skew, options: argparse.Namespace) -> Sizes | Skew:
+    """``settings`` with those fields changed that were given on the command line."""
+    given = {field.name: getattr(options, field.name) for field in fields(settings)}
+    return replace(settings, **{name: value for name, value in given.items() if value is not None})
+
+
 def _list_queries() -> None:
     for name, function in named_queries().items():
         purpose = inspect.getdoc(function).splitlines()[0].replace("``", "")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.generator import tables
+from tillhouse.generator.raw_zone import build_raw_zone
 from tillhouse.quality.profiles import star_sizes
 from tillhouse.sinks.csv import write_csv
 from tillhouse.sources.tables import read_star, read_table
@@ -45,6 +46,19 @@ def generate_skewed_orders(
     return orders
 
 
-def _sizes_like(spark: SparkSession, data_dir: str) -> tables.Sizes:
+def build_practice_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sizes: tables.Sizes | None = None,
+    skew: tables.Skew = tables.DEFAULT_SKEW,
+    files: int | None = None,
+) -> DataFrame:
+    """Build a whole practice raw zone below the base path ``output``, and check it against its settings."""
+    sizes = sizes or _sizes_like(spark, data_dir, least_orders=1)
+    return build_raw_zone(spark, output or fresh_folder(spark, "practice_lake"), sizes, skew, files)
+
+
+def _sizes_like(spark: SparkSession, data_dir: str, least_orders: int = 0) -> tables.Sizes:
     ids = dict(star_sizes(read_star(spark, data_dir)).select("table_name", "distinct_ids").collect())
-    return tables.Sizes(ids["orders_raw"], max(1, ids["customers_raw"]), max(1, ids["products_raw"]))
+    return tables.Sizes(max(least_orders, ids["orders_raw"]), max(1, ids["customers_raw"]), max(1, ids["products_raw"]))

@@ -144,11 +144,19 @@ def practice_orders(
         "discount_pct": F.col("percent_off") / 100,
         "order_amount_raw": _numbered("$", to_dollars(amount_cents)),
     }
-    files = files or max(1, math.ceil(sizes.orders / ORDERS_PER_FILE))
-    ids = spark.range(1, sizes.orders + 1, numPartitions=files)
+    ids = spark.range(1, sizes.orders + 1, numPartitions=order_file_count(sizes.orders, files))
     return ids.withColumns(drawn).withColumns(derived).select(*schemas.ORDERS.names)
 
 
+def order_file_count(orders: int, files: int | None = None) -> int:
+    """The chosen number of ``files``, of which each needs an order, or else one for every 12,500 orders."""
+    if files is None:
+        return max(1, math.ceil(orders / ORDERS_PER_FILE))
+    if not 1 <= files <= max(1, orders):
+        raise ValueError(f"{orders} orders cannot be spread over {files} files")
+    return files
+
+
 def _numbered(prefix: str, number: Column, suffix: str = "") -> Column:
     return F.concat(F.lit(prefix), number.cast("string"), F.lit(suffix))
 
