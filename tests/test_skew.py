@@ -68,7 +68,7 @@ class TestPartitionBalance:
         assert_same_rows(plain.select("busy_partitions", "max_rows", "slowdown"), expected)
 
     def test_salting_evens_out_the_hot_customer(self, spark, medium_lake):
-        balance = queries.join_partition_balance(spark, medium_lake).where("key_column = 'customer_id'")
+        balance = queries.join_partition_balance(spark, medium_lake, 200).where("key_column = 'customer_id'")
         slowdown = dict(balance.select("strategy", "slowdown").collect())
         assert slowdown["plain"] > 15
         assert slowdown["hot_keys_salted"] < slowdown["salted"] < slowdown["plain"] / 3
@@ -81,13 +81,14 @@ class TestStrategyComparison:
     @pytest.mark.parametrize("lake", ["awkward_lake", "empty_lake"])
     def test_all_strategies_give_the_same_rows(self, spark, request, lake):
         data_dir = request.getfixturevalue(lake)
-        trials = queries.join_strategy_comparison(spark, data_dir).collect()
+        trials = queries.join_strategy_comparison(spark, data_dir, repeats=1).collect()
         [(pairs,)] = sql_rows(data_dir, "SELECT count(*) FROM orders_raw JOIN customers_raw USING (customer_id)")
-        assert [trial.joined_rows for trial in trials] == [pairs] * 5
+        assert [trial.joined_rows for trial in trials] == [pairs] * 6
         assert len({trial.checksum for trial in trials}) == 1
         assert all(trial.seconds > 0 for trial in trials)
 
     @pytest.mark.usefixtures("without_broadcasts")
     def test_a_large_dimension_is_not_broadcast_even_for_a_trial(self, spark, awkward_lake):
-        strategies = column_of(queries.join_strategy_comparison(spark, awkward_lake), "strategy")
-        assert strategies == ["adaptive_merge", "salted", "hot_keys_salted", "hot_keys_broadcast"]
+        trials = queries.join_strategy_comparison(spark, awkward_lake, repeats=1)
+        timed = dict.fromkeys(["plain", "adaptive_merge", "salted", "hot_keys_salted", "hot_keys_broadcast"], "timed")
+        assert dict(trials.select("strategy", "status").collect()) == timed | {"broadcast": "too large to broadcast"}

@@ -44,15 +44,15 @@ def skewed_customer_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_partition_balance(
-    spark: SparkSession, data_dir: str, partitions: int = salting.DEFAULT_PARTITIONS, salts: int = DEFAULT_SALTS
+    spark: SparkSession, data_dir: str, partitions: int | None = None, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """How unevenly a shuffle join on each key would load its tasks, with and without salting."""
+    """How unevenly a shuffle on each join key loads its tasks, with and without salting."""
     orders = read_orders(spark, data_dir)
     return stack(salting.partition_balance(orders, key, partitions, salts) for key in _JOIN_KEYS)
 
 
-def join_strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_strategy_comparison(spark: SparkSession, data_dir: str, repeats: int = 3) -> DataFrame:
     """Time the join of orders and customers under each strategy, and show that all give the same rows."""
     orders = read_orders(spark, data_dir).select("order_id", "customer_id", "order_date")
     customers = read_table(spark, data_dir, "customers_raw").select("customer_id", "country", "segment")
-    return compare_join_strategies(orders, customers, "customer_id", spread_by="order_id")
+    return compare_join_strategies(orders, customers, "customer_id", spread_by="order_id", repeats=repeats)

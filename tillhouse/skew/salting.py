@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import stack
 from tillhouse.operators.hot_keys import SLICES, HotKeys, join_salt, salt_of
 from tillhouse.operators.joins import DEFAULT_SALTS, lookup_join
-
-DEFAULT_PARTITIONS = 200
+from tillhouse.session import shuffle_partitions
 
 
 def salt_balance(orders: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -20,23 +20,27 @@ def salt_balance(orders: DataFrame, key: str, salts: int = DEFAULT_SALTS) -> Dat
 
 
 def partition_balance(
-    orders: DataFrame, key: str, partitions: int = DEFAULT_PARTITIONS, salts: int = DEFAULT_SALTS
+    orders: DataFrame, key: str, partitions: int | None = None, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """The fullest and the median task of a shuffle join on ``key``: plain, salted, and with only hot keys salted.
+    """Shuffle the keys of the orders plain, salted, and with only hot keys salted, and count what each task gets.
 
-    Spark places a row by the ``hash`` of its join columns, so a straggler shows here without the cost
-    of the shuffle. ``slowdown`` is the fullest task's rows over an even share. Null keys join nothing
-    and are left out.
+    The shuffles have as many ``partitions`` as the session's, unless told otherwise. ``slowdown`` is the fullest
+    task's rows over an even share. Null keys join nothing and are left out.
     """
+    partitions = partitions or shuffle_partitions(orders.sparkSession)
     keyed = orders.where(F.col(key).isNotNull()).select(key, "order_id")
-    join_columns = {
-        "plain": [key],
-        "salted": [key, join_salt("order_id", salts)],
-        "hot_keys_salted": [key, join_salt("order_id", F.col(SLICES))],
+    sliced = HotKeys.sample(keyed, key, partitions).with_slices(keyed)
+    join_keys = {
+        "plain": keyed.select(key),
+        "salted": keyed.select(key, join_salt("order_id", salts).alias("salt")),
+        "hot_keys_salted": sliced.select(key, join_salt("order_id", F.col(SLICES)).alias("salt")),
     }
-    places = [F.pmod(F.hash(*columns), F.lit(partitions)).alias(name) for name, columns in join_columns.items()]
-    placed = HotKeys.sample(keyed, key, partitions).with_slices(keyed).select(*places)
-    loads = placed.unpivot([], list(join_columns), "strategy", "partition").groupBy("strategy", "partition").count()
+    loads = stack(
+        rows.repartition(partitions, *rows.columns)
+        .groupBy(F.lit(name).alias("strategy"), F.spark_partition_id().alias("task"))
+        .count()
+        for name, rows in join_keys.items()
+    )
     return loads.groupBy(F.lit(key).alias("key_column"), "strategy").agg(
         F.count("*").alias("busy_partitions"),
         F.max("count").alias("max_rows"),

@@ -1,6 +1,8 @@
 """Trying each way to run a skewed join, to see which one suits the data and the cluster."""
 
 import time
+from collections import defaultdict
+from statistics import median
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +10,58 @@ from pyspark.sql import functions as F
 from tillhouse.operators import joins
 from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.plans.sizes import BROADCAST_LIMIT_BYTES, fits_broadcast, measured_bytes
+from tillhouse.session import scoped_settings
 from tillhouse.sources.tables import from_rows
 
-_TRIAL_SCHEMA = "strategy string, joined_rows bigint, checksum bigint, seconds double"
+TIMED, TOO_LARGE = "timed", "too large to broadcast"
 
+_TRIAL_SCHEMA = "strategy string, status string, joined_rows bigint, checksum bigint, seconds double, speedup double"
 
-def compare_join_strategies(fact: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Run the inner join once per strategy: its rows, a checksum of their values, and the time it took.
 
-    Rows and checksum must be the same for all. A strategy that would broadcast too much gets no row.
-    The hot keys are found beforehand, outside the times.
+def compare_join_strategies(
+    fact: DataFrame, dimension: DataFrame, key: str, spread_by: str, repeats: int = 3
+) -> DataFrame:
+    """A row for every strategy of the inner join: its rows, their checksum, its time and its gain on the plain join.
+
+    Rows and checksum must be the same for all. The strategies take turns, once to warm up and then ``repeats``
+    times, and the median time counts. One that would broadcast too much is not run, as its ``status`` says. The
+    hot keys are found beforehand, outside the times.
     """
+    if repeats < 1:
+        raise ValueError(f"repeats must be at least 1, not {repeats}")
     hot = HotKeys.sample(fact, key)
     strategies = {
+        "plain": joins.merge_join(fact, dimension, key),
         "adaptive_merge": joins.merge_join(fact, dimension, key),
         "salted": joins.salted_join(fact, dimension, key, spread_by=spread_by),
         "hot_keys_salted": joins.hot_salted_join(fact, dimension, hot, spread_by=spread_by),
+        "hot_keys_broadcast": joins.hot_broadcast_join(fact, dimension, hot),
+        "broadcast": fact.join(F.broadcast(dimension), key),
+    }
+    is_safe = {
+        "hot_keys_broadcast": measured_bytes(hot.hot_rows(dimension)) <= BROADCAST_LIMIT_BYTES,
+        "broadcast": fits_broadcast(dimension),
     }
-    if measured_bytes(hot.hot_rows(dimension)) <= BROADCAST_LIMIT_BYTES:
-        strategies["hot_keys_broadcast"] = joins.hot_broadcast_join(fact, dimension, hot)
-    if fits_broadcast(dimension):
-        strategies["broadcast"] = fact.join(F.broadcast(dimension), key)
-    with joins.splitting_skewed_joins(fact):
-        trials = [(name, *_run_trial(joined)) for name, joined in strategies.items()]
-    return from_rows(fact.sparkSession, trials, _TRIAL_SCHEMA)
+    outcomes, times = {}, defaultdict(list)
+    for name in [name for name in strategies if is_safe.get(name, True)] * (repeats + 1):
+        # Only one strategy gets Spark's own remedy for skew, so that each time shows a single remedy.
+        own_remedy = {"spark.sql.adaptive.skewJoin.enabled": name == "adaptive_merge"}
+        with joins.splitting_skewed_joins(fact), scoped_settings(fact.sparkSession, own_remedy):
+            started = time.perf_counter()
+            outcomes[name] = _rows_and_checksum(strategies[name])
+            times[name].append(time.perf_counter() - started)
+
+    def trial(name: str) -> tuple:
+        if name not in outcomes:
+            return name, TOO_LARGE, None, None, None, None
+        seconds = median(times[name][1:])
+        return name, TIMED, *outcomes[name], seconds, median(times["plain"][1:]) / seconds
+
+    return from_rows(fact.sparkSession, map(trial, strategies), _TRIAL_SCHEMA)
 
 
-def _run_trial(joined: DataFrame) -> tuple[int, int, float]:
-    started = time.perf_counter()
+def _rows_and_checksum(joined: DataFrame) -> tuple[int, int]:
     # As decimals the hashes add up without overflow. Unlike in a XOR, repeated rows do not cancel out.
     hashes = F.sum(F.hash(*joined.columns).cast("decimal(10, 0)"))
     row_count, hash_total = joined.agg(F.count("*"), F.zeroifnull(hashes)).first()
-    return row_count, int(hash_total) % 2**63, time.perf_counter() - started
+    return row_count, int(hash_total) % 2**63
