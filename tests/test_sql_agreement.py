@@ -7,6 +7,7 @@ from tillhouse.analytics import sql as analytics
 from tillhouse.catalog import named_queries
 from tillhouse.corrections import sql as corrections
 from tillhouse.landing import sql as landing
+from tillhouse.layers import sql as layers
 from tillhouse.layout import sql as layout
 from tillhouse.models import sql as models
 from tillhouse.quality import sql as quality
@@ -23,6 +24,7 @@ SIZE_DEPENDENT = {
     "daily_summary": reports.DAILY_SUMMARY,
     "vip_daily_summary": reports.VIP_DAILY_SUMMARY,
     "top_customers": reports.TOP_CUSTOMERS,
+    "customer_order_id_chunks": reports.CUSTOMER_ORDER_ID_CHUNKS,
     "top_customers_all_orders": reports.TOP_CUSTOMERS_ALL_ORDERS,
     "top_five_customers": reports.TOP_FIVE_CUSTOMERS,
     "customer_order_rows": reports.CUSTOMER_ORDER_ROWS,
@@ -85,6 +87,7 @@ STATED = SIZE_DEPENDENT | {
     "department_salary_stats": workforce.DEPARTMENT_SALARY_STATS,
     "high_pay_departments": workforce.HIGH_PAY_DEPARTMENTS,
     "student_results": workforce.STUDENT_RESULTS,
+    "bronze_to_gold_run": layers.SUMMARY_OF_ALL_DELIVERIES,
     "stream_csv_ingest": landing.LOAD_LEDGER,
     "stream_customer_revenue": streaming.CUSTOMER_REVENUE,
     "stream_hot_customer_alerts": streaming.WEEKLY_BURSTS,

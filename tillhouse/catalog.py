@@ -18,6 +18,7 @@ JOB_PACKAGES = (
     "landing",
     "layout",
     "corrections",
+    "layers",
     "skew",
     "quality",
     "analytics",
