@@ -41,7 +41,8 @@ def test_sliding_fingerprints_equal_those_of_each_window():
         assert start == len(found[width]) or not len(fingerprints)
         found[width] += fingerprints.tolist()
     for width, fingerprints in found.items():
-        assert fingerprints == [majority_bits(hashes[start : start + width]) for start in range(len(hashes) - width + 1)]
+        starts = range(len(hashes) - width + 1)
+        assert fingerprints == [majority_bits(hashes[start : start + width]) for start in starts]
 
 
 @pytest.mark.parametrize("radius", [0, 3, 8, 11])
@@ -61,7 +62,7 @@ def test_the_index_finds_everything_within_its_radius(radius):
 def test_items_of_every_size_are_found_where_they_lie():
     sizes = [*range(5, 80), 300, 2000]
     items = [prose(size, size) for size in sizes]
-    texts = [f"{prose(size % 7, 'before')} ({item.upper()}) {prose(size % 3, 'after')}" for size, item in zip(sizes, items)]
+    texts = [f"{prose(size % 7, 0)} ({item.upper()}) {prose(size % 3, 1)}" for size, item in zip(sizes, items)]
     found = search_for(items).find([text.encode() for text in texts])
     assert found == [[(number, 1.0, size % 7, size)] for number, size in enumerate(sizes)]
 

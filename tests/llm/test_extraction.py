@@ -44,20 +44,20 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     [
         ("<p>one\n two</p><p> th<b>re</b>e<br>four", "one two three four"),
         ("a &lt;b&gt; &amp;amp; &#233;&#xE9;&eacute; 1 < 2", "a <b> &amp; ééé 1 < 2"),
-        ('<TITLE>t</TITLE><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">text<!-- open', "text"),
+        ('<TITLE>t</TITLE><script>x="</p>"</script><style>p{}</style><!--<p>c--><p title="a>b">text<!-- open', "text"),
         ("<header>h</header><nav>n</nav><main>text<form>f</form></main><aside>a</aside><footer>f", "text"),
-        ("<div>teaser</div><article><header><h1>Title</h1></header><p>text<div class=share>s</div></article>", "Title text"),
+        ("<div>teaser</div><article><header><h1>A</h1></header><p>text<div class=share>s</div></article>", "A text"),
         ("<article>text</article><section id='comments'><article>reply</article></section>", "text"),
-        ("<body class=ads><div class='page has-sidebar'><p>te<span hidden>x</span>xt<div class=ad-slot>buy</div>", "text"),
+        ("<body class=ads><div class='has-sidebar'><p>te<span hidden>x</span>xt<div class=ad-slot>buy</div>", "text"),
         ("<form><div class=menu>m</div><h1>Title</h1><p>all in a form</p></form>", "Title all in a form"),
-        ("<div><a href=x>More</a></div><div><h1>Title</h1><p>the long text</p></div><div>note</div>", "Title the long text"),
+        ("<div><a href=x>More</a></div><div><h1>A</h1><p>longer text</p></div><div>note</div>", "A longer text"),
     ],
 )
 def test_what_the_markup_of_a_lone_page_tells(page, text):
     assert main_text(text_lines(page), ()) == text
 
 
-@pytest.mark.parametrize("fragment", ["<", "<a ", '<a b="', "<!--", "<div>", "</i>x", "<script>", "&#1", "1", "<p>same"])
+@pytest.mark.parametrize("fragment", ["<", "<a ", '<a b="', "<!--", "<div>", "</i>x", "<script>", "&#1", "1", "<p>x"])
 def test_broken_markup_is_read_in_linear_time(fragment):
     started = time.process_time()
     main_text(text_lines("<h1>Title</h1>&#" + fragment * 50_000), ())

@@ -60,7 +60,8 @@ def test_recall_of_new_queries_among_clusters_of_unequal_length(spark, without_b
 
 
 def test_odd_rows_have_defined_results(spark):
-    usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [2.0**100, 0.0]} | dict.fromkeys(range(5, 12), [1.0, 1.0])
+    usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [2.0**100, 0.0]}
+    usable |= dict.fromkeys(range(5, 12), [1.0, 1.0])
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = embeddings(spark, [*usable.items(), (1, usable[1]), (None, [3.0, 3.0]), *enumerate(unusable, 20)])
     found = lists_of(search_graph(build_graph(rows), as_queries(rows), count=5))

@@ -61,7 +61,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
         ids = np.frombuffer(row.ids, "<u4")
         assert len(ids) <= 16
         found += [(doc_id, own.tolist()) for doc_id, own in zip(row.doc_ids, np.split(ids, row.offsets[1:]))]
-    assert in_any_order(found) == in_any_order((doc_id, ids) for doc_id, text in texts for _, ids in plain_pieces(text, 16))
+    expected = [(doc_id, ids) for doc_id, text in texts for _, ids in plain_pieces(text, 16)]
+    assert in_any_order(found) == in_any_order(expected)
 
 
 @pytest.mark.parametrize("length", [None, 0, 17])

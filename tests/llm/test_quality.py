@@ -57,7 +57,7 @@ def test_odd_rows_have_defined_results(spark):
     good = [(number, prose(5 + number, number)) for number in range(60)]
     junk = [(number, symbol_junk(number, length=2 * number - 115)) for number in range(60, 90)]
     labels = table(spark, "labels", [*((number, int(number < 60), 0) for number in range(90)), (90, 1, None)])
-    staying = [*good, good[0], (90, None), (91, ""), (None, prose(50, "no id")), (92, prose(300, "long") + " and so on")]
+    staying = [*good, good[0], (90, None), (91, ""), (None, prose(50, "no id")), (92, prose(300, "long"))]
     going = [*junk, junk[0], (None, symbol_junk("no id")), (92, " ".join(map(symbol_junk, range(900))))]
     docs = documents(spark, staying + going)
     kept = drop_low_quality(docs, labels)

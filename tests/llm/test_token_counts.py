@@ -17,6 +17,7 @@ EDITS = "doc_id bigint, edit_no int, start bigint, removed bigint, inserted stri
 # Made-up fragments whose pre-tokens depend on what stands around them.
 FRAGMENTS = [*"  \n\t\r'sl1.<é\0\x1c\x85\xa0\N{EM SPACE}\N{SNOWMAN}\N{GRINNING FACE}", " the", "ing", "<|endoftext|>"]
 awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
+awkward_edits = st.tuples(st.integers(0, 60), st.integers(0, 9), awkward_texts | st.just(""))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def test_a_tokenizer_that_cannot_be_cut_is_refused():
 
 
 @settings(max_examples=400)
-@given(awkward_texts, st.lists(st.tuples(st.integers(0, 60), st.integers(0, 9), awkward_texts | st.just("")), max_size=6))
+@given(awkward_texts, st.lists(awkward_edits, max_size=6))
 def test_the_count_after_every_edit_is_that_of_encoding_anew(encoder, text, edits):
     [tree] = SegmentTree.of_texts([text.encode()], encoder, segment_bytes=2)
     for start, removed, inserted in edits:

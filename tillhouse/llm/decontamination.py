@@ -72,7 +72,8 @@ def _blocks(items: DataFrame, block_shingles: int) -> Iterator[list[Item]]:
     """Fetch the items in blocks that exceed ``block_shingles`` by at most one item; one empty block if none."""
     size = F.size("shingles") + _SHINGLES_PER_LISTING
     counted = with_running_totals(items, ["wording", "item_id"], {"size": size})
-    numbered = materialize(counted.withColumn("block", F.floor((F.col("running_size") - size) / block_shingles)), "items")
+    starts_in = F.floor((F.col("running_size") - size) / block_shingles)
+    numbered = materialize(counted.withColumn("block", starts_in), "items")
     for block in sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]:
         rows = numbered.where(F.col("block") == block).toArrow()
         yield [

@@ -13,11 +13,6 @@ def key_of(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("digest")).alias("key")
 
 
-def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in ``chosen``, unchanged."""
-    return docs.join(chosen, key_of(docs) == chosen["key"], "left_semi")
-
-
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in ``rejected``, unchanged."""
     return docs.join(rejected, key_of(docs) == rejected["key"], "left_anti")

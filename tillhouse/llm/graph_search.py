@@ -43,11 +43,9 @@ def _first_states(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     usable = F.col("query_id").isNotNull() & is_usable(F.col("embedding")) & (F.size("embedding") == graph.dimensions)
     asked = queries.where(usable).groupBy("query_id").agg(F.max("embedding").alias("vector"))
     entries = [row.node for row in graph.vectors.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)]
-    nothing = F.array().cast("array<bigint>")
+    empty_beam = F.array().cast("array<bigint>").alias("nodes"), F.array().cast("array<double>").alias("scores")
     first = F.array_distinct(F.array_compact(F.array_append(F.lit(entries).cast("array<bigint>"), F.col("node"))))
-    states = asked.join(graph.vectors, "vector", "left").select(
-        "query_id", "vector", nothing.alias("nodes"), F.array().cast("array<double>").alias("scores"), first.alias("next")
-    )
+    states = asked.join(graph.vectors, "vector", "left").select("query_id", "vector", *empty_beam, first.alias("next"))
     return materialize(states, "beams")
 
 

@@ -41,10 +41,11 @@ class Item:
         """The weighted Jaccard similarity of the two bags of shingles. Those that the item lacks weigh 1."""
         weight = dict(zip(self.shingles.tolist(), self.weights.tolist()))
         own, other = Counter(self.shingles.tolist()), Counter(passage.tolist())
-        in_both, in_either = (
-            sum(weight.get(shingle, 1.0) * times for shingle, times in bag.items()) for bag in (own & other, own | other)
-        )
-        return in_both / in_either
+
+        def total(bag: Counter[int]) -> float:
+            return sum(weight.get(shingle, 1.0) * times for shingle, times in bag.items())
+
+        return total(own & other) / total(own | other)
 
 
 def window_width(shingles: int) -> int:

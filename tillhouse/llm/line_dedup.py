@@ -77,7 +77,8 @@ def delete_repeated_lines(
 
     marked = (
         docs.join(found, key_of(docs) == found["key"], "left")
-        .select(docs["*"], F.split(docs["text"], "\n").alias(lines), F.coalesce(found["runs"], F.array()).alias(deleted))
+        .select(docs["*"], F.coalesce(found["runs"], F.array()).alias(deleted))
+        .withColumn(lines, F.split("text", "\n"))
         .withColumn(deleted, F.array_distinct(F.flatten(F.transform(F.filter(deleted, is_long), line_numbers))))
     )
     kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), deleted)

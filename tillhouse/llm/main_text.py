@@ -9,7 +9,9 @@ from tillhouse.llm.html_lines import ARTICLE, PAGE, Line
 _PROSE = frozenset("article blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
 
-def shared_lines(own: Sequence[int], content: Sequence[int], neighbours: Sequence[tuple[int, Sequence[int]]]) -> set[int]:
+def shared_lines(
+    own: Sequence[int], content: Sequence[int], neighbours: Sequence[tuple[int, Sequence[int]]]
+) -> set[int]:
     """The places of those of a page's line hashes that align with the nearest of its ``neighbours``.
 
     A neighbour is given as its nearness and its line hashes. If two are equally near, a line has to align with

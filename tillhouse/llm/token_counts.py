@@ -66,7 +66,7 @@ def apply_edits(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch.slice(first, _ROWS_AT_ONCE) for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+        parts = (batch.slice(row, _ROWS_AT_ONCE) for batch in batches for row in range(0, len(batch), _ROWS_AT_ONCE))
         by_document = groupby((row for part in parts for row in part.to_pylist()), itemgetter("doc_id"))
         results = (result for _, rows in by_document for result in _edited(rows, encoder.value, segment_bytes))
         while some := list(islice(results, _ROWS_AT_ONCE)):
