@@ -69,12 +69,14 @@ def with_fields(lines: DataFrame) -> DataFrame:
 def read_untyped(lines: DataFrame) -> DataFrame:
     """The data lines as text columns named by the header. Only enclosing quotes are removed.
 
-    If the header names fewer fields than an order has, the others are named by their place, as in ``_c12``.
+    Fields of an order that a short header does not name are named by their place, as in ``_c12``.
     """
     header = measure_delivery(lines.where(F.col("line_no") == 1)).header
     names = next(csv.reader([header]))
-    names += [f"_c{index}" for index in range(len(names), len(ORDERS))]
     rows = with_fields(lines.where(is_data_line()))
+    if len(names) < len(ORDERS):
+        widest = rows.agg(F.max(F.size("fields"))).first()[0] or 0
+        names += [f"_c{index}" for index in range(len(names), min(widest, len(ORDERS)))]
     return rows.select(*[_field_as(index, "string").alias(name) for index, name in enumerate(names)])
 
 
