@@ -65,7 +65,7 @@ def broadcast_if_small(dimension: DataFrame, bound: DataFrame | None = None) ->
     return F.broadcast(dimension) if fits else dimension.hint("merge")
 
 
-def merge_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def merge_join(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Sort-merge join: neither side has to fit in memory.
 
     With adaptive execution on, Spark splits oversized partitions of this join while it runs.
