@@ -10,6 +10,7 @@ import os
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -56,13 +57,23 @@ class Encoder:
 
     def __init__(self, definition: str):
         _check_byte_level(json.loads(definition))
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token) for token in tokens])
+        self._definition = definition
         self._known: dict[bytes, bytes] = {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a worker on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. A byte-level vocabulary spells each byte as one character."""
+        return np.array([len(self._tokenizer.id_to_token(token)) for token in range(self._tokenizer.get_vocab_size())])
+
     def encode(self, texts: Sequence[bytes]) -> Encoded:
         """Encode many UTF-8 texts at once."""
         data, bounds = b"".join(texts), bounds_of([len(text) for text in texts])
@@ -101,7 +112,6 @@ class Encoder:
 
     def _encode_anew(self, chunks: list[bytes]) -> list[bytes]:
         """String the chunks together where that keeps the cuts, which halves the tokenizer's work."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         starts = [place for place, chunk in enumerate(chunks) if not place % _CHUNKS_PER_CALL or not _CUT.match(chunk)]
         strings = [b"".join(chunks[start:end]).decode() for start, end in pairwise([*starts, len(chunks)])]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)

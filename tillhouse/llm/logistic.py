@@ -7,6 +7,7 @@ stands for the loss w'Aw / 2 - b'w. Summaries of different rows add up.
 import numpy as np
 
 _SETTLED = 1e-6
+_ROWS_AT_ONCE = 2048
 # Just enough to keep the intercept finite when there is one class or none.
 _INTERCEPT_RIDGE = 0.01
 
@@ -18,7 +19,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def log_odds(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The log-odds of label 1 for each row of ``features``."""
-    return (features * weights[:-1]).sum(axis=1) + weights[-1]
+    return np.einsum("ij,j->i", features, weights[:-1]) + weights[-1]
 
 
 def log_loss(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
@@ -31,9 +32,8 @@ def summarize(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
     Whatever lowers the bound lowers the loss, so fitting to it cannot overshoot.
     """
-    design = _with_intercept(features)
-    margins = np.maximum(np.abs(design @ weights), _SETTLED)
-    return np.vstack([_gram(design, np.tanh(margins / 2) / (2 * margins)), (labels - 0.5) @ design])
+    margins = np.maximum(np.abs(log_odds(features, weights)), _SETTLED)
+    return _moments(features, np.tanh(margins / 2) / (2 * margins), labels - 0.5)
 
 
 def prior(weights: np.ndarray, strength: float) -> np.ndarray:
@@ -43,8 +43,7 @@ def prior(weights: np.ndarray, strength: float) -> np.ndarray:
 
 def fit(features: np.ndarray, labels: np.ndarray, ridge: float, summary: np.ndarray | None = None) -> np.ndarray:
     """The best weights for the rows and the ``summary`` together, by Newton's method; zeros if there is neither."""
-    design = _with_intercept(features)
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(features.shape[1] + 1)
     curvature, pull = np.diag([ridge] * features.shape[1] + [_INTERCEPT_RIDGE]), np.zeros_like(weights)
     if summary is not None:
         curvature, pull = curvature + summary[:-1], summary[-1]
@@ -54,19 +53,21 @@ def fit(features: np.ndarray, labels: np.ndarray, ridge: float, summary: np.ndar
 
     gain, reached = np.inf, objective(weights)
     while gain > _SETTLED:
-        predicted = sigmoid(design @ weights)
-        gradient = (predicted - labels) @ design + curvature @ weights - pull
-        step = np.linalg.solve(_gram(design, predicted * (1 - predicted)) + curvature, gradient)
+        predicted = sigmoid(log_odds(features, weights))
+        moments = _moments(features, predicted * (1 - predicted), predicted - labels)
+        step = np.linalg.solve(moments[:-1] + curvature, moments[-1] + curvature @ weights - pull)
         while (gain := reached - objective(weights - step)) < -_SETTLED:
             step /= 2
         weights, reached = weights - step, reached - gain
     return weights
 
 
-def _with_intercept(features: np.ndarray) -> np.ndarray:
-    return np.column_stack([features, np.ones(len(features))])
-
-
-def _gram(design: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
-    scaled = design * np.sqrt(row_weights)[:, None]
-    return scaled.T @ scaled
+def _moments(features: np.ndarray, square_weights: np.ndarray, sum_weights: np.ndarray) -> np.ndarray:
+    """With a 1 appended to each row x: the weighted sum of all xx', and that of all x as a further row."""
+    moments = np.zeros((features.shape[1] + 2, features.shape[1] + 1))
+    for start in range(0, len(features), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        rows = np.column_stack([features[some], np.ones_like(sum_weights[some])])
+        scaled = rows * np.sqrt(square_weights[some])[:, None]
+        moments += np.vstack([scaled.T @ scaled, sum_weights[some] @ rows])
+    return moments

@@ -18,6 +18,7 @@ from tillhouse.llm.batches import as_lists, map_texts
 from tillhouse.llm.documents import key_of, without
 from tillhouse.llm.labels import known_labels
 from tillhouse.llm.quality_features import both_views, content_features, metadata_slots
+from tillhouse.operators.grouping import drop_copies
 from tillhouse.workspace import materialize
 
 DEFAULT_METADATA = ("source", "lang", "n_chars")
@@ -64,7 +65,7 @@ def describe(docs: DataFrame, metadata: Sequence[str] = DEFAULT_METADATA) -> Dat
 
 
 def train_quality(
-    described: DataFrame, labels: DataFrame, exchanges: int = 3, confidence: float = 0.9, sample_rows: int = 30_000
+    described: DataFrame, labels: DataFrame, exchanges: int = 3, confidence: float = 0.9, sample_rows: int = 20_000
 ) -> QualityModel:
     """Co-train on ``labels.quality`` and on all ``described`` documents.
 
@@ -76,9 +77,7 @@ def train_quality(
     known = known_labels(labels, "quality")
     labelled = described.select("key").distinct().join(known, F.col("key.doc_id") == known["doc_id"])
     chosen = F.broadcast(materialize(labelled.orderBy(F.xxhash64("key")).limit(sample_rows), "sample"))
-    sample = described.join(chosen, "key").dropDuplicates(["key"]).withColumn("order", F.xxhash64("key")).toArrow()
-    sample = sample.sort_by("order")
-    features, truth = both_views(sample), sample["label"].to_numpy()
+    features, truth = _fetch(described.join(chosen, "key"))
     learning = np.arange(1, len(truth) + 1) % _ONE_CALIBRATES_IN != 0
 
     def calibrate(margins: list[np.ndarray]) -> np.ndarray:
@@ -101,6 +100,13 @@ def train_quality(
     return QualityModel(views, calibrate([view.log_odds(own) for view, own in zip(views, features)]), history)
 
 
+def _fetch(labelled: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Both views and the labels of a bounded sample, each document once and in a repeatable random order."""
+    rows = drop_copies(labelled, "key").select(F.xxhash64("key").alias("order"), "content", "metadata", "label")
+    sample = rows.toArrow().sort_by("order")
+    return both_views(sample), sample["label"].to_numpy()
+
+
 def _exchange(
     described: DataFrame, views: list[View], unsure: tuple[float, float]
 ) -> tuple[list[int], list[np.ndarray]]:
