@@ -6,7 +6,7 @@ is its completion, with a mask of the characters to learn from: what the assista
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_TURNS_PER_ROW = 1024
@@ -58,11 +58,13 @@ def format_preferences(
         .groupBy("pair_id", F.expr(f"coalesce(turn, 0) div {turns_per_row:d} as part"))
         .agg(*[F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))["said"].alias(side) for side in _SIDES])
     )
-    forks = parts.groupBy("pair_id").agg(F.min(F.expr("if(chosen != rejected, part, null)")).alias("fork"))
+    # Only the numbers of a pair's parts meet to find the first that differs; the texts stay where they are.
+    numbers = parts.selectExpr("pair_id", "part", "if(chosen != rejected, part, null) as fork")
+    forks = numbers.withColumn("fork", F.min("fork").over(Window.partitionBy("pair_id")))
 
     agreeing = F.zip_with("chosen", "rejected", lambda chosen, rejected: chosen.eqNullSafe(rejected))
     common = F.array_position(F.array_append(agreeing, False), False) - 1
-    split = parts.join(forks, "pair_id").withColumn(
+    split = parts.join(forks, ["pair_id", "part"]).withColumn(
         "prompt_turns", F.when(F.col("part") > F.col("fork"), 0).otherwise(common).cast("int")
     )
     rest = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in _SIDES}
