@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import key_of, unused_name
 from tillhouse.llm.suffix_array import SuffixArray
-from tillhouse.operators.grouping import drop_copies
+from tillhouse.operators.grouping import top_per_group
+from tillhouse.operators.joins import merge_join
 from tillhouse.operators.running import with_running_totals
 from tillhouse.workspace import materialize
 
@@ -20,37 +21,33 @@ DEFAULT_MIN_CHARS = 100
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """The maximal runs of lines that also start at an earlier place, in the same document or another.
 
-    A row has the ``key`` of the document, the ``first_line`` of the run (from 0), its number of ``lines``, and
-    the number of its ``occurrences`` in the corpus. Runs may overlap, but none contains another.
+    A row has the ``key`` of the document, the ``first_line`` of the run (from 0) and its number of ``lines``. Runs
+    may overlap, but none contains another.
     """
 
     def symbol(line: Column) -> Column:
         return F.struct(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"))
 
-    symbols = F.transform(F.transform(F.split("text", "\n"), _trimmed), symbol)
-    sequences = docs.where(F.col("text").isNotNull()).select(key_of(docs), symbols.alias("symbols"))
-    room = F.size("symbols") + 1
-    numbered = with_running_totals(
-        materialize(drop_copies(sequences, "key"), "sequences"),
-        [F.col("key.doc_id").asc_nulls_last(), "key.digest"],
-        {"room": room},
-    )
+    symbols = F.transform(F.transform(F.split("text", "\n"), _trimmed), symbol).alias("symbols")
+    sequences = materialize(docs.where(F.col("text").isNotNull()).select(key_of(docs), symbols), "sequences")
+
+    # A later copy of a whole document is a single run and adds nothing to the search, so only the first takes part.
+    in_order, room = [F.col("key.doc_id").asc_nulls_last(), "key.digest"], F.size("symbols") + 1
+    originals = top_per_group(sequences, ["symbols"], in_order, 1, "place")
+    numbered = with_running_totals(originals, in_order, {"room": room})
     laid_out = materialize(numbered.select("key", "symbols", (F.col("running_room") - room).alias("start")), "lines")
-    lines = laid_out.select("start", F.posexplode("symbols").alias("offset", "symbol"))
-    suffixes = SuffixArray.build(lines.withColumn("position", F.col("start") + F.col("offset")))
+    copies = merge_join(
+        sequences.selectExpr("key", "0 as first_line", "size(symbols) as lines").distinct(), laid_out, "key", "anti"
+    )
 
+    lines = laid_out.select("start", F.posexplode("symbols").alias("offset", "symbol"))
+    suffixes = SuffixArray.build(lines.withColumn("position", F.expr("start + offset")))
     # A suffix is a later child of just one interval: that of the longest prefix it shares with an earlier suffix.
     later = suffixes.intervals().where("position > first")
-    return (
-        later.groupBy(F.expr("position - offset as start"), F.expr("offset + lcp as end"))
-        .agg(
-            F.min("offset").alias("first_line"),
-            F.max("lcp").alias("lines"),
-            F.min(F.col("right") - F.col("left") + 1).alias("occurrences"),
-        )
-        .join(laid_out.select("key", "start"), "start")
-        .select("key", "first_line", "lines", "occurrences")
+    maximal = later.groupBy(F.expr("position - offset as start"), F.expr("offset + lcp as end")).agg(
+        F.min("offset").alias("first_line"), F.max("lcp").alias("lines")
     )
+    return merge_join(maximal, laid_out, "start").select(*copies.columns).unionByName(copies)
 
 
 def delete_repeated_lines(

@@ -9,30 +9,62 @@ tables in the opposite direction (Apostolico, Iliopoulos, Landau, Schieber and V
 passes as the length of the longest repeat has bits.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import stack
+from tillhouse.operators.joins import merge_join
 from tillhouse.workspace import materialize
 
 _END = -1
 _HASH_CELL_BITS = 48
+_FEW_TIES = 50_000
+_BRANCH = ("first", "lcp", "name")
 # The interval of all suffixes, which share nothing.
 _ROOT = {"left": 0, "right": 2**62, "first": -1}
 
 
 @dataclass(frozen=True)
-class SuffixArray:
-    """The stored passes of a suffix sort.
+class Level:
+    """The ``suffixes`` that pass k has sorted, of which ``ties`` are still tied.
 
-    In ``levels[k]``, ``rank`` counts the suffixes that are smaller in their first 2**k symbols and ``size`` those
-    that are equal in them. A suffix is ``tied`` if it has that many symbols and shares them with another. The
-    next level holds just the tied suffixes, and the last has no tied ones.
+    ``rank`` counts the suffixes that are smaller in their first 2**k symbols, and ``size`` those that are equal in
+    them. A suffix is ``tied`` if it has that many symbols and shares them with another.
     """
 
-    levels: list[DataFrame]
+    suffixes: DataFrame
+    ties: int
+
+    @classmethod
+    def store(cls, ranked: DataFrame, tied: Column) -> "Level":
+        """Write a pass to the shared folder, counting its ties on the way."""
+        counted = Observation()
+        suffixes = ranked.select("position", "offset", "rank", "size", tied.alias("tied"))
+        stored = materialize(suffixes.observe(counted, F.count_if("tied").alias("ties")), "suffixes")
+        return cls(stored, counted.get["ties"])
+
+    @property
+    def has_few_ties(self) -> bool:
+        """Whether they fit one task. Long repeats are rare, so most passes are that small."""
+        return self.ties <= _FEW_TIES
+
+    def tied(self) -> DataFrame:
+        """The suffixes that the next pass sorts."""
+        return self.suffixes.where("tied")
+
+    def settled(self) -> DataFrame:
+        """The suffixes whose rank is final."""
+        return self.suffixes.where("not tied")
+
+
+@dataclass(frozen=True)
+class SuffixArray:
+    """The stored passes of a suffix sort. Each holds the ties of the one before, and the last has none."""
+
+    levels: list[Level]
 
     @classmethod
     def build(cls, symbols: DataFrame) -> "SuffixArray":
@@ -43,17 +75,17 @@ class SuffixArray:
         """
         unsorted = symbols.select("position", "offset", F.lit(0).alias("rank"), F.col("symbol").alias("next"))
         ranked = _sort_buckets(unsorted, F.shiftright("next.hash", _HASH_CELL_BITS), least_size=2)
-        levels = [_stored(ranked, tied=F.lit(True))]
-        cell = F.shiftright("next", levels[0].count().bit_length() // 2)
-        while True:
-            ranked = _sort_buckets(_with_next(levels), cell)
-            levels.append(_stored(ranked, tied=(F.col("size") > 1) & F.col("next_tied")))
-            if levels[-1].where("tied").isEmpty():
-                return cls(levels)
+        levels = [Level.store(ranked, tied=F.lit(True))]
+        cell = F.shiftright("next", levels[0].ties.bit_length() // 2)
+        while levels[-1].ties or len(levels) == 1:
+            paired = _with_next(levels)
+            ranked = _sort_few(paired) if levels[-1].has_few_ties else _sort_buckets(paired, cell)
+            levels.append(Level.store(ranked, tied=(F.col("size") > 1) & F.col("next_tied")))
+        return cls(levels)
 
     def ranks(self) -> DataFrame:
         """The array itself: ``position`` and ``rank`` of every suffix. Equal suffixes share their first rank."""
-        return stack(level.where("not tied") for level in self.levels).select("position", "rank")
+        return stack(level.settled() for level in self.levels).select("position", "rank")
 
     def intervals(self) -> DataFrame:
         """The LCP intervals, with a row for each of their children.
@@ -64,23 +96,30 @@ class SuffixArray:
         children = None
         for level in reversed(range(len(self.levels) - 1)):
             # These suffixes share fewer than 2**(level + 1) symbols with any other, so they had no part so far.
-            entering = self.levels[level + 1].where("not tied").selectExpr(
+            entering = self.levels[level + 1].settled().selectExpr(
                 "position", "offset", "rank as low", "rank + size - 1 as high", "0 as lcp"
             )
             root = entering.withColumns({name: F.lit(value).cast("bigint") for name, value in _ROOT.items()})
             children = root if children is None else children.unionByName(root)
-            children = materialize(_deepen(children, self.levels[level].where("tied"), 2**level), "intervals")
+            children = materialize(_deepen(children, self.levels[level], 2**level), "intervals")
         return children.where("lcp > 0").drop("low", "high")
 
 
-def _with_next(levels: list[DataFrame]) -> DataFrame:
+def _with_next(levels: list[Level]) -> DataFrame:
     """The tied suffixes, each with the rank of what follows the symbols compared so far."""
-    step = 2 ** (len(levels) - 1)
-    current = stack([*(level.where("not tied") for level in levels[1:-1]), levels[-1]])
-    following = current.where(F.col("offset") >= step).select(
-        (F.col("position") - step).alias("position"), F.col("rank").alias("next"), F.col("tied").alias("next_tied")
+    last, step = levels[-1], 2 ** (len(levels) - 1)
+    current = stack([*(level.settled() for level in levels[1:-1]), last.suffixes])
+    following = current.where(f"offset >= {step}").selectExpr(
+        f"position - {step} as position", "rank as next", "tied as next_tied"
     )
-    return levels[-1].where("tied").join(following, "position", "left").fillna({"next": _END, "next_tied": False})
+    return merge_join(last.tied(), following, "position", "left").fillna({"next": _END, "next_tied": False})
+
+
+def _sort_few(suffixes: DataFrame) -> DataFrame:
+    """``_sort_buckets`` for suffixes that fit one task."""
+    bucket = Window.partitionBy("rank").orderBy("next")
+    equal = F.count("*").over(bucket.rangeBetween(Window.currentRow, Window.currentRow))
+    return suffixes.repartition(1).withColumns({"rank": F.col("rank") + F.rank().over(bucket) - 1, "size": equal})
 
 
 def _sort_buckets(suffixes: DataFrame, cell: Column, least_size: int = 1) -> DataFrame:
@@ -98,33 +137,21 @@ def _sort_buckets(suffixes: DataFrame, cell: Column, least_size: int = 1) -> Dat
     cells = pairs.groupBy("rank", "cell").agg(F.sum("size").alias("size"))
     starts = cells.select("rank", "cell", before(Window.partitionBy("rank").orderBy("cell")).alias("start"))
     moved = F.col("start") + before(Window.partitionBy("rank", "cell").orderBy("next"))
-    moves = pairs.join(starts, ["rank", "cell"]).select("rank", "next", "size", moved.alias("move"))
-    return suffixes.drop("size").join(moves, ["rank", "next"]).withColumn("rank", F.col("rank") + F.col("move"))
-
+    moves = merge_join(pairs, starts, ["rank", "cell"]).select("rank", "next", "size", moved.alias("move"))
+    return merge_join(suffixes.drop("size"), moves, ["rank", "next"]).withColumn("rank", F.expr("rank + move"))
 
-def _stored(ranked: DataFrame, tied: Column) -> DataFrame:
-    return materialize(ranked.select("position", "offset", "rank", "size", tied.alias("tied")), "suffixes")
 
+def _deepen(children: DataFrame, level: Level, step: int) -> DataFrame:
+    """Gather the children of an interval that agree in their next ``step`` symbols into a new, nested interval.
 
-def _deepen(children: DataFrame, tied: DataFrame, step: int) -> DataFrame:
-    """Gather the children of an interval that agree in their next ``step`` symbols into a new, nested interval."""
-    names = tied.select(F.col("position").alias("beyond"), F.col("rank").alias("name"))
-    named = (
-        children.withColumn("beyond", F.col("position") + F.col("lcp"))
-        .join(names, "beyond", "left")
-        .withColumn("name", F.coalesce("name", _END - F.col("position")))
-    )
-    branch = F.struct("first", "lcp", "name").alias("branch")
-    bounds = F.struct(F.min("low").alias("left"), F.max("high").alias("right"), F.min("position").alias("first"))
-    nested = (
-        named.where("name >= 0")
-        .groupBy("first", "lcp", "name")
-        .agg(bounds.alias("nested"), F.count("*").alias("members"))
-        .where("members > 1")
-        .select(branch, "nested")
-    )
-    # Joining on the struct shuffles both sides anew, which is what lets Spark split a very large interval.
-    placed = named.withColumn("branch", branch).join(nested, "branch", "left")
+    There are fewer than twice as many children as the ``level`` has ties.
+    """
+    names = level.tied().selectExpr("position as beyond", "rank as name")
+    if level.has_few_ties:
+        children, names = children.coalesce(1), names.coalesce(1)
+    named = merge_join(children.selectExpr("*", "position + lcp as beyond"), names, "beyond", "left")
+    named = named.withColumn("name", F.expr(f"coalesce(name, {_END} - position)"))
+    placed = _with_nested_in_one_task(named) if level.has_few_ties else _with_nested(named)
 
     # If the old interval has other children, the earliest member also stays there and stands for the new one.
     stays = F.expr("position = nested.first and nested.right - nested.left < `right` - `left`")
@@ -137,3 +164,21 @@ def _deepen(children: DataFrame, tied: DataFrame, step: int) -> DataFrame:
         f"if(moves, lcp + {step}, lcp) as lcp",
         *[f"if(moves, nested.{bound}, `{bound}`) as `{bound}`" for bound in ("left", "right", "first")],
     )
+
+
+def _with_nested(named: DataFrame) -> DataFrame:
+    """Add the bounds of the ``nested`` interval to each child that shares its name with a sibling."""
+    nested = named.where("name >= 0").groupBy(*_BRANCH).agg(_nested_bounds(lambda total: total)).dropna()
+    # Joining on a struct shuffles both sides anew, which is what lets Spark split a very large interval.
+    branch = F.struct(*_BRANCH).alias("branch")
+    return merge_join(named.select("*", branch), nested.select(branch, "nested"), "branch", "left")
+
+
+def _with_nested_in_one_task(named: DataFrame) -> DataFrame:
+    return named.select("*", _nested_bounds(lambda total: total.over(Window.partitionBy(*_BRANCH))))
+
+
+def _nested_bounds(per_branch: Callable[[Column], Column]) -> Column:
+    bounds = {"left": F.min("low"), "right": F.max("high"), "first": F.min("position")}
+    nested = F.struct(*[per_branch(bound).alias(name) for name, bound in bounds.items()])
+    return F.when(per_branch(F.count("*")) > 1, nested).alias("nested")
