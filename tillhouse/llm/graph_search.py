@@ -84,9 +84,11 @@ def _ranked(graph: NeighbourGraph, states: DataFrame, count: int) -> DataFrame:
     best = F.explode(F.slice("nodes", 1, 2 * (count + 1))).alias("node")
     products = F.zip_with("query", "vector", lambda own, other: own.cast("double") * other.cast("double"))
     score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    # Stored, so that Spark is free to split the join below where very many queries have found the same node.
+    nodes = graph.vectors.join(collect_smallest(graph.rows, ["node"], "vec_id", count + 1, "ids"), "node")
     candidates = (
         states.select("query_id", F.col("vector").alias("query"), best)
-        .join(graph.vectors.join(collect_smallest(graph.rows, ["node"], "vec_id", count + 1, "ids"), "node"), "node")
+        .join(materialize(nodes, "nodes"), "node")
         .select("query_id", score.alias("score"), F.explode("ids").alias("vec_id"))
         .where("vec_id != query_id")
     )
