@@ -8,6 +8,7 @@ from tests.llm.support import stored_rows, table, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.graph_search import search_graph
 from tillhouse.llm.neighbour_graph import build_graph
+from tillhouse.llm.recall import measure_recall
 
 
 def embeddings(spark, vectors):
@@ -56,7 +57,10 @@ def test_recall_of_new_queries_among_clusters_of_unequal_length(spark, without_b
     vectors, asked = dict(enumerate(points[:3000].tolist())), dict(enumerate(points[3000:].tolist(), 3000))
     graph = build_graph(embeddings(spark, vectors.items()), degree=16)
     assert (graph.size, graph.rows.count()) == (2000, 3000)
-    assert recall(lists_of(search_graph(graph, as_queries(embeddings(spark, asked.items())))), vectors, asked) >= 0.9
+    asking = as_queries(embeddings(spark, asked.items()))
+    found = search_graph(graph, asking)
+    assert measure_recall(graph, asking, found) == pytest.approx(share := recall(lists_of(found), vectors, asked))
+    assert share >= 0.9
 
 
 def test_odd_rows_have_defined_results(spark):

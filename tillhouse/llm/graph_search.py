@@ -27,7 +27,7 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, bea
     neighbours and takes longer.
     """
     beam = max(beam, 2 * (count + 1))
-    states, done = _first_states(graph, queries), []
+    states, done = _first_states(graph, usable_queries(graph, queries)), []
     while True:
         done.append(states.where(F.size("next") == 0))
         states = states.where(F.size("next") > 0)
@@ -38,10 +38,14 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, bea
         states = materialize(_step(graph, states.withColumn("block", block_of("query_id", blocks)), beam), "beams")
 
 
-def _first_states(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Start every query at some fixed nodes, and at the node of its own vector if the graph has that."""
+def usable_queries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """The ``vector`` of each ``query_id`` that can be compared with the graph's; the greatest, if an id repeats."""
     usable = F.col("query_id").isNotNull() & is_usable(F.col("embedding")) & (F.size("embedding") == graph.dimensions)
-    asked = queries.where(usable).groupBy("query_id").agg(F.max("embedding").alias("vector"))
+    return queries.where(usable).groupBy("query_id").agg(F.max("embedding").alias("vector"))
+
+
+def _first_states(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
+    """Start every query at some fixed nodes, and at the node of its own vector if the graph has that."""
     entries = [row.node for row in graph.vectors.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)]
     empty_beam = F.array().cast("array<bigint>").alias("nodes"), F.array().cast("array<double>").alias("scores")
     first = F.array_distinct(F.array_compact(F.array_append(F.lit(entries).cast("array<bigint>"), F.col("node"))))
