@@ -75,7 +75,7 @@ class CompressionModel:
         _, threshold, weights = min(map(calibrated, _THRESHOLDS))
         return cls(_train_dictionaries(spelled, labels), window_words, threshold, weights)
 
-    def judge(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def score(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each UTF-8 text the probability of label 1, the windows that speak for it, and all its windows."""
         compressors = _compressors(self.dictionaries)
         savings = [_window_savings(codes, compressors, self.window_words) for codes in spell(texts)]

@@ -44,4 +44,4 @@ def score_toxicity(docs: DataFrame, model: CompressionModel) -> DataFrame:
     Nothing but the whole text decides the score. A null or empty text has no windows and gets the score of a text
     without any evidence. Rows that repeat or have no id are scored like all others.
     """
-    return map_texts(docs.select("doc_id", "text"), model.judge, "score double, toxic_windows bigint, windows bigint")
+    return map_texts(docs.select("doc_id", "text"), model.score, "score double, toxic_windows bigint, windows bigint")
