@@ -45,7 +45,7 @@ def compact_records(
     if not before.file_count:
         raise ValueError(f"there is no CSV file in {folder}")
     line_ends = _line_ends(spark, folder)
-    header, records_before = _survey(spark, folder, line_ends)
+    header, records_before = _header_and_count(spark, folder, line_ends)
     records = _read_records(spark, folder, line_ends, skip_headers=True).select("fields")
 
     def write(rows: DataFrame) -> None:
@@ -61,7 +61,7 @@ def compact_records(
     else:
         write(records.agg(F.lit(header).cast("array<string>").alias("fields")))
     after = correct_file_sizes(spark, path, size, deal_out)
-    _, records_after = _survey(spark, path, {"\n": F.lit(True)})
+    _, records_after = _header_and_count(spark, path, {"\n": F.lit(True)})
     done = RecordCompaction(before.file_count, records_before, after.file_count, records_after)
     log.info("compacted %s into %s: %s", folder, path, done)
     return done
@@ -98,7 +98,7 @@ def _read_records(spark: SparkSession, folder: str, line_ends: dict[str, Column]
     )
 
 
-def _survey(spark: SparkSession, folder: str, line_ends: dict[str, Column]) -> tuple[list[str | None], int]:
+def _header_and_count(spark: SparkSession, folder: str, line_ends: dict[str, Column]) -> tuple[list[str | None], int]:
     """Read every field, and give the header that all files share and the number of records below it."""
     records = _read_records(spark, folder, line_ends, skip_headers=False)
     rows = records.withColumn("place", F.monotonically_increasing_id())

@@ -44,6 +44,8 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     are measured: a few megabytes on disk can be gigabytes in memory.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if threshold < 0 or planned_bytes(rows) > _LARGEST_OVERESTIMATE * limit_bytes:
+    estimate = planned_bytes(rows)
+    if threshold < 0 or estimate > _LARGEST_OVERESTIMATE * limit_bytes:
         return False
-    return measured_bytes(rows) <= limit_bytes
+    # One task can measure a table that looks small, and saves the shuffle of the partial sums.
+    return measured_bytes(rows.coalesce(1) if estimate <= threshold else rows) <= limit_bytes
