@@ -1,8 +1,8 @@
 """Table sizes, and the check that stands before every broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from tillhouse.session import core_count
 from tillhouse.sources.files import MIB
@@ -28,13 +28,19 @@ def task_bytes(rows: DataFrame, most_bytes: int) -> int:
 
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of ``rows``, found by scanning them."""
-    width = F.lit(_WORD_BYTES * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
+    return rows.agg(F.sum(_row_bytes(rows, rows.schema))).first()[0] or 0
+
+
+def _row_bytes(row: DataFrame | Column, schema: StructType) -> Column:
+    width = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("bigint")
+    for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.zeroifnull(F.octet_length(rows[field.name]))
+            width += F.zeroifnull(F.octet_length(row[field.name]))
+        elif isinstance(field.dataType, StructType):
+            width += _row_bytes(row[field.name], field.dataType)
         elif not isinstance(field.dataType, AtomicType):
-            width += F.zeroifnull(F.octet_length(F.to_json(rows[field.name]))) * _WORD_BYTES
-    return rows.agg(F.sum(width)).first()[0] or 0
+            width += F.zeroifnull(F.octet_length(F.to_json(row[field.name]))) * _WORD_BYTES
+    return width
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
