@@ -46,7 +46,7 @@ def find_leaks(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows that hold no item of ``benchmark``, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, rule).select("key"))
+    return without(docs, find_leaks(docs, benchmark, rule))
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:

@@ -7,6 +7,9 @@ and share every decision; rows that share only the id, or have none, are decided
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.grouping import top_per_group
+from tillhouse.operators.joins import broadcast_if_small
+
 
 def key_of(docs: DataFrame) -> Column:
     """The ``key`` of each row of ``docs``. Unlike a plain null, a null id inside it matches itself in a join."""
@@ -14,8 +17,19 @@ def key_of(docs: DataFrame) -> Column:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not in ``rejected``, unchanged."""
-    return docs.join(rejected, key_of(docs) == rejected["key"], "left_anti")
+    """The rows of ``docs`` whose ``key`` is not in the stored table ``rejected``, unchanged.
+
+    The texts are shuffled only if there are too many such keys to broadcast.
+    """
+    keys = broadcast_if_small(rejected.select("key"))
+    return docs.join(keys, key_of(docs) == keys["key"], "left_anti")
+
+
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One unchanged row of ``docs`` for each ``key`` in the stored table ``chosen``."""
+    keys, key, place = broadcast_if_small(chosen.select("key")), unused_name(docs, "key"), unused_name(docs, "place")
+    rows = docs.join(keys, key_of(docs) == keys["key"], "left_semi").withColumn(key, key_of(docs))
+    return top_per_group(rows, [key], [key], 1, place).drop(key, place)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

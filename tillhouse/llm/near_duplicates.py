@@ -7,10 +7,9 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.batches import map_texts
 from tillhouse.llm.covering import DEFAULT_BUCKET_SIZE, spanning_links
-from tillhouse.llm.documents import key_of, unused_name
+from tillhouse.llm.documents import key_of, one_row_each, without
 from tillhouse.llm.simhash import majority_bits
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.grouping import top_per_group
 from tillhouse.operators.joins import lookup_join
 from tillhouse.workspace import materialize
 
@@ -69,7 +68,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The leader of each group with all its columns; one row of it, should it repeat."""
     groups = group_near_duplicates(docs, shingle_words, radius)
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    once = top_per_group(docs.withColumn(key, key_of(docs)), [key], [key], 1, place)
-    leaders = groups.where("key = leader").select(F.col("key").alias(key))
-    return once.join(leaders, key, "left_semi").drop(key, place)
+    verdicts = groups.groupBy("key", F.expr("key = leader as leads")).count()
+    taken_out = materialize(verdicts.where("not leads or count > 1"), "copies")
+    kept, repeated = without(docs, taken_out), taken_out.where("leads")
+    return kept if repeated.isEmpty() else kept.union(one_row_each(docs, repeated))

@@ -16,6 +16,7 @@ from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.packing import packing_manifest
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.tables import read
+from tillhouse.operators.filters import where_computed
 from tillhouse.workspace import materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -32,8 +33,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Cut out later copies of repeated runs of lines, and drop the documents of which that leaves no text."""
     was_cut = F.col("deleted_lines") > 0
     n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
-    cut = delete_repeated_lines(docs.select(*_COLUMNS))
-    return cut.where(~was_cut | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*_COLUMNS)
+    left = where_computed(delete_repeated_lines(docs.select(*_COLUMNS)), ~was_cut | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", n_chars).select(*_COLUMNS)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
