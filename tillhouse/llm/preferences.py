@@ -55,7 +55,7 @@ def format_preferences(
     )
     parts = (
         turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*_SIDES))
-        .groupBy("pair_id", F.expr(f"coalesce(turn, 0) div {turns_per_row:d} as part"))
+        .groupBy("pair_id", F.expr(f"coalesce(turn div {turns_per_row:d}, 0) as part"))
         .agg(*[F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))["said"].alias(side) for side in _SIDES])
     )
     # Only the numbers of a pair's parts meet to find the first that differs; the texts stay where they are.
