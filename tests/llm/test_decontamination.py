@@ -79,6 +79,26 @@ def test_altered_items_are_found_while_they_are_similar_enough():
     assert share_found(lambda item: item[:70] + words(40, "other")) == 0
 
 
+@pytest.mark.parametrize("sizes", [range(14, 26), range(26, 60), range(60, 200)], ids=["short", "medium", "long"])
+def test_items_altered_up_to_the_similarity_limit_are_found(sizes):
+    chance = random.Random(5)
+    items = [words(chance.choice(sizes), number) for number in range(300)]
+
+    def similarity(one, other):
+        first, second = (set(zip(*(own[place:] for place in range(5)))) for own in (one, other))
+        return len(first & second) / len(first | second)
+
+    def altered(item):
+        text = item
+        for place in chance.choices(range(len(item)), k=30):
+            further = [*text[:place], f"changed{place}", *text[place + 1 :]]
+            text = further if similarity(item, further) >= 0.8 else text
+        return " ".join([*words(9, "before"), *text, *words(9, "after")]).encode()
+
+    found = search_for([" ".join(item) for item in items]).find([altered(item) for item in items])
+    assert np.mean([[leak[0] for leak in leaks] == [number] for number, leaks in enumerate(found)]) >= 0.97
+
+
 def test_the_sample_corpus_agrees_with_a_plain_text_search(spark, medium_lake):
     items = [f" {' '.join(plain_words(row['text']))} " for row in stored_rows(medium_lake, "benchmark")]
     texts = {row["doc_id"]: f" {' '.join(plain_words(row['text']))} " for row in stored_rows(medium_lake, "documents")}

@@ -1,8 +1,8 @@
 """Searching texts for the items of a benchmark, by the SimHash of windows of the items' size.
 
 Item sizes are rounded down by at most a fifth to a few window widths, so the work does not grow with the number
-of different sizes. An item is listed by its first and its last window of that width. Every window of a text is
-fingerprinted, and where one is near a listed one, the whole item is compared with the text at that place.
+of different sizes. An item is listed by a few of its windows. Every window of a text is fingerprinted, and where
+one is near a listed one, the whole item is compared with the text at that place.
 """
 
 from collections import Counter, defaultdict
@@ -16,6 +16,9 @@ from tillhouse.llm.hamming import HammingIndex
 from tillhouse.llm.simhash import majority_bits, sliding_fingerprints
 from tillhouse.llm.words import Words
 
+# Fewer shingles than this are a common phrase rather than a sign of an item.
+_NARROWEST_HALF = 5
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -56,6 +59,16 @@ def window_width(shingles: int) -> int:
     return width
 
 
+def listed_windows(shingles: int) -> list[tuple[int, int]]:
+    """The width and offset of each window that stands for an item of so many shingles.
+
+    These are its first and last window of its own size, and of half that size. Changes that move the fingerprint
+    of the whole item beyond the radius seldom do so to both halves as well.
+    """
+    sizes = [shingles, shingles // 2] if shingles // 2 >= _NARROWEST_HALF else [shingles]
+    return sorted({(width, offset) for width in map(window_width, sizes) for offset in (0, shingles - width)})
+
+
 class LeakSearch:
     """Finds where texts hold one of ``items``."""
 
@@ -67,7 +80,7 @@ class LeakSearch:
         words = Words.of(texts)
         shingles, bounds = words.shingles(self._rule.shingle_words)
         best: list[dict[Item, tuple]] = [{} for _ in texts]
-        for text, item, start in self._candidates(shingles, bounds):
+        for text, item, start in set(self._candidates(shingles, bounds)):
             first, end = max(start, bounds[text]), min(start + len(item.shingles), bounds[text + 1])
             similarity = item.similarity(shingles[first:end])
             if similarity >= self._rule.similarity:
@@ -99,8 +112,8 @@ class LeakSearch:
         """For each width, the index of the items' windows, and the item and offset of each of those."""
         by_width = defaultdict(list)
         for item in self._items:
-            width = window_width(len(item.shingles))
-            by_width[width] += [(item, offset) for offset in {0, len(item.shingles) - width}]
+            for width, offset in listed_windows(len(item.shingles)):
+                by_width[width].append((item, offset))
         indexes = {}
         for width, listed in by_width.items():
             fingerprints = [majority_bits(item.shingles[offset : offset + width]) for item, offset in listed]
