@@ -8,7 +8,7 @@ from tests.llm.support import stored_rows, table, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.graph_search import search_graph
 from tillhouse.llm.neighbour_graph import build_graph
-from tillhouse.llm.recall import measure_recall
+from tillhouse.llm.recall import RecallError, measure_recall, search_to_recall
 
 
 def embeddings(spark, vectors):
@@ -63,17 +63,29 @@ def test_recall_of_new_queries_among_clusters_of_unequal_length(spark, without_b
     assert share >= 0.9
 
 
-def test_odd_rows_have_defined_results(spark):
+def test_a_search_that_finds_too_little_is_widened_or_refused(spark):
+    vectors = dict(enumerate(np.random.default_rng(7).normal(size=(1500, 48)).astype(np.float32).tolist()))
+    asked = {vec_id: vectors[vec_id] for vec_id in range(0, 1500, 50)}
+    graph = build_graph(embeddings(spark, vectors.items()), degree=8)
+    asking = as_queries(embeddings(spark, asked.items()))
+    with pytest.raises(RecallError, match="degree 8 and beam 45"):
+        search_to_recall(graph, asking, least_recall=0.9, beam=45, widest_beam=45)
+    assert recall(lists_of(search_to_recall(graph, asking, least_recall=0.9, beam=45)), vectors, asked) >= 0.9
+
+
+@pytest.mark.parametrize("search", [search_graph, search_to_recall])
+def test_odd_rows_have_defined_results(spark, search):
     usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [2.0**100, 0.0]}
     usable |= dict.fromkeys(range(5, 12), [1.0, 1.0])
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = embeddings(spark, [*usable.items(), (1, usable[1]), (None, [3.0, 3.0]), *enumerate(unusable, 20)])
-    found = lists_of(search_graph(build_graph(rows), as_queries(rows), count=5))
+    found = lists_of(search(build_graph(rows), as_queries(rows), count=5))
     assert found == {vec_id: brute_force(usable, vec_id, vector, 5) for vec_id, vector in usable.items()}
 
 
+@pytest.mark.parametrize("search", [search_graph, search_to_recall])
 @pytest.mark.parametrize("copies", [0, 2])
-def test_a_table_with_one_vector_or_none(spark, copies):
+def test_a_table_with_one_vector_or_none(spark, copies, search):
     rows = embeddings(spark, enumerate([[2.0]] * copies))
-    found = lists_of(search_graph(build_graph(rows), as_queries(rows)))
+    found = lists_of(search(build_graph(rows), as_queries(rows)))
     assert found == {vec_id: [(1 - vec_id, 4.0)] for vec_id in range(copies)}

@@ -16,10 +16,13 @@ from tillhouse.llm.neighbour_graph import NeighbourGraph, block_count, block_of,
 from tillhouse.operators.grouping import collect_smallest, stack, top_per_group
 from tillhouse.workspace import materialize
 
-_ENTRY_NODES = 32
+DEFAULT_BEAM = 80
 
+# A wider search also starts from more nodes, and so reaches parts of the graph that have no links to the rest.
+_ENTRIES_PER_BEAM_PLACE = 0.4
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, beam: int = 80) -> DataFrame:
+
+def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, beam: int = DEFAULT_BEAM) -> DataFrame:
     """The ``count`` rows found nearest to each ``query_id`` and ``embedding``: ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact inner product in double precision, and ties go to the smaller id. The row whose id is
@@ -27,14 +30,14 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, bea
     neighbours and takes longer.
     """
     beam = max(beam, 2 * (count + 1))
-    states, done = _first_states(graph, usable_queries(graph, queries)), []
+    states, done = _first_states(graph, usable_queries(graph, queries), beam), []
     while True:
         done.append(states.where(F.size("next") == 0))
         states = states.where(F.size("next") > 0)
-        visits = states.agg(F.sum(F.size("next"))).first()[0]
-        if not visits:
+        requests = states.agg(F.sum(F.size("next") * 2 * graph.degree + F.size("nodes"))).first()[0]
+        if not requests:
             return _ranked(graph, stack(done), count)
-        blocks = block_count(graph.vectors, graph.size, visits * 2 * graph.degree, graph.dimensions)
+        blocks = block_count(graph.vectors, graph.size, requests, graph.dimensions)
         states = materialize(_step(graph, states.withColumn("block", block_of("query_id", blocks)), beam), "beams")
 
 
@@ -44,9 +47,10 @@ def usable_queries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     return queries.where(usable).groupBy("query_id").agg(F.max("embedding").alias("vector"))
 
 
-def _first_states(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
+def _first_states(graph: NeighbourGraph, asked: DataFrame, beam: int) -> DataFrame:
     """Start every query at some fixed nodes, and at the node of its own vector if the graph has that."""
-    entries = [row.node for row in graph.vectors.select("node").orderBy(F.xxhash64("node")).take(_ENTRY_NODES)]
+    shuffled = graph.vectors.select("node").orderBy(F.xxhash64("node"))
+    entries = [row.node for row in shuffled.take(round(beam * _ENTRIES_PER_BEAM_PLACE))]
     empty_beam = F.array().cast("array<bigint>").alias("nodes"), F.array().cast("array<double>").alias("scores")
     first = F.array_distinct(F.array_compact(F.array_append(F.lit(entries).cast("array<bigint>"), F.col("node"))))
     states = asked.join(graph.vectors, "vector", "left").select("query_id", "vector", *empty_beam, first.alias("next"))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.decontamination import find_leaks
 from tillhouse.llm.documents import key_of
 from tillhouse.llm.extraction import extract_main_text
-from tillhouse.llm.graph_search import search_graph
 from tillhouse.llm.labels import is_held_out
 from tillhouse.llm.line_dedup import delete_repeated_lines
 from tillhouse.llm.near_duplicates import group_near_duplicates
 from tillhouse.llm.neighbour_graph import build_graph
 from tillhouse.llm.packing import packing_manifest
 from tillhouse.llm.quality import describe, score_quality, train_quality
+from tillhouse.llm.recall import search_to_recall
 from tillhouse.llm.tables import on_all_cores, read
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity
 
@@ -66,7 +66,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 20
     """Index all embeddings, and find the 20 nearest for each one whose id is a multiple of ``query_every``."""
     embeddings = read(spark, data_dir, "embeddings")
     asking = embeddings.where(F.col("vec_id") % query_every == 0).withColumnRenamed("vec_id", "query_id")
-    return search_graph(build_graph(embeddings), asking)
+    return search_to_recall(build_graph(embeddings), asking)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

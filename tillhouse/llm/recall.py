@@ -1,5 +1,9 @@
-"""How many of the true neighbours a search has found, to choose its ``degree`` and ``beam`` by."""
+"""Measuring how many of the true neighbours a graph search finds, and widening it until that is enough.
 
+The recall of a fixed beam falls as a table grows, the faster the less structure its vectors have.
+"""
+
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,9 +12,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import as_matrix
-from tillhouse.llm.graph_search import usable_queries
+from tillhouse.llm.graph_search import DEFAULT_BEAM, search_graph, usable_queries
 from tillhouse.llm.neighbour_graph import NeighbourGraph
 from tillhouse.operators.grouping import top_per_group
+from tillhouse.workspace import materialize
+
+log = logging.getLogger(__name__)
+
+
+class RecallError(ValueError):
+    """Even the widest search that was allowed finds too few of the true neighbours."""
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    count: int = 20,
+    least_recall: float = 0.92,
+    beam: int = DEFAULT_BEAM,
+    widest_beam: int = 64 * DEFAULT_BEAM,
+    sample_queries: int = 200,
+) -> DataFrame:
+    """``search_graph``, repeated with twice the ``beam`` until ``measure_recall`` gives ``least_recall``.
+
+    All rows come from the last search; the narrower ones together cost about as much again. A graph that needs more
+    than ``widest_beam`` raises ``RecallError``, and should be built with a greater degree.
+    """
+    while True:
+        found = materialize(search_graph(graph, queries, count, beam), "neighbours")
+        recall = measure_recall(graph, queries, found, count, sample_queries)
+        log.info("a beam of %d has a recall of %s", beam, recall)
+        if recall is None or recall >= least_recall:
+            return found
+        if 2 * beam > widest_beam:
+            raise RecallError(f"recall is {recall:.3f} at degree {graph.degree} and beam {beam}, not {least_recall}")
+        beam *= 2
 
 
 def measure_recall(
