@@ -5,6 +5,7 @@ the benchmark. All but packing return the columns of the documents table, and le
 rows and empty tables are treated as the operator of each stage describes.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tillhouse.llm.tables import read
 from tillhouse.operators.filters import where_computed
 from tillhouse.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -57,4 +60,6 @@ def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, S
     docs = read(spark, data_dir, "documents")
     for name, stage in stages:
         docs = materialize(stage(spark, docs, data_dir), name)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d rows after the stage %s", docs.count(), name)
     return docs
