@@ -34,6 +34,14 @@ def test_a_new_process_generates_a_lake_and_leaves_an_event_log_to_profile(run,
     assert "|25|" in run("stages", events)
 
 
+@pytest.mark.parametrize("partition_by", [[], ["shop"]])
+def test_the_small_files_of_a_table_are_merged(spark, run, tmp_path, partition_by):
+    rows = spark.range(30, numPartitions=3).selectExpr("id", "'north' as shop")
+    rows.write.parquet(str(tmp_path / "table"), partitionBy=partition_by)
+    printed = run("merge", tmp_path / "table", tmp_path / "merged")
+    assert "|3|" in printed and "|1|30|" in printed
+
+
 def test_from_small_files_to_the_report(run, tmp_path):
     orders = tmp_path / "raw" / "orders_csv"
     skew = ["--hot-products", 1, "--hot-product-share", 1]

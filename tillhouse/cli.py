@@ -13,6 +13,7 @@ from tillhouse.generator.raw_zone import build_raw_zone
 from tillhouse.generator.tables import DEFAULT_SKEW, Sizes, Skew
 from tillhouse.landing.load import load_orders
 from tillhouse.landing.records import compact_records
+from tillhouse.layout.compaction import Compaction
 from tillhouse.layout.listings import audit_folders
 from tillhouse.plans.explain import find_symptoms
 from tillhouse.plans.stages import event_log_settings, profile_stages, read_tasks
@@ -64,6 +65,13 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return from_rows(spark, counts.items(), "measure string, count bigint")
 
 
+def merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files in each directory of a Parquet table into OUTPUT, leaving the table as it is."""
+    compaction = Compaction.of_any_table(spark, options.folder, options.output)
+    compaction.run(FileSize(options.target_mib * MIB))
+    return compaction.report()
+
+
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show the file sizes in and below a folder, the subfolder with most small files first."""
     return audit_folders(list_with_empty_files(spark, options.folder)).orderBy("small_files", ascending=False)
@@ -113,9 +121,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(compare, "base_path").add_argument("--repeats", type=int, default=DEFAULT_REPEATS, help="timed turns")
     command(peek, "path").add_argument("--infer", action="store_true", help="guess the column types")
     command(load, "folder", "output").add_argument("--strict", action="store_true", help="fail on a bad line")
-    command(compact, "folder", "output").add_argument(
-        "--target-mib", type=int, default=DEFAULT_FILE_SIZE.target_bytes // MIB
-    )
+    for rewrite in (compact, merge):
+        command(rewrite, "folder", "output").add_argument(
+            "--target-mib", type=int, default=DEFAULT_FILE_SIZE.target_bytes // MIB
+        )
     command(audit, "folder")
     command(stages, "folder")
     runner = command(query, "name", "data_dir")

@@ -81,7 +81,7 @@ def write_partitioned(
     """
     settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes(rows, size.target_bytes)}
     with scoped_settings(rows.sparkSession, settings):
-        return _write_capped(rows.hint("rebalance", *columns), path, columns, size)
+        return write_capped(rows.hint("rebalance", *columns), path, columns, size)
 
 
 def write_finely_partitioned(
@@ -101,10 +101,10 @@ def write_finely_partitioned(
         "fs.file.impl.disable.cache": "true",
     }
     with scoped_settings(spark, settings):
-        return _write_capped(rows.repartition(tasks, *columns), path, columns, size)
+        return write_capped(rows.repartition(tasks, *columns), path, columns, size)
 
 
-def _write_capped(rows: DataFrame, path: str, columns: Sequence[str], size: FileSize) -> DataFrame:
+def write_capped(rows: DataFrame, path: str, columns: Sequence[str], size: FileSize) -> DataFrame:
     """Write partitioned and, while a file comes out oversized, again with fewer rows per file."""
     written = write_parquet(rows, path, partition_by=columns)
     if folder_bytes(rows.sparkSession, path) <= size.max_bytes:

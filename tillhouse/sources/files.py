@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIB = 1024 * 1024
@@ -38,9 +38,17 @@ def list_with_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     names = _as_texts(spark, files._jdf.inputFiles())
     indexed = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
     scanned = files.select("_metadata.file_path", F.col("length").alias("size_bytes"))
-    spelling = F.replace("file_path", F.lit(":///"), F.lit(":/")).alias("file_path")
     both = indexed.unionByName(scanned, allowMissingColumns=True)
-    return both.groupBy(spelling).agg(F.zeroifnull(F.max("size_bytes")).alias("size_bytes"))
+    return both.groupBy(_as_listed("file_path")).agg(F.zeroifnull(F.max("size_bytes")).alias("size_bytes"))
+
+
+def scanned_file() -> Column:
+    """The file that a row of a scan comes from, spelled as in ``list_with_empty_files``."""
+    return _as_listed("_metadata.file_path")
+
+
+def _as_listed(url: str) -> Column:
+    return F.replace(url, F.lit(":///"), F.lit(":/")).alias("file_path")
 
 
 def _as_binary_files(spark: SparkSession, folder: str) -> DataFrame:
