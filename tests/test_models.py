@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.results import assert_same_rows, column_of, sql_rows
@@ -80,6 +81,13 @@ class TestReturnModel:
         assert_same_rows(result.drop("return_probability"), sql_rows(data_dir, later))
         assert all(0 <= chance <= 1 for chance in column_of(result, "return_probability"))
 
+    def test_it_scores_in_a_session_that_has_observed_metrics(self, spark):
+        spark.range(1).observe(Observation(), F.count("*")).collect()
+        orders, products = table(spark, "orders_raw", [order(1)]), table(spark, "products_raw", [product(1)])
+        model = returns.fit_return_model(returns.settled_orders(orders), products)
+        [scored] = returns.score_orders(model, orders, products).collect()
+        assert 0 < scored.return_probability < 0.5
+
     def test_the_outcomes_of_scored_orders_are_not_learnt(self, spark, tmp_path):
         past = [order(number) for number in range(50)]
         later = [order(number, order_date=date(2025, 1, 1), status="RETURNED") for number in range(50, 500)]

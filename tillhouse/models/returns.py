@@ -14,7 +14,7 @@ from tillhouse.functions.parsing import is_finite
 from tillhouse.operators.grouping import drop_copies
 from tillhouse.operators.joins import star_join
 from tillhouse.sinks.replace import require_replaceable
-from tillhouse.workspace import materialize
+from tillhouse.workspace import fresh_folder, materialize
 
 SCORING_START = date(2025, 1, 1)
 
@@ -59,7 +59,11 @@ def fit_return_model(settled: DataFrame, products: DataFrame) -> PipelineModel:
         LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, family="binomial", tol=1e-4),
     ]
     training = materialize(examples.unionByName(prior, allowMissingColumns=True), "examples")
-    return Pipeline(stages=stages).fit(training)
+    # A fresh model holds the session in its training summary, and a session that has ever observed metrics cannot
+    # be sent to the executors. Storing the model leaves that summary behind.
+    folder = fresh_folder(settled.sparkSession, "fitted_model")
+    Pipeline(stages=stages).fit(training).save(folder)
+    return load_return_model(folder)
 
 
 def save_return_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
