@@ -4,6 +4,8 @@ Documents are taken in the order of their ids, null ids last. Lines are what lin
 by 96 bits of hash without the white space at their ends. The first occurrence of a line is never deleted.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,58 @@ from tillhouse.workspace import materialize
 
 DEFAULT_MIN_LINES = 2
 DEFAULT_MIN_CHARS = 100
+DEFAULT_MIN_OCCURRENCES = 10
+
+
+@dataclass(frozen=True)
+class _LineIndex:
+    """The hashed lines of all documents, those of the ``originals`` that copy no other, and their ``suffixes``."""
+
+    sequences: DataFrame
+    originals: DataFrame
+    suffixes: SuffixArray
+
+    @classmethod
+    def build(cls, docs: DataFrame) -> "_LineIndex":
+        symbols = F.transform(F.transform(F.split("text", "\n"), _trimmed), _symbol).alias("symbols")
+        sequences = materialize(docs.where(F.col("text").isNotNull()).select(key_of(docs), symbols), "sequences")
+
+        # A later copy of a whole document is a single run and adds nothing to the search, so only the first takes part.
+        in_order, room = [F.col("key.doc_id").asc_nulls_last(), "key.digest"], F.size("symbols") + 1
+        firsts = top_per_group(sequences, ["symbols"], in_order, 1, "place")
+        numbered = with_running_totals(firsts, in_order, {"room": room})
+        start = (F.col("running_room") - room).alias("start")
+        originals = materialize(numbered.select("key", "symbols", start), "lines")
+
+        lines = originals.select("start", F.posexplode("symbols").alias("offset", "symbol"))
+        return cls(sequences, originals, SuffixArray.build(lines.withColumn("position", F.expr("start + offset"))))
+
+    def runs(self) -> DataFrame:
+        """The rows of ``repeated_runs``, and whether each is the copy of a ``whole`` document."""
+        documents = self.sequences.selectExpr("key", "0 as first_line", "size(symbols) as lines", "true as whole")
+        copies = merge_join(documents.distinct(), self.originals, "key", "anti")
+        # A suffix is a later child of just one interval: that of the longest prefix it shares with an earlier suffix.
+        later = self.suffixes.intervals().where("position > first")
+        maximal = later.groupBy(F.expr("position - offset as start"), F.expr("offset + lcp as end")).agg(
+            F.min("offset").alias("first_line"), F.max("lcp").alias("lines"), F.lit(False).alias("whole")
+        )
+        return merge_join(maximal, self.originals, "start").select(*copies.columns).unionByName(copies)
+
+    def counted_lines(self) -> DataFrame:
+        """Each later copy of a line in the originals as a run of its own, with its ``occurrences`` in all documents.
+
+        A maximal run cannot tell that count, as it may join a frequent line to a blank one that seldom follows it.
+        """
+        content = _symbol(F.col("symbols")).alias("content")
+        editions = self.sequences.groupBy(content).agg(F.count_distinct("key").alias("documents"))
+        owners = merge_join(self.originals.select("key", "start", content), editions, "content").drop("content")
+        repeated = self.suffixes.levels[0].suffixes.selectExpr("rank", "offset", "position - offset as start")
+        lines = materialize(merge_join(repeated, owners, "start"), "repeats")
+        position = F.col("start") + F.col("offset")
+        counts = lines.groupBy("rank").agg(F.sum("documents").alias("occurrences"), F.min(position).alias("first"))
+        # Stored counts are shuffled anew for the join, which is what lets Spark split a very frequent line.
+        later = merge_join(lines, materialize(counts, "counts"), "rank").where(position > F.col("first"))
+        return later.selectExpr("key", "offset as first_line", "1 as lines", "occurrences")
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -24,50 +78,38 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     A row has the ``key`` of the document, the ``first_line`` of the run (from 0) and its number of ``lines``. Runs
     may overlap, but none contains another.
     """
-
-    def symbol(line: Column) -> Column:
-        return F.struct(F.xxhash64(line).alias("hash"), F.hash(line).alias("check"))
-
-    symbols = F.transform(F.transform(F.split("text", "\n"), _trimmed), symbol).alias("symbols")
-    sequences = materialize(docs.where(F.col("text").isNotNull()).select(key_of(docs), symbols), "sequences")
-
-    # A later copy of a whole document is a single run and adds nothing to the search, so only the first takes part.
-    in_order, room = [F.col("key.doc_id").asc_nulls_last(), "key.digest"], F.size("symbols") + 1
-    originals = top_per_group(sequences, ["symbols"], in_order, 1, "place")
-    numbered = with_running_totals(originals, in_order, {"room": room})
-    laid_out = materialize(numbered.select("key", "symbols", (F.col("running_room") - room).alias("start")), "lines")
-    copies = merge_join(
-        sequences.selectExpr("key", "0 as first_line", "size(symbols) as lines").distinct(), laid_out, "key", "anti"
-    )
-
-    lines = laid_out.select("start", F.posexplode("symbols").alias("offset", "symbol"))
-    suffixes = SuffixArray.build(lines.withColumn("position", F.expr("start + offset")))
-    # A suffix is a later child of just one interval: that of the longest prefix it shares with an earlier suffix.
-    later = suffixes.intervals().where("position > first")
-    maximal = later.groupBy(F.expr("position - offset as start"), F.expr("offset + lcp as end")).agg(
-        F.min("offset").alias("first_line"), F.max("lcp").alias("lines")
-    )
-    return merge_join(maximal, laid_out, "start").select(*copies.columns).unionByName(copies)
+    return _LineIndex.build(docs).runs().drop("whole")
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_lines: int = DEFAULT_MIN_LINES, min_chars: int = DEFAULT_MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = DEFAULT_MIN_LINES,
+    min_chars: int = DEFAULT_MIN_CHARS,
+    min_occurrences: int = DEFAULT_MIN_OCCURRENCES,
 ) -> DataFrame:
     """Every row with the later copies of repeated runs cut out of its ``text``, and the count of ``deleted_lines``.
 
-    A run goes if it has ``min_lines`` lines that are not blank, or ``min_chars`` characters: a short line on its
-    own repeats by chance. A later copy of a whole document is left empty. A null text stays null, and rows with
-    the same id and text are one document with one result. Other columns pass through unchanged, but for one that
-    is itself named ``deleted_lines``.
+    A run goes if it has ``min_lines`` lines that are not blank, or ``min_chars`` characters. A shorter line may
+    repeat by chance, so its count in the corpus decides: unless blank, it goes if it occurs ``min_occurrences``
+    times, or if its later copies have ``min_chars`` characters together. A later copy of a whole document is left
+    empty, however short it is.
+
+    A null text stays null, and rows with the same id and text are one document with one result. Other columns pass
+    through unchanged, but for one that is itself named ``deleted_lines``.
     """
-    run = F.struct((F.col("first_line") + 1).alias("first"), "lines")
-    found = materialize(repeated_runs(docs).groupBy("key").agg(F.collect_list(run).alias("runs")), "runs")
+    index = _LineIndex.build(docs)
+    runs = index.runs().withColumn("occurrences", F.lit(0))
+    runs = runs.unionByName(index.counted_lines().withColumn("whole", F.lit(False)))
+    run = F.struct((F.col("first_line") + 1).alias("first"), "lines", "whole", "occurrences")
+    found = materialize(runs.groupBy("key").agg(F.collect_list(run).alias("runs")), "runs")
     lines, deleted = unused_name(docs, "lines"), unused_name(docs, "deleted")
 
-    def is_long(run: Column) -> Column:
+    def goes(run: Column) -> Column:
         sizes = F.transform(F.slice(lines, run["first"], run["lines"]), lambda line: F.length(_trimmed(line)))
         characters = F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
-        return (F.size(F.array_remove(sizes, 0)) >= min_lines) | (characters >= min_chars)
+        is_long = (F.size(F.array_remove(sizes, 0)) >= min_lines) | (characters >= min_chars)
+        is_frequent = (run["occurrences"] >= min_occurrences) | ((run["occurrences"] - 1) * characters >= min_chars)
+        return run["whole"] | is_long | (is_frequent & (characters > 0))
 
     def line_numbers(run: Column) -> Column:
         return F.sequence(run["first"], run["first"] + run["lines"] - 1)
@@ -76,7 +118,7 @@ def delete_repeated_lines(
         docs.join(found, key_of(docs) == found["key"], "left")
         .select(docs["*"], F.coalesce(found["runs"], F.array()).alias(deleted))
         .withColumn(lines, F.split("text", "\n"))
-        .withColumn(deleted, F.array_distinct(F.flatten(F.transform(F.filter(deleted, is_long), line_numbers))))
+        .withColumn(deleted, F.array_distinct(F.flatten(F.transform(F.filter(deleted, goes), line_numbers))))
     )
     kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), deleted)
     rest = F.array_join(F.transform(kept, lambda number: F.element_at(lines, number)), "\n")
@@ -84,5 +126,9 @@ def delete_repeated_lines(
     return marked.withColumns({"text": text, "deleted_lines": F.size(deleted)}).drop(lines, deleted)
 
 
+def _symbol(value: Column) -> Column:
+    return F.struct(F.xxhash64(value).alias("hash"), F.hash(value).alias("check"))
+
+
 def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r"))
