@@ -74,6 +74,27 @@ def test_each_page_loses_the_template_of_its_nearest_urls(spark, many_partitions
     assert in_any_order(extracted(spark, rows)) == in_any_order(expected)
 
 
+def test_copies_at_adjacent_urls_all_lose_their_template(spark, many_partitions, without_broadcasts):
+    copy = unmarked_page("shop", "copied")
+    cases = [
+        ("a.example/blog/1", unmarked_page("blog", "first post"), "first post"),
+        ("a.example/blog/2", unmarked_page("blog", "second post"), "second post"),
+        *[(f"a.example/shop/a?utm={number}", f"{copy}<aside>{number % 3}</aside>", "copied") for number in range(40)],
+        ("a.example/shop/a?utm=20", unmarked_page("shop", "same url"), "same url"),
+        *[(f"a.example/shop/b?utm={number}", unmarked_page("shop", "other"), "other") for number in range(5)],
+        *[(f"b.example/{number}", "<div>nothing but copies</div>", "nothing but copies") for number in range(4)],
+    ]
+    found = extracted(spark, [(number, url, page) for number, (url, page, _) in enumerate(cases)])
+    assert sorted(map(tuple, found)) == [(number, url, text) for number, (url, _, text) in enumerate(cases)]
+
+
+def test_the_search_passes_different_pages_that_all_hold_the_content(spark):
+    pages = [unmarked_page("a", "article", f"addition {number}") for number in range(14)]
+    pages[1], pages[-1] = unmarked_page("a", "article"), unmarked_page("a", "other")
+    found = extracted(spark, [(number, f"a.example/{number:02}", page) for number, page in enumerate(pages)])
+    assert {row.page_id: row.text for row in found}[1] == "article"
+
+
 def test_the_sample_pages_give_their_articles(spark, medium_lake):
     def article(page):
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", page)[0])).split())

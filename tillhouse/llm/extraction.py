@@ -3,6 +3,9 @@
 Pages of one site share a template, and the more of their paths agrees, the more of it they share. Sorting the
 paths of a host puts every page next to its nearest. Only hashes of lines take part in that sort, which is cut
 into ranges of even size, so a host with most of the pages is spread over as many tasks as it needs.
+
+A copy of a page tells nothing about the template, so the search goes on past it to the next page that is none.
+Adjacent addresses with the same content form a run, which is passed in one step and searches once for all its pages.
 """
 
 import zlib
@@ -15,10 +18,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import map_texts
 from tillhouse.llm.html_lines import text_lines
 from tillhouse.llm.main_text import content_places, main_text, shared_lines
+from tillhouse.operators.grouping import stack
+from tillhouse.operators.joins import merge_join
+from tillhouse.operators.running import with_running_totals
 from tillhouse.workspace import materialize
 
 # The groups are the host, and the path with its query.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)/?([^#]*)"
+_REACH_GROWTH = 8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -26,6 +33,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A null or empty ``html`` gives an empty text. A page without a host, or whose host has no other path, has no
     neighbour and is read by its markup alone. Rows that repeat, or share a URL, are not each other's neighbours.
+    Nor is a page that holds all the content of another its neighbour, however many such copies lie side by side.
     """
     keyed = pages.select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page"))
     shared = materialize(_shared_with_neighbours(_outlines(keyed)), "shared")
@@ -44,7 +52,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """For each page with a host its ``address``, the hashes of its ``lines`` and the places of its ``content``."""
+    """For each page with a host its ``address``, the hashes of its ``lines`` and the places of its ``content``.
+
+    Its ``wording`` lists the hashes at those places.
+    """
 
     def outline(documents: list[bytes]) -> list[list]:
         parsed = [text_lines(document.decode()) for document in documents]
@@ -54,7 +65,8 @@ def _outlines(pages: DataFrame) -> DataFrame:
     host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.split(F.regexp_extract("url", _URL, 2), "/")
     located = pages.where(host != "").select("page", F.concat(F.array(host), path).alias("address"), "html")
     outlined = map_texts(located, outline, "lines array<int>, content array<int>", column="html")
-    return materialize(outlined.where(F.size("lines") > 0), "outlines")
+    wording = F.transform("content", lambda place: F.get("lines", place))
+    return materialize(outlined.where(F.size("lines") > 0).withColumn("wording", wording), "outlines")
 
 
 def _shared_with_neighbours(outlines: DataFrame) -> DataFrame:
@@ -68,30 +80,99 @@ def _shared_with_neighbours(outlines: DataFrame) -> DataFrame:
             )
             yield batch.select(["page"]).append_column("shared", pa.array(places, pa.list_(pa.int32())))
 
-    paired = outlines.join(_neighbours(outlines), "address").drop("address")
+    def with_nearness(other: Column) -> Column:
+        agreeing = F.zip_with("address", other["address"], lambda own, theirs: own.eqNullSafe(theirs))
+        nearness = F.array_position(F.array_append(agreeing, False), False) - 1
+        return F.struct(nearness.alias("nearness"), other["lines"].alias("lines"))
+
+    neighbours = F.transform("around", with_nearness).alias("neighbours")
+    paired = _with_neighbours(outlines).select("page", "lines", "content", neighbours)
     return paired.mapInArrow(compare, "page bigint, shared array<int>").where(F.size("shared") > 0).distinct()
 
 
-def _neighbours(outlines: DataFrame) -> DataFrame:
-    """For each ``address``, the ``nearness`` and ``lines`` of those before and after it on the same host."""
-    one_each = outlines.groupBy("address").agg(F.max("lines").alias("lines"))
+def _with_neighbours(outlines: DataFrame) -> DataFrame:
+    """The outlines that have content, and ``around`` each the next page on either side that is no copy of it."""
+    adjacent = materialize(_adjacent(outlines), "adjacent")
+    paired = merge_join(outlines.where(F.size("content") > 0), adjacent, "address")
+    beside_copy = F.exists("around", _is_copy)
+    blocked = materialize(paired.where(beside_copy), "blocked")
+    if blocked.isEmpty():
+        return paired
+
+    opening = adjacent.selectExpr("address", "int(not exists(around, one -> one.side < 0 and one.alike)) as opens")
+    numbered = with_running_totals(opening, ["address"], {"opens": F.col("opens")})
+    runs = materialize(numbered.selectExpr("address", "address[0] as host", "running_opens as run"), "runs")
+
+    def sides(rows: DataFrame) -> DataFrame:
+        """A ``step`` is the number of a run, signed so that it grows towards the ``side``."""
+        each = rows.withColumn("other", F.explode("around"))
+        return each.withColumns({"side": F.col("other.side"), "step": F.expr("other.side * run")})
+
+    exits = sides(merge_join(adjacent, runs, "address")).where("not other.alike")
+    placed = merge_join(blocked, runs, "address")
+    further = _beyond_copies(
+        sides(placed).where(_is_copy(F.col("other"))).select("run", "wording", "host", "side", "step").distinct(),
+        materialize(exits.select("host", "side", "step", "other"), "exits"),
+    )
+    around = F.concat(F.filter("around", lambda other: ~_is_copy(other)), F.coalesce("further", F.array()))
+    freed = merge_join(placed, further, ["run", "wording"], "left").withColumn("around", around)
+    return paired.where(~beside_copy).unionByName(materialize(freed.select(*paired.columns), "freed"))
+
+
+def _adjacent(outlines: DataFrame) -> DataFrame:
+    """For each ``address``, those ``around`` it on the same host: ``side`` -1 is before it and 1 after.
+
+    They come with their ``address`` and ``lines``, and are ``alike`` if they have the same content as it has.
+    """
+    chosen = F.max(F.struct("lines", F.xxhash64("wording").alias("digest"))).alias("chosen")
+    one_each = outlines.groupBy("address").agg(chosen).select("address", "chosen.*")
     # Range boundaries come from a sample, so the blocks are stored before they are read twice.
     blocks = materialize(one_each.repartitionByRange("address").withColumn("block", F.spark_partition_id()), "paths")
-    page = F.struct("address", "lines")
+    page = F.struct("address", "lines", "digest")
     ends = blocks.groupBy("block").agg(F.min(page).alias("first"), F.max(page).alias("last"))
     lent = ends.selectExpr("stack(2, block - 1, first, block + 1, last) as (block, page)", "true as lent")
     padded = blocks.select("block", page.alias("page"), F.lit(False).alias("lent")).unionByName(lent)
 
-    def with_nearness(other: Column) -> Column:
-        agreeing = F.zip_with("address", other["address"], lambda own, theirs: own.eqNullSafe(theirs))
-        nearness = F.array_position(F.array_append(agreeing, False), False) - 1
-        return F.struct(nearness.alias("nearness"), other["lines"].alias("lines"))
+    def described(name: str, side: int) -> Column:
+        alike = F.col(f"{name}.digest") == F.col("page.digest")
+        return F.struct(F.lit(side).alias("side"), f"{name}.address", f"{name}.lines", alike.alias("alike"))
 
     in_order = Window.partitionBy("block").orderBy("page.address")
-    around = F.array_compact(F.array(F.lag("page").over(in_order), F.lead("page").over(in_order)))
-    on_the_host = F.filter(F.transform("around", with_nearness), lambda other: other["nearness"] > 0)
+    around = F.array(described("before", -1), described("after", 1))
+    on_the_host = F.filter(around, lambda other: other["address"][0] == F.col("page.address")[0])
     return (
-        padded.select("page.address", around.alias("around"), "lent")
+        padded.withColumns({"before": F.lag("page").over(in_order), "after": F.lead("page").over(in_order)})
         .where("not lent")
-        .select("address", on_the_host.alias("neighbours"))
+        .select("page.address", on_the_host.alias("around"))
     )
+
+
+def _beyond_copies(pending: DataFrame, exits: DataFrame) -> DataFrame:
+    """For each ``run`` and ``wording``, the first page on each pending side that is no copy, listed in ``further``.
+
+    ``exits`` has the ``other`` page beyond either end of each run. Every pass reaches further, up to the end of the
+    host. It stops at a multiple of its reach, so that searches for the same wording meet and go on as one.
+    """
+    search, found, reach = ["wording", "host", "side", "first"], [], 1
+    while not found or not pending.isEmpty():
+        last = F.expr(f"step - pmod(step, {reach}) + {reach - 1}")
+        pending = pending.withColumn("last", last).withColumnRenamed("step", "first")
+        steps = pending.select(*search, "last").distinct().withColumn("step", F.explode(F.sequence("first", "last")))
+        nearest = F.min(F.when(~_is_copy(F.col("other")), F.struct("step", "other")))["other"]
+        met = merge_join(steps, exits, ["host", "side", "step"])
+        outcomes = met.groupBy(*search).agg(nearest.alias("other"), F.max("step").alias("reached"))
+        tried = materialize(merge_join(pending, outcomes, search), "tried")
+        found.append(tried.where("other is not null").select("run", "wording", "other"))
+        unfinished = tried.where("other is null and reached = last")
+        pending = unfinished.selectExpr("run", "wording", "host", "side", "last + 1 as step")
+        reach *= _REACH_GROWTH
+    return materialize(stack(found).groupBy("run", "wording").agg(F.collect_list("other").alias("further")), "further")
+
+
+def _is_copy(other: Column) -> Column:
+    """Whether the lines of the ``other`` page hold all of the row's ``wording``, in its order."""
+
+    def advance(matched: Column, line: Column) -> Column:
+        return matched + F.get("wording", matched).eqNullSafe(line).cast("int")
+
+    return F.aggregate(other["lines"], F.lit(0), advance) == F.size("wording")
