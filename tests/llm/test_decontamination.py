@@ -99,6 +99,26 @@ def test_items_altered_up_to_the_similarity_limit_are_found(sizes):
     assert np.mean([[leak[0] for leak in leaks] == [number] for number, leaks in enumerate(found)]) >= 0.97
 
 
+@pytest.mark.parametrize(("size", "removed", "added"), [(46, 0, 1), (50, 0, 2), (47, 1, 0), (150, 0, 20)])
+def test_items_with_words_inserted_or_deleted_are_found_in_full(size, removed, added):
+    items, middle = [words(size, number) for number in range(200)], size // 2
+    # The altered copies are made up for the test, each a little above the similarity limit.
+    copies = [[*item[:middle], *words(added, "added"), *item[middle + removed :]] for item in items]
+    texts = [" ".join([*words(9, "before"), *copy, *words(9, "after")]).encode() for copy in copies]
+    found = search_for([" ".join(item) for item in items]).find(texts)
+    spans = [[(item_id, first, length) for item_id, _, first, length in leaks] for leaks in found]
+    assert np.mean([own == [(number, 9, size - removed + added)] for number, own in enumerate(spans)]) >= 0.99
+
+
+def test_the_best_span_is_as_similar_as_any():
+    chance = np.random.default_rng(6)
+    for _ in range(300):
+        shingles, passage = chance.integers(0, 6, 8, np.uint64), chance.integers(0, 8, 20, np.uint64)
+        item = Item(1, shingles, chance.uniform(0.2, 1, 6)[shingles])
+        best = max(item.similarity(passage[start:end]) for end in range(21) for start in range(end))
+        assert item.similarity(passage[slice(*item.best_span(passage, best))]) == pytest.approx(best)
+
+
 def test_the_sample_corpus_agrees_with_a_plain_text_search(spark, medium_lake):
     items = [f" {' '.join(plain_words(row['text']))} " for row in stored_rows(medium_lake, "benchmark")]
     texts = {row["doc_id"]: f" {' '.join(plain_words(row['text']))} " for row in stored_rows(medium_lake, "documents")}

@@ -2,9 +2,11 @@
 
 Item sizes are rounded down by at most a fifth to a few window widths, so the work does not grow with the number
 of different sizes. An item is listed by a few of its windows. Every window of a text is fingerprinted, and where
-one is near a listed one, the whole item is compared with the text at that place.
+one is near a listed one, the whole item is compared with the best span around that place, which is longer or
+shorter than the item where words were inserted or deleted.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ from tillhouse.llm.words import Words
 
 # Fewer shingles than this are a common phrase rather than a sign of an item.
 _NARROWEST_HALF = 5
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,37 @@ class Item:
 
         return total(own & other) / total(own | other)
 
+    def longest_span(self, least: float) -> int:
+        """No span of more shingles has a similarity of ``least``."""
+        return len(self.shingles) + math.ceil(self.weights.sum() * (1 / least - 1) / self.weights.min())
+
+    def best_span(self, passage: np.ndarray, least: float) -> tuple[int, int]:
+        """The start and end of the most similar span of ``passage``, the first in a tie, if any reaches ``least``."""
+        kinds, listed, times = np.unique(self.shingles, return_index=True, return_counts=True)
+        kind = np.searchsorted(kinds, passage) % len(kinds)
+        known = kinds[kind] == passage
+        weights, whole = np.where(known, self.weights[listed[kind]], 1.0), self.weights.sum()
+
+        # A shingle is one too many in the spans that start at or before its rival; an unknown one is in all.
+        rivals, seen = np.where(known, -1, len(passage)), defaultdict(list)
+        for place in np.flatnonzero(known).tolist():
+            earlier, allowed = seen[kind[place]], times[kind[place]]
+            if len(earlier) >= allowed:
+                rivals[place] = earlier[-allowed]
+            earlier.append(place)
+        # A span gains by taking in a known shingle before it, unless that is the rival of a later one.
+        gains = known & ~np.isin(np.arange(len(passage)), rivals)
+
+        best, span, reach = 0.0, (0, 0), self.longest_span(least)
+        for start in np.flatnonzero(known & ~np.append(False, gains[:-1])).tolist():
+            ahead, shared = weights[start : start + reach], rivals[start : start + reach] < start
+            scores = np.cumsum(ahead * shared) / (whole + np.cumsum(ahead * ~shared))
+            if scores.max() > best + _ROUNDING:
+                best, span = scores.max(), (start, start + int(scores.argmax()) + 1)
+            if best > 1 - _ROUNDING:
+                break
+        return span
+
 
 def window_width(shingles: int) -> int:
     """The width for an item of so many shingles. Widths are odd, so that no vote on a bit is tied."""
@@ -80,8 +114,8 @@ class LeakSearch:
         words = Words.of(texts)
         shingles, bounds = words.shingles(self._rule.shingle_words)
         best: list[dict[Item, tuple]] = [{} for _ in texts]
-        for text, item, start in set(self._candidates(shingles, bounds)):
-            first, end = max(start, bounds[text]), min(start + len(item.shingles), bounds[text + 1])
+        for text, item, low, high in self._surroundings(shingles, bounds):
+            first, end = (low + place for place in item.best_span(shingles[low:high], self._rule.similarity))
             similarity = item.similarity(shingles[first:end])
             if similarity >= self._rule.similarity:
                 length = min(end - first + self._rule.shingle_words - 1, words.bounds[text + 1] - words.bounds[text])
@@ -89,6 +123,16 @@ class LeakSearch:
                 best[text][item] = min(match, best[text].get(item, match), key=_closest_first)
         return [sorted(matches.values(), key=_closest_first) for matches in best]
 
+    def _surroundings(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Item, int, int]]:
+        """Stretches of a text, joined where they meet, that hold every similar span that overlaps a candidate."""
+        starts = defaultdict(set)
+        for text, item, start in self._candidates(shingles, bounds):
+            starts[text, item].add(start)
+        for (text, item), found in starts.items():
+            places, reach, size = np.array(sorted(found)), item.longest_span(self._rule.similarity), len(item.shingles)
+            for near in np.split(places, np.flatnonzero(np.diff(places) > size + 2 * reach) + 1):
+                yield text, item, max(near[0] - reach, bounds[text]), min(near[-1] + size + reach, bounds[text + 1])
+
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Item, int]]:
         """Texts that may hold an item, with the shingle at which it would start."""
         for width, first, fingerprints in sliding_fingerprints(shingles, list(self._indexes)):
