@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import merge_join
+
 DEFAULT_TURNS_PER_ROW = 1024
 
 _SIDES = ("chosen", "rejected")
@@ -39,25 +41,15 @@ def format_preferences(
     points of its completion, from 0 and without the end. Equal conversations have empty completions; a pair that
     lacks a side has an empty prompt.
 
-    No task has to hold an endless conversation: turn numbers are cut into ranges of ``turns_per_row``, and a
-    longer pair goes on in further rows, to be joined in the order of ``part``. Such a pair must number both sides
-    alike.
+    No task has to hold an endless conversation: each side is cut after every ``turns_per_row`` turns, and a longer
+    pair goes on in further rows, to be joined in the order of ``part``. Turn numbers only order the turns of their
+    own side, so they may start anywhere and have gaps.
 
-    A null text is empty and a null role is "unknown". A turn without a number closes part 0. Repeated rows count
+    A null text is empty and a null role is "unknown". A turn without a number closes its side. Repeated rows count
     once, and different rows with one number are ordered by role and text. Rows without a pair or a valid side
     belong to no conversation and are left out.
     """
-    turn = F.struct(
-        F.coalesce("turn", F.lit(_LAST_TURN)).alias("number"),
-        F.struct(
-            F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
-        ).alias("said"),
-    )
-    parts = (
-        turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*_SIDES))
-        .groupBy("pair_id", F.expr(f"coalesce(turn div {turns_per_row:d}, 0) as part"))
-        .agg(*[F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))["said"].alias(side) for side in _SIDES])
-    )
+    parts = _parts(turns, turns_per_row)
     # Only the numbers of a pair's parts meet to find the first that differs; the texts stay where they are.
     numbers = parts.selectExpr("pair_id", "part", "if(chosen != rejected, part, null) as fork")
     forks = numbers.withColumn("fork", F.min("fork").over(Window.partitionBy("pair_id")))
@@ -79,6 +71,38 @@ def format_preferences(
     )
 
 
+def _parts(turns: DataFrame, length: int) -> DataFrame:
+    """For each ``pair_id`` and ``part``, the next ``length`` turns of either side, by their rank within the side."""
+    number = F.coalesce("turn", F.lit(_LAST_TURN)).alias("number")
+    said = F.struct(F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turn = F.struct(number, said.alias("said"))
+    stretches = (
+        turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*_SIDES))
+        .groupBy("pair_id", F.expr(f"coalesce(turn div {length:d}, {_LAST_TURN}) as stretch"))
+        .agg(*[F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))["said"].alias(side) for side in _SIDES])
+    )
+    # Each stretch of turn numbers is sorted on its own, and only the sizes meet to count the turns before it.
+    earlier = Window.partitionBy("pair_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stretches.select("pair_id", "stretch", *[F.size(side).alias(side) for side in _SIDES])
+    offsets = sizes.select(
+        "pair_id", "stretch", *[F.zeroifnull(F.sum(side).over(earlier)).alias(f"before_{side}") for side in _SIDES]
+    )
+
+    def reached(side: str) -> Column:
+        return F.expr(f"transform({side}, (said, place) -> coalesce((before_{side} + place) div {length:d}, 0))")
+
+    def piece(side: str) -> Column:
+        return F.expr(f"filter({side}, (said, place) -> (before_{side} + place) div {length:d} = part) as {side}")
+
+    return (
+        merge_join(stretches, offsets, ["pair_id", "stretch"])
+        .withColumn("part", F.explode(F.array_union(*map(reached, _SIDES))))
+        .groupBy("pair_id", "part")
+        .agg(F.sort_array(F.collect_list(F.struct("stretch", *map(piece, _SIDES)))).alias("pieces"))
+        .select("pair_id", "part", *[F.flatten(f"pieces.{side}").alias(side) for side in _SIDES])
+    )
+
+
 def _header(turn: Column, template: ChatTemplate) -> Column:
     return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
 
