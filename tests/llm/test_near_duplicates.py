@@ -12,6 +12,7 @@ from tests.llm.support import documents, in_any_order, prose, stored_rows
 from tillhouse.llm import queries
 from tillhouse.llm.covering import covering_masks, spanning_links
 from tillhouse.llm.near_duplicates import drop_near_duplicates, fingerprint
+from tillhouse.plans.explain import physical_plan
 from tillhouse.sources.tables import from_rows
 
 
@@ -80,3 +81,9 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_entries_of_all_tables_are_not_broadcast_however_small_the_fingerprints_look(spark):
+    links = spanning_links(from_rows(spark, [(0,), (7,), (-1,)], "fingerprint bigint"), radius=4)
+    assert set(links.collect()) == {(7, 0)}
+    assert "Broadcast" not in physical_plan(links)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.simhash import BITS
+from tillhouse.operators.joins import merge_join
 
 DEFAULT_BUCKET_SIZE = 2048
 LARGEST_RADIUS = 7
@@ -46,7 +47,8 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = DEFA
     entries = different.select("*", F.posexplode(_literal(masks)).alias("table", "mask")).select(
         "fingerprint", "table", bucket
     )
-    shared = entries.join(entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    # The optimizer does not see that every mask multiplies the entries, and would broadcast them all.
+    shared = merge_join(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
     final_masks = F.when(F.col("count") > bucket_size, finer[F.col("table")]).otherwise(
         F.array(_literal(masks)[F.col("table")])
     )
