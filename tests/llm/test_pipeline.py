@@ -1,9 +1,11 @@
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.support import documents, plain_ids, prose, table
-from tillhouse.llm.stages import run_stages
+from tillhouse.llm.stages import deduplicate_documents, run_stages
+from tillhouse.plans.explain import physical_plan
 
 
 def write_corpus(spark, folder, texts, labels, items):
@@ -62,3 +64,17 @@ def test_what_is_packed_is_the_text_that_the_other_stages_left(outputs):
 
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
+
+
+def test_dropping_near_duplicates_broadcasts_no_exploded_rows(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    docs = documents(spark, [(number, prose(30, number % 3)) for number in range(6)])
+    assert sorted(row.doc_id for row in deduplicate_documents(spark, docs, "").collect()) == [0, 1, 2]
+    exploding = [plan for plan in plans if "posexplode" in plan]
+    assert exploding and not any("Broadcast" in plan for plan in exploding)
