@@ -9,6 +9,8 @@ import pytest
 from tests.support.faults import FAULT
 from tests.support.results import assert_same_rows, data_files
 from tillhouse.layout.compaction import Compaction
+from tillhouse.plans.explain import physical_plan
+from tillhouse.sinks.parquet import write_capped
 from tillhouse.sinks.sizing import FileSize
 from tillhouse.sinks.versioned import VersionedTable
 
@@ -106,3 +108,22 @@ def test_an_unknown_table_keeps_all_its_columns_and_the_names_of_its_directories
 def test_the_output_may_not_lie_in_the_table(spark, table):
     with pytest.raises(ValueError, match="twice"):
         Compaction(spark, str(table), str(table / "region=NA"), SCHEMA, ["region"]).run()
+
+
+def test_large_groups_are_merged_without_a_shuffle_or_a_sort(spark, tmp_path, monkeypatch):
+    plans, table = [], tmp_path / "table"
+
+    def watched_write(rows, *arguments):
+        plans.append(physical_plan(rows))
+        return write_capped(rows, *arguments)
+
+    monkeypatch.setattr("tillhouse.layout.compaction.write_capped", watched_write)
+    directories = ["region=NA ", "region=a%2Fb%25", "region=007", "region=__HIVE_DEFAULT_PARTITION__"]
+    for directory in directories:
+        for number in ("1", "[2]", "{3}*", "a+b"):
+            add_file(table, directory, number, 500)
+    compaction = Compaction(spark, str(table), str(tmp_path / "output"), SCHEMA, ["region"])
+    compaction.run(SIZE)
+    assert sorted(path.parent.name for path in tmp_path.glob("output/merged-*/*/part-*")) == sorted(directories)
+    assert_same_rows(compaction.read(), stored(spark, table))
+    assert plans and not any("Exchange" in plan or "Sort" in plan for plan in plans)

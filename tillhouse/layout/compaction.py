@@ -12,11 +12,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.layout.listings import plan_compaction
+from tillhouse.layout.merging import read_in_one_task, side_by_side
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.running import with_running_totals
 from tillhouse.session import scoped_settings
@@ -26,6 +27,8 @@ from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.files import join_path, list_with_empty_files, scanned_file, uri_path
 from tillhouse.workspace import materialize
 
+_GROUP = ["folder", "group_no"]
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -50,14 +53,12 @@ class Compaction:
         table, output = (join_path(uri_path(self.spark, folder), "") for folder in (self.path, self.output))
         if output.startswith(table):
             raise ValueError(f"cannot write to {self.output}: readers of {self.path} would see its rows twice")
-        plan = _with_tasks(plan_compaction(list_with_empty_files(self.spark, self.path), size))
+        plan = materialize(plan_compaction(list_with_empty_files(self.spark, self.path), size), "compaction_plan")
         merged = f"merged-{uuid.uuid4().hex}"
-        if tasks := plan.agg(F.max("task") + 1).first()[0]:
-            small = self._scan(self.path).where(F.col("_metadata.file_size") < size.min_bytes)
-            assigned = broadcast_if_small(plan.select("file_path", "task").toDF("_file", "_task"))
-            rows = small.withColumn("_file", scanned_file()).join(assigned, "_file").repartitionById(tasks, "_task")
-            write_capped(rows.drop("_file", "_task"), join_path(self.output, merged), self.partition_by, size)
-        self._plans.replace(plan.drop("task").withColumn("merged_into", F.lit(merged)))
+        if groups := self._merge_groups(plan, size):
+            with side_by_side(groups) as rows:
+                write_capped(rows, join_path(self.output, merged), self.partition_by, size)
+        self._plans.replace(plan.select(*_GROUP, "file_path", "size_bytes", F.lit(merged).alias("merged_into")))
 
     def replaced_files(self) -> DataFrame:
         """The plan of the last finished run: each merged ``file_path``, and the subfolder it was ``merged_into``."""
@@ -91,13 +92,32 @@ class Compaction:
     def _plans(self) -> VersionedTable:
         return VersionedTable(self.spark, join_path(self.output, "plan"), ["file_path"])
 
+    def _merge_groups(self, plan: DataFrame, size: FileSize) -> list[DataFrame]:
+        """The rows of the planned files, with a task for each group.
+
+        A large group is read straight from its files. Small ones, which can be too many for a scan each, share one
+        scan and a shuffle.
+        """
+        is_large = F.sum("size_bytes").over(Window.partitionBy(*_GROUP)) > size.min_bytes // 4
+        sized = plan.withColumn("is_large", is_large)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        large = sized.where("is_large").groupBy(*_GROUP).agg(F.collect_list("file_path").alias("urls"))
+        groups = [read_in_one_task(reader, row.urls) for row in large.toLocalIterator()]
+
+        others = _with_tasks(sized.where("not is_large"))
+        if tasks := others.agg(F.max("task") + 1).first()[0]:
+            small = self._scan(self.path).where(F.col("_metadata.file_size") < size.min_bytes)
+            assigned = broadcast_if_small(others.select("file_path", "task").toDF("_file", "_task"))
+            rows = small.withColumn("_file", scanned_file()).join(assigned, "_file").repartitionById(tasks, "_task")
+            groups.append(rows.drop("_file", "_task"))
+        return groups
+
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)
 
 
 def _with_tasks(plan: DataFrame) -> DataFrame:
     """Number the merge groups of all folders from 0, as their ``task``."""
-    group = ["folder", "group_no"]
-    numbered = with_running_totals(plan.select(*group).distinct(), group, {"groups": F.lit(1)})
-    tasks = numbered.select(*group, (F.col("running_groups") - 1).cast("int").alias("task"))
-    return materialize(plan.join(tasks, group), "compaction_plan")
+    numbered = with_running_totals(plan.select(*_GROUP).distinct(), _GROUP, {"groups": F.lit(1)})
+    tasks = numbered.select(*_GROUP, (F.col("running_groups") - 1).cast("int").alias("task"))
+    return materialize(plan.join(tasks, _GROUP), "compaction_tasks")
