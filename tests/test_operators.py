@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -112,3 +112,12 @@ def test_chunks_of_a_hot_group_lose_no_value_and_are_spread_over_the_tasks(spark
     assert [number for chunk in hot for number in chunk["values"]] == expected
     assert {chunk.one for chunk in hot} == {10_000}
     assert len({chunk.task for chunk in hot}) == many_partitions
+
+
+def test_running_totals_take_more_tasks_as_the_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.running._ROWS_PER_TASK", 100, raising=False)
+    rows = pairs(spark, [(value % 3 and value, value) for value in range(3000)])
+    numbered = with_running_totals(rows, ["value"], {"rows": F.lit(1)}, within=["key"])
+    found = numbered.select("value", "running_rows", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(value, 1 if value % 3 else value // 3 + 1) for value in range(3000)]
+    assert max(Counter(row.task for row in found).values()) < 750

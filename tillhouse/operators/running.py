@@ -4,14 +4,17 @@ A window sends a whole group, or a whole table, through one task. Here the order
 blocks of even size; each block is summed up on its own and moved up by the totals of those before it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import core_count, shuffle_partitions
 from tillhouse.workspace import materialize
 
 _BLOCK = "_block"
+_ROWS_PER_TASK = 200_000
 
 
 def with_running_totals(
@@ -25,6 +28,11 @@ def with_running_totals(
     block = F.struct(F.struct(F.lit(0), *within).alias("group"), F.spark_partition_id().alias("number"))
     # Range boundaries come from a sample, so the blocks are stored before they are read twice.
     blocks = materialize(rows.repartitionByRange(*within, *order).withColumn(_BLOCK, block), "blocks")
+    dealt, tasks = blocks, math.ceil(blocks.count() / _ROWS_PER_TASK)
+    if tasks > min(core_count(rows.sparkSession), shuffle_partitions(rows.sparkSession)):
+        # Spark sizes tasks by compressed bytes, of which a sort can need thirty times as many, so go by rows.
+        blocks = materialize(blocks.repartitionByRange(tasks, *within, *order).withColumn(_BLOCK, block), "blocks")
+        dealt = blocks.repartition(tasks, _BLOCK)
 
     group = Window.partitionBy(f"{_BLOCK}.group")
     earlier_blocks = group.orderBy(f"{_BLOCK}.number").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,7 +48,7 @@ def with_running_totals(
         f"running_{name}": F.col(f"running_{name}") + F.sum(value).over(so_far)
         for name, value in values.items()
     }
-    return blocks.join(offsets, _BLOCK).withColumns(running).drop(_BLOCK)
+    return dealt.join(offsets, _BLOCK).withColumns(running).drop(_BLOCK)
 
 
 def collect_in_chunks(
