@@ -1,12 +1,14 @@
 """The run from deliveries through bronze and silver to gold. The damaged lines are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.faults import FAULT, failing
 from tests.support.results import assert_matches_sql, assert_same_rows, data_files, file_column
 from tests.support.rows import add_file, landed, order, order_line, update, write_lake
 from tillhouse.layers import bronze, queries, silver, sql
+from tillhouse.layout.zorder import with_z_value
 from tillhouse.reports.gold import account_for, read_gold
 from tillhouse.sinks.sizing import FileSize
 
@@ -54,3 +56,21 @@ def test_filters_on_customer_or_date_can_skip_silver_files(spark, medium_lake, t
         wanted = set().union(*per_file)
         files_read = sum(values[0] <= value <= values[-1] for values in per_file for value in wanted)
         assert files_read / len(wanted) < 2 / 3 * len(files)
+
+
+def test_a_silver_file_is_not_sorted_in_one_task(spark, medium_lake, tmp_path, monkeypatch):
+    frame, sorted_rows = type(spark.range(0)), []
+
+    def watched_sort(rows, *order, sort=frame.sortWithinPartitions):
+        sorted_rows.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        return sort(rows, *order)
+
+    bronze.add_deliveries(spark, medium_lake, str(tmp_path))
+    monkeypatch.setattr(silver, "_ROWS_PER_SORT", 2000, raising=False)
+    monkeypatch.setattr(frame, "sortWithinPartitions", watched_sort)
+    stored = silver.rebuild_silver(spark, str(tmp_path), FileSize(400_000))
+    assert max(sorted_rows) < 4000
+    assert_matches_sql(stored, medium_lake, sql.SILVER_ORDERS)
+    keyed = with_z_value(stored.select("*", "_metadata.file_name"), ["order_date", "customer_id"])
+    spans = sorted(row[1:] for row in keyed.groupBy("file_name").agg(F.min("z_value"), F.max("z_value")).collect())
+    assert 1 < len(spans) <= 4 and all(one[1] <= other[0] for one, other in zip(spans, spans[1:]))

@@ -1,10 +1,15 @@
 """Silver: one typed row per order, in its current version, clustered on customer and date."""
 
+import math
+import re
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.corrections.merge import VERSION_ORDER
 from tillhouse.layers.bronze import read_accepted_lines, read_delivered
+from tillhouse.layout.merging import read_in_one_task, side_by_side
 from tillhouse.layout.zorder import with_z_value
 from tillhouse.operators.grouping import latest_per_key
 from tillhouse.plans.sizes import planned_bytes
@@ -14,6 +19,9 @@ from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.files import join_path
 from tillhouse.workspace import materialize
 
+# In a sort, orders take about ten times their bytes on disk, so a whole file of them is too much for one task.
+_ROWS_PER_SORT = 500_000
+
 
 def silver_table(spark: SparkSession, base_path: str) -> VersionedTable:
     """The silver orders below ``base_path``."""
@@ -30,10 +38,24 @@ def current_orders(lines: DataFrame, orders: DataFrame, updates: DataFrame) -> D
 
 
 def rebuild_silver(spark: SparkSession, base_path: str, size: FileSize = DEFAULT_FILE_SIZE) -> DataFrame:
-    """Store the current orders of all that bronze holds as the next version, in files of about ``size``."""
+    """Store the current orders of all that bronze holds as the next version, in files of about ``size``.
+
+    Each file holds one range of z-values. It is sorted in stretches of bounded length, which it holds in any order.
+    """
     delivered = [read_delivered(spark, base_path, name) for name in ("orders_raw", "order_updates")]
     current = materialize(current_orders(read_accepted_lines(spark, base_path), *delivered), "current")
     keyed = with_z_value(current, ["order_date", "customer_id"])
     files = size.files_for(planned_bytes(current))
-    clustered = keyed.repartitionByRange(files, "z_value", "order_id").sortWithinPartitions("z_value", "order_id")
-    return silver_table(spark, base_path).replace(clustered.drop("z_value"))
+    stretches = files * max(1, math.ceil(current.count() / (files * _ROWS_PER_SORT)))
+    clustered = keyed.repartitionByRange(stretches, "z_value", "order_id").sortWithinPartitions("z_value", "order_id")
+    clustered = clustered.drop("z_value")
+    with side_by_side([clustered] if stretches == files else _adjacent_stretches(clustered, files)) as rows:
+        return silver_table(spark, base_path).replace(rows)
+
+
+def _adjacent_stretches(clustered: DataFrame, files: int) -> list[DataFrame]:
+    """Store the partitions of ``clustered``, and read them back in so many runs of adjacent ones."""
+    urls = materialize(clustered, "stretches").inputFiles()
+    urls.sort(key=lambda url: int(re.search(r"/part-([0-9]+)[^/]*$", url)[1]))
+    reader = clustered.sparkSession.read.schema(clustered.schema)
+    return [read_in_one_task(reader, run.tolist()) for run in np.array_split(urls, min(files, len(urls)))]
