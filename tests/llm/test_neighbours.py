@@ -1,3 +1,4 @@
+import logging
 import math
 from collections import defaultdict
 
@@ -89,3 +90,14 @@ def test_a_table_with_one_vector_or_none(spark, copies, search):
     rows = embeddings(spark, enumerate([[2.0]] * copies))
     found = lists_of(search(build_graph(rows), as_queries(rows)))
     assert found == {vec_id: [(1 - vec_id, 4.0)] for vec_id in range(copies)}
+
+
+def test_a_table_of_many_blocks_is_indexed_whole_in_few_passes(spark, monkeypatch, caplog):
+    monkeypatch.setattr("tillhouse.llm.parcels._BLOCK_BYTES", 200_000)
+    vectors = dict(enumerate(np.random.default_rng(8).normal(size=(8200, 16)).astype(np.float32).tolist()))
+    asked = {vec_id: vectors[vec_id] for vec_id in range(0, 8200, 50)}
+    with caplog.at_level(logging.INFO, "tillhouse.llm.neighbour_graph"):
+        graph = build_graph(embeddings(spark, vectors.items()), degree=16)
+    assert 1 < sum("of the edges is new" in message for message in caplog.messages) <= 3
+    assert graph.links.where("size(members) between 16 and 32").count() == len(vectors)
+    assert recall(lists_of(search_graph(graph, as_queries(embeddings(spark, asked.items())))), vectors, asked) >= 0.95

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 Value = TypeVar("Value")
 
 _SLICE_BYTES = 1 << 20
+_VALUES_AT_ONCE = 1 << 19
 
 
 def map_texts(
@@ -70,6 +71,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def row_slices(rows: int, width: int) -> list[slice]:
+    """Cut ``rows`` of ``width`` values each into slices that stay in the processor's cache."""
+    step = max(1, _VALUES_AT_ONCE // max(1, width))
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """An Arrow column of the lists between consecutive ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
@@ -78,3 +85,8 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of one or more equally long lists, with a row for each."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def flattened(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values of an Arrow column of lists, and the length of each list."""
+    return pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy()

@@ -1,25 +1,31 @@
 """Greedy search of a neighbour graph, for any number of queries at once.
 
 A query keeps a beam of the best nodes it has met. In each step it visits those that are new in the beam: Spark
-joins in their neighbours and the vectors of these, and the beam takes up whatever is better. A query is done when
-it has visited its whole beam.
+joins in their neighbours and takes the query to the shards that hold the vectors of these, and the beam takes up
+whatever is better. A query is done when it has visited its whole beam.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import as_matrix, bounds_of, ranges
-from tillhouse.llm.neighbour_graph import NeighbourGraph, block_count, block_of, by_block, is_usable
+from tillhouse.llm.batches import as_lists, as_matrix, bounds_of, flattened
+from tillhouse.llm.neighbour_graph import NeighbourGraph, is_usable
+from tillhouse.llm.parcels import block_count, by_block
 from tillhouse.operators.grouping import collect_smallest, stack, top_per_group
+from tillhouse.operators.joins import merge_join
 from tillhouse.workspace import materialize
 
 DEFAULT_BEAM = 80
 
 # A wider search also starts from more nodes, and so reaches parts of the graph that have no links to the rest.
 _ENTRIES_PER_BEAM_PLACE = 0.4
+# What a node that a query meets takes in a list, and while it is sorted.
+_LISTED_BYTES, _SORTED_BYTES = 4, 16
 
 
 def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, beam: int = DEFAULT_BEAM) -> DataFrame:
@@ -37,8 +43,8 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, count: int = 20, bea
         requests = states.agg(F.sum(F.size("next") * 2 * graph.degree + F.size("nodes"))).first()[0]
         if not requests:
             return _ranked(graph, stack(done), count)
-        blocks = block_count(graph.vectors, graph.size, requests, graph.dimensions)
-        states = materialize(_step(graph, states.withColumn("block", block_of("query_id", blocks)), beam), "beams")
+        found = _scored_neighbours(graph, states, requests, beam)
+        states = materialize(_advanced(states, found, _query_block(states, requests), beam), "beams")
 
 
 def usable_queries(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
@@ -51,40 +57,100 @@ def _first_states(graph: NeighbourGraph, asked: DataFrame, beam: int) -> DataFra
     """Start every query at some fixed nodes, and at the node of its own vector if the graph has that."""
     shuffled = graph.vectors.select("node").orderBy(F.xxhash64("node"))
     entries = [row.node for row in shuffled.take(round(beam * _ENTRIES_PER_BEAM_PLACE))]
-    empty_beam = F.array().cast("array<bigint>").alias("nodes"), F.array().cast("array<double>").alias("scores")
-    first = F.array_distinct(F.array_compact(F.array_append(F.lit(entries).cast("array<bigint>"), F.col("node"))))
-    states = asked.join(graph.vectors, "vector", "left").select("query_id", "vector", *empty_beam, first.alias("next"))
-    return materialize(states, "beams")
-
-
-def _step(graph: NeighbourGraph, states: DataFrame, beam: int) -> DataFrame:
-    """Visit the ``next`` nodes of every query. Those that thereby enter its beam are the next."""
-
-    def advance(queries: pa.Table, fetched: pa.Table) -> pa.Table:
-        vectors, links = (fetched.filter(pc.is_valid(fetched[name])).sort_by("node") for name in ("vector", "members"))
-        nodes, points = vectors["node"].to_numpy(), as_matrix(vectors["vector"])
-        linked, sizes = links["node"].to_numpy(), pc.list_value_length(links["members"]).to_numpy()
-        members, starts = np.searchsorted(nodes, pc.list_flatten(links["members"]).to_numpy()), bounds_of(sizes)
-
+    empty_beam = F.array().cast("array<int>").alias("nodes"), F.array().cast("array<double>").alias("scores")
+    first = F.array_distinct(F.array_compact(F.array_append(F.lit(entries).cast("array<int>"), F.col("node"))))
+    states = merge_join(asked, graph.vectors, "vector", "left")
+    return materialize(states.select("query_id", "vector", *empty_beam, first.alias("next")), "beams")
+
+
+def _query_block(states: DataFrame, requests: int) -> Column:
+    return F.pmod(F.xxhash64("query_id"), F.lit(block_count(states.sparkSession, requests * _SORTED_BYTES)))
+
+
+def _scored_neighbours(graph: NeighbourGraph, states: DataFrame, requests: int, beam: int) -> DataFrame:
+    """Per query and shard, the ``nodes`` around the ``next`` ones that may enter its beam, and their ``scores``."""
+    shards = block_count(states.sparkSession, graph.size * graph.dimensions * 4)
+    copies = math.ceil(block_count(states.sparkSession, requests * _LISTED_BYTES) / shards)
+
+    def score(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        nodes, scores = [], []
+        if len(asked):
+            points, (met, sizes) = as_matrix(shard.sort_by("node")["vector"]), flattened(asked["nodes"])
+            lists = np.split(met, bounds_of(sizes)[1:-1])
+            for query, floor, some in zip(as_matrix(asked["query"]), asked["floor"].to_numpy(), lists):
+                found = np.einsum("ij,j->i", points.take(some // shards, axis=0), query, dtype=np.float64)
+                best = np.flatnonzero(found >= floor)
+                best = best[np.argsort(-found[best], kind="stable")[:beam]]
+                nodes.append(some[best])
+                scores.append(found[best])
+        columns = {"nodes": pa.array(nodes, pa.list_(pa.int32())), "scores": pa.array(scores, pa.list_(pa.float64()))}
+        return pa.table({"query_id": asked["query_id"], **columns})
+
+    def block(shard: Column, copy: Column) -> Column:
+        return (shard * copies + copy).cast("bigint")
+
+    copied = graph.vectors.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    asked = _met_by_shard(graph, states, _query_block(states, requests), shards, beam)
+    return by_block(
+        copied.withColumn("block", block(F.col("node") % shards, F.col("copy"))),
+        asked.withColumn("block", block(F.col("shard"), F.pmod(F.hash("query_id"), F.lit(copies)))),
+    ).applyInArrow(score, states.select("query_id", "nodes", "scores").schema)
+
+
+def _met_by_shard(graph: NeighbourGraph, states: DataFrame, block: Column, shards: int, beam: int) -> DataFrame:
+    """Per query and ``shard``, the ascending ``nodes`` that it meets outside its beam, and the beam's ``floor``."""
+
+    def deal(queries: pa.Table, visits: pa.Table) -> pa.Table:
+        def sort_keys(owners: np.ndarray, lists: pa.ChunkedArray) -> np.ndarray:
+            nodes, sizes = flattened(lists)
+            return ((np.repeat(owners.astype(np.int64) * shards, sizes) + nodes % shards) << 31 | nodes) << 1
+
+        # The last bit is set for a node that was met, which therefore sorts behind the same node in the beam.
+        held = sort_keys(np.arange(len(queries)), queries["nodes"])
+        keys = np.concatenate([held, sort_keys(_owners(visits, queries), visits["members"]) | 1])
+        keys.sort()
+        keys = keys[(np.diff(keys >> 1, prepend=-1) != 0) & (keys & 1 == 1)] >> 1
+        starts = np.flatnonzero(np.diff(keys >> 31, prepend=-1))
+        owners, shard = np.divmod(keys[starts] >> 31, shards)
+        nodes = as_lists((keys & 0x7FFFFFFF).astype(np.int32), np.append(starts, len(keys)))
+        asking = queries.select(["query_id", "query", "floor"]).take(owners)
+        return asking.append_column("nodes", nodes).append_column("shard", pa.array(shard))
+
+    visited = merge_join(states.select("query_id", F.explode("next").alias("node")), graph.links, "node", "left")
+    with_itself = F.array_append(F.coalesce("members", F.array()), F.col("node")).alias("members")
+    visits = visited.select(block.alias("block"), F.col("query_id").alias("query_id"), with_itself)
+    floor = F.when(F.size("nodes") < beam, -math.inf).otherwise(F.array_min("scores"))
+    queries = states.select("query_id", F.col("vector").alias("query"), floor.alias("floor"), "nodes")
+    schema = f"{queries.schema.toDDL()}, shard bigint"
+    return by_block(queries.withColumn("block", block), visits).applyInArrow(deal, schema)
+
+
+def _advanced(states: DataFrame, found: DataFrame, block: Column, beam: int) -> DataFrame:
+    """Let every beam take up the best that was ``found``. The nodes that thereby enter it are the ``next``."""
+
+    def advance(queries: pa.Table, offers: pa.Table) -> pa.Table:
+        owners = _owners(offers, queries)
+        offers = offers.take(np.argsort(owners))
+        (nodes, sizes), (scores, _) = flattened(offers["nodes"]), flattened(offers["scores"])
+        cuts = bounds_of(sizes)[bounds_of(np.bincount(owners, minlength=len(queries)))[1:-1]]
         beams = []
-        for state in zip(*(queries[name] for name in ("vector", "nodes", "scores", "next"))):
-            query, held, held_scores, visited = (column.values.to_numpy() for column in state)
-            rows = np.searchsorted(linked, visited)
-            met = pc.unique(members[ranges(starts[rows], sizes[rows])]).to_numpy()
-            met = met[~np.isin(nodes[met], held, assume_unique=True)]
-            found = np.concatenate([held, nodes[met]])
-            scores = np.concatenate([held_scores, np.einsum("ij,j->i", points[met], query, dtype=np.float64)])
-            best = np.lexsort((found, -scores))[:beam]
-            beams.append((found[best], scores[best], found[best[best >= len(held)]]))
+        for held, held_scores, met, met_scores in zip(
+            queries["nodes"], queries["scores"], np.split(nodes, cuts), np.split(scores, cuts)
+        ):
+            both = np.concatenate([held.values.to_numpy(), met])
+            both_scores = np.concatenate([held_scores.values.to_numpy(), met_scores])
+            best = np.lexsort((both, -both_scores))[:beam]
+            beams.append((both[best], both_scores[best], both[best[best >= len(held)]]))
         columns = {name: pa.array(lists) for name, lists in zip(("nodes", "scores", "next"), zip(*beams))}
         return pa.table({"query_id": queries["query_id"], "vector": queries["vector"], **columns})
 
-    visited = states.select("block", F.explode("next").alias("node")).distinct()
-    with_itself = F.array_append(F.coalesce("members", F.array()), F.col("node"))
-    links = visited.join(graph.links, "node", "left").withColumn("members", with_itself)
-    vectors = links.select("block", F.explode("members").alias("node")).distinct().join(graph.vectors, "node")
-    fetched = links.unionByName(vectors, allowMissingColumns=True)
-    return by_block(states, fetched).applyInArrow(advance, states.drop("block").schema)
+    grouped = by_block(states.withColumn("block", block), found.withColumn("block", block))
+    return grouped.applyInArrow(advance, states.schema)
+
+
+def _owners(rows: pa.Table, queries: pa.Table) -> np.ndarray:
+    """The place among the ``queries`` of the one that each row belongs to."""
+    return pc.index_in(rows["query_id"], queries["query_id"].combine_chunks()).to_numpy()
 
 
 def _ranked(graph: NeighbourGraph, states: DataFrame, count: int) -> DataFrame:
@@ -96,7 +162,7 @@ def _ranked(graph: NeighbourGraph, states: DataFrame, count: int) -> DataFrame:
     nodes = graph.vectors.join(collect_smallest(graph.rows, ["node"], "vec_id", count + 1, "ids"), "node")
     candidates = (
         states.select("query_id", F.col("vector").alias("query"), best)
-        .join(materialize(nodes, "nodes"), "node")
+        .join(materialize(nodes, "nodes").hint("merge"), "node")
         .select("query_id", score.alias("score"), F.explode("ids").alias("vec_id"))
         .where("vec_id != query_id")
     )

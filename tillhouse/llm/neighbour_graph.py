@@ -1,29 +1,36 @@
 """A graph of the vectors with the largest inner products, built by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-A neighbour's neighbour is likely a neighbour. In each pass, Spark joins every node's neighbourhood to the vectors
-of its members, each member is offered the closest of the others, and every node keeps its best offers. Nothing is
-broadcast, and a task holds a bounded number of vectors however large the table is.
+A neighbour's neighbour is likely a neighbour. In each pass, Spark brings every node's neighbourhood together with the
+vectors of its members, each member is offered the closest of the others, and every node keeps its best offers. The
+first edges come from cells of similar vectors, which leaves few passes to do. Edges and vectors are shuffled in
+parcels, and a task holds a bounded number of them however large the table is.
 """
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import as_matrix, bounds_of
-from tillhouse.operators.grouping import top_per_group
-from tillhouse.session import core_count
-from tillhouse.sources.files import MIB
+from tillhouse.llm.batches import as_lists, as_matrix, bounds_of, flattened, row_slices
+from tillhouse.llm.cells import deal_into_cells, member_kind
+from tillhouse.llm.parcels import PARCELS, as_records, block_count, by_block, fits_a_block, pack, unpack
+from tillhouse.operators.joins import merge_join
+from tillhouse.operators.running import with_running_totals
 from tillhouse.workspace import materialize
 
-_BLOCK_BYTES = 48 * MIB
-_FIRST_GROUP_SIZE = 256
-_NEIGHBOURHOODS_AT_ONCE = 32
-_EDGES = "node bigint, neighbour bigint, score float"
+log = logging.getLogger(__name__)
+
+_EDGE = np.dtype([("node", np.int32), ("neighbour", np.int32), ("score", np.float32), ("held", np.bool_)])
+_WISH = np.dtype([("node", np.int32), ("for_block", np.int32)])
+# What an edge takes while it is sorted.
+_EDGE_BYTES = 32
+_LARGEST_CODE = np.iinfo(np.int16).max
 
 
 @dataclass(frozen=True)
@@ -51,8 +58,8 @@ def is_usable(vector: Column) -> Column:
 def build_graph(embeddings: DataFrame, degree: int = 48, settled: float = 0.15) -> NeighbourGraph:
     """Index every ``embedding`` by its ``vec_id``, until a pass renews at most the share ``settled`` of the edges.
 
-    Equal vectors are one node, named after their smallest id, so copies cannot crowd a neighbourhood. Rows without
-    an id or a usable vector take no part, nor do those of another length than the commonest.
+    Equal vectors are one node, so copies cannot crowd a neighbourhood. Nodes count from 0 in the order of their
+    smallest ids. Rows without an id or a usable vector take no part, nor do those of another length than the commonest.
     """
     usable = embeddings.select("vec_id", F.col("embedding").alias("vector")).where(
         F.col("vec_id").isNotNull() & is_usable(F.col("vector"))
@@ -60,106 +67,184 @@ def build_graph(embeddings: DataFrame, degree: int = 48, settled: float = 0.15)
     dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     # An id that repeats with different vectors stands for the greatest of them.
     usable = usable.where(F.size("vector") == dimensions).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    vectors = materialize(usable.groupBy("vector").agg(F.min("vec_id").cast("bigint").alias("node")), "vectors")
-    rows = materialize(usable.join(vectors, "vector").select("node", "vec_id"), "rows")
+    different = materialize(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id")), "different")
+    numbered = with_running_totals(different, ["vec_id"], {"nodes": F.lit(1)})
+    vectors = materialize(numbered.select((F.col("running_nodes") - 1).cast("int").alias("node"), "vector"), "vectors")
+    rows = materialize(merge_join(usable, vectors, "vector").select("node", "vec_id"), "rows")
     size = vectors.count()
-    block = block_of("node", block_count(vectors, size, size * 2 * degree, dimensions))
+    if size < 2:
+        links = vectors.select("node", F.array().cast("array<int>").alias("members"))
+        return NeighbourGraph(vectors, rows, links, size, dimensions, degree)
 
-    edges = _best_edges(_first_edges(vectors, size, degree).withColumn("fresh", F.lit(True)), degree)
+    blocks = block_count(vectors.sparkSession, size * 5 * degree * _EDGE_BYTES)
+    edges = _best_edges(_first_offers(vectors, size, dimensions, degree, blocks), degree)
     while True:
-        links = _neighbourhoods(edges, degree)
-        if (edges.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0) <= settled:
-            return NeighbourGraph(vectors, rows, links.select("node", "members"), size, dimensions, degree)
-        offers = _offers(links, vectors, block).withColumn("fresh", F.lit(True))
-        edges = _best_edges(edges.withColumn("fresh", F.lit(False)).unionByName(offers), degree)
+        links = _neighbourhoods(edges, degree, blocks)
+        renewed = edges.agg(F.sum("renewed") / F.sum(F.size("neighbours"))).first()[0]
+        log.info("a share of %.3f of the edges is new", renewed)
+        graph = NeighbourGraph(vectors, rows, links, size, dimensions, degree)
+        if renewed <= settled:
+            return graph
+        edges = _best_edges(_held(edges, blocks).union(_offers(graph, edges, blocks)), degree)
 
 
-def block_count(vectors: DataFrame, size: int, requests: int, dimensions: int) -> int:
-    """Into how many blocks to cut work that asks for ``requests`` of ``size`` vectors, so that each fits a task.
+def _first_offers(vectors: DataFrame, size: int, dimensions: int, degree: int, blocks: int) -> DataFrame:
+    """Offer each node its ``degree`` closest in its home cell, and a quarter as many in each of its other cells."""
 
-    A block fetches a vector once, however often it needs it.
-    """
-    vector_bytes, request_bytes = 4 * dimensions + 16, 48
-    if size * vector_bytes > _BLOCK_BYTES:
-        request_bytes += vector_bytes
-    return max(core_count(vectors.sparkSession), math.ceil(requests * request_bytes / _BLOCK_BYTES))
+    def link(cell: pa.Table) -> pa.Table:
+        members = unpack(cell, member_kind(dimensions))
+        members = members.take(np.argsort(members["node"]))
+        nodes, points, offers = members["node"].copy(), _multipliable(members["vector"]), []
+        for home, wanted in enumerate(((degree + 3) // 4, degree)):
+            asking, count = np.flatnonzero(members["home"] == home), min(wanted, len(nodes) - 1)
+            for some in row_slices(len(asking) if count else 0, len(nodes)):
+                scores = points[asking[some]] @ points.T
+                scores[np.arange(len(scores)), asking[some]] = -np.inf
+                own, other = _largest_per_row(scores, count)
+                offers.append(as_records(_EDGE, nodes[asking[some][own]], nodes[other], scores[own, other], False))
+        return _addressed(_joined(offers), blocks)
+
+    return deal_into_cells(vectors, size, dimensions).groupBy("block").applyInArrow(link, PARCELS)
 
 
-def block_of(column: str, blocks: int) -> Column:
-    """The ``block`` that a row's work is done in."""
-    return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
+def _best_edges(offers: DataFrame, degree: int) -> DataFrame:
+    """Each node's ``degree`` best ``neighbours`` with their ``scores``, and how many of them are ``renewed``."""
 
+    def choose(parcels: pa.Table) -> pa.Table:
+        best = _best(unpack(parcels, _EDGE), degree)
+        bounds = _runs(best["node"])
+        lists = {f"{name}s": as_lists(best[name].copy(), bounds) for name in ("neighbour", "score")}
+        renewed = np.add.reduceat(~best["held"], bounds[:-1], dtype=np.int32)
+        return pa.table({"node": best["node"][bounds[:-1]], **lists, "renewed": renewed})
 
-def by_block(work: DataFrame, fetched: DataFrame) -> PandasCogroupedOps:
-    """Bring each ``block`` of work together with what was fetched for it."""
-    return work.groupBy("block").cogroup(fetched.withColumnRenamed("block", "for_block").groupBy("for_block"))
+    schema = "node int, neighbours array<int>, scores array<float>, renewed int"
+    return materialize(offers.groupBy("block").applyInArrow(choose, schema), "edges")
 
 
-def _first_edges(vectors: DataFrame, size: int, degree: int) -> DataFrame:
-    """Link each node to its closest in two small random groups, which overlap enough to connect the graph."""
+def _held(edges: DataFrame, blocks: int, turned: int = 0) -> DataFrame:
+    """The edges as parcels. Each batch adds, turned round, the ``turned`` best of its edges that end in each node."""
 
-    def link(group: pa.Table) -> pa.Table:
-        group = group.sort_by("node")
-        nodes, points = group["node"].to_numpy(), as_matrix(group["vector"]).astype(np.float64)
-        scores = points @ points.T
-        np.fill_diagonal(scores, -np.inf)
-        closest = np.argsort(-scores, axis=1, kind="stable")[:, : min(len(nodes) - 1, (degree + 1) // 2)]
-        own = np.repeat(np.arange(len(nodes)), closest.shape[1])
-        return _edge_table(nodes, points, own, closest.ravel())
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (neighbours, sizes), (scores, _) = flattened(batch["neighbours"]), flattened(batch["scores"])
+            nodes = np.repeat(batch["node"].to_numpy(), sizes)
+            yield from _addressed(as_records(_EDGE, nodes, neighbours, scores, True), blocks).to_batches()
+            if turned:
+                incoming = _best(as_records(_EDGE, neighbours, nodes, scores, False), turned)
+                yield from _addressed(incoming, blocks).to_batches()
 
-    groups = max(1, size // _FIRST_GROUP_SIZE)
-    dealt = vectors.select("*", F.explode(F.lit([0, 1])).alias("deal"))
-    grouped = dealt.withColumn("group", F.pmod(F.xxhash64("deal", "node"), F.lit(groups))).groupBy("deal", "group")
-    return grouped.applyInArrow(link, _EDGES)
+    return edges.mapInArrow(send, PARCELS)
 
 
-def _best_edges(edges: DataFrame, degree: int) -> DataFrame:
-    """Each node's ``degree`` best edges. Every task cuts its own down first, so a hub gets only a few from each."""
-    best_first = Window.partitionBy("node").orderBy(F.desc("score"), "neighbour")
-    best = edges.withColumn("place", F.dense_rank().over(best_first)).where(F.col("place") <= degree)
-    merged = best.groupBy("node", "neighbour").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
-    return materialize(merged, "edges")
+def _neighbourhoods(edges: DataFrame, degree: int, blocks: int) -> DataFrame:
+    """The ``members`` around each node: those that it points to, and the ``degree`` best that point to it."""
 
+    def gather(parcels: pa.Table) -> pa.Table:
+        both = unpack(parcels, _EDGE)
+        both = _joined([both.compress(both["held"]), _best(both.compress(~both["held"]), degree)])
+        pairs = np.sort(_pairs(both["node"], both["neighbour"]))
+        pairs = pairs[_runs(pairs)[:-1]]
+        nodes = (pairs >> 32).astype(np.int32)
+        bounds = _runs(nodes)
+        return pa.table({"node": nodes[bounds[:-1]], "members": as_lists(pairs.astype(np.int32), bounds)})
 
-def _neighbourhoods(edges: DataFrame, degree: int) -> DataFrame:
-    """The ``members`` around each node, and the ``floor`` that an offer to it has to beat."""
-    turned = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "score")
-    incoming = top_per_group(turned, ["node"], [F.desc("score"), "neighbour"], degree, "place")
-    both = edges.unionByName(incoming.select("node", "neighbour"), allowMissingColumns=True)
-    floor = F.when(F.count("score") == degree, F.min("score")).otherwise(-math.inf)
-    members = F.sort_array(F.collect_set("neighbour"))
-    return materialize(both.groupBy("node").agg(members.alias("members"), floor.alias("floor")), "neighbourhoods")
+    links = _held(edges, blocks, turned=degree).groupBy("block").applyInArrow(gather, "node int, members array<int>")
+    return materialize(links, "neighbourhoods")
 
 
-def _offers(links: DataFrame, vectors: DataFrame, block: Column) -> DataFrame:
-    """For each member of each neighbourhood the closest other member, where that beats the member's floor."""
+def _offers(graph: NeighbourGraph, edges: DataFrame, edge_blocks: int) -> DataFrame:
+    """For each member of each neighbourhood the closest other member, where that beats the member's worst edge.
 
-    def introduce(neighbourhoods: pa.Table, fetched: pa.Table) -> pa.Table:
-        fetched = fetched.sort_by("node")
-        nodes, points, floors = fetched["node"].to_numpy(), as_matrix(fetched["vector"]), fetched["floor"].to_numpy()
-        sizes = pc.list_value_length(neighbourhoods["members"]).to_numpy()
-        members = np.searchsorted(nodes, pc.list_flatten(neighbourhoods["members"]).to_numpy())
-        starts, pairs = bounds_of(sizes)[:-1], [np.zeros(0, np.int64)]
+    A block of neighbourhoods fetches each vector that it needs once, with 16 bits for a component.
+    """
+    kind = np.dtype([("node", "i4"), ("floor", "f4"), ("unit", "f4"), ("codes", "i2", (graph.dimensions,))])
+    member_bytes = _EDGE_BYTES + (0 if fits_a_block(graph.size * kind.itemsize) else kind.itemsize)
+    blocks, degree = block_count(edges.sparkSession, graph.size * 2 * graph.degree * member_bytes), graph.degree
+
+    def wish(neighbourhoods: pa.Table) -> pa.Table:
+        wanted = pc.unique(pc.list_flatten(neighbourhoods["members"])).to_numpy()
+        return pack(as_records(_WISH, wanted, neighbourhoods["block"][0].as_py()), wanted % blocks)
+
+    def supply(stock: pa.Table, parcels: pa.Table) -> pa.Table:
+        stock, wishes = stock.sort_by("node"), unpack(parcels, _WISH)
+        points = as_matrix(stock["vector"]).astype(np.float64)
+        units = np.abs(points).max(axis=1) / _LARGEST_CODE
+        codes = np.rint(points / units[:, None])
+        coded = as_records(kind, stock["node"].to_numpy(), stock["floor"].to_numpy(), units, codes)
+        return pack(coded.take(wishes["node"] // blocks), wishes["for_block"])
+
+    def introduce(neighbourhoods: pa.Table, parcels: pa.Table) -> pa.Table:
+        fetched, (members, sizes) = unpack(parcels, kind), flattened(neighbourhoods["members"])
+        nodes, floors = fetched["node"].copy(), fetched["floor"].copy()
+        points = _multipliable(fetched["codes"] * fetched["unit"][:, None])
+        members, starts, offers = pc.index_in(members, pa.array(nodes)).to_numpy(), bounds_of(sizes)[:-1], []
         for size in np.unique(sizes[sizes > 1]):
             alike = members[starts[sizes == size][:, None] + np.arange(size)]
-            for some in np.split(alike, range(_NEIGHBOURHOODS_AT_ONCE, len(alike), _NEIGHBOURHOODS_AT_ONCE)):
-                local = points[some].astype(np.float64)
+            for some in (alike[rows] for rows in row_slices(len(alike), size * (size + points.shape[1]))):
+                local = points.take(some, axis=0)
                 scores = local @ local.transpose(0, 2, 1)
                 scores[:, np.arange(size), np.arange(size)] = -np.inf
-                closest = np.take_along_axis(some, scores.argmax(axis=2), axis=1)
-                pairs.append((some * len(nodes) + closest)[scores.max(axis=2) > floors[some]])
-        return _edge_table(nodes, points, *np.divmod(pc.unique(np.concatenate(pairs)).to_numpy(), len(nodes)))
-
-    neighbourhoods = links.select(block, "members")
-    wanted = neighbourhoods.select("block", F.explode("members").alias("node")).distinct()
-    fetched = wanted.join(vectors.join(links.select("node", "floor"), "node"), "node")
-    return by_block(neighbourhoods, fetched).applyInArrow(introduce, _EDGES)
-
-
-def _edge_table(nodes: np.ndarray, points: np.ndarray, own: np.ndarray, other: np.ndarray) -> pa.Table:
-    """Score edges one by one: unlike a matrix product, that gives an edge the same score wherever it is found."""
-    scores = np.empty(len(own), np.float32)
-    with np.errstate(over="ignore"):
-        for some in np.array_split(np.arange(len(own)), len(own) // 4096 + 1):
-            scores[some] = np.einsum("ij,ij->i", points[own[some]], points[other[some]], dtype=np.float64)
-    return pa.table({"node": nodes[own], "neighbour": nodes[other], "score": scores})
+                places = scores.argmax(axis=2)
+                best = np.take_along_axis(scores, places[:, :, None], axis=2)[:, :, 0]
+                closest, better = np.take_along_axis(some, places, axis=1), best > floors[some]
+                offers.append(as_records(_EDGE, nodes[some[better]], nodes[closest[better]], best[better], False))
+        return _addressed(_best(_joined(offers), degree), edge_blocks)
+
+    block = F.col("node") % blocks
+    floor = F.when(F.size("scores") == degree, F.array_min("scores")).alias("floor")
+    stock = merge_join(graph.vectors, edges.select("node", floor), "node", "left").fillna({"floor": -math.inf})
+    wishes = graph.links.withColumn("block", block).groupBy("block").applyInArrow(wish, PARCELS)
+    fetched = by_block(stock.withColumn("block", block), wishes).applyInArrow(supply, PARCELS)
+    return by_block(graph.links.withColumn("block", block), fetched).applyInArrow(introduce, PARCELS)
+
+
+def _multipliable(points: np.ndarray) -> np.ndarray:
+    """``points`` in single precision, unless their products could overflow that."""
+    return np.ascontiguousarray(points, np.float32 if max(points.max(), -points.min()) < 1e15 else np.float64)
+
+
+def _largest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``count`` largest scores; of equal ones, the first."""
+    rows, width = scores.shape
+    # The maxima of some disjoint sets of columns give a bound that rules out nearly all scores without sorting them.
+    sets = min(width, max(128, 4 * count))
+    maxima = scores[:, : width - width % sets].reshape(rows, -1, sets).max(axis=1)
+    places = np.flatnonzero(scores >= np.partition(maxima, -count, axis=1)[:, [-count]])
+    return np.divmod(places[_first_per_owner(places // width, scores.ravel()[places], count)], width)
+
+
+def _best(edges: np.ndarray, degree: int) -> np.ndarray:
+    """Each node's ``degree`` best different ``edges``, by node and score. Ties go to the smaller neighbour."""
+    pairs = _pairs(edges["node"], edges["neighbour"])
+    order = np.argsort(pairs)
+    edges, starts = edges.take(order), _runs(pairs[order])[:-1]
+    merged = edges.take(starts)
+    for name in ("score", "held"):
+        merged[name] = np.maximum.reduceat(edges[name], starts)
+    return merged.take(_first_per_owner(merged["node"], merged["score"], degree))
+
+
+def _first_per_owner(owners: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` highest scores of each of the ascending ``owners``, the highest first."""
+    bits = scores.astype(np.float32).view(np.uint32)
+    falling = np.where(bits >> 31, bits, bits ^ np.uint32(0x7FFFFFFF))
+    kept = np.ones(len(owners), bool)
+    kept[count:] = owners[count:] != owners[:-count]
+    return np.argsort(_pairs(owners, falling), kind="stable")[kept]
+
+
+def _pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.int64) << 32 | low
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative ``values`` starts, and where the last one ends."""
+    return np.append(np.flatnonzero(np.diff(values, prepend=-1)), len(values))
+
+
+def _joined(edges: list[np.ndarray]) -> np.ndarray:
+    return np.frombuffer(b"".join(edges), _EDGE)
+
+
+def _addressed(edges: np.ndarray, blocks: int) -> pa.Table:
+    return pack(edges, edges["node"] % blocks)
