@@ -1,10 +1,14 @@
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from tests.llm.support import documents, plain_ids, prose, table
-from tillhouse.llm.stages import deduplicate_documents, run_stages
+from tillhouse.llm.documents import key_of, one_row_each, without
+from tillhouse.llm.stages import deduplicate_documents, deduplicate_lines, run_stages
+from tillhouse.operators import joins
 from tillhouse.plans.explain import physical_plan
 
 
@@ -78,3 +82,30 @@ def test_dropping_near_duplicates_broadcasts_no_exploded_rows(spark, monkeypatch
     assert sorted(row.doc_id for row in deduplicate_documents(spark, docs, "").collect()) == [0, 1, 2]
     exploding = [plan for plan in plans if "posexplode" in plan]
     assert exploding and not any("Broadcast" in plan for plan in exploding)
+
+
+@pytest.mark.parametrize("pick", [without, one_row_each])
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(1_000, True), (500_000, False)])
+def test_only_a_short_list_of_documents_is_broadcast(spark, pick, keys, is_broadcast):
+    docs = spark.range(keys).selectExpr("id as doc_id", "string(id) as text")
+    listed = spark.range(keys).selectExpr("id as doc_id", "string(id) as text")
+    assert ("Broadcast" in physical_plan(pick(docs, listed.select(key_of(listed))))) == is_broadcast
+
+
+@pytest.mark.parametrize(("stage", "kept"), [(deduplicate_lines, [0, 2, 3]), (deduplicate_documents, [0, 3])])
+def test_lists_of_duplicates_that_are_too_long_are_shuffled(spark, monkeypatch, stage, kept):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr(joins, "KEY_LIST_LIMIT_BYTES", 1, raising=False)
+    text = prose(1000, "long")
+    left = stage(spark, documents(spark, enumerate([text, text, f"{text} and some more", prose(30, "other")])), "")
+    plans.append(physical_plan(left))
+    assert sorted(row.doc_id for row in left.collect()) == kept
+    broadcasts = re.findall("BroadcastHashJoin.*", "".join(plans))
+    # Hot keys and block offsets go by the number of partitions, not of documents.
+    assert [join for join in broadcasts if "_hot_key" not in join and "_block" not in join] == []

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import top_per_group
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_short
 
 
 def key_of(docs: DataFrame) -> Column:
@@ -21,13 +21,13 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The texts are shuffled only if there are too many such keys to broadcast.
     """
-    keys = broadcast_if_small(rejected.select("key"))
+    keys = broadcast_if_short(rejected.select("key"))
     return docs.join(keys, key_of(docs) == keys["key"], "left_anti")
 
 
 def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One unchanged row of ``docs`` for each ``key`` in the stored table ``chosen``."""
-    keys, key, place = broadcast_if_small(chosen.select("key")), unused_name(docs, "key"), unused_name(docs, "place")
+    keys, key, place = broadcast_if_short(chosen.select("key")), unused_name(docs, "key"), unused_name(docs, "place")
     rows = docs.join(keys, key_of(docs) == keys["key"], "left_semi").withColumn(key, key_of(docs))
     return top_per_group(rows, [key], [key], 1, place).drop(key, place)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.documents import key_of, unused_name
 from tillhouse.llm.suffix_array import SuffixArray
 from tillhouse.operators.grouping import top_per_group
-from tillhouse.operators.joins import merge_join
+from tillhouse.operators.joins import broadcast_if_short, merge_join
 from tillhouse.operators.running import with_running_totals
 from tillhouse.workspace import materialize
 
@@ -101,7 +101,7 @@ def delete_repeated_lines(
     runs = index.runs().withColumn("occurrences", F.lit(0))
     runs = runs.unionByName(index.counted_lines().withColumn("whole", F.lit(False)))
     run = F.struct((F.col("first_line") + 1).alias("first"), "lines", "whole", "occurrences")
-    found = materialize(runs.groupBy("key").agg(F.collect_list(run).alias("runs")), "runs")
+    found = broadcast_if_short(materialize(runs.groupBy("key").agg(F.collect_list(run).alias("runs")), "runs"))
     lines, deleted = unused_name(docs, "lines"), unused_name(docs, "deleted")
 
     def goes(run: Column) -> Column:

@@ -10,7 +10,7 @@ from tillhouse.llm.covering import DEFAULT_BUCKET_SIZE, spanning_links
 from tillhouse.llm.documents import key_of, one_row_each, without
 from tillhouse.llm.simhash import majority_bits
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup_join
+from tillhouse.operators.joins import label_join
 from tillhouse.workspace import materialize
 
 DEFAULT_SHINGLE_WORDS = 4
@@ -54,12 +54,12 @@ def group_near_duplicates(
     prints = materialize(map_texts(docs.select(key_of(docs), "text"), compute, "fingerprint bigint"), "fingerprints")
     prints = prints.withColumn("doc_id", F.col("key.doc_id"))
     components = connected_components(spanning_links(prints, radius, bucket_size)).toDF("fingerprint", "component")
-    linked = lookup_join(prints, components, "fingerprint", spread_by="doc_id", how="left")
+    linked = label_join(prints, {"fingerprint": components}, spread_by="doc_id", how="left")
     grouped = materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")), "groups")
 
     first = F.min(F.struct(F.col("doc_id").isNull(), "key"))["key"]
     leaders = grouped.groupBy("component").agg(first.alias("leader"), F.count("*").alias("size")).where("size > 1")
-    led = lookup_join(grouped, materialize(leaders, "leaders"), "component", spread_by="doc_id", how="left")
+    led = label_join(grouped, {"component": materialize(leaders, "leaders")}, spread_by="doc_id", how="left")
     return led.select("key", "doc_id", "fingerprint", F.coalesce("leader", "key").alias("leader"))
 
 

@@ -9,7 +9,7 @@ connected component analysis" (ICDE 2020).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_join, star_join
+from tillhouse.operators.joins import label_join
 from tillhouse.workspace import materialize
 
 
@@ -49,7 +49,7 @@ def _nearby_labels(graph: DataFrame, seed: int) -> DataFrame:
 
     both_ways = graph.union(graph.select("b", "a")).toDF("node", "neighbour")
     first = both_ways.groupBy("node").agg(F.min_by("neighbour", place("neighbour")).alias("neighbour"))
-    two_steps = lookup_join(first, first.toDF("neighbour", "beyond"), "neighbour", spread_by="node")
+    two_steps = label_join(first, {"neighbour": first.toDF("neighbour", "beyond")}, spread_by="node")
     label = F.when(place("neighbour") < place("beyond"), F.col("neighbour")).otherwise(F.col("beyond"))
     return materialize(two_steps.select("node", label.alias("label")), "labels")
 
@@ -57,11 +57,11 @@ def _nearby_labels(graph: DataFrame, seed: int) -> DataFrame:
 def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph between the labels."""
     ends = {"a": labels.toDF("a", "label_a"), "b": labels.toDF("b", "label_b")}
-    labelled = star_join(graph.withColumn("edge", F.xxhash64("a", "b")), ends, spread_by="edge")
+    labelled = label_join(graph.withColumn("edge", F.xxhash64("a", "b")), ends, spread_by="edge")
     return _simple_graph(labelled.select("label_a", "label_b").toDF("a", "b"))
 
 
 def _follow(labels: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each label by what later passes made of it."""
-    followed = lookup_join(labels, later.toDF("label", "final"), "label", spread_by="node", how="left")
+    followed = label_join(labels, {"label": later.toDF("label", "final")}, spread_by="node", how="left")
     return followed.select("node", F.coalesce("final", "label").alias("label"))

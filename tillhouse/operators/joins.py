@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.hot_keys import SLICES, HotKeys, join_salt
-from tillhouse.plans.sizes import BROADCAST_LIMIT_BYTES, fits_broadcast, task_bytes
+from tillhouse.plans.sizes import BROADCAST_LIMIT_BYTES, KEY_LIST_LIMIT_BYTES, fits_broadcast, task_bytes
 from tillhouse.session import run_together, scoped_settings
 from tillhouse.sources.files import MIB
 
@@ -65,6 +65,16 @@ def broadcast_if_small(dimension: DataFrame, bound: DataFrame | None = None) ->
     return F.broadcast(dimension) if fits else dimension.hint("merge")
 
 
+def broadcast_if_short(keys: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for a list of ``keys`` that grows with the table it is joined to."""
+    return F.broadcast(keys) if fits_broadcast(keys, KEY_LIST_LIMIT_BYTES) else keys.hint("merge")
+
+
+def label_join(fact: DataFrame, labels: Mapping[str, DataFrame], *, spread_by: str, **options) -> DataFrame:
+    """``star_join`` to ``labels`` that were worked out for the keys of ``fact``, and so grow with it."""
+    return star_join(fact, labels, spread_by=spread_by, limit_bytes=KEY_LIST_LIMIT_BYTES, **options)
+
+
 def merge_join(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """Sort-merge join: neither side has to fit in memory.
 

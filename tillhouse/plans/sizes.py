@@ -9,6 +9,10 @@ from tillhouse.sources.files import MIB
 
 BROADCAST_LIMIT_BYTES = 128 * MIB
 
+# For lists of keys that a job derives from its large table. They grow with it, several are in use at a time, and
+# the hash table that Spark builds for each, all in one process, is three to four times the size of such narrow rows.
+KEY_LIST_LIMIT_BYTES = 16 * MIB
+
 # Estimates ignore filters, so a table is worth measuring until its estimate is this many times the limit.
 _LARGEST_OVERESTIMATE = 100
 
