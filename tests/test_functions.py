@@ -43,6 +43,11 @@ def test_money_text_is_read_as_python_reads_decimals(spark, texts):
     assert apply(spark, parse_amount, texts) == [amount_by_hand(text) for text in texts]
 
 
+@given(st.lists(st.text("0123456789$$..eE+- ,df", max_size=7), min_size=200, max_size=200))
+def test_a_python_worker_reads_money_text_as_decimals_too(spark, texts):
+    assert apply(spark, parse_amount_in_python, texts) == [amount_by_hand(text) for text in texts]
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_totals_are_exact_however_the_rows_are_split(spark, partitions):
     amounts = spark.range(100_000, numPartitions=partitions).select((F.col("id") % 977 / 100).alias("amount"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.results import assert_same_rows
+from tests.support.results import assert_same_rows, column_of, counting
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.filters import where_computed
 from tillhouse.operators.grouping import collect_smallest, drop_copies, latest_per_key
@@ -114,6 +114,44 @@ def test_chunks_of_a_hot_group_lose_no_value_and_are_spread_over_the_tasks(spark
     assert len({chunk.task for chunk in hot}) == many_partitions
 
 
+def test_chunks_compute_their_input_once_and_number_only_hot_groups_in_blocks(spark, monkeypatch):
+    numbered = set()
+
+    def noting(rows, *more, **options):
+        numbered.update(column_of(rows.select("key").distinct(), "key"))
+        return with_running_totals(rows, *more, **options)
+
+    monkeypatch.setattr("tillhouse.operators.running.with_running_totals", noting)
+    rows, computed = counting(spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 5000) as key", "id", "1 as one"))
+    chunks = collect_in_chunks(rows, ["key"], "id", 3, "ids", total="one")
+    assert sorted(number for ids in column_of(chunks, "ids") for number in ids) == list(range(30_000))
+    assert numbered == {-1}
+    assert computed.value == 30_000
+
+
+@pytest.mark.parametrize("length", [1, 4, 100_000])
+def test_hot_and_ordinary_groups_are_cut_alike_with_nulls_and_repeats(spark, length):
+    rng = random.Random(4)
+    sizes = {(None, "a"): 4000, (0, None): 4000, (0, "a"): 5, (None, None): 8}
+    sizes |= {(key, rng.choice(["a", None])): rng.randint(1, 13) for key in range(1, 200)}
+    rows, expected = [], []
+    for group, size in sizes.items():
+        values, amounts = ([rng.choice([None, rng.randrange(9)]) for _ in range(size)] for _ in range(2))
+        rows += [(*group, *pair) for pair in zip(values, amounts)]
+        total = None if set(amounts) == {None} else sum(filter(None, amounts))
+        ordered = sorted(values, key=lambda value: -1 if value is None else value)
+        for number, start in enumerate(range(0, size, length), start=1):
+            listed = [value for value in ordered[start : start + length] if value is not None]
+            expected.append((*group, number, total, listed))
+    table = from_rows(spark, rows, "key bigint, kind string, value bigint, amount bigint")
+    assert_same_rows(collect_in_chunks(table, ["key", "kind"], "value", length, "values", total="amount"), expected)
+
+
+def test_a_table_without_group_keys_is_cut_as_one_group(spark):
+    chunks = collect_in_chunks(spark.range(1000).withColumn("one", F.lit(1)), [], "id", 600, "ids", total="one")
+    assert_same_rows(chunks, [(1, 1000, list(range(600))), (2, 1000, list(range(600, 1000)))])
+
+
 def test_running_totals_take_more_tasks_as_the_rows_grow(spark, monkeypatch):
     monkeypatch.setattr("tillhouse.operators.running._ROWS_PER_TASK", 100, raising=False)
     rows = pairs(spark, [(value % 3 and value, value) for value in range(3000)])

@@ -10,10 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.hot_keys import HotKeys
 from tillhouse.session import core_count, shuffle_partitions
 from tillhouse.workspace import materialize
 
 _BLOCK = "_block"
+_GROUP_HASH = "_group_hash"
 _ROWS_PER_TASK = 200_000
 
 
@@ -58,13 +60,49 @@ def collect_in_chunks(
 
     ``chunk_no`` counts a group's arrays from 1, and each comes with the group's sum of the column ``total``. Unlike
     with ``collect_list``, a group may be spread over any number of tasks, even if all its values are equal.
+
+    ``rows`` are computed once. Only hot groups are cut into blocks; all others take a single shuffle.
     """
     if length < 1:
         raise ValueError(f"a chunk holds at least 1 value, not {length}")
-    narrow = rows.select(*keys, column, total, F.spark_partition_id().alias("_origin"))
+    stored = materialize(rows.select(*keys, column, total, F.spark_partition_id().alias("_origin")), "values")
+    tasks = max(core_count(rows.sparkSession), math.ceil(stored.count() / _ROWS_PER_TASK))
+    narrow = stored.withColumn(_GROUP_HASH, F.xxhash64(F.lit(0), *keys))
+    hot = HotKeys.sample(narrow, _GROUP_HASH, tasks)
+    large, small = hot.hot_rows(narrow).drop(_GROUP_HASH), hot.other_rows(narrow).repartition(tasks, *keys)
+    return _chunks_by_number(large, keys, column, length, name, total).unionByName(
+        _chunks_from_lists(small, keys, column, length, name, total)
+    )
+
+
+def _chunks_by_number(
+    rows: DataFrame, keys: Sequence[str], column: str, length: int, name: str, total: str
+) -> DataFrame:
+    """The chunks of groups of any size: rows are numbered in blocks, and then grouped by their chunk."""
     values = {"rows": F.lit(1), "known": F.col(total).isNotNull().cast("int"), "sum": F.zeroifnull(total)}
-    numbered = with_running_totals(narrow, [column, "_origin"], values, within=keys)
+    numbered = with_running_totals(rows, [column, "_origin"], values, within=keys)
     return numbered.groupBy(*keys, F.expr(f"(running_rows - 1) div {length:d} + 1").alias("chunk_no")).agg(
         F.max(F.when(F.col("total_known") > 0, F.col("total_sum"))).alias(total),
         F.sort_array(F.collect_list(column)).alias(name),
     )
+
+
+def _chunks_from_lists(
+    rows: DataFrame, keys: Sequence[str], column: str, length: int, name: str, total: str
+) -> DataFrame:
+    """The same chunks for groups that are a small part of a task: each is listed whole, and the list is cut."""
+    lists = rows.groupBy(*keys).agg(
+        F.sum(total).alias(total), F.count("*").alias("_rows"), F.sort_array(F.collect_list(column)).alias("_list")
+    )
+    # Null values take up the first places of their group, but are not listed.
+    nulls = F.col("_rows") - F.size("_list")
+
+    def listed_before(chunk: Column) -> Column:
+        return F.greatest(F.least(chunk * length, F.col("_rows")) - nulls, F.lit(0)).cast("int")
+
+    def cut(chunk: Column) -> Column:
+        return F.slice("_list", listed_before(chunk) + 1, listed_before(chunk + 1) - listed_before(chunk))
+
+    chunks = F.transform(F.sequence(F.lit(0), F.expr(f"(_rows - 1) div {length:d}")), cut)
+    placed = lists.where("_rows > 0").select(*keys, total, F.posexplode(chunks).alias("_place", name))
+    return placed.select(*keys, (F.col("_place").cast("bigint") + 1).alias("chunk_no"), total, name)

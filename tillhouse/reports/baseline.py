@@ -10,7 +10,8 @@ long list of order ids is cut into several rows.
 import logging
 import time
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,6 @@ from tillhouse.sinks.parquet import write_parquet
 from tillhouse.sources.files import join_path
 from tillhouse.sources.raw_zone import read_raw_zone_inferred
 from tillhouse.sources.tables import Star
-from tillhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +64,12 @@ def joined_rows(star: Star) -> DataFrame:
 def parse_amount_in_python(text: Column) -> Column:
     """What ``functions.money.parse_amount`` does, but with every batch sent to a Python worker and back."""
 
-    @F.pandas_udf("double")
-    def parse(texts: pd.Series) -> pd.Series:
-        bare = texts.fillna("").str.replace("$", "", regex=False).str.strip(" ")
-        is_number = bare.str.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
-        numbers = bare.where(is_number).astype("float64")
-        return numbers.where(numbers.abs() < float("inf"))
+    @F.arrow_udf("double")
+    def parse(texts: pa.Array) -> pa.Array:
+        bare = pc.ascii_trim(pc.replace_substring(texts, "$", ""), " ")
+        is_number = pc.match_substring_regex(bare, r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
+        numbers = pc.if_else(is_number, bare, None).cast(pa.float64())
+        return pc.if_else(pc.is_finite(numbers), numbers, None)
 
     return parse(text)
 
@@ -84,9 +84,7 @@ def _daily_summary(sales: DataFrame) -> DataFrame:
 
 def _customers_with_all_orders(sales: DataFrame) -> DataFrame:
     """A row per customer and segment, which goes on in further rows of a higher ``chunk_no`` for a hot customer."""
-    # Stored first, so that cutting the lists costs this form no further pass over its input.
-    orders = materialize(sales.select(*_CUSTOMER_KEYS, "order_id", "amount"), "orders")
-    chunks = collect_in_chunks(orders, _CUSTOMER_KEYS, "order_id", _IDS_PER_ROW, "all_order_ids", total="amount")
+    chunks = collect_in_chunks(sales, _CUSTOMER_KEYS, "order_id", _IDS_PER_ROW, "all_order_ids", total="amount")
     return chunks.withColumnRenamed("amount", "customer_revenue")
 
 
