@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.faults import FAULT, failing
-from tests.support.results import assert_matches_sql, assert_same_rows, data_files, file_column
+from tests.support.results import assert_matches_sql, assert_same_rows, counting, data_files, file_column
 from tests.support.rows import add_file, landed, order, order_line, update, write_lake
 from tillhouse.layers import bronze, queries, silver, sql
 from tillhouse.layout.zorder import with_z_value
@@ -47,6 +47,21 @@ def test_an_update_beats_a_stored_order_which_beats_the_last_accepted_line(spark
     assert_same_rows(bronze.read_quarantine(spark, base_path), quarantined)
 
 
+def test_one_pass_over_the_current_orders_plans_their_layout(spark, awkward_lake, tmp_path, monkeypatch):
+    rows_read = {}
+
+    def watched_materialize(rows, label, materialize=silver.materialize):
+        stored, rows_read[label] = counting(materialize(rows, label))
+        return stored
+
+    bronze.add_deliveries(spark, awkward_lake, str(tmp_path))
+    monkeypatch.setattr(silver, "materialize", watched_materialize)
+    stored = silver.rebuild_silver(spark, str(tmp_path))
+    assert_matches_sql(stored, awkward_lake, sql.SILVER_ORDERS)
+    # The other pass writes them.
+    assert rows_read["current"].value == 2 * stored.count()
+
+
 def test_filters_on_customer_or_date_can_skip_silver_files(spark, medium_lake, tmp_path):
     bronze.add_deliveries(spark, medium_lake, str(tmp_path))
     silver.rebuild_silver(spark, str(tmp_path), FileSize(50_000))

@@ -12,7 +12,7 @@ from tests.support.results import assert_matches_sql, assert_same_rows, data_fil
 from tests.support.rows import table
 from tillhouse.layout import queries, sql
 from tillhouse.layout.listings import plan_compaction
-from tillhouse.layout.zorder import with_z_value
+from tillhouse.layout.zorder import cell_starts, with_z_value
 from tillhouse.session import scoped_settings
 from tillhouse.sources.files import MIB
 from tillhouse.sources.tables import from_rows, read_orders
@@ -89,6 +89,22 @@ def test_z_values_with_more_values_than_cells(spark):
     assert_same_rows(found, [(*row, z_value(row)) for row in rows])
 
 
+@pytest.mark.parametrize(
+    "expected",
+    [
+        [],
+        [(None, None, 0xFFFFF)] * 3,
+        [(7, None, 0xAAAAA), (9, None, 0xEAAAA)],
+        [(1, 1, 0), (1, 1, 0), (2, 1, 0x40000), (None, 2, 0xD5555), (1, None, 0xAAAAA)],
+    ],
+    ids=["no rows", "only nulls", "a column of nulls", "nulls and repeats"],
+)
+def test_nulls_and_repeats_count_as_rows_but_open_no_cells(spark, expected):
+    rows = from_rows(spark, [row[:2] for row in expected], "a bigint, b int")
+    assert_same_rows(with_z_value(rows, ["a", "b"]), expected)
+    assert cell_starts(rows, ["a", "b"]).row_count == len(expected)
+
+
 def test_z_order_refuses_text(spark):
     with pytest.raises(TypeError, match="name is string"):
         with_z_value(spark.range(1).withColumn("name", F.lit("x")), ["id", "name"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.corrections.merge import VERSION_ORDER
 from tillhouse.layers.bronze import read_accepted_lines, read_delivered
 from tillhouse.layout.merging import read_in_one_task, side_by_side
-from tillhouse.layout.zorder import with_z_value
+from tillhouse.layout.zorder import cell_starts, with_z_value
 from tillhouse.operators.grouping import latest_per_key
 from tillhouse.plans.sizes import planned_bytes
 from tillhouse.schemas import ORDERS
@@ -19,6 +19,8 @@ from tillhouse.sinks.versioned import VersionedTable
 from tillhouse.sources.files import join_path
 from tillhouse.workspace import materialize
 
+_CLUSTERED_ON = ("order_date", "customer_id")
+
 # In a sort, orders take about ten times their bytes on disk, so a whole file of them is too much for one task.
 _ROWS_PER_SORT = 500_000
 
@@ -44,9 +46,10 @@ def rebuild_silver(spark: SparkSession, base_path: str, size: FileSize = DEFAULT
     """
     delivered = [read_delivered(spark, base_path, name) for name in ("orders_raw", "order_updates")]
     current = materialize(current_orders(read_accepted_lines(spark, base_path), *delivered), "current")
-    keyed = with_z_value(current, ["order_date", "customer_id"])
+    grid = cell_starts(current, _CLUSTERED_ON)
+    keyed = with_z_value(current, _CLUSTERED_ON, grid=grid)
     files = size.files_for(planned_bytes(current))
-    stretches = files * max(1, math.ceil(current.count() / (files * _ROWS_PER_SORT)))
+    stretches = files * max(1, math.ceil(grid.row_count / (files * _ROWS_PER_SORT)))
     clustered = keyed.repartitionByRange(stretches, "z_value", "order_id").sortWithinPartitions("z_value", "order_id")
     clustered = clustered.drop("z_value")
     with side_by_side([clustered] if stretches == files else _adjacent_stretches(clustered, files)) as rows:

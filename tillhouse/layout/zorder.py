@@ -5,6 +5,7 @@ a hot value distort the grid. The bits of a row's two cells are then interleaved
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,13 +21,21 @@ CELLS = 2**CELL_BITS
 _CELL = "_cell"
 
 
-def with_z_value(rows: DataFrame, columns: Sequence[str], name: str = "z_value") -> DataFrame:
+@dataclass(frozen=True)
+class Grid:
+    """The values at which each column's cells start, and the rows of the table that they were found in."""
+
+    starts: list[list[int]]
+    row_count: int
+
+
+def with_z_value(rows: DataFrame, columns: Sequence[str], name: str = "z_value", grid: Grid | None = None) -> DataFrame:
     """Add the z-value of the integer or date ``columns``; the first of them gives the lowest bit.
 
     Null has the last cell. Rows find their cells by searching the cell boundaries, so the table is
-    neither joined nor shuffled here.
+    neither joined nor shuffled here. A caller that has the ``cell_starts`` already passes them as ``grid``.
     """
-    starts = cell_starts(rows, columns)
+    starts = (grid or cell_starts(rows, columns)).starts
     result = rows.withColumn(name, F.lit(0).cast("bigint"))
     for axis, column in enumerate(columns):
         result = _with_cell(result, _as_number(rows, column), starts[axis])
@@ -38,26 +47,35 @@ def with_z_value(rows: DataFrame, columns: Sequence[str], name: str = "z_value")
     return result.drop(_CELL)
 
 
-def cell_starts(rows: DataFrame, columns: Sequence[str]) -> list[list[int]]:
+def cell_starts(rows: DataFrame, columns: Sequence[str]) -> Grid:
     """For each column, the smallest value that reaches cell 0, cell 1 and so on: at most 1,024 numbers.
 
-    Of d different values, the one with s smaller ones lies in cell ``1024 * s // d``.
+    Of d different values, the one with s smaller ones lies in cell ``1024 * s // d``. One pass over ``rows``
+    finds the values of all columns, and counts the rows on the way.
     """
+    names = [f"value_{axis}" for axis in range(len(columns))]
+    numbers = rows.select(*[_as_number(rows, column) for column in columns]).toDF(*names)
+    counts = numbers.groupingSets([[name] for name in names], *names).agg(
+        *[F.when(F.grouping(name) == 0, F.count("*")).alias(f"{name}_rows") for name in names]
+    )
     values = stack(
-        rows.select(F.lit(axis).alias("axis"), _as_number(rows, column).alias("value")).dropna().distinct()
-        for axis, column in enumerate(columns)
+        counts.select(F.lit(axis), name, f"{name}_rows").toDF("axis", "value", "rows").dropna(subset="rows")
+        for axis, name in enumerate(names)
     )
-    ranked = with_running_totals(values, ["value"], {"values": F.lit(1)}, within=["axis"])
+    is_null = F.col("value").isNull()
+    totals = {"values": (~is_null).cast("int"), "rows": F.col("rows")}
+    ranked = with_running_totals(values, ["value"], totals, within=["axis"])
 
     def cell(smaller: Column) -> Column:
         return F.when(smaller >= 0, F.floor(CELLS * smaller / F.col("total_values"))).otherwise(-1)
 
     cells_opened = cell(F.col("running_values") - 1) - cell(F.col("running_values") - 2)
-    openers = ranked.where(cells_opened > 0).select("axis", "value", cells_opened)
+    # Null opens no cell, but still has the row count if there is no other value.
+    openers = ranked.where((cells_opened > 0) | is_null).select("axis", "value", cells_opened, "total_rows").collect()
     starts = [[] for _ in columns]
-    for axis, value, opened in sorted(openers.collect()):
+    for axis, value, opened, _ in openers:
         starts[axis] += [value] * opened
-    return starts
+    return Grid([sorted(found) for found in starts], openers[0].total_rows if openers else 0)
 
 
 def _with_cell(rows: DataFrame, value: Column, starts: Sequence[int]) -> DataFrame:
