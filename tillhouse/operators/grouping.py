order_column_profile: hold fewer bytes in each counting task

Symptom: The profile's counting tasks fill their memory and spill on large tables.
Evidence: A task keeps every different value of its whole input under a key of 14 fields, 12 of them empty: 268 MB for half a million orders. Only the session's task size limited that.
Fix: count_values keys a value by its column's place and one field per type, without casts. profile_columns now runs at once, in tasks of at most 16 MiB whose number grows with the table; smaller tasks sum up fewer repeats before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 677 -> 447 s, shuffle 0.46 -> 0.71 GB, spill 0.50 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 805 -> 201 MB; at 6 GB of input CPU 2945 -> 1586 s, shuffle 2.75 -> 4.28 GB, spill 5.22 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 62 -> 9 s, peak JVM execution memory of a task 1443 -> 369 MB; with hot keys, at 1 GB of input CPU 659 -> 419 s, shuffle 0.46 -> 0.70 GB, spill 0.50 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 42 -> 10 s, peak JVM execution memory of a task 805 -> 201 MB.

@@ -5,6 +5,7 @@ a group with a third of all rows sends only a few rows per task.
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -46,24 +47,35 @@ def collect_smallest(rows: DataFrame, keys: Sequence[str], column: str, limit: i
 
 
 def count_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each value of up to 64 ``columns`` occurs, all counted in one pass.
+    """How often each value of the ``columns`` occurs, all counted in one pass.
 
     A result row has a ``column_name`` and either the ``value_rows`` of one value or some ``null_rows``.
     Every column has at least one of the latter, even in an empty table.
     """
-    counted = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
-    counts = rows.groupingSets([[name] for name in columns], *columns).agg(
-        counted.alias("column_name"), F.count("*").alias("_rows")
-    )
-    is_null = reduce(operator.and_, [F.col(name).isNull() for name in columns])
+    values = _unpivot_by_type(rows.select(*columns))
+    counts = values.groupBy(*values.columns).agg(F.count("*").alias("_rows"))
+    is_null = reduce(operator.and_, [F.col(name).isNull() for name in values.columns if name != _PLACE])
     no_nulls = from_rows(rows.sparkSession, [(name, 0) for name in columns], "column_name string, null_rows bigint")
     return counts.select(
-        "column_name",
+        F.lit(list(columns))[F.col(_PLACE)].alias("column_name"),
         F.when(~is_null, F.col("_rows")).alias("value_rows"),
         F.when(is_null, F.col("_rows")).alias("null_rows"),
     ).unionByName(no_nulls, allowMissingColumns=True)
 
 
+def _unpivot_by_type(rows: DataFrame) -> DataFrame:
+    """A row for every value in ``rows``: the place of its column, and the value in the one field for its type.
+
+    Unused fields take up memory too, so columns of a type share one. Nothing is cast, so values compare as they are.
+    """
+    by_type = defaultdict(list)
+    for place, field in enumerate(rows.schema):
+        by_type[field.dataType].append(F.when(F.col(_PLACE) == place, rows[place]))
+    values = [F.coalesce(*choices).alias(f"_value_{number}") for number, choices in enumerate(by_type.values())]
+    places = F.sequence(F.lit(0), F.lit(len(rows.columns) - 1))
+    return rows.withColumn(_PLACE, F.explode(places)).select(_PLACE, *values)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``tables``, matched by column name."""
     return reduce(DataFrame.unionByName, tables)

@@ -1,10 +1,13 @@
 """Table sizes, and the check that stands before every broadcast."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from tillhouse.session import core_count
+from tillhouse.session import core_count, scoped_settings, shuffle_partitions
 from tillhouse.sources.files import MIB
 
 BROADCAST_LIMIT_BYTES = 128 * MIB
@@ -30,6 +33,21 @@ def task_bytes(rows: DataFrame, most_bytes: int) -> int:
     return min(most_bytes, max(MIB, planned_bytes(rows) // core_count(rows.sparkSession)))
 
 
+@contextmanager
+def bounded_tasks(stored: DataFrame, most_bytes: int) -> Iterator[None]:
+    """A ``with`` block in which a task reads about ``most_bytes`` at most, of a ``stored`` table or of its shuffle.
+
+    Shuffles get a partition for each task of the scan. A session that has smaller tasks already keeps them.
+    """
+    spark = stored.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with scoped_settings(spark, {name: min(most_bytes, as_bytes(spark.conf.get(name))) for name in names}):
+        tasks = max(shuffle_partitions(spark), stored.select("*").rdd.getNumPartitions())
+        with scoped_settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            yield
+
+
 def measured_bytes(rows: DataFrame) -> int:
     """The uncompressed size of ``rows``, found by scanning them."""
     return rows.agg(F.sum(_row_bytes(rows, rows.schema))).first()[0] or 0

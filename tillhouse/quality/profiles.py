@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.grouping import count_values, stack
-from tillhouse.sources.tables import Star
+from tillhouse.plans.sizes import bounded_tasks
+from tillhouse.sources.files import MIB
+from tillhouse.sources.tables import Star, from_rows
+
+# A task holds every different value that it reads, at about a hundred bytes for what takes a few on disk.
+_BYTES_PER_TASK = 16 * MIB
 
 
 def star_sizes(star: Star) -> DataFrame:
@@ -21,9 +26,12 @@ def star_sizes(star: Star) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, non-null values, exactly counted different values, and the commonest one's rows."""
+    """Per column: rows, non-null values, exactly counted different values, and the commonest one's rows.
+
+    The counting happens at once, in tasks that are small enough to keep their values in memory.
+    """
     filled_rows = F.zeroifnull(F.sum("value_rows"))
-    return (
+    profile = (
         count_values(rows, rows.columns)
         .groupBy("column_name")
         .agg(
@@ -33,3 +41,5 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.zeroifnull(F.max("value_rows")).alias("top_value_rows"),
         )
     )
+    with bounded_tasks(rows, _BYTES_PER_TASK):
+        return from_rows(rows.sparkSession, profile.collect(), profile.schema)
