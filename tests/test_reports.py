@@ -163,6 +163,21 @@ class TestReportRun:
             queries.top_customers(spark, "anywhere", files=2)
             assert rows_read.value == 2 * star.orders.count()
 
+    @pytest.mark.parametrize("threshold", ["10m", -1], ids=["broadcasts on", "broadcasts off"])
+    def test_a_catalogue_with_nulls_and_repeats_is_read_once(self, spark, tmp_path, threshold):
+        orders = [order(1), order(2, product_id=2), order(3, product_id=3), order(4, product_id=None)]
+        catalogue = [product(1), product(1), product(2, category=""), product(3, category=None), product(None)]
+        star = star_of(spark, orders, products=catalogue)
+        products, rows_read = counting(star.products)
+        before = cached_tables(spark)
+        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            outputs = write_gold(replace(star, products=products), str(tmp_path), customer_files=1)
+        assert rows_read.value == len(catalogue)
+        assert cached_tables(spark) <= before
+        days = [(DAY, "NA", category, "web", 20.0, 2, 1) for category in ("Books", None)]
+        assert_same_rows(outputs.daily_summary, days)
+        assert_same_rows(outputs.top_customers, [(1, "Regular", 40.0, [1, 1, 2, 3])])
+
 
 class TestComparison:
     def test_both_forms_are_timed_and_agree(self, spark, base_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark import StorageLevel
 
 from tests.support.faults import FAULT, failing
+from tests.support.results import counting
 from tillhouse.session import run_together, scoped_settings
 from tillhouse.workspace import cached, fresh_folder, materialize, shared_folder
 
@@ -43,6 +44,18 @@ def test_a_cache_lasts_for_its_block(spark):
     assert numbers.storageLevel == StorageLevel.NONE
 
 
+def test_a_cache_is_filled_in_a_single_job(spark):
+    context, (numbers, computed) = spark.sparkContext, counting(spark.range(14))
+    context.setLocalProperty("spark.jobGroup.id", "filling")
+    try:
+        with cached(numbers):
+            assert computed.value == 14
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("filling")) == 1
+
+
 def test_caches_are_released_when_one_cannot_be_filled(spark):
     sound, broken = spark.range(12), failing(spark.range(13))
     with pytest.raises(Exception, match=FAULT), cached(sound, broken):

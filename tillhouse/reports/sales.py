@@ -89,15 +89,17 @@ def catalogued_sales(star: Star, history: DataFrame | None = None) -> DataFrame:
 def sales_read_once(star: Star) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The ``catalogued_sales`` and the customers' segments, cached for a ``with`` block after one pass over the orders.
 
-    A catalogue too large to broadcast calls for a look at the hot keys, so the orders are then kept for that first.
+    The catalogue is read once too, and kept from its size check until it is joined. One that is too large to broadcast
+    calls for a look at the hot keys, so the orders are then kept for that first.
     """
-    orders, categories = priced_orders(star.orders), _categories(star.products)
+    orders = priced_orders(star.orders)
     segments = star.customers.select("customer_id", "segment")
     with ExitStack() as results, ExitStack() as steps:
+        [categories] = steps.enter_context(cached(_categories(star.products)))
         if fits_broadcast(categories):
             sales = orders.join(F.broadcast(categories), "product_id").drop("product_id")
         else:
-            sales = with_categories(*steps.enter_context(cached(orders)), star.products)
+            sales = with_categories(*steps.enter_context(cached(orders)), categories)
         tables = results.enter_context(cached(sales, segments))
         steps.close()
         yield tables

@@ -63,7 +63,9 @@ def cached(*tables: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
     try:
         for table in tables:
             table.persist(StorageLevel.MEMORY_AND_DISK)
-        run_together(tables[0].sparkSession, *[table.count for table in tables])
+        # A count would fill a cache too, but then scan it again and shuffle the partial counts.
+        fills = [table.select().write.format("noop").mode("append").save for table in tables]
+        run_together(tables[0].sparkSession, *fills)
         yield tables
     finally:
         for table in tables:
